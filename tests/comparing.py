@@ -1,0 +1,65 @@
+"""Compare results as unordered rows, with a tolerance for floating-point error."""
+
+import math
+from collections.abc import Iterable, Mapping
+from datetime import datetime
+from decimal import Decimal
+from pathlib import Path
+
+import duckdb
+from pyspark.sql import DataFrame
+
+from tickloom.sources.tables import SCHEMAS
+
+
+def duckdb_over(folder: str) -> duckdb.DuckDBPyConnection:
+    """A connection in which the input tables of a folder are views."""
+    connection = duckdb.connect()
+    connection.sql("SET TimeZone = 'UTC'")
+    for name in SCHEMAS:
+        path = Path(folder, f"{name}.parquet")
+        connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+    return connection
+
+
+def rows_of(result: DataFrame) -> list[dict]:
+    """The rows as dictionaries, with times in UTC."""
+    return result.toArrow().to_pylist()
+
+
+def values_of(result: DataFrame, *columns: str) -> list:
+    """The sorted values of one column, or tuples of several."""
+    rows = sorted(rows_of(result.select(*columns)), key=lambda row: [_sortable(row[name]) for name in columns])
+    return [tuple(row.values()) if len(columns) > 1 else row[columns[0]] for row in rows]
+
+
+def assert_same_rows(actual: DataFrame | Iterable[Mapping], expected: Iterable[Mapping]) -> None:
+    """Fail on the first row that differs in its columns or values."""
+    actual = sorted(rows_of(actual) if isinstance(actual, DataFrame) else actual, key=_row_key)
+    expected = sorted(expected, key=_row_key)
+    for got, wanted in zip(actual, expected):
+        assert got.keys() == wanted.keys()
+        differing = [name for name in got if not _same(got[name], wanted[name])]
+        assert not differing, f"{differing} differ:\n  got      {got}\n  expected {wanted}"
+    assert len(actual) == len(expected)
+
+
+def _same(got, wanted) -> bool:
+    if isinstance(got, float) and isinstance(wanted, float):
+        return math.isclose(got, wanted, rel_tol=1e-9, abs_tol=1e-11)
+    return got == wanted
+
+
+def _sortable(value) -> tuple:
+    if value is None:
+        return (0, 0)
+    if isinstance(value, datetime):
+        return (1, value.timestamp())
+    return (1, float(value) if isinstance(value, Decimal) else value)
+
+
+def _row_key(row: Mapping) -> tuple:
+    """Exact values first, so that a last-digit difference in a double does not change the order."""
+    values = [row[name] for name in sorted(row)]
+    exact = [_sortable(None if isinstance(value, float) else value) for value in values]
+    return exact, [_sortable(value) for value in values]

@@ -9,6 +9,7 @@ from tickloom.functions.dates import utc_day
 from tickloom.operators.indicators import LOOKBACK, daily_series, trailing, with_indicators
 from tickloom.operators.picking import top_per_key
 from tickloom.operators.skew import keep_listed
+from tickloom.session import checkpoint
 from tickloom.sources.crypto_payloads import history_points, parse_history_payloads
 from tickloom.sources.tables import SCHEMAS
 from tickloom.transforms.crypto import QUOTE_ORDER, market_quotes
@@ -81,7 +82,7 @@ def refresh_indicators(batch: DataFrame, warehouse: Warehouse, prefer: Sequence[
     versions = arrived.withColumn("arrived", F.lit(True)).unionByName(history.withColumn("arrived", F.lit(False)))
     rebuilt = with_indicators(top_per_key(versions, BAR_KEY, [*prefer, "arrived"]), daily_series())
     affected = rebuilt.withColumn("affected", F.bool_or("arrived").over(trailing(daily_series(), LOOKBACK + 1)))
-    return table.upsert(affected.where("affected").drop("arrived", "affected"), BAR_KEY).rows
+    return table.upsert(checkpoint(affected.where("affected").drop("arrived", "affected")), BAR_KEY).rows
 
 
 def merge_headlines(batch: DataFrame, warehouse: Warehouse, batch_id: str) -> int:
@@ -117,7 +118,7 @@ def merge_headlines(batch: DataFrame, warehouse: Warehouse, batch_id: str) -> in
     changed = merged.where(F.col("sighted") & ~F.array_contains("batches", batch_id))
     batches = F.array_append("batches", batch_id).alias("batches")
     rows = changed.select(*ARTICLE_KEY, "earliest.*", "last_seen", "times_seen", "filed_on", batches)
-    return table.upsert(rows, ARTICLE_KEY).rows
+    return table.upsert(checkpoint(rows), ARTICLE_KEY).rows
 
 
 def store_live_prices(quotes: DataFrame, warehouse: Warehouse) -> int:
@@ -150,4 +151,4 @@ def _last_of_day(prices: DataFrame, order: Sequence[str], origin: str) -> DataFr
     days = prices.groupBy("crypto_id", utc_day("timestamp").alias("day"))
     last = days.agg(F.max(F.struct(*order, "price_usd")).alias("last"))
     rows = last.select("crypto_id", "day", "last.*", F.lit(origin).alias("origin"))
-    return rows.withColumnRenamed("timestamp", "priced_at")
+    return checkpoint(rows.withColumnRenamed("timestamp", "priced_at"))

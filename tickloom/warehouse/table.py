@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType, StructField, StructType
 
 from tickloom.operators.picking import first_per_key, top_per_key
-from tickloom.session import cached, default_settings
+from tickloom.session import default_settings
 from tickloom.warehouse.files import Files
 from tickloom.warehouse.specs import TableSpec
 
@@ -129,28 +129,29 @@ class Table:
     def insert_new(self, rows: DataFrame, keys: Sequence[str], row_id: str) -> Change:
         """Append the row with the lowest ``row_id`` of each key that the table lacks; nulls are equal.
 
-        Only the batch's periods are searched, so a key must determine its period.
+        Only the batch's periods are searched, so a key must determine its period. The batch is read
+        twice, so checkpoint it if it is costly.
         """
-        with cached(self.open()._conformed(first_per_key(rows, keys, row_id))) as batch:
-            periods = self._periods_of(batch)
-            stored = self.read(periods).select(*keys).distinct()
-            absent = batch.join(stored, [batch[key].eqNullSafe(stored[key]) for key in keys], "left_anti")
-            return Change(self._write(absent, "append"), periods)
+        periods = self.open()._periods_of(rows)
+        batch = self._conformed(first_per_key(rows, keys, row_id))
+        stored = self.read(periods).select(*keys).distinct()
+        absent = batch.join(stored, [batch[key].eqNullSafe(stored[key]) for key in keys], "left_anti")
+        return Change(self._write(absent, "append"), periods)
 
     def upsert(self, rows: DataFrame, keys: Sequence[str], prefer: Sequence[Column] = ()) -> Change:
         """Keep one row per key: the first in ``prefer`` order, or without an order the batch's.
 
         Only periods in which a row of the batch wins are rewritten, so a replayed batch with an
-        order changes no file of the table. A key must determine its period.
+        order changes no file of the table. As in :meth:`insert_new`, a key must determine its
+        period and the batch is read twice.
         """
-        with cached(self.open()._conformed(rows)) as batch:
-            periods = self._periods_of(batch)
-            stored = self.read(periods)
-            versions = batch.withColumn("_new", F.lit(True)).unionByName(stored.withColumn("_new", F.lit(False)))
-            winners = top_per_key(versions, keys, [*prefer, "_new"] if prefer else [F.desc("_new")])
-            if stored.isEmpty():
-                return Change(self._write(winners.drop("_new"), "append"), periods)
-            return Change(self._rewrite(winners), periods)
+        periods = self.open()._periods_of(rows)
+        batch, stored = self._conformed(rows), self.read(periods)
+        versions = batch.withColumn("_new", F.lit(True)).unionByName(stored.withColumn("_new", F.lit(False)))
+        winners = top_per_key(versions, keys, [*prefer, "_new"] if prefer else [F.desc("_new")])
+        if stored.isEmpty():
+            return Change(self._write(winners.drop("_new"), "append"), periods)
+        return Change(self._rewrite(winners), periods)
 
     def refresh_periods(self, rows: DataFrame) -> int:
         """Overwrite the periods that ``rows`` cover, for tables that can be derived again from others."""
@@ -181,7 +182,7 @@ class Table:
             raise ValueError(f"{self.spec.name} is kept per load and cannot be maintained by key.")
         if not self.spec.period:
             return None
-        return sorted(row[0] for row in batch.select(self.spec.period.column).distinct().collect())
+        return sorted(row[0] for row in batch.select(self.spec.period.derive()).dropna().distinct().collect())
 
     def _write(self, rows: DataFrame, mode: str) -> int:
         """Write few, large files: the rebalance gathers each partition and splits the oversized ones."""
