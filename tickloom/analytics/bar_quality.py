@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from tickloom.functions.numbers import finite, percent_change
 from tickloom.operators.indicators import daily_series
 from tickloom.operators.picking import top_per_key
-from tickloom.operators.skew import salted_join
+from tickloom.operators.skew import narrow_to_keys, salted_join
+from tickloom.session import checkpoint_counted
 from tickloom.transforms.stocks import BAR_KEY, has_bar_key, valid_bars
 
 DEFECTS = ("missing_key", "missing_close", "bad_close", "bad_volume")
@@ -69,6 +70,10 @@ def restatements(rows: DataFrame) -> DataFrame:
     the first version after the last one that had another close than the latest.
     """
     versions = valid_bars(rows).select(*BAR_KEY, "close", F.struct("extraction_timestamp", "bar_id").alias("version"))
+    # Few bars are ever restated, and an aggregate that needs no sort finds them.
+    spreads = versions.groupBy(*BAR_KEY).agg((F.min("close") < F.max("close")).alias("disagree"))
+    disputed, count = checkpoint_counted(spreads.where("disagree"))
+    versions = narrow_to_keys(versions, disputed, BAR_KEY, count)
     closes = versions.groupBy(*BAR_KEY, "close").agg(
         F.count("*").alias("versions"), F.min("version").alias("first"), F.max("version").alias("last")
     )

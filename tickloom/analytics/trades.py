@@ -74,20 +74,24 @@ def with_market_price(transactions: DataFrame, observations: DataFrame) -> DataF
     A quote is known at once and a close from the next day on. A quote of any age goes before a close.
     """
     is_bar, day = F.col("asset_type") == STOCK, utc_day("observed_at")
-    source = F.when(is_bar, "bar").otherwise("quote")
-    known = F.struct(source.alias("price_source"), day.alias("price_date"), F.col("price").alias("market_price"))
     prices = observations.select(
         "symbol",
         F.when(is_bar, utc_midnight(F.date_add(day, 1))).otherwise(F.col("observed_at")).alias("at"),
         "precedence",
-        F.when(~is_bar, known).alias("quote"),
-        F.when(is_bar, known).alias("bar"),
+        F.when(~is_bar, F.col("price")).alias("quote"),
+        F.when(~is_bar, day).alias("quote_date"),
+        F.when(is_bar, F.col("price")).alias("bar"),
+        F.when(is_bar, day).alias("bar_date"),
     )
     events = transactions.select("id", "symbol", "price", F.col("transaction_date").alias("at"))
-    matched = asof_join(events, prices, ["symbol"], "at", ["precedence"])
-    ratio = F.col("price").cast("double") / F.col("known.market_price")
-    return matched.withColumn("known", F.coalesce("quote", "bar")).select(
-        "id", "symbol", "known.*", ratio.alias("price_ratio")
+    market_price = F.coalesce("quote", "bar")
+    return asof_join(events, prices, ["symbol"], "at", ["precedence"]).select(
+        "id",
+        "symbol",
+        F.when(F.col("quote").isNotNull(), "quote").when(F.col("bar").isNotNull(), "bar").alias("price_source"),
+        F.coalesce("quote_date", "bar_date").alias("price_date"),
+        market_price.alias("market_price"),
+        (F.col("price").cast("double") / market_price).alias("price_ratio"),
     )
 
 

@@ -20,10 +20,15 @@ VIEW_COLUMNS = ("date", "symbol", "close", "volume", "daily_return", "ma_7", "ma
 _FENCE_TOLERANCE = 1e-12
 
 
+def range_start(date_range: str, as_of: datetime) -> date:
+    """The first day of a named range."""
+    days = DATE_RANGES[date_range]
+    return ALL_TIME_START if days is None else day_of(as_of) - timedelta(days)
+
+
 def in_range(date_range: str, as_of: datetime) -> Column:
     """Whether a row's ``date`` lies in a named range."""
-    days = DATE_RANGES[date_range]
-    return F.col("date") >= (ALL_TIME_START if days is None else day_of(as_of) - timedelta(days))
+    return F.col("date") >= range_start(date_range, as_of)
 
 
 def price_table(prices: DataFrame) -> DataFrame:

@@ -17,8 +17,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.jobs.feeds import FEEDS, Feed, append_feed, report_skipped
-from tickloom.jobs.loads import PORTFOLIO, load_dataset
-from tickloom.session import cached
+from tickloom.jobs.loads import PORTFOLIO, Dataset, load_dataset
+from tickloom.session import cached, in_parallel
 from tickloom.sources.tables import read_documents, read_table
 from tickloom.warehouse import Warehouse
 from tickloom.warehouse.metrics import FAILED, SUCCESS, LoadEntry, finished_loads, log_loads, logged_loads
@@ -77,18 +77,26 @@ def run_id(run_date: date) -> str:
 
 def _run(input_folder: str, warehouse: Warehouse, as_of: datetime, due: Sequence[date]) -> None:
     spark = warehouse.spark
-    with ExitStack() as stack:
-        parsed, tallies = {}, {}
-        for feed in FEEDS:
-            documents = read_documents(spark, input_folder, feed.source).where(F.col("run_date").isin(due))
-            parsed[feed] = stack.enter_context(cached(feed.parse(documents)))
-            tallies[feed.table.name] = _extract(feed, parsed[feed], warehouse)
+    parsed: dict[Feed, DataFrame] = {}
+    tallies: dict[str, _Tally] = {}
+
+    def extract(feed: Feed) -> None:
+        documents = read_documents(spark, input_folder, feed.source).where(F.col("run_date").isin(due))
+        parsed[feed] = caches.enter_context(cached(feed.parse(documents)))
+        tallies[feed.table.name] = _extract(feed, parsed[feed], warehouse)
+
+    def load(source: Feed | Dataset) -> None:
+        if source is PORTFOLIO:
+            holdings = read_table(spark, input_folder, source.source)
+            tallies[source.table.name] = _load_portfolio(holdings, due, passed, warehouse, as_of)
+        else:
+            _load(source, parsed[source], passed, warehouse, as_of, tallies[source.table.name])
+
+    with ExitStack() as caches:
+        in_parallel(spark, extract, FEEDS)
         failures = _failures(due, tallies)
         passed = [day for day in due if day not in failures]
-        for feed in FEEDS:
-            _load(feed, parsed[feed], passed, warehouse, as_of, tallies[feed.table.name])
-    holdings = read_table(spark, input_folder, PORTFOLIO.source)
-    tallies[PORTFOLIO.table.name] = _load_portfolio(holdings, due, passed, warehouse, as_of)
+        in_parallel(spark, load, (*FEEDS, PORTFOLIO))
 
     entries = [
         LoadEntry(

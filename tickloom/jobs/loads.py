@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tickloom.jobs.feeds import LoadResult
 from tickloom.operators.quality import split_required
+from tickloom.session import in_parallel
 from tickloom.sources.holdings import extract_holdings
 from tickloom.sources.tables import SCHEMAS, read_table
 from tickloom.sources.watchlist import STOCK, listed, on_listed_stocks
@@ -85,11 +86,14 @@ def quarantine_incomplete(
 
 def screen_extracts(extracts: Extracts, warehouse: Warehouse, load_id: str) -> None:
     """Sort every row, without transforming it, into the quarantine or into the table ``valid_SOURCE``."""
-    for dataset, rows in extracts.items():
-        complete, _ = quarantine_incomplete(dataset, rows, warehouse, load_id)
+
+    def screen(dataset: Dataset) -> None:
+        complete, _ = quarantine_incomplete(dataset, extracts[dataset], warehouse, load_id)
         valid = TableSpec(f"valid_{dataset.source}", SCHEMAS[dataset.source], dataset.table.required, per_load=True)
         warehouse.table(valid).append(complete, load_id)
 
+    in_parallel(warehouse.spark, screen, extracts)
+
 
 def load_dataset(
     dataset: Dataset, rows: DataFrame, warehouse: Warehouse, load_id: str, as_of: datetime
@@ -101,19 +105,18 @@ def load_dataset(
     return LoadResult(loaded, quarantined)
 
 
-def load_extracts(extracts: Extracts, warehouse: Warehouse, run_id: str, as_of: datetime) -> list[LoadEntry]:
-    """Set up the warehouse and load the extracts in turn, logging each. Returns the new log entries.
+def load_extracts(
+    extracts: Extracts, warehouse: Warehouse, run_id: str, as_of: datetime, in_turn: bool = False
+) -> list[LoadEntry]:
+    """Set up the warehouse, load the extracts and log each load. Returns the new log entries.
 
-    Starting the same ``run_id`` again skips the loads that the log shows as finished and repeats the
-    rest, so a run can be stopped at any point and ends as if it never had been.
+    The loads run at the same time, or one after the other if ``in_turn`` is set. Starting the same
+    ``run_id`` again skips those that the log shows as finished and repeats the rest, so a run can be
+    stopped at any point and ends as if it never had been.
     """
-    finished = finished_loads(warehouse.set_up(), [run_id])
-    entries = []
-    for dataset, rows in extracts.items():
-        name = dataset.table.name
-        if (run_id, name) in finished:
-            continue
-        started = time.monotonic()
+
+    def load(dataset: Dataset) -> LoadEntry:
+        name, rows, started = dataset.table.name, extracts[dataset], time.monotonic()
         try:
             loaded, quarantined = load_dataset(dataset, rows, warehouse, run_id, as_of)
         except Exception as error:
@@ -121,17 +124,22 @@ def load_extracts(extracts: Extracts, warehouse: Warehouse, run_id: str, as_of:
             raise
         entry = LoadEntry(run_id, name, as_of, rows.count(), loaded, loaded, quarantined, time.monotonic() - started)
         log_loads(warehouse, [entry])
-        entries.append(entry)
-    return entries
+        return entry
+
+    finished = finished_loads(warehouse.set_up(), [run_id])
+    due = [dataset for dataset in extracts if (run_id, dataset.table.name) not in finished]
+    return list(map(load, due)) if in_turn else in_parallel(warehouse.spark, load, due)
 
 
 def backfill_watchlist(
     watchlist: DataFrame, extracts: Extracts, warehouse: Warehouse, load_id: str, as_of: datetime
 ) -> DataFrame:
     """Load all bars and headlines of the listed stocks, and report from the tables what each one got."""
-    for dataset in (STOCKS, NEWS):
+
+    def load(dataset: Dataset) -> None:
         load_dataset(dataset, on_listed_stocks(extracts[dataset], watchlist), warehouse, load_id, as_of)
 
+    in_parallel(warehouse.spark, load, (STOCKS, NEWS))
     bars = warehouse.table(STOCK_PRICES).read([load_id]).select("symbol", "date")
     articles = warehouse.table(MARKET_NEWS).read([load_id]).select("symbol", F.lit(True).alias("is_article"))
     return (

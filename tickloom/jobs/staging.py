@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.dates import seconds_between
 from tickloom.functions.display import second_text
-from tickloom.session import checkpoint
+from tickloom.session import checkpoint, in_parallel
 from tickloom.sources.csv_files import stage_csv
 from tickloom.sources.staged_files import FILE_SCHEMAS, current_files, file_records
 from tickloom.transforms.crypto import transform_crypto
@@ -42,11 +42,11 @@ def transform_staged_runs(staged: DataFrame, folder: str, as_of: datetime) -> Da
     run_ok = F.count_if(supplied).over(Window.partitionBy("run_id")) == len(ESSENTIAL_DATASETS)
     files = checkpoint(current_files(staged).withColumn("run_ok", run_ok))
 
-    parts = [staged.select("run_id"), files.drop("records")]
-    for dataset in FILE_SCHEMAS:
+    def write(dataset: str) -> DataFrame:
         written = stage_csv(transform_files(files.where("run_ok"), dataset, as_of), f"{folder}/{dataset}_transformed")
-        parts.append(written.select("run_id", F.lit(dataset).alias("dataset"), F.lit(1).alias("written")))
+        return written.select("run_id", F.lit(dataset).alias("dataset"), F.lit(1).alias("written"))
 
+    parts = [staged.select("run_id"), files.drop("records"), *in_parallel(staged.sparkSession, write, FILE_SCHEMAS)]
     per_dataset = [
         F.struct(
             F.lit(dataset).alias("dataset"),

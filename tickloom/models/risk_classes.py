@@ -1,8 +1,5 @@
 """Classes of stocks with similar volatility and trading volume, found by k-means."""
 
-from concurrent.futures import ThreadPoolExecutor
-
-from pyspark import inheritable_thread_target
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -10,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tickloom.analytics.stocks import MIN_RETURNS, NOISE
 from tickloom.operators.indicators import daily_series, with_returns
-from tickloom.session import checkpoint_counted
+from tickloom.session import checkpoint_counted, in_parallel
 
 
 def risk_classes(bars: DataFrame, classes: int = 3, starts: int = 8) -> DataFrame:
@@ -36,8 +33,7 @@ def risk_classes(bars: DataFrame, classes: int = 3, starts: int = 8) -> DataFram
     def fit(seed: int) -> KMeansModel:
         return KMeans(k=classes, seed=seed, tol=0.01).fit(points)
 
-    with ThreadPoolExecutor(starts) as pool:
-        models = list(pool.map(inheritable_thread_target(bars.sparkSession)(fit), range(starts)))
+    models = in_parallel(bars.sparkSession, fit, range(starts))
     assigned = min(models, key=lambda model: model.summary.trainingCost).transform(points)
     found = assigned.groupBy("prediction").agg(F.avg("volatility").alias("volatility")).collect()
     calmest_first = [row.prediction for row in sorted(found, key=lambda row: (row.volatility, row.prediction))]

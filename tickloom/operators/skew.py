@@ -61,6 +61,18 @@ def sized_join(
     return salted_join(facts, lookup, keys, how)
 
 
+def narrow_to_keys(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], wanted_rows: int) -> DataFrame:
+    """Thin ``rows`` out ahead of a shuffle, keeping at least those whose keys occur in ``wanted``.
+
+    Hashes of the keys are broadcast if the counted ``wanted_rows`` allow it; otherwise all rows stay.
+    Both sides need the same key types, and nulls are equal.
+    """
+    if wanted_rows * ROW_OVERHEAD_BYTES > BROADCAST_BYTES:
+        return rows
+    hashes = wanted.select(F.xxhash64(*keys).alias("_hash"))
+    return rows.join(F.broadcast(hashes), F.xxhash64(*keys) == F.col("_hash"), "left_semi")
+
+
 def keep_listed(rows: DataFrame, column: str, names: DataFrame) -> DataFrame:
     """The rows whose text ``column`` occurs in the one-column table ``names``."""
     names = names.toDF(column)

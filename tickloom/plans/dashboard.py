@@ -25,8 +25,8 @@ def dashboard_refresh(spark: SparkSession, folder: str) -> DataFrame:
 
 def stock_view(spark: SparkSession, folder: str) -> DataFrame:
     """The stock table: price, volume and indicators of the selected stocks over the last 90 days."""
-    prices = transform_stocks(_of_listed_stocks(spark, folder, "stock_bars"), AS_OF)
-    return stocks.price_table(prices.where(stocks.in_range("Last 90 Days", AS_OF)))
+    bars = _of_listed_stocks(spark, folder, "stock_bars")
+    return stocks.price_table(transform_stocks(bars, AS_OF, since=stocks.range_start("Last 90 Days", AS_OF)))
 
 
 def stock_kpis(spark: SparkSession, folder: str) -> DataFrame:

@@ -59,10 +59,10 @@ def daily_run(spark: SparkSession, folder: str) -> DataFrame:
 def daily_run_resume(spark: SparkSession, folder: str) -> DataFrame:
     """A load that stops after two tables, is restarted, and is then started once more, with its row counts."""
     warehouse, extracts = Warehouse.scratch(spark), read_extracts(spark, folder)
-    load_extracts({dataset: extracts[dataset] for dataset in (STOCKS, CRYPTO)}, warehouse, LOAD_ID, AS_OF)
+    load_extracts({dataset: extracts[dataset] for dataset in (STOCKS, CRYPTO)}, warehouse, LOAD_ID, AS_OF, in_turn=True)
     after_stop = {spec: warehouse.row_count(spec) for spec in DATA_TABLES}
     for _ in range(2):
-        load_extracts(extracts, Warehouse(spark, warehouse.root), LOAD_ID, AS_OF)
+        load_extracts(extracts, Warehouse(spark, warehouse.root), LOAD_ID, AS_OF, in_turn=True)
 
     counts = [
         {"table_name": spec.name, "rows_after_stop": after_stop[spec], "rows_final": warehouse.row_count(spec)}

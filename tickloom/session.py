@@ -1,10 +1,15 @@
-"""Spark session set-up, the shared scratch folder and ways to keep intermediate results."""
+"""Spark session set-up, the shared scratch folder, intermediate results and concurrent jobs."""
 
 import tempfile
+import threading
 import uuid
-from collections.abc import Iterator, Mapping
+from collections import Counter
+from collections.abc import Callable, Collection, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,11 +18,20 @@ SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Windows and parsing cost far more per byte than a scan, so a small shuffle should still use all cores.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.checkpoint.compress": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+Item = TypeVar("Item")
+Result = TypeVar("Result")
+
+_settings_lock = threading.Lock()
+# How many running blocks rely on each setting that ``default_settings`` has applied to a session.
+_applied: Counter[tuple[SparkSession, str]] = Counter()
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the recommended settings. The library also works in any other session."""
@@ -31,13 +45,14 @@ def shared_folder(spark: SparkSession) -> str:
     Only a local session, where all tasks see one disk, may fall back on a temporary folder.
     """
     context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not folder:
-        if not context.master.startswith("local"):
-            raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-        folder = tempfile.mkdtemp(prefix="tickloom-")
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(folder)
+    with _settings_lock:
+        folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+        if not folder:
+            if not context.master.startswith("local"):
+                raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
+            folder = tempfile.mkdtemp(prefix="tickloom-")
+        if context.getCheckpointDir() is None:
+            context.setCheckpointDir(folder)
     return folder
 
 
@@ -72,11 +87,28 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply, for the length of a block, those ``settings`` that the session has not set itself."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
+    with _settings_lock:
+        ours = [name for name in settings if _applied[spark, name] or spark.conf.get(name, None) is None]
+        for name in ours:
+            spark.conf.set(name, settings[name])
+            _applied[spark, name] += 1
     try:
         yield
     finally:
-        for name in unset:
-            spark.conf.unset(name)
+        with _settings_lock:
+            for name in ours:
+                _applied[spark, name] -= 1
+                if not _applied[spark, name]:
+                    del _applied[spark, name]
+                    spark.conf.unset(name)
+
+
+def in_parallel(spark: SparkSession, work: Callable[[Item], Result], items: Collection[Item]) -> list[Result]:
+    """Do independent ``work`` on a few items at once, so that one's jobs fill the cores another leaves idle.
+
+    Every item is finished before the first error, if there is one, is raised.
+    """
+    with ThreadPoolExecutor(len(items) or 1) as pool:
+        # Each thread needs a wrapper of its own, which holds its copy of the caller's job group.
+        started = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
+    return [task.result() for task in started]

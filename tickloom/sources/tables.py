@@ -41,13 +41,17 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def read_documents(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """An input table of JSON or HTML documents, ready to be parsed on all cores.
+    """An input table of JSON or HTML documents, ready to be parsed on all cores."""
+    return on_all_cores(read_table(spark, folder, name))
 
-    Documents compress so well that a few splits can hold a lot of parsing. Only an input with
-    fewer splits than cores is redistributed; a large one is parsed where it is read.
+
+def on_all_cores(documents: DataFrame) -> DataFrame:
+    """Spread out documents that were read in fewer splits than there are cores.
+
+    Documents compress so well that a few splits can hold a lot of parsing. A large input is left
+    to be parsed where it is read.
     """
-    documents = read_table(spark, folder, name)
-    cores = spark.sparkContext.defaultParallelism
+    cores = documents.sparkSession.sparkContext.defaultParallelism
     return documents.repartition(cores) if documents.rdd.getNumPartitions() < cores else documents
 
 

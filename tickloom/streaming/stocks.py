@@ -8,6 +8,7 @@ from tickloom.jobs.feeds import STOCK_FEED, report_skipped
 from tickloom.jobs.incremental import STOCK_INDICATORS, first_version, refresh_indicators
 from tickloom.session import cached
 from tickloom.sources.stock_payloads import parse_stock_payloads, payload_bars
+from tickloom.sources.tables import on_all_cores
 from tickloom.streaming.runner import for_each_batch
 from tickloom.transforms.stocks import BAR_KEY, valid_bars
 from tickloom.warehouse import Warehouse
@@ -39,7 +40,7 @@ def ingest_payloads(payloads: DataFrame, warehouse: Warehouse) -> DataStreamWrit
     """Keep the most recently fetched version of every bar, and list the payloads that were skipped."""
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        with cached(parse_stock_payloads(batch)) as parsed:
+        with cached(parse_stock_payloads(on_all_cores(batch))) as parsed:
             report_skipped(STOCK_FEED, parsed, warehouse, f"stream-{batch_id}")
             bars = valid_bars(payload_bars(parsed)).drop("run_date")
             latest_fetch = [F.desc("extraction_timestamp"), F.desc("payload_id")]

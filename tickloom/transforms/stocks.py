@@ -1,7 +1,7 @@
 """Daily stock bars: validation, de-duplication and indicators."""
 
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -60,23 +60,33 @@ def with_intraday_change(bars: DataFrame) -> DataFrame:
     )
 
 
-def transform_stocks(rows: DataFrame, as_of: datetime) -> DataFrame:
+def transform_stocks(rows: DataFrame, as_of: datetime, since: date | None = None) -> DataFrame:
     """The rows of the stock price table, from an archive of bars in ``bar_id`` order.
 
     Indicators come first and validation second, so repeated dates and unsound closes take part in
     the windows and are dropped afterwards. For indicators of clean bars only, pass ``clean_bars(rows)``.
+
+    ``since`` gives the same rows from that date on. Of the history before it, only the few rows that
+    their windows reach are shuffled.
     """
-    return _price_rows(_within_reach(_priced(rows)), as_of, ["symbol"], ["bar_id"]).drop("bar_id")
+    priced = _priced(rows)
+    if since is None:
+        return _price_rows(_within_reach(priced), as_of, ["symbol"], ["bar_id"])
+    wanted = F.col("date") >= since
+    lead_in = top_per_key(priced.where(~wanted), ["symbol"], [F.desc("date"), F.desc("bar_id")], LOOKBACK)
+    needed = _within_reach(priced.where(wanted)).unionByName(lead_in)
+    return _price_rows(needed, as_of, ["symbol"], ["bar_id"]).where(wanted)
 
 
 def transform_stock_documents(
-    rows: DataFrame, as_of: datetime, document: str, arrival: Sequence[str] = ()
+    rows: DataFrame, as_of: datetime, document: str, arrival: Sequence[str] = (), as_listed: bool = False
 ) -> DataFrame:
     """As :func:`transform_stocks`, but separately for each response or file named by ``document``.
 
-    ``arrival`` orders the rows of one date. A series is no longer than the document it came from.
+    ``arrival`` orders the rows of one date. With ``as_listed`` it alone orders the windows, whatever
+    the dates. A series is no longer than the document it came from.
     """
-    return _price_rows(_priced(rows), as_of, [document, "symbol"], arrival).drop(*arrival)
+    return _price_rows(_priced(rows), as_of, [document, "symbol"], arrival, as_listed)
 
 
 def _without_gaps(rows: DataFrame) -> DataFrame:
@@ -88,13 +98,16 @@ def _priced(rows: DataFrame) -> DataFrame:
     return _without_gaps(rows.where(has_bar_key() & is_finite("close")))
 
 
-def _price_rows(rows: DataFrame, as_of: datetime, keys: Sequence[str], arrival: Sequence[str]) -> DataFrame:
-    series = Window.partitionBy(*keys).orderBy("date", *arrival)
-    sound = with_indicators(rows, series).where(has_sound_values())
+def _price_rows(
+    rows: DataFrame, as_of: datetime, keys: Sequence[str], arrival: Sequence[str], as_listed: bool = False
+) -> DataFrame:
+    series = Window.partitionBy(*keys)
+    by_date = series.orderBy("date", *arrival)
+    sound = with_indicators(rows, series.orderBy(*arrival) if as_listed else by_date).where(has_sound_values())
     # Comparing with the previous row finds repeats in the order the rows already have: no second sort.
-    firsts = sound.withColumn("_repeat", F.lag("date").over(series).eqNullSafe(F.col("date"))).where(~F.col("_repeat"))
+    marked = sound.withColumn("_repeat", F.lag("date").over(by_date).eqNullSafe(F.col("date")))
     stamps = {"volume": F.col("volume").try_cast("long"), "transformed_at": F.lit(as_of)}
-    return with_intraday_change(firsts.drop("_repeat")).withColumns(stamps)
+    return with_intraday_change(marked.where(~F.col("_repeat")).drop("_repeat", *arrival)).withColumns(stamps)
 
 
 def _within_reach(rows: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 """The warehouse as a whole: set-up, SQL access and row counts."""
 
+import threading
 from collections.abc import Mapping
 from functools import reduce
 from typing import Any
@@ -18,6 +19,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
         self.root = root.rstrip("/")
+        self._creating = threading.Lock()
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Warehouse":
@@ -32,12 +34,13 @@ class Warehouse:
 
     def table(self, spec: TableSpec) -> Table:
         """A table, ready to be written; it is created if absent."""
-        return Table(self.spark, self.root, spec).open()
+        with self._creating:
+            return Table(self.spark, self.root, spec).open()
 
     def read(self, spec: TableSpec) -> DataFrame:
         """A table's rows and own columns. Reading changes nothing, and an absent table has no rows."""
         table = Table(self.spark, self.root, spec)
-        return table.read().select(*table.schema.names)
+        return table.read().to(table.schema)
 
     def row_count(self, spec: TableSpec) -> int:
         """The number of rows in a table, 0 if it is absent."""

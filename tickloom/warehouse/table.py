@@ -1,7 +1,8 @@
 """One warehouse table and the ways to load it. Every one of them can be repeated after a failure.
 
 A table is a plain Parquet folder that any tool can read. Its schema and its staged rewrites lie
-beside it, under ``_tables/NAME``. A table takes one writer at a time.
+beside it, under ``_tables/NAME``. A table takes one writer at a time, or one per load if it is
+kept per load.
 """
 
 import json
@@ -15,7 +16,8 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType, StructField, StructType
 
-from tickloom.operators.picking import first_per_key, top_per_key
+from tickloom.operators.picking import top_per_key
+from tickloom.operators.skew import narrow_to_keys
 from tickloom.session import default_settings
 from tickloom.warehouse.files import Files
 from tickloom.warehouse.specs import TableSpec
@@ -39,7 +41,7 @@ class Change(NamedTuple):
     """How many rows a batch added or replaced, and all the periods it had rows for."""
 
     rows: int
-    periods: list[date] | None
+    periods: list[date]
 
 
 class Table:
@@ -80,22 +82,22 @@ class Table:
         """The stored rows with their partition columns. Files written later are not seen.
 
         ``only`` lists the load ids of a per-load table, or the periods of another, to read;
-        no other folder is even listed.
+        no other folder is even listed. An unpartitioned table is always read whole.
         """
         schema = self.schema
         for name, kind in self._partitions.items():
             if name not in schema.names:
                 schema.add(name, kind)
         folders = self.path
-        if only is not None:
+        if only is not None and self._partitions:
             folders += f"/{next(iter(self._partitions))}={{{','.join(map(_folder_name, only))}}}"
         if not self._files.exists(folders):
-            return self.spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema))
+            return self.spark.range(0).limit(0).drop("id").to(schema)
         # By default Spark would start one task per folder just to list it.
         cores = str(self.spark.sparkContext.defaultParallelism)
         with default_settings(self.spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores}):
             rows = self.spark.read.schema(schema).option("basePath", self.path).parquet(folders)
-        return rows.select(*schema.names)
+        return rows.to(schema)
 
     def append(
         self, rows: DataFrame, load_id: str | Column | None = None, new_columns: NewColumns = "add"
@@ -111,7 +113,7 @@ class Table:
             rows = rows.withColumn(LOAD_ID, F.lit(_folder_name(load_id)) if isinstance(load_id, str) else load_id)
         rows = self.open()._conformed(rows, new_columns)
         count = self._write(rows, "overwrite" if self.spec.per_load else "append")
-        added = [StructField(field.name, field.dataType) for field in self._new_fields(rows)]
+        added = self._new_fields(rows)
         if count and added:
             self._save_schema(StructType([*self.schema, *added]))
         return count
@@ -129,27 +131,27 @@ class Table:
     def insert_new(self, rows: DataFrame, keys: Sequence[str], row_id: str) -> Change:
         """Append the row with the lowest ``row_id`` of each key that the table lacks; nulls are equal.
 
-        Only the batch's periods are searched, so a key must determine its period. The batch is read
-        twice, so checkpoint it if it is costly.
+        Only the batch's periods are searched, so a key must determine its period. A small batch
+        shuffles no stored keys but its own. It is read more than once, so checkpoint it if it is costly.
         """
-        periods = self.open()._periods_of(rows)
-        batch = self._conformed(first_per_key(rows, keys, row_id))
-        stored = self.read(periods).select(*keys).distinct()
-        absent = batch.join(stored, [batch[key].eqNullSafe(stored[key]) for key in keys], "left_anti")
-        return Change(self._write(absent, "append"), periods)
+        batch, periods, size = self._keyed_batch(rows)
+        stored = narrow_to_keys(self.read(periods).select(*keys), batch, keys, size)
+        firsts = top_per_key(_versions(stored, batch), keys, ["_new", row_id])
+        return Change(self._write(firsts.where("_new").drop("_new"), "append"), periods)
 
     def upsert(self, rows: DataFrame, keys: Sequence[str], prefer: Sequence[Column] = ()) -> Change:
         """Keep one row per key: the first in ``prefer`` order, or without an order the batch's.
 
         Only periods in which a row of the batch wins are rewritten, so a replayed batch with an
         order changes no file of the table. As in :meth:`insert_new`, a key must determine its
-        period and the batch is read twice.
+        period and the batch is read more than once.
         """
-        periods = self.open()._periods_of(rows)
-        batch, stored = self._conformed(rows), self.read(periods)
-        versions = batch.withColumn("_new", F.lit(True)).unionByName(stored.withColumn("_new", F.lit(False)))
-        winners = top_per_key(versions, keys, [*prefer, "_new"] if prefer else [F.desc("_new")])
-        if stored.isEmpty():
+        batch, periods, size = self._keyed_batch(rows)
+        if not size:
+            return Change(0, periods)
+        stored = self.read(periods)
+        winners = top_per_key(_versions(stored, batch), keys, [*prefer, "_new"] if prefer else [F.desc("_new")])
+        if not stored.inputFiles():
             return Change(self._write(winners.drop("_new"), "append"), periods)
         return Change(self._rewrite(winners), periods)
 
@@ -159,30 +161,32 @@ class Table:
 
     def _new_fields(self, rows: DataFrame) -> list[StructField]:
         known = {*self.schema.names, *self._partitions}
-        return [field for field in rows.schema if field.name not in known]
+        return [StructField(field.name, field.dataType) for field in rows.schema if field.name not in known]
 
     def _conformed(self, rows: DataFrame, new_columns: NewColumns = "refuse") -> DataFrame:
         """The rows in the table's types, with their period. A null in a required column fails the load."""
-        added = [] if new_columns == "drop" else [field.name for field in self._new_fields(rows)]
+        added = [] if new_columns == "drop" else self._new_fields(rows)
         if added and new_columns == "refuse":
-            raise ValueError(f"{self.spec.name} has no columns {added}; only an append can add them.")
-
-        def stored(field: StructField) -> Column:
-            value = (F.col(field.name) if field.name in rows.columns else F.lit(None)).cast(field.dataType)
-            if field.name in self.spec.required:
-                value = F.coalesce(value, F.raise_error(f"{self.spec.name}.{field.name} is required"))
-            return value.alias(field.name)
-
-        typed = rows.select(*map(stored, self.schema), *added, *{LOAD_ID}.intersection(rows.columns))
+            names = [field.name for field in added]
+            raise ValueError(f"{self.spec.name} has no columns {names}; only an append can add them.")
+        load_id = [StructField(LOAD_ID, StringType())] if self.spec.per_load else []
+        checks = {
+            name: F.coalesce(name, F.raise_error(f"{self.spec.name}.{name} is required")) for name in self.spec.required
+        }
+        typed = rows.to(StructType([*self.schema, *added, *load_id])).withColumns(checks)
         return typed.withColumn(self.spec.period.column, self.spec.period.derive()) if self.spec.period else typed
 
-    def _periods_of(self, batch: DataFrame) -> list[date] | None:
-        """The distinct periods of a batch, which the calendar bounds; None for an unpartitioned table."""
+    def _keyed_batch(self, rows: DataFrame) -> tuple[DataFrame, list[date], int]:
+        """A batch to merge by key, its distinct periods, which the calendar bounds, and its number of rows."""
         if self.spec.per_load:
             raise ValueError(f"{self.spec.name} is kept per load and cannot be maintained by key.")
+        batch = self.open()._conformed(rows)
         if not self.spec.period:
-            return None
-        return sorted(row[0] for row in batch.select(self.spec.period.derive()).dropna().distinct().collect())
+            return batch, [], batch.count()
+        sizes = dict(batch.groupBy(self.spec.period.column).count().collect())
+        if None in sizes:
+            raise ValueError(f"Every row of {self.spec.name} needs a {self.spec.period.column}.")
+        return batch, sorted(sizes), sum(sizes.values())
 
     def _write(self, rows: DataFrame, mode: str) -> int:
         """Write few, large files: the rebalance gathers each partition and splits the oversized ones."""
@@ -223,6 +227,12 @@ class Table:
         self._files.write_text(f"{self._notes}/schema-{len(self._schema_files()):05d}.json", schema.json())
 
 
+def _versions(stored: DataFrame, batch: DataFrame) -> DataFrame:
+    """Stored and arriving rows in one table, told apart by ``_new``."""
+    old = stored.withColumn("_new", F.lit(False))
+    return batch.withColumn("_new", F.lit(True)).unionByName(old, allowMissingColumns=True)
+
+
 def _published_marker(staged: str) -> str:
     """Lies outside the staged folder, so that a half-removed folder is never published again."""
     notes, _, name = staged.rpartition("/staged/")
