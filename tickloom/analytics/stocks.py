@@ -40,10 +40,11 @@ def max_drawdowns(bars: DataFrame) -> DataFrame:
     so_far = daily_series().rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = daily_series().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     day, close, worst = F.col("date"), F.col("close"), F.col("worst")
+    fall = F.when(F.col("drawdown") > 0, F.struct(-F.col("drawdown"), day, "peak"))
     marked = (
         bars.select("symbol", day, close, F.max(close).over(so_far).alias("peak"))
         .withColumn("drawdown", 1 - close / F.col("peak"))
-        .withColumn("worst", F.min(F.when(F.col("drawdown") > 0, F.struct(-F.col("drawdown"), day, "peak"))).over(whole))
+        .withColumn("worst", F.min(fall).over(whole))
     )
     return marked.groupBy("symbol").agg(
         F.max("drawdown").alias("max_drawdown"),

@@ -50,14 +50,15 @@ def fifo_gains(trades: DataFrame) -> DataFrame:
     paid_before = (F.col("amount").cast(_MONEY) - quantity * price).cast(_MONEY)
     purchase = F.struct(start.alias("start"), paid_before.alias("paid_before"), quantity, price)
     purchases = line.where("is_purchase").select(*POSITION, start.alias("unit"), purchase.alias("lot"))
-    ends = F.array(*(F.struct(unit.alias("unit"), F.lit(name).alias("edge")) for name, unit in (("start", start), ("end", end))))
-    sale_ends = line.where(~F.col("is_purchase")).select("id", *POSITION, quantity, price, F.inline(ends))
+    sale = ["id", *POSITION, "quantity", "price"]
+    stretches = line.where(~F.col("is_purchase")).select(*sale, start.alias("start"), end.alias("end"))
+    sale_ends = stretches.unpivot(sale, ["start", "end"], "edge", "unit")
 
     lot = F.col("lot")
     taken = F.least(F.col("unit") - lot["start"], lot["quantity"]).cast(_UNITS)
     sales = (
         asof_join(sale_ends, purchases, POSITION, "unit")
-        .groupBy("id", *POSITION, quantity, price)
+        .groupBy(*sale)
         .agg(
             _growth(lot["start"] + taken, _TOTAL_UNITS).cast(_UNITS).alias("matched_quantity"),
             _growth(lot["paid_before"] + taken * lot["price"], _MONEY).alias("cost"),

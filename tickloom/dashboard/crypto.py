@@ -1,6 +1,6 @@
 """The cryptocurrency tab."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.display import money_text, percent_text
@@ -35,6 +35,12 @@ def price_cards(newest: DataFrame) -> DataFrame:
     )
 
 
+def price_trend(newest: DataFrame) -> DataFrame:
+    """The points of the price comparison chart: each coin's :func:`newest_quotes`, numbered by time."""
+    number = F.row_number().over(Window.partitionBy("crypto_id").orderBy(F.desc("place")))
+    return newest.select("crypto_id", number.alias("point_number"), "timestamp", "price_usd")
+
+
 def market_overview(quotes: DataFrame) -> DataFrame:
     """The latest values of every coin, however long ago it was polled, and its share of the market cap."""
     latest = checkpoint(latest_quotes(quotes))

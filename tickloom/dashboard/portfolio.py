@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions.display import money_text
+from tickloom.functions.display import days_text, money_text
 from tickloom.operators.ordered import rank_within
 from tickloom.operators.skew import salted_join
 from tickloom.session import checkpoint
@@ -14,7 +14,8 @@ from tickloom.transforms.portfolio import holding_days
 
 def holdings_table(lots: DataFrame, as_of: datetime) -> DataFrame:
     """Each user's lots, placed by cost basis with the largest first, and their money as text."""
-    shown = lots.select("id", "user_id", "symbol", "asset_type", "quantity", "purchase_price", "purchase_date", "cost_basis")
+    amounts = "quantity", "purchase_price", "cost_basis"
+    shown = lots.select("id", "user_id", "symbol", "asset_type", "purchase_date", *amounts)
     ranked = rank_within(shown.withColumn("negated", -F.col("cost_basis")), ["user_id"], ["negated", "id"], "place")
     return ranked.select(
         "id",
@@ -39,6 +40,12 @@ def key_figures(lots: DataFrame, as_of: datetime) -> DataFrame:
     )
 
 
+def figure_cards(figures: DataFrame) -> DataFrame:
+    """The :func:`key_figures` with the texts of their cards."""
+    texts = {"cost_basis_text": money_text("total_cost_basis"), "holding_period_text": days_text("avg_holding_days")}
+    return figures.withColumns(texts)
+
+
 def allocation(lots: DataFrame, by: str) -> DataFrame:
     """Each user's pie: the lots, cost basis and share of the user's total for every value of ``by``."""
     slices = lots.groupBy("user_id", by).agg(F.count("*").alias("lots"), F.sum("cost_basis").alias("cost"))

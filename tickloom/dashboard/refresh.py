@@ -3,13 +3,14 @@
 from collections.abc import Mapping
 from datetime import datetime
 from functools import reduce
+from operator import call
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.dashboard import crypto, news, portfolio, stocks
 from tickloom.operators.picking import top_per_key
-from tickloom.session import checkpoint
+from tickloom.session import checkpoint, in_parallel
 from tickloom.sources.watchlist import on_listed_coins, on_listed_stocks
 from tickloom.transforms.portfolio import exact_lots
 from tickloom.transforms.stocks import BAR_KEY
@@ -26,26 +27,14 @@ def refresh_panels(warehouse: Warehouse, selection: DataFrame, date_range: str,
     its tab's panels share. So the panels agree with each other, whatever is loaded meanwhile.
     """
     prices, quotes, articles, holdings = (warehouse.read(spec) for spec in DATA_TABLES)
-    lots = checkpoint(exact_lots(holdings))
-    bars = checkpoint(_one_per_day(on_listed_stocks(prices.where(stocks.in_range(date_range, as_of)), selection)))
-    quotes = checkpoint(crypto.newest_quotes(on_listed_coins(quotes, selection)))
-    articles = checkpoint(news.newest_articles(on_listed_stocks(articles, selection)))
-    return {
-        ("stocks", "key_figures"): stocks.key_figures(bars, as_of, [date_range]),
-        ("stocks", "price_series"): stocks.average_series(bars),
-        ("stocks", "return_box"): stocks.return_box(bars),
-        ("stocks", "daily_volume"): stocks.daily_volume(bars),
-        ("stocks", "table"): stocks.price_table(bars),
-        ("crypto", "price_cards"): crypto.price_cards(quotes),
-        ("crypto", "cap_and_volume"): crypto.latest_shown(quotes),
-        ("crypto", "table"): quotes,
-        ("news", "sentiment"): news.sentiment_counts(articles),
-        ("news", "articles"): articles,
-        ("portfolio", "key_figures"): portfolio.key_figures(lots, as_of),
-        ("portfolio", "by_symbol"): portfolio.allocation(lots, "symbol"),
-        ("portfolio", "by_asset_type"): portfolio.allocation(lots, "asset_type"),
-        ("portfolio", "table"): portfolio.holdings_table(lots, as_of),
+    tabs = {
+        "stocks": lambda: _stock_panels(on_listed_stocks(prices, selection), date_range, as_of),
+        "crypto": lambda: _crypto_panels(on_listed_coins(quotes, selection)),
+        "news": lambda: _news_panels(on_listed_stocks(articles, selection)),
+        "portfolio": lambda: _portfolio_panels(holdings, as_of),
     }
+    built = in_parallel(warehouse.spark, call, tabs.values())
+    return {(tab, panel): rows for tab, panels in zip(tabs, built) for panel, rows in panels.items()}
 
 
 def panel_records(panels: Panels) -> DataFrame:
@@ -67,7 +56,40 @@ def save_panels(panels: Panels, folder: str) -> None:
         rows.write.parquet(f"{folder}/{tab}/{panel}")
 
 
-def _one_per_day(prices: DataFrame) -> DataFrame:
-    """Daily loads overlap, so a bar may be stored many times. The latest extraction is shown."""
-    latest = top_per_key(prices, BAR_KEY, [F.desc("extraction_timestamp"), F.desc("payload_id")])
-    return latest.select(*stocks.VIEW_COLUMNS)
+def _stock_panels(prices: DataFrame, date_range: str, as_of: datetime) -> dict[str, DataFrame]:
+    # Daily loads overlap, so a bar may be stored many times. The latest extraction is shown.
+    latest_first = [F.desc("extraction_timestamp"), F.desc("payload_id")]
+    latest = top_per_key(prices.where(stocks.in_range(date_range, as_of)), BAR_KEY, latest_first)
+    bars = checkpoint(latest.select(*stocks.VIEW_COLUMNS))
+    return {
+        "key_figures": stocks.figure_cards(stocks.key_figures(bars, as_of, [date_range])),
+        "price_series": stocks.average_series(bars),
+        "return_box": stocks.return_box(bars),
+        "daily_volume": stocks.daily_volume(bars),
+        "table": stocks.price_table(bars),
+    }
+
+
+def _crypto_panels(quotes: DataFrame) -> dict[str, DataFrame]:
+    newest = checkpoint(crypto.newest_quotes(quotes))
+    return {
+        "price_cards": crypto.price_cards(newest),
+        "price_trend": crypto.price_trend(newest),
+        "cap_and_volume": crypto.latest_shown(newest),
+        "table": newest,
+    }
+
+
+def _news_panels(articles: DataFrame) -> dict[str, DataFrame]:
+    newest = checkpoint(news.newest_articles(articles))
+    return {"sentiment": news.sentiment_counts(newest), "articles": newest}
+
+
+def _portfolio_panels(holdings: DataFrame, as_of: datetime) -> dict[str, DataFrame]:
+    lots = checkpoint(exact_lots(holdings))
+    return {
+        "key_figures": portfolio.figure_cards(portfolio.key_figures(lots, as_of)),
+        "by_symbol": portfolio.allocation(lots, "symbol"),
+        "by_asset_type": portfolio.allocation(lots, "asset_type"),
+        "table": portfolio.holdings_table(lots, as_of),
+    }

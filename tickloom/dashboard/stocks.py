@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.dates import day_of
-from tickloom.functions.display import billions_text
+from tickloom.functions.display import billions_text, count_text, percent_text
 from tickloom.operators.indicators import daily_series
 
 # The date ranges on offer with the days they reach back, and where "All Time" starts.
@@ -65,6 +65,12 @@ def key_figures(prices: DataFrame, as_of: datetime, date_ranges: Sequence[str] =
     return figures.withColumn("volume_text", billions_text("total_volume"))
 
 
+def figure_cards(figures: DataFrame) -> DataFrame:
+    """The :func:`key_figures` with the remaining texts of their cards."""
+    texts = {"change_text": percent_text("avg_price_change_pct"), "data_points_text": count_text("data_points")}
+    return figures.withColumns(texts)
+
+
 def average_series(prices: DataFrame) -> DataFrame:
     """The points of the price and moving-average charts, numbered by date within each stock."""
     number = F.row_number().over(daily_series()).alias("point_number")

@@ -21,6 +21,16 @@ def billions_text(count: ColumnOrName) -> Column:
     return _with_unit(as_column(count).cast("decimal(20,0)") / 1_000_000_000, "B")
 
 
+def count_text(count: ColumnOrName) -> Column:
+    """``1,234,567``."""
+    return F.format_number(count, 0)
+
+
+def days_text(days: ColumnOrName) -> Column:
+    """Whole days, as in ``1234 days``."""
+    return _with_unit(days, " days", decimals=0)
+
+
 def minute_text(instant: ColumnOrName) -> Column:
     """``2024-07-01 06:00``, in UTC."""
     return F.substring_index(_utc_text(instant), ":", 2)
@@ -31,8 +41,8 @@ def second_text(instant: ColumnOrName) -> Column:
     return F.substring_index(_utc_text(instant), ".", 1)
 
 
-def _with_unit(number: ColumnOrName, unit: str) -> Column:
-    return F.concat(F.translate(F.format_number(number, 2), ",", ""), F.lit(unit))
+def _with_unit(number: ColumnOrName, unit: str, decimals: int = 2) -> Column:
+    return F.concat(F.translate(F.format_number(number, decimals), ",", ""), F.lit(unit))
 
 
 def _utc_text(instant: ColumnOrName) -> Column:

@@ -73,7 +73,8 @@ def _month_features(returns: DataFrame) -> DataFrame:
         mean_move = F.sum("movement").over(span) / F.sum("returns").over(span)
         return F.log(mean_move * math.sqrt(math.pi / 2) + _FLOOR)
 
-    level, next_month, next_volatility = log_volatility(so_far), *(F.lead(c).over(series) for c in ("month", "volatility"))
+    level = log_volatility(so_far)
+    next_month, next_volatility = F.lead("month").over(series), F.lead("volatility").over(series)
     teaches = (next_month == F.add_months("month", 1)) & (next_volatility > _FLOOR)
     features = months.select(
         "symbol",

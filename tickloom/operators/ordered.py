@@ -14,7 +14,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickloom.operators.skew import salted_join, tasks_per_key
+from tickloom.operators.skew import salted_join, shuffle_tasks, tasks_per_key
 from tickloom.session import checkpoint
 
 Aggregate = Callable[[str], Column]
@@ -100,5 +100,8 @@ def _accumulate(
         .withColumn("_is_row", F.lit(True))
         .unionByName(openings, allowMissingColumns=True)
     )
-    finished = run(sliced, [*keys, "_slice"], ["_is_row", *order], through=0)
+    # Slices are dealt out to the tasks in turn; by hash, some tasks would get several and others none.
+    sliced = sliced.withColumn("_slice", F.coalesce("_slice", F.hash(*keys)))
+    dealt = sliced.repartitionById(shuffle_tasks(rows), "_slice")
+    finished = run(dealt, ["_slice", *keys], ["_is_row", *order], through=0)
     return finished.where("_is_row").select(*rows.columns)

@@ -14,6 +14,13 @@ ROW_OVERHEAD_BYTES = 64
 MIN_TASK_ROWS = 10_000
 
 _BUCKETS_PER_TASK = 8
+# Salts are hashed to tasks at random, so only many small ones add up to even shares.
+_SALTS_PER_TASK = 8
+
+
+def shuffle_tasks(rows: DataFrame) -> int:
+    """The number of tasks that a shuffle of these rows feeds."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
 def tasks_per_key(rows: DataFrame, keys: Sequence[str]) -> Column | None:
@@ -24,7 +31,7 @@ def tasks_per_key(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     however many keys there are. The few small keys that share a bucket with a busy one are
     treated like it, which changes no result.
     """
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_tasks(rows)
     buckets = tasks * _BUCKETS_PER_TASK
     bucket = F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int")
     sizes = dict(rows.groupBy(bucket).count().collect())
@@ -46,9 +53,10 @@ def salted_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: s
     tasks = tasks_per_key(facts, keys)
     if tasks is None:
         return facts.join(lookup, list(keys), how)
+    salts = F.when(tasks > 1, tasks * _SALTS_PER_TASK).otherwise(1)
     # The partition id spreads even identical rows and, unlike a random number, is the same in a retry.
-    salt = F.pmod(F.xxhash64(F.spark_partition_id(), *facts.columns), tasks).cast("int")
-    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), tasks - 1)))
+    salt = F.pmod(F.xxhash64(F.spark_partition_id(), *facts.columns), salts).cast("int")
+    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return facts.withColumn("_salt", salt).join(copies, [*keys, "_salt"], how).drop("_salt")
 
 

@@ -12,6 +12,7 @@ from collections.abc import Callable
 from datetime import UTC, datetime
 from importlib import import_module
 from importlib.resources import files
+from pkgutil import iter_modules
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,12 +20,10 @@ AS_OF = datetime(2024, 7, 1, 6, tzinfo=UTC)
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-_MODULES = ("extracts", "loads", "merges", "dashboard", "stocks", "crypto", "news", "portfolio", "monitoring", "streams")
-
 
 def named_queries() -> dict[str, Query]:
     """Every named query, by the name of its function."""
-    modules = [import_module(f"{__name__}.{module}") for module in _MODULES]
+    modules = [import_module(module.name) for module in iter_modules(__path__, f"{__name__}.")]
     return {
         name: function
         for module in modules

@@ -13,7 +13,8 @@ from tickloom.transforms.stocks import clean_bars
 def crypto_transform(spark: SparkSession, folder: str) -> DataFrame:
     """The crypto transform over the whole archive: every quote that has a price, with its price bucket."""
     prices = transform_crypto(read_table(spark, folder, "crypto_quotes"), AS_OF)
-    return prices.select("quote_id", "timestamp", "crypto_id", "price_usd", *METRICS, "price_category", "transformed_at")
+    quote = "quote_id", "timestamp", "crypto_id", "price_usd", *METRICS
+    return prices.select(*quote, "price_category", "transformed_at")
 
 
 def crypto_latest_quotes(spark: SparkSession, folder: str) -> DataFrame:

@@ -70,6 +70,11 @@ def crypto_cap_and_volume(spark: SparkSession, folder: str) -> DataFrame:
     return crypto.latest_shown(crypto_view(spark, folder)).select("crypto_id", "market_cap", "volume_24h")
 
 
+def crypto_price_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """The price comparison chart: one line per coin through its quotes in the crypto table."""
+    return crypto.price_trend(crypto_view(spark, folder))
+
+
 def news_view(spark: SparkSession, folder: str) -> DataFrame:
     """The article list: the 20 newest articles on the selected stocks, with their sentiment."""
     return news.newest_articles(clean_articles(_of_listed_stocks(spark, folder, "headlines")))

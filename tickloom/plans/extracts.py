@@ -8,7 +8,12 @@ from tickloom.jobs.feeds import CRYPTO_FEED, NEWS_FEED, STOCK_FEED, Feed, stage_
 from tickloom.jobs.staging import save_run_summaries, transform_files, transform_staged_runs
 from tickloom.plans import AS_OF
 from tickloom.session import scratch_folder
-from tickloom.sources.crypto_payloads import crypto_rejects, history_points, parse_history_payloads, parse_quote_payloads
+from tickloom.sources.crypto_payloads import (
+    crypto_rejects,
+    history_points,
+    parse_history_payloads,
+    parse_quote_payloads,
+)
 from tickloom.sources.csv_files import stage_csv
 from tickloom.sources.holdings import extract_holdings
 from tickloom.sources.news_pages import chosen_pages, site_headlines

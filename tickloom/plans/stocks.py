@@ -20,8 +20,9 @@ def stock_transform(spark: SparkSession, folder: str) -> DataFrame:
     """The stock transform over the whole archive: indicators, then validation and de-duplication."""
     changes = "daily_return", "price_range", "price_change", "price_change_pct"
     trends = "ma_7", "ma_30", "volatility_30d"
+    stamps = "extraction_timestamp", "transformed_at"
     prices = transform_stocks(read_table(spark, folder, "stock_bars"), AS_OF)
-    return prices.select("date", "symbol", *PRICES, "volume", *changes, *trends, "extraction_timestamp", "transformed_at")
+    return prices.select("date", "symbol", *PRICES, "volume", *changes, *trends, *stamps)
 
 
 def stock_recent_bars(spark: SparkSession, folder: str) -> DataFrame:

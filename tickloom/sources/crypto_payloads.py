@@ -29,7 +29,7 @@ def parse_quote_payloads(payloads: DataFrame) -> DataFrame:
     return (
         with_document(payloads, "map<string, map<string, string>>")
         .withColumn("coins", members(F.col("document")))
-        .withColumn("quotes", F.when(accepted, F.transform(coins, _typed_quote)))
+        .withColumn("quotes", F.when(accepted, F.transform(coins, _quote_texts)))
         .drop("body", "document", "coins")
         .dropDuplicates(["payload_id"])
         .withColumn("reason", rejection("quotes"))
@@ -37,8 +37,12 @@ def parse_quote_payloads(payloads: DataFrame) -> DataFrame:
 
 
 def payload_quotes(parsed: DataFrame) -> DataFrame:
-    """The uncleaned quotes of the accepted payloads, one row per payload and coin."""
-    return parsed.select("payload_id", "run_date", F.col("fetched_at").alias("timestamp"), F.inline("quotes"))
+    """The uncleaned quotes of the accepted payloads, one row per payload and coin.
+
+    A field that the service left out counts as 0; one that holds no number is null.
+    """
+    texts = parsed.select("payload_id", "run_date", F.col("fetched_at").alias("timestamp"), F.inline("quotes"))
+    return texts.withColumns({column: parse_number(column) for column in QUOTE_FIELDS})
 
 
 def parse_history_payloads(payloads: DataFrame) -> DataFrame:
@@ -80,11 +84,13 @@ def crypto_rejects(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("reason").isNotNull()).drop("quotes", "points")
 
 
-def _typed_quote(coin: Column) -> Column:
-    """A field that the service left out counts as 0; one that holds no number is null."""
-    fields = coin["value"]
-    metrics = [
-        F.when(F.map_contains_key(fields, field), parse_number(fields[field])).otherwise(0.0).alias(column)
-        for column, field in QUOTE_FIELDS.items()
-    ]
-    return F.struct(coin["key"].alias("crypto_id"), *metrics)
+def _quote_texts(coin: Column) -> Column:
+    # Searching from the end finds the last field of a repeated name.
+    fields = F.reverse(F.map_entries(coin["value"]))
+
+    def text_of(name: str) -> Column:
+        position = F.array_position(fields["key"], name).cast("int")
+        return F.when(F.map_contains_key(coin["value"], name), F.get(fields, position - 1)["value"]).otherwise("0")
+
+    texts = [text_of(name).alias(column) for column, name in QUOTE_FIELDS.items()]
+    return F.struct(coin["key"].alias("crypto_id"), *texts)
