@@ -9,6 +9,7 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
+from tickloom.plans import equivalent_sql
 from tickloom.sources.tables import SCHEMAS
 
 
@@ -22,6 +23,12 @@ def duckdb_over(folder: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def sql_rows(folder: str, query: str) -> list[dict]:
+    """What DuckDB gives for the SQL of a named query."""
+    with duckdb_over(folder) as connection:
+        return connection.sql(equivalent_sql(query)).to_arrow_table().to_pylist()
+
+
 def rows_of(result: DataFrame) -> list[dict]:
     """The rows as dictionaries, with times in UTC."""
     return result.toArrow().to_pylist()
