@@ -1,5 +1,6 @@
 """The shared folder, scoped settings and concurrent work."""
 
+from functools import partial
 from pathlib import Path
 from unittest.mock import Mock
 
@@ -42,5 +43,5 @@ def test_parallel_work_is_finished_before_an_error_is_raised(spark):
         counted.append(spark.range(6 // size).count())
 
     with pytest.raises(ZeroDivisionError):
-        in_parallel(spark, count, [0, 1, 2])
+        in_parallel(spark, [partial(count, size) for size in (0, 1, 2)])
     assert sorted(counted) == [3, 6]

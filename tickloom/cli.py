@@ -19,6 +19,7 @@ from tickloom.jobs.loads import backfill_watchlist, load_extracts, read_extracts
 from tickloom.jobs.staging import save_run_summaries, transform_staged_runs
 from tickloom.plans import named_queries
 from tickloom.session import build_session
+from tickloom.sources.holdings import read_database_table
 from tickloom.sources.tables import read_table, stream_table
 from tickloom.sources.watchlist import watchlist_of
 from tickloom.streaming import crypto, news, stocks
@@ -59,7 +60,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 def _daily(spark: SparkSession, options: argparse.Namespace) -> int:
     """Extract, check, transform, load and log the runs that have not succeeded yet."""
-    report = run_daily(options.input, Warehouse(spark, options.warehouse), options.as_of, options.run_dates)
+    holdings = read_database_table(spark, *options.holdings) if options.holdings else None
+    report = run_daily(options.input, Warehouse(spark, options.warehouse), options.as_of, options.run_dates, holdings)
     _deliver(report.orderBy("run_date", "table_name"), options)
     return 0 if report.where(F.col("status") == FAILED).isEmpty() else 1
 
@@ -152,6 +154,7 @@ def _parser() -> argparse.ArgumentParser:
 
     daily = command("daily", _daily, "input", "warehouse")
     daily.add_argument("--run-dates", nargs="+", type=date.fromisoformat, help="default: all that have input")
+    daily.add_argument("--holdings", nargs=2, metavar=("JDBC_URL", "TABLE"), help="default: the landed snapshot")
 
     load = command("load", _load, "input", "warehouse")
     backfill = command("backfill", _backfill, "input", "warehouse")

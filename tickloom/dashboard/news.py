@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tickloom.functions.display import minute_text
 from tickloom.functions.labels import sentiment
 from tickloom.operators.picking import top_overall
+from tickloom.session import checkpoint
 
 ARTICLES_SHOWN = 20
 
@@ -28,3 +29,11 @@ def sentiment_counts(articles: DataFrame) -> DataFrame:
     neutral = F.count("*") - bullish - bearish
     counts = articles.agg(bullish.alias("Bullish"), bearish.alias("Bearish"), neutral.alias("Neutral"))
     return counts.unpivot([], counts.columns, "sentiment", "article_count")
+
+
+def sentiment_by_scope(articles: DataFrame, count: int = ARTICLES_SHOWN) -> DataFrame:
+    """The :func:`sentiment_counts` of all articles and of the newest, told apart by ``scope``."""
+    flags = checkpoint(articles.select("scraped_at", "headline_id", "has_bullish", "has_bearish"))
+    newest = top_overall(flags, ["scraped_at", "headline_id"], count)
+    overall = sentiment_counts(flags).select(F.lit("all").alias("scope"), "*")
+    return overall.unionByName(sentiment_counts(newest).withColumn("scope", F.lit(f"latest_{count}")))

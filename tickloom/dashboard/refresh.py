@@ -1,16 +1,16 @@
 """Refresh every panel of the dashboard from one state of the warehouse."""
 
-from collections.abc import Mapping
-from datetime import datetime
+from collections.abc import Callable, Mapping
+from datetime import datetime, timedelta
 from functools import reduce
-from operator import call
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.dashboard import crypto, news, portfolio, stocks
+from tickloom.functions.dates import day_of
 from tickloom.operators.picking import top_per_key
-from tickloom.session import checkpoint, in_parallel
+from tickloom.session import checkpoint, checkpoint_counted, in_parallel
 from tickloom.sources.watchlist import on_listed_coins, on_listed_stocks
 from tickloom.transforms.portfolio import exact_lots
 from tickloom.transforms.stocks import BAR_KEY
@@ -19,21 +19,24 @@ from tickloom.warehouse.specs import DATA_TABLES
 
 Panels = Mapping[tuple[str, str], DataFrame]
 
+# How many days back the search for the newest rows looks, step by step, before it reads a whole table.
+_RECENT_DAYS = (1, 30)
+
 
 def refresh_panels(warehouse: Warehouse, selection: DataFrame, date_range: str, as_of: datetime) -> Panels:
     """The table behind every panel, by tab and panel name, for the stocks and coins of a watch list.
 
-    The files of all four tables are listed first and each table is then read once, into a view that
+    The files of all four tables are listed first and each table is then reduced to a view that
     its tab's panels share. So the panels agree with each other, whatever is loaded meanwhile.
     """
-    prices, quotes, articles, holdings = (warehouse.read(spec) for spec in DATA_TABLES)
+    prices, quotes, articles, holdings = (warehouse.scan(spec) for spec in DATA_TABLES)
     tabs = {
         "stocks": lambda: _stock_panels(on_listed_stocks(prices, selection), date_range, as_of),
-        "crypto": lambda: _crypto_panels(on_listed_coins(quotes, selection)),
-        "news": lambda: _news_panels(on_listed_stocks(articles, selection)),
+        "crypto": lambda: _crypto_panels(on_listed_coins(quotes, selection), as_of),
+        "news": lambda: _news_panels(on_listed_stocks(articles, selection), as_of),
         "portfolio": lambda: _portfolio_panels(holdings, as_of),
     }
-    built = in_parallel(warehouse.spark, call, tabs.values())
+    built = in_parallel(warehouse.spark, tabs.values())
     return {(tab, panel): rows for tab, panels in zip(tabs, built) for panel, rows in panels.items()}
 
 
@@ -70,8 +73,8 @@ def _stock_panels(prices: DataFrame, date_range: str, as_of: datetime) -> dict[s
     }
 
 
-def _crypto_panels(quotes: DataFrame) -> dict[str, DataFrame]:
-    newest = checkpoint(crypto.newest_quotes(quotes))
+def _crypto_panels(quotes: DataFrame, as_of: datetime) -> dict[str, DataFrame]:
+    newest = _newest(quotes, crypto.newest_quotes, crypto.QUOTES_SHOWN, as_of)
     return {
         "price_cards": crypto.price_cards(newest),
         "price_trend": crypto.price_trend(newest),
@@ -80,8 +83,8 @@ def _crypto_panels(quotes: DataFrame) -> dict[str, DataFrame]:
     }
 
 
-def _news_panels(articles: DataFrame) -> dict[str, DataFrame]:
-    newest = checkpoint(news.newest_articles(articles))
+def _news_panels(articles: DataFrame, as_of: datetime) -> dict[str, DataFrame]:
+    newest = _newest(articles, news.newest_articles, news.ARTICLES_SHOWN, as_of)
     return {"sentiment": news.sentiment_counts(newest), "articles": newest}
 
 
@@ -93,3 +96,13 @@ def _portfolio_panels(holdings: DataFrame, as_of: datetime) -> dict[str, DataFra
         "by_asset_type": portfolio.allocation(lots, "asset_type"),
         "table": portfolio.holdings_table(lots, as_of),
     }
+
+
+def _newest(rows: DataFrame, pick: Callable[[DataFrame, int], DataFrame], count: int, as_of: datetime) -> DataFrame:
+    """The ``count`` newest rows of a table. Older day partitions are read only if the recent ones fall short."""
+    for days in _RECENT_DAYS:
+        recent = rows.where(F.col("day") >= day_of(as_of) - timedelta(days))
+        newest, found = checkpoint_counted(pick(recent, count))
+        if found == count:
+            return newest
+    return checkpoint(pick(rows, count))

@@ -1,23 +1,24 @@
 """The daily run: extract, check, transform, load and log.
 
 Any number of run dates goes through the same few Spark jobs together, so catching up on a month
-takes as many jobs as a single day.
+takes as many jobs as a single day. The feeds are extracted side by side, and loaded side by side
+once it is known which runs may go on.
 """
 
 import logging
 import time
 from collections import Counter
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from contextlib import ExitStack
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from datetime import date, datetime
-from functools import reduce
+from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickloom.jobs.feeds import FEEDS, Feed, append_feed, report_skipped
-from tickloom.jobs.loads import PORTFOLIO, Dataset, load_dataset
+from tickloom.jobs.loads import PORTFOLIO, load_dataset
 from tickloom.session import cached, in_parallel
 from tickloom.sources.tables import read_documents, read_table
 from tickloom.warehouse import Warehouse
@@ -30,30 +31,28 @@ RUN_PREFIX = "daily-"
 log = logging.getLogger(__name__)
 
 
-@dataclass
-class _Tally:
-    """The figures of one table, by run date. ``seconds`` covers all runs that were loaded together."""
-
-    extracted: Counter[date]
-    loaded: Counter[date] = field(default_factory=Counter)
-    errors: Counter[date] = field(default_factory=Counter)
-    seconds: float = 0.0
-
-
 def run_daily(
-    input_folder: str, warehouse: Warehouse, as_of: datetime, run_dates: Sequence[date] | None = None
+    input_folder: str,
+    warehouse: Warehouse,
+    as_of: datetime,
+    run_dates: Sequence[date] | None = None,
+    holdings: DataFrame | None = None,
 ) -> DataFrame:
     """Do the runs of ``run_dates``, by default all that have input, and return their :func:`run_report`.
 
+    ``holdings`` takes the place of the landed snapshot, for one read straight from the database.
+
     A run without bars or without quotes fails and stores none of its data; news and holdings are
     optional. Runs that succeeded before are skipped. Any other can be started again at any time and
     stores nothing twice.
     """
-    run_dates = sorted(set(_landed_run_dates(warehouse, input_folder) if run_dates is None else run_dates))
+    spark = warehouse.spark
+    run_dates = sorted(set(_landed_run_dates(spark, input_folder) if run_dates is None else run_dates))
+    holdings = read_table(spark, input_folder, PORTFOLIO.source) if holdings is None else holdings
     finished = finished_loads(warehouse.set_up(), [run_id(day) for day in run_dates])
     due = [day for day in run_dates if any((run_id(day), spec.name) not in finished for spec in DATA_TABLES)]
     if due:
-        _run(input_folder, warehouse, as_of, due)
+        log_loads(warehouse, _Runs(warehouse, due, as_of).execute(input_folder, holdings))
     return run_report(warehouse, run_dates)
 
 
@@ -75,95 +74,98 @@ def run_id(run_date: date) -> str:
     return f"{RUN_PREFIX}{run_date}"
 
 
-def _run(input_folder: str, warehouse: Warehouse, as_of: datetime, due: Sequence[date]) -> None:
-    spark = warehouse.spark
-    parsed: dict[Feed, DataFrame] = {}
-    tallies: dict[str, _Tally] = {}
-
-    def extract(feed: Feed) -> None:
-        documents = read_documents(spark, input_folder, feed.source).where(F.col("run_date").isin(due))
-        parsed[feed] = caches.enter_context(cached(feed.parse(documents)))
-        tallies[feed.table.name] = _extract(feed, parsed[feed], warehouse)
-
-    def load(source: Feed | Dataset) -> None:
-        if source is PORTFOLIO:
-            holdings = read_table(spark, input_folder, source.source)
-            tallies[source.table.name] = _load_portfolio(holdings, due, passed, warehouse, as_of)
-        else:
-            _load(source, parsed[source], passed, warehouse, as_of, tallies[source.table.name])
-
-    with ExitStack() as caches:
-        in_parallel(spark, extract, FEEDS)
-        failures = _failures(due, tallies)
-        passed = [day for day in due if day not in failures]
-        in_parallel(spark, load, (*FEEDS, PORTFOLIO))
-
-    entries = [
-        LoadEntry(
+@dataclass(frozen=True)
+class _Tally:
+    """The figures of one table, by run date. ``seconds`` covers all runs that were loaded together."""
+
+    table_name: str
+    extracted: Counter[date]
+    errors: Counter[date]
+    loaded: Counter[date] = field(default_factory=Counter)
+    seconds: float = 0.0
+
+
+@dataclass(frozen=True)
+class _Runs:
+    """The runs that are done together."""
+
+    warehouse: Warehouse
+    dates: Sequence[date]
+    as_of: datetime
+
+    def execute(self, input_folder: str, holdings: DataFrame) -> list[LoadEntry]:
+        spark = self.warehouse.spark
+        with ExitStack() as caches:
+            parsed = {}
+            for feed in FEEDS:
+                documents = _of_runs(read_documents(spark, input_folder, feed.source), self.dates)
+                parsed[feed] = caches.enter_context(cached(feed.parse(documents)))
+            extracts = in_parallel(spark, [partial(self._extract, feed, parsed[feed]) for feed in FEEDS])
+            failures = self._failures(extracts)
+            passed = [day for day in self.dates if day not in failures]
+            loads = [partial(self._load, feed, parsed[feed], passed, tally) for feed, tally in zip(FEEDS, extracts)]
+            tallies = in_parallel(spark, [*loads, partial(self._load_portfolio, holdings, passed)])
+        return [self._entry(day, tally, failures.get(day)) for day in self.dates for tally in tallies]
+
+    def _extract(self, feed: Feed, parsed: DataFrame) -> _Tally:
+        extracted = _rows_per_run(feed.records(parsed))
+        any_skipped = report_skipped(feed, parsed, self.warehouse, _load_id())
+        return _Tally(feed.table.name, extracted, _rows_per_run(feed.rejects(parsed)) if any_skipped else Counter())
+
+    def _failures(self, extracts: Sequence[_Tally]) -> dict[date, str]:
+        """The runs for which an essential feed gave nothing, each with its error message."""
+        failures = {}
+        for day in self.dates:
+            empty = [feed.source for feed, tally in zip(FEEDS, extracts) if feed.essential and not tally.extracted[day]]
+            if empty:
+                failures[day] = f"No records in {' or '.join(empty)}"
+                log.error("The run of %s failed. %s", day, failures[day])
+        return failures
+
+    def _load(self, feed: Feed, parsed: DataFrame, passed: Sequence[date], extract: _Tally) -> _Tally:
+        started = time.monotonic()
+        append_feed(feed, _of_runs(parsed, passed), self.warehouse, _load_id(), self.as_of)
+        stored = self.warehouse.table(feed.table).read([run_id(day) for day in passed])
+        loaded = _rows_per_run(stored.select(_run_date_of(LOAD_ID)))
+        return replace(extract, loaded=loaded, seconds=time.monotonic() - started)
+
+    def _load_portfolio(self, holdings: DataFrame, passed: Sequence[date]) -> _Tally:
+        """Every run would replace the table with the same snapshot, so one replacement serves them all."""
+        started, loaded, quarantined = time.monotonic(), 0, 0
+        if passed:
+            loaded, quarantined = load_dataset(PORTFOLIO, holdings, self.warehouse, run_id(passed[-1]), self.as_of)
+        return _Tally(
+            PORTFOLIO.table.name,
+            extracted=Counter(dict.fromkeys(self.dates, holdings.count())),
+            errors=Counter(dict.fromkeys(passed, quarantined)),
+            loaded=Counter(dict.fromkeys(passed, loaded)),
+            seconds=time.monotonic() - started,
+        )
+
+    def _entry(self, day: date, tally: _Tally, failure: str | None) -> LoadEntry:
+        return LoadEntry(
             run_id(day),
-            table_name,
-            as_of,
+            tally.table_name,
+            self.as_of,
             records_extracted=tally.extracted[day],
             records_transformed=tally.loaded[day],
             records_loaded=tally.loaded[day],
             errors=tally.errors[day],
             execution_time_seconds=tally.seconds,
-            status=FAILED if day in failures else SUCCESS,
-            error_message=failures.get(day),
+            status=FAILED if failure else SUCCESS,
+            error_message=failure,
         )
-        for day in due
-        for table_name, tally in tallies.items()
-    ]
-    log_loads(warehouse, entries)
-
-
-def _extract(feed: Feed, parsed: DataFrame, warehouse: Warehouse) -> _Tally:
-    tally = _Tally(_rows_per_run(feed.records(parsed)))
-    if report_skipped(feed, parsed, warehouse, _load_id()):
-        tally.errors = _rows_per_run(feed.rejects(parsed))
-    return tally
-
-
-def _failures(due: Sequence[date], tallies: Mapping[str, _Tally]) -> dict[date, str]:
-    """The runs for which an essential feed gave nothing, each with its error message."""
-    failures = {}
-    for day in due:
-        empty = [feed.source for feed in FEEDS if feed.essential and not tallies[feed.table.name].extracted[day]]
-        if empty:
-            failures[day] = f"No records in {' or '.join(empty)}"
-            log.error("The run of %s failed. %s", day, failures[day])
-    return failures
-
-
-def _load(
-    feed: Feed, parsed: DataFrame, passed: Sequence[date], warehouse: Warehouse, as_of: datetime, tally: _Tally
-) -> None:
-    started = time.monotonic()
-    if append_feed(feed, parsed.where(F.col("run_date").isin(passed)), warehouse, _load_id(), as_of):
-        stored = warehouse.table(feed.table).read([run_id(day) for day in passed])
-        tally.loaded = _rows_per_run(stored.select(_run_date_of(LOAD_ID)))
-    tally.seconds = time.monotonic() - started
-
-
-def _load_portfolio(
-    holdings: DataFrame, due: Sequence[date], passed: Sequence[date], warehouse: Warehouse, as_of: datetime
-) -> _Tally:
-    """Every run would replace the table with the same snapshot, so one replacement serves them all."""
-    started = time.monotonic()
-    tally = _Tally(Counter(dict.fromkeys(due, holdings.count())))
-    if passed:
-        loaded, quarantined = load_dataset(PORTFOLIO, holdings, warehouse, run_id(passed[-1]), as_of)
-        tally.loaded.update(dict.fromkeys(passed, loaded))
-        tally.errors.update(dict.fromkeys(passed, quarantined))
-    tally.seconds = time.monotonic() - started
-    return tally
-
-
-def _landed_run_dates(warehouse: Warehouse, input_folder: str) -> list[date]:
-    dates = (read_table(warehouse.spark, input_folder, feed.source).select("run_date") for feed in FEEDS)
+
+
+def _landed_run_dates(spark: SparkSession, input_folder: str) -> list[date]:
+    dates = (read_table(spark, input_folder, feed.source).select("run_date") for feed in FEEDS)
     return list(_rows_per_run(reduce(DataFrame.union, dates)))
 
 
+def _of_runs(rows: DataFrame, run_dates: Sequence[date]) -> DataFrame:
+    return rows.where(F.col("run_date").isin(run_dates))
+
+
 def _rows_per_run(rows: DataFrame) -> Counter[date]:
     """Collects one count per run, of which there is at most one a day."""
     return Counter(dict(rows.groupBy("run_date").count().collect()))

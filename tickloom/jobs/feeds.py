@@ -116,7 +116,7 @@ def stage_extract(feed: Feed, documents: DataFrame, folder: str) -> StagedExtrac
     """
     with cached(feed.parse(documents)) as parsed:
         records = feed.records(parsed)
-        staged = stage_csv(records.hint("rebalance", "run_date"), f"{folder}/records", "run_date")
+        staged = stage_csv(records, f"{folder}/records", "run_date")
         tallies = documents.select("run_date", F.lit(0).alias("n")).union(records.select("run_date", F.lit(1)))
         runs = tallies.groupBy("run_date").agg(F.sum("n").alias("records"))
         status = F.when((F.col("records") == 0) & F.lit(feed.essential), FAILED).otherwise(SUCCESS)

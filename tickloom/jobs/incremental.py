@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tickloom.functions.dates import utc_day
 from tickloom.operators.indicators import LOOKBACK, daily_series, trailing, with_indicators
 from tickloom.operators.picking import top_per_key
-from tickloom.operators.skew import keep_listed
+from tickloom.operators.skew import keep_listed, narrow_to_keys
 from tickloom.session import checkpoint
 from tickloom.sources.crypto_payloads import history_points, parse_history_payloads
 from tickloom.sources.tables import SCHEMAS
@@ -101,7 +101,7 @@ def merge_headlines(batch: DataFrame, warehouse: Warehouse, batch_id: str) -> in
         F.lit(1).alias("times_seen"),
         F.col("headline_id").alias("first_headline_id"),
     )
-    stored = keep_listed(table.read(), "title", sightings.select("title"))
+    stored = narrow_to_keys(table.read(), sightings, ARTICLE_KEY, batch.count())
     earliest = F.min(F.struct("first_seen", "first_headline_id", "url", "source"))
     merged = (
         sightings.unionByName(stored, allowMissingColumns=True)

@@ -5,6 +5,7 @@ import time
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -92,7 +93,7 @@ def screen_extracts(extracts: Extracts, warehouse: Warehouse, load_id: str) -> N
         valid = TableSpec(f"valid_{dataset.source}", SCHEMAS[dataset.source], dataset.table.required, per_load=True)
         warehouse.table(valid).append(complete, load_id)
 
-    in_parallel(warehouse.spark, screen, extracts)
+    in_parallel(warehouse.spark, [partial(screen, dataset) for dataset in extracts])
 
 
 def load_dataset(
@@ -127,8 +128,8 @@ def load_extracts(
         return entry
 
     finished = finished_loads(warehouse.set_up(), [run_id])
-    due = [dataset for dataset in extracts if (run_id, dataset.table.name) not in finished]
-    return list(map(load, due)) if in_turn else in_parallel(warehouse.spark, load, due)
+    due = [partial(load, dataset) for dataset in extracts if (run_id, dataset.table.name) not in finished]
+    return [step() for step in due] if in_turn else in_parallel(warehouse.spark, due)
 
 
 def backfill_watchlist(
@@ -139,7 +140,7 @@ def backfill_watchlist(
     def load(dataset: Dataset) -> None:
         load_dataset(dataset, on_listed_stocks(extracts[dataset], watchlist), warehouse, load_id, as_of)
 
-    in_parallel(warehouse.spark, load, (STOCKS, NEWS))
+    in_parallel(warehouse.spark, [partial(load, STOCKS), partial(load, NEWS)])
     bars = warehouse.table(STOCK_PRICES).read([load_id]).select("symbol", "date")
     articles = warehouse.table(MARKET_NEWS).read([load_id]).select("symbol", F.lit(True).alias("is_article"))
     return (

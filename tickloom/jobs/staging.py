@@ -1,7 +1,7 @@
 """The stages that work on staged CSV extracts: the transform and the closing report of each run."""
 
 from datetime import datetime
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -46,7 +46,8 @@ def transform_staged_runs(staged: DataFrame, folder: str, as_of: datetime) -> Da
         written = stage_csv(transform_files(files.where("run_ok"), dataset, as_of), f"{folder}/{dataset}_transformed")
         return written.select("run_id", F.lit(dataset).alias("dataset"), F.lit(1).alias("written"))
 
-    parts = [staged.select("run_id"), files.drop("records"), *in_parallel(staged.sparkSession, write, FILE_SCHEMAS)]
+    results = in_parallel(staged.sparkSession, [partial(write, dataset) for dataset in FILE_SCHEMAS])
+    parts = [staged.select("run_id"), files.drop("records"), *results]
     per_dataset = [
         F.struct(
             F.lit(dataset).alias("dataset"),

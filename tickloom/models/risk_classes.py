@@ -1,6 +1,8 @@
 """Classes of stocks with similar volatility and trading volume, found by k-means."""
 
-from pyspark.ml.clustering import KMeans, KMeansModel
+from functools import partial
+
+from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,11 +31,8 @@ def risk_classes(bars: DataFrame, classes: int = 3, starts: int = 8) -> DataFram
         return profiles.withColumn("cluster", F.lit(0))
 
     points = _with_features(profiles)
-
-    def fit(seed: int) -> KMeansModel:
-        return KMeans(k=classes, seed=seed, tol=0.01).fit(points)
-
-    models = in_parallel(bars.sparkSession, fit, range(starts))
+    fits = [partial(KMeans(k=classes, seed=seed, tol=0.01).fit, points) for seed in range(starts)]
+    models = in_parallel(bars.sparkSession, fits)
     assigned = min(models, key=lambda model: model.summary.trainingCost).transform(points)
     found = assigned.groupBy("prediction").agg(F.avg("volatility").alias("volatility")).collect()
     calmest_first = [row.prediction for row in sorted(found, key=lambda row: (row.volatility, row.prediction))]

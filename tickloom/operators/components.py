@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.operators.skew import ROW_OVERHEAD_BYTES, sized_join
-from tickloom.session import checkpoint, checkpoint_counted
+from tickloom.session import checkpoint_counted
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -31,7 +31,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         return edges.toDF("node", "component")
     labels, size = levels.pop()
     for leaders, leaders_size in reversed(levels):
-        labels, size = checkpoint(_relabel(leaders, "leader", labels, size)), leaders_size
+        labels, size = _relabel(leaders, "leader", labels, size), leaders_size
     return labels.select("node", F.col("leader").alias("component"))
 
 

@@ -85,4 +85,6 @@ def keep_listed(rows: DataFrame, column: str, names: DataFrame) -> DataFrame:
     """The rows whose text ``column`` occurs in the one-column table ``names``."""
     names = names.toDF(column)
     size = names.agg(F.sum(F.coalesce(F.octet_length(column), F.lit(0)) + ROW_OVERHEAD_BYTES)).first()[0]
-    return sized_join(rows, names.distinct(), [column], "left_semi", size or 0).select(*rows.columns)
+    if (size or 0) <= BROADCAST_BYTES:
+        return rows.join(F.broadcast(names), column, "left_semi").select(*rows.columns)
+    return salted_join(rows, names.distinct(), [column], "left_semi").select(*rows.columns)

@@ -82,10 +82,7 @@ def news_view(spark: SparkSession, folder: str) -> DataFrame:
 
 def news_sentiment_counts(spark: SparkSession, folder: str) -> DataFrame:
     """The sentiment pie of the selected stocks, for all their articles and for the 20 newest."""
-    articles = clean_articles(_of_listed_stocks(spark, folder, "headlines"))
-    overall = news.sentiment_counts(articles).select(F.lit("all").alias("scope"), "*")
-    latest = news.sentiment_counts(news.newest_articles(articles)).select(F.lit("latest_20").alias("scope"), "*")
-    return overall.unionByName(latest)
+    return news.sentiment_by_scope(clean_articles(_of_listed_stocks(spark, folder, "headlines")))
 
 
 def portfolio_holdings_table(spark: SparkSession, folder: str) -> DataFrame:

@@ -25,7 +25,6 @@ SESSION_DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 _settings_lock = threading.Lock()
@@ -103,12 +102,12 @@ def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                     spark.conf.unset(name)
 
 
-def in_parallel(spark: SparkSession, work: Callable[[Item], Result], items: Collection[Item]) -> list[Result]:
-    """Do independent ``work`` on a few items at once, so that one's jobs fill the cores another leaves idle.
+def in_parallel(spark: SparkSession, steps: Collection[Callable[[], Result]]) -> list[Result]:
+    """Run a few independent steps at once, so that one's jobs fill the cores that another leaves idle.
 
-    Every item is finished before the first error, if there is one, is raised.
+    Every step is finished before the first error, if there is one, is raised.
     """
-    with ThreadPoolExecutor(len(items) or 1) as pool:
+    with ThreadPoolExecutor(len(steps) or 1) as pool:
         # Each thread needs a wrapper of its own, which holds its copy of the caller's job group.
-        started = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
-    return [task.result() for task in started]
+        started = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [future.result() for future in started]

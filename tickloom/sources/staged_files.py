@@ -86,13 +86,13 @@ def file_records(files: DataFrame, dataset: str) -> DataFrame:
     """
     schema = FILE_SCHEMAS[dataset]
     positions = F.struct(*(F.array_position("header", name).cast("int").alias(name) for name in schema))
-    body = F.slice("records", 2, F.size("records"))
+    # Records are split ahead of the generator, or each later filter on a field would split them again.
+    body = F.transform(F.slice("records", 2, F.size("records")), _fields)
     records = (
         files.where(F.col("dataset") == dataset)
         .withColumn("header", _fields(F.get("records", 0)))
         .withColumn("positions", positions)
-        .select("run_id", "positions", F.posexplode(body).alias("line", "record"))
-        .withColumn("fields", _fields(F.col("record")))
+        .select("run_id", "positions", F.posexplode(body).alias("line", "fields"))
         .withColumns({name: empty_as_null(F.get("fields", F.col("positions")[name] - 1)) for name in schema})
     )
     return records.select("run_id", "line", *(_READ_AS[kind](name).alias(name) for name, kind in schema.items()))

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from tickloom.functions.dates import utc_hour
+from tickloom.session import checkpoint
 from tickloom.streaming.runner import for_each_batch
 from tickloom.transforms.crypto import candles, coin_quotes, latest_quotes, market_quotes
 from tickloom.warehouse import Warehouse
@@ -46,7 +47,7 @@ def maintain_board(quotes: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Keep every coin's latest values. One row of state per coin suffices, so Spark's state store holds it."""
 
     def update(changed: DataFrame, _: int) -> None:
-        warehouse.table(QUOTE_BOARD).upsert(changed, ["crypto_id"])
+        warehouse.table(QUOTE_BOARD).upsert(checkpoint(changed), ["crypto_id"])
 
     return for_each_batch(latest_quotes(coin_quotes(quotes)), warehouse, QUOTE_BOARD.name, update)
 

@@ -3,6 +3,7 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tickloom.operators.batches import split_at
@@ -35,7 +36,8 @@ def replay(job: StreamJob, input_folder: str, table: str, warehouse: Warehouse,
     spark = warehouse.spark
     archive, landing = read_table(spark, input_folder, table), scratch_folder(spark, "landing")
     arrival = archive.columns[0]
-    cuts = archive.approxQuantile(arrival, [part / deliveries for part in range(1, deliveries)], 0.01)
-    for delivery in split_at(archive, arrival, [int(cut) for cut in cuts]):
+    shares = [part / deliveries for part in range(1, deliveries)]
+    cuts = archive.agg(F.percentile_approx(arrival, shares, accuracy=100)).first()[0]
+    for delivery in split_at(archive, arrival, cuts or []):
         delivery.write.mode("append").parquet(landing)
         catch_up(job(stream_table(spark, landing, table), warehouse))

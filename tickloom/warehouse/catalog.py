@@ -42,6 +42,10 @@ class Warehouse:
         table = Table(self.spark, self.root, spec)
         return table.read().to(table.schema)
 
+    def scan(self, spec: TableSpec) -> DataFrame:
+        """As :meth:`read`, but with the partition columns, a filter on which skips whole folders."""
+        return Table(self.spark, self.root, spec).read()
+
     def row_count(self, spec: TableSpec) -> int:
         """The number of rows in a table, 0 if it is absent."""
         return self.read(spec).count()
@@ -50,10 +54,10 @@ class Warehouse:
         """Run a statement over the five core tables, which become temporary views under their names.
 
         ``parameters`` are bound to the ``:name`` markers as values, never pasted into the text.
-        The views include the partition columns, and a filter on those skips whole folders.
+        The views include the partition columns.
         """
         for spec in CORE_TABLES:
-            Table(self.spark, self.root, spec).read().createOrReplaceTempView(spec.name)
+            self.scan(spec).createOrReplaceTempView(spec.name)
         return self.spark.sql(statement, args=dict(parameters or {}))
 
     def daily_row_counts(self) -> DataFrame:
@@ -61,8 +65,7 @@ class Warehouse:
 
         def per_day(spec: TableSpec) -> DataFrame:
             day = F.col(spec.period.column) if spec.period else F.lit(None).cast("date")
-            rows = Table(self.spark, self.root, spec).read()
-            days = rows.groupBy(F.lit(spec.name).alias("table_name"), day.alias("partition_day"))
+            days = self.scan(spec).groupBy(F.lit(spec.name).alias("table_name"), day.alias("partition_day"))
             return days.agg(F.count("*").alias("row_count"))
 
         counts = reduce(DataFrame.unionByName, map(per_day, DATA_TABLES))

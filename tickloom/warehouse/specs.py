@@ -38,6 +38,7 @@ class TableSpec:
 
     A ``per_load`` table keeps each load in a partition of its own, above the periods, so that a
     load can be repeated without doubling rows. Other tables are maintained by key, or replaced.
+    Files are sorted by ``sort_by``, so that a filter on those columns skips most row groups.
     """
 
     name: str
@@ -45,6 +46,7 @@ class TableSpec:
     required: tuple[str, ...] = ()
     period: Period | None = None
     per_load: bool = False
+    sort_by: tuple[str, ...] = ()
 
 
 STOCK_PRICES = TableSpec(
@@ -56,6 +58,7 @@ STOCK_PRICES = TableSpec(
     required=("date", "symbol", "close"),
     period=BY_DATE,
     per_load=True,
+    sort_by=("symbol",),
 )
 
 CRYPTO_PRICES = TableSpec(
@@ -66,6 +69,7 @@ CRYPTO_PRICES = TableSpec(
     required=("timestamp", "crypto_id", "price_usd"),
     period=by_day("timestamp"),
     per_load=True,
+    sort_by=("crypto_id",),
 )
 
 MARKET_NEWS = TableSpec(
@@ -76,6 +80,7 @@ MARKET_NEWS = TableSpec(
     required=("symbol", "title"),
     period=by_day("scraped_at"),
     per_load=True,
+    sort_by=("symbol",),
 )
 
 USER_PORTFOLIO = TableSpec(

@@ -105,7 +105,7 @@ class Table:
         """Add rows and return their number. New columns extend the schema; earlier files stay as they are.
 
         A per-load table needs the ``load_id``, as a name or as a column if the rows belong to several
-        loads. Repeating a load then takes the place of its earlier attempt, complete or not.
+        loads. Repeating a load then overwrites, period by period, what an earlier attempt left.
         """
         if self.spec.per_load == (load_id is None):
             raise ValueError(f"{self.spec.name} {'needs a' if self.spec.per_load else 'takes no'} load id.")
@@ -189,12 +189,16 @@ class Table:
         return batch, sorted(sizes), sum(sizes.values())
 
     def _write(self, rows: DataFrame, mode: str) -> int:
-        """Write few, large files: the rebalance gathers each partition and splits the oversized ones."""
+        """Write few, large files: the rebalance gathers each period and splits the oversized ones."""
+        if self.spec.period:
+            rows = rows.hint("rebalance", *self._partitions)
         written = Observation()
-        arranged = rows.hint("rebalance", *self._partitions) if self._partitions else rows
-        writer = arranged.observe(written, F.count("*").alias("rows")).write.mode(mode)
+        rows = rows.observe(written, F.count("*").alias("rows"))
+        if self.spec.sort_by:
+            rows = rows.sortWithinPartitions(*self._partitions, *self.spec.sort_by)
+        writer = rows.write.mode(mode).option("partitionOverwriteMode", "dynamic")
         with default_settings(rows.sparkSession, _WRITE_SETTINGS):
-            writer.option("partitionOverwriteMode", "dynamic").partitionBy(*self._partitions).parquet(self.path)
+            writer.partitionBy(*self._partitions).parquet(self.path)
         log.info("Wrote %d rows to %s", written.get["rows"], self.spec.name)
         return written.get["rows"]
 
