@@ -13,6 +13,7 @@ from tests.support.made_up import MOMENTS, bar_series, frame
 from tests.support.made_up_documents import RUN_WITHOUT_BARS, RUNS
 from tickloom.jobs import daily, feeds, incremental, loads
 from tickloom.operators.batches import split_at
+from tickloom.operators.indicators import daily_series, with_indicators
 from tickloom.plans import AS_OF
 from tickloom.sources.tables import read_table
 from tickloom.warehouse.specs import DATA_TABLES, PIPELINE_METRICS, USER_PORTFOLIO
@@ -91,6 +92,18 @@ def test_a_restated_bar_renews_only_the_rows_whose_windows_hold_it(spark, wareho
     assert values_of(following, "daily_return") == [42 / 500 - 1]
 
 
+@pytest.mark.parametrize("late", [[0], [59], [60], [149], [20, 125]])
+def test_a_refresh_reaches_across_halts_and_thin_months(spark, warehouse, late):
+    days = [*range(60), *range(400, 700, 10), *range(700, 760)]
+    calendar = bar_series("A", [1 + day % 17 for day in range(760)])
+    bars = [calendar[day] for day in days]
+    for batch in ([bar for n, bar in enumerate(bars) if n not in late], [bars[n] for n in late]):
+        incremental.refresh_indicators(frame(spark, "stock_bars", batch), warehouse, incremental.newest_version())
+    stored = warehouse.read(incremental.STOCK_INDICATORS)
+    rebuilt = with_indicators(frame(spark, "stock_bars", bars), daily_series())
+    assert_same_rows(stored, rows_of(rebuilt.select(*stored.columns)))
+
+
 def test_live_prices_win_over_history_whichever_comes_first(spark, odd_tables, warehouse):
     payloads = read_table(spark, odd_tables, "history_payloads")
     incremental.backfill_from_history(payloads, warehouse)

@@ -13,6 +13,7 @@ from tickloom.functions.numbers import finite
 from tickloom.operators.ordered import exact_median, rank_within
 from tickloom.operators.skew import salted_join
 from tickloom.session import checkpoint
+from tickloom.sources.watchlist import STOCK
 from tickloom.warehouse.metrics import SUCCESS
 
 # News is fetched daily for this many stocks from the top of the watch list.
@@ -28,9 +29,10 @@ def freshness(watchlist: DataFrame, observations: DataFrame, as_of: datetime) ->
     last_prices = observations.groupBy(*ASSET).agg(utc_day(F.max("observed_at")).alias("last_price_date"))
     ranked = rank_within(names, ["asset_type"], ["entry_id"], "list_rank")
     return ranked.join(last_prices, list(ASSET), "left").select(
-        *ASSET,
+        "asset_type",
+        "symbol",
         F.col("list_rank").cast("int").alias("list_rank"),
-        ((F.col("asset_type") == "stock") & (F.col("list_rank") <= DAILY_NEWS_STOCKS)).alias("in_daily_news"),
+        ((F.col("asset_type") == STOCK) & (F.col("list_rank") <= DAILY_NEWS_STOCKS)).alias("in_daily_news"),
         "last_price_date",
         F.datediff(F.lit(day_of(as_of)), "last_price_date").alias("days_stale"),
     )

@@ -11,7 +11,8 @@ from tickloom.operators.skew import salted_join
 from tickloom.session import checkpoint
 from tickloom.sources.watchlist import STOCK
 
-ASSET = ("asset_type", "symbol")
+# The symbol comes first because sorts compare their first column fastest.
+ASSET = ("symbol", "asset_type")
 
 
 def valuation(lots: DataFrame, observations: DataFrame) -> DataFrame:

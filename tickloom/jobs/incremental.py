@@ -2,20 +2,20 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.dates import utc_day
 from tickloom.operators.indicators import LOOKBACK, daily_series, trailing, with_indicators
 from tickloom.operators.picking import top_per_key
-from tickloom.operators.skew import keep_listed, narrow_to_keys
-from tickloom.session import checkpoint
+from tickloom.operators.skew import narrow_to_keys
+from tickloom.session import checkpoint, checkpoint_counted
 from tickloom.sources.crypto_payloads import history_points, parse_history_payloads
 from tickloom.sources.tables import SCHEMAS
 from tickloom.transforms.crypto import QUOTE_ORDER, market_quotes
 from tickloom.transforms.news import ARTICLE_KEY, titled_headlines
 from tickloom.transforms.stocks import BAR_KEY, valid_bars
-from tickloom.warehouse import Warehouse
+from tickloom.warehouse import Table, Warehouse
 from tickloom.warehouse.specs import BY_DATE, TableSpec, by_month
 
 CURRENT_BARS = TableSpec(
@@ -32,6 +32,7 @@ STOCK_INDICATORS = TableSpec(
     volatility_30d double, bar_id bigint, extraction_timestamp timestamp""",
     required=("date", "symbol", "close"),
     period=by_month("date"),
+    sort_by=BAR_KEY,
 )
 
 NEWS_ARTICLES = TableSpec(
@@ -73,12 +74,12 @@ def upsert_bars(batch: DataFrame, warehouse: Warehouse) -> int:
 def refresh_indicators(batch: DataFrame, warehouse: Warehouse, prefer: Sequence[Column]) -> int:
     """Bring ``stock_indicators`` up to date with new, late and restated bars; returns the rows written.
 
-    ``prefer`` orders the versions of a bar. Only the batch's symbols are recomputed, and only rows
-    within reach of a bar that changed are stored again, so a day's batch rewrites the recent months.
+    ``prefer`` orders the versions of a bar. Only the batch's symbols are recomputed, and only around
+    the arriving bars, so a day's batch costs a few months of rows however long the history is.
     """
     table = warehouse.table(STOCK_INDICATORS)
     arrived = valid_bars(batch).select(*BAR_KEY, "close", "bar_id", "extraction_timestamp")
-    history = keep_listed(table.read().select(*arrived.columns), "symbol", arrived.select("symbol").distinct())
+    history = _stored_around(table, arrived).select(*arrived.columns)
     versions = arrived.withColumn("arrived", F.lit(True)).unionByName(history.withColumn("arrived", F.lit(False)))
     rebuilt = with_indicators(top_per_key(versions, BAR_KEY, [*prefer, "arrived"]), daily_series())
     affected = rebuilt.withColumn("affected", F.bool_or("arrived").over(trailing(daily_series(), LOOKBACK + 1)))
@@ -147,6 +148,35 @@ def insert_new_holdings(lots: DataFrame, warehouse: Warehouse) -> int:
     return warehouse.table(HOLDINGS).insert_new(lots.withColumn("inserted", F.lit(True)), LOT_KEY, "id").rows
 
 
+def _stored_around(table: Table, arrived: DataFrame) -> DataFrame:
+    """The stored bars that may share a window with an arriving one, as whole months of a symbol.
+
+    Windows count bars, and a symbol may have halted for years. So distances between its months are
+    measured in stored bars, which takes a scan of the symbol column alone.
+    """
+    stored, keys = table.read(), ["symbol", "month"]
+    if not stored.inputFiles():
+        return stored
+    arrivals = arrived.select("symbol", F.trunc("date", "month").alias("month"), F.lit(True).alias("arrived"))
+    entries = arrivals.union(stored.select(*keys, F.lit(False)))
+    series, touched, start, end = daily_series(*keys), F.col("touched"), F.col("start"), F.col("end")
+    so_far = series.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    from_now = series.rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    since_arrival = start - F.max(F.when(touched, end)).over(so_far)
+    until_arrival = F.min(F.when(touched, start)).over(from_now) - end
+    near, count = checkpoint_counted(
+        entries.groupBy(*keys)
+        .agg(F.bool_or("arrived").alias("touched"), F.count_if(~F.col("arrived")).alias("bars"))
+        .withColumn("end", F.sum("bars").over(so_far))
+        .withColumn("start", end - F.col("bars"))
+        .withColumn("distance", F.least(since_arrival, until_arrival))
+        .where(F.col("distance") < LOOKBACK)
+        .select(*keys)
+    )
+    months = near.agg(F.collect_set("month")).first()[0]
+    return narrow_to_keys(stored.where(F.col("month").isin(months)), near, keys, count)
+
+
 def _last_of_day(prices: DataFrame, order: Sequence[str], origin: str) -> DataFrame:
     days = prices.groupBy("crypto_id", utc_day("timestamp").alias("day"))
     last = days.agg(F.max(F.struct(*order, "price_usd")).alias("last"))

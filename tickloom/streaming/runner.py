@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tickloom.operators.batches import split_at
-from tickloom.session import scratch_folder
+from tickloom.session import shared_folder
 from tickloom.sources.tables import read_table, stream_table
 from tickloom.warehouse import Warehouse
+from tickloom.warehouse.files import Files
 
 StreamJob = Callable[[DataFrame, Warehouse], DataStreamWriter]
 
@@ -34,10 +35,11 @@ def replay(job: StreamJob, input_folder: str, table: str, warehouse: Warehouse,
     stopped after each part and resumed from its checkpoint for the next.
     """
     spark = warehouse.spark
-    archive, landing = read_table(spark, input_folder, table), scratch_folder(spark, "landing")
+    archive, shared = read_table(spark, input_folder, table), shared_folder(spark)
     arrival = archive.columns[0]
     shares = [part / deliveries for part in range(1, deliveries)]
     cuts = archive.agg(F.percentile_approx(arrival, shares, accuracy=100)).first()[0]
-    for delivery in split_at(archive, arrival, cuts or []):
-        delivery.write.mode("append").parquet(landing)
-        catch_up(job(stream_table(spark, landing, table), warehouse))
+    with Files(spark, shared).staging_folder(shared) as landing:
+        for delivery in split_at(archive, arrival, cuts or []):
+            delivery.write.mode("append").parquet(landing)
+            catch_up(job(stream_table(spark, landing, table), warehouse))
