@@ -1,7 +1,8 @@
-"""The stock transform on series small enough to work out by hand, and its options."""
+"""The transforms on rows few enough to work out by hand, and their options."""
 
 import math
 from datetime import date
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import DataFrame
@@ -11,6 +12,7 @@ from tests.support.comparing import assert_same_rows, rows_of, values_of
 from tests.support.made_up import bar_series, frame
 from tickloom.plans import AS_OF
 from tickloom.sources.tables import read_table
+from tickloom.transforms.portfolio import exact_lots, transform_portfolio
 from tickloom.transforms.stocks import clean_bars, recent_bars, transform_stock_documents, transform_stocks
 
 
@@ -54,3 +56,10 @@ def test_a_start_date_changes_no_value(spark, odd_tables, either_size):
 def test_the_compact_form_is_the_last_hundred_bars(spark):
     recent = recent_bars(frame(spark, "stock_bars", bar_series("A", range(1, 131))))
     assert values_of(recent, "recency", "close") == [(place, 131 - place) for place in range(1, 101)]
+
+
+def test_stored_amounts_become_exact_again(spark):
+    amounts = [(Decimal("-9999999999.99999999"), Decimal("9999999999999999.99")), (Decimal("0.1"), Decimal("0.07"))]
+    lots = [{"user_id": 1, "symbol": "A", "quantity": quantity, "purchase_price": price} for quantity, price in amounts]
+    stored = transform_portfolio(frame(spark, "user_holdings", lots), AS_OF)
+    assert values_of(exact_lots(stored), "quantity", "purchase_price") == amounts

@@ -83,6 +83,14 @@ def test_insert_skips_stored_keys_and_takes_nulls_as_equal(spark, warehouse, eit
     assert closes(table) == [2, 5, 6]
 
 
+def test_files_of_a_killed_write_never_join_the_table(spark, warehouse):
+    table, batch = warehouse.table(PLAIN), prices(spark, ("A", MONDAY, 1))
+    # What a finished task leaves behind when its application is killed before the job commits.
+    batch.write.parquet(f"{table.path}/_temporary/0/task_0001_m_000000")
+    table.insert_new(batch, KEY, "close")
+    assert closes(table) == [1]
+
+
 def test_upsert_rewrites_only_the_days_that_change(spark, warehouse):
     table, highest = warehouse.table(DAILY), [F.desc("close")]
     table.upsert(prices(spark, ("A", MONDAY, 5), ("A", TUESDAY, 6), ("B", TUESDAY, 7)), KEY, highest)
@@ -93,6 +101,13 @@ def test_upsert_rewrites_only_the_days_that_change(spark, warehouse):
     assert files_of(table, MONDAY) == before
 
 
+def test_upsert_reaches_the_ends_of_the_calendar(spark, warehouse):
+    table, days = warehouse.table(DAILY), [date.min, date(1582, 10, 10), date.max]
+    for close in (1, 2):
+        table.upsert(prices(spark, *(("A", day, close) for day in days)), KEY)
+    assert values_of(table.read(), "date", "close") == [(day, 2) for day in days]
+
+
 @pytest.mark.parametrize("spec", [PLAIN, DAILY], ids=["plain", "daily"])
 def test_a_merge_that_stops_while_overwriting_loses_no_rows(spark, warehouse, monkeypatch, spec):
     table = warehouse.table(spec)

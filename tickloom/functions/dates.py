@@ -1,5 +1,6 @@
 """Calendar arithmetic in UTC, whatever time zone the session has."""
 
+from collections.abc import Iterable
 from datetime import UTC, date, datetime
 
 from pyspark.sql import Column
@@ -39,6 +40,11 @@ def utc_midnight(day: ColumnOrName) -> Column:
     return F.timestamp_seconds(F.unix_date(day).cast("long") * DAY_SECONDS)
 
 
+def is_among(day: ColumnOrName, days: Iterable[date]) -> Column:
+    """Whether a date is one of ``days``. They are passed as text, since PySpark cannot pass early years as dates."""
+    return as_column(day).isin([listed.isoformat() for listed in days])
+
+
 def seconds_between(start: ColumnOrName, end: ColumnOrName) -> Column:
     """Elapsed seconds, fractions included."""
     return (F.unix_micros(end) - F.unix_micros(start)) / 1e6

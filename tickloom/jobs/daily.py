@@ -17,6 +17,7 @@ from functools import partial, reduce
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tickloom.functions.dates import is_among
 from tickloom.jobs.feeds import FEEDS, Feed, append_feed, report_skipped
 from tickloom.jobs.loads import PORTFOLIO, load_dataset
 from tickloom.session import cached, in_parallel
@@ -163,7 +164,7 @@ def _landed_run_dates(spark: SparkSession, input_folder: str) -> list[date]:
 
 
 def _of_runs(rows: DataFrame, run_dates: Sequence[date]) -> DataFrame:
-    return rows.where(F.col("run_date").isin(run_dates))
+    return rows.where(is_among("run_date", run_dates))
 
 
 def _rows_per_run(rows: DataFrame) -> Counter[date]:

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickloom.functions.dates import utc_day
+from tickloom.functions.dates import is_among, utc_day
 from tickloom.operators.indicators import LOOKBACK, daily_series, trailing, with_indicators
 from tickloom.operators.picking import top_per_key
 from tickloom.operators.skew import narrow_to_keys
@@ -174,7 +174,7 @@ def _stored_around(table: Table, arrived: DataFrame) -> DataFrame:
         .select(*keys)
     )
     months = near.agg(F.collect_set("month")).first()[0]
-    return narrow_to_keys(stored.where(F.col("month").isin(months)), near, keys, count)
+    return narrow_to_keys(stored.where(is_among("month", months)), near, keys, count)
 
 
 def _last_of_day(prices: DataFrame, order: Sequence[str], origin: str) -> DataFrame:

@@ -1,5 +1,5 @@
 WITH in_cents AS (
-    SELECT *, (purchase_price::DECIMAL(38, 2) * 100)::BIGINT AS price_cents, floor(cost * 100)::BIGINT AS whole,
+    SELECT *, (purchase_price::DECIMAL(38, 2) * 100)::BIGINT AS price_cents, floor(cost * 100)::HUGEINT AS whole,
            cost * 100 - whole AS rest, whole + (rest > 0.5 OR (rest = 0.5 AND whole % 2 <> 0))::INTEGER AS cents
     FROM lots
 )

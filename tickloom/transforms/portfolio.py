@@ -1,6 +1,7 @@
 """Holdings, one row per purchased lot, and the trades behind them."""
 
 from datetime import datetime
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -36,7 +37,7 @@ def exact_lots(holdings: DataFrame) -> DataFrame:
     Takes the relational snapshot or the portfolio table, which stores the amounts as doubles.
     """
     complete, _ = split_required(holdings, LOT_REQUIRED)
-    quantity, price = F.col("quantity").cast("decimal(18,8)"), F.col("purchase_price").cast("decimal(18,2)")
+    quantity, price = _as_decimal("quantity", places=8), _as_decimal("purchase_price", places=2)
     return complete.withColumns({"quantity": quantity, "purchase_price": price, "cost_basis": quantity * price})
 
 
@@ -46,3 +47,9 @@ def valid_trades(transactions: DataFrame) -> DataFrame:
     identified = F.col("user_id").isNotNull() & F.col("symbol").isNotNull()
     trades = transactions.where(identified & (F.col("quantity") > 0) & kind.isin("BUY", "SELL"))
     return trades.withColumn("is_purchase", kind == "BUY").drop("transaction_type")
+
+
+def _as_decimal(amount: str, places: int) -> Column:
+    """An amount in its relational type, whose very largest values round to just outside it as doubles."""
+    kind, largest = f"decimal(18,{places})", Decimal(10**18 - 1).scaleb(-places)
+    return F.coalesce(F.col(amount).try_cast(kind), (F.sign(amount).cast("int") * largest).cast(kind))

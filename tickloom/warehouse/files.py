@@ -45,3 +45,10 @@ class Files:
         folder = f"{parent}/{uuid.uuid4().hex}"
         yield folder
         self._system.delete(self._path(folder), True)
+
+    @contextmanager
+    def marker(self, path: str) -> Iterator[None]:
+        """A new, empty file that is removed when the block succeeds, and so tells of one that did not."""
+        self._system.create(self._path(path), False).close()
+        yield
+        self._system.delete(self._path(path), False)

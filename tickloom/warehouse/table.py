@@ -8,6 +8,7 @@ kept per load.
 import json
 import logging
 import re
+import secrets
 from collections.abc import Sequence
 from datetime import date
 from typing import Literal, NamedTuple
@@ -66,8 +67,9 @@ class Table:
             self._save_schema(self.schema)
         for marker in self._files.glob(f"{self._notes}/staged/*/_READY"):
             staged = marker.removesuffix("/_READY")
-            if not self._files.exists(_published_marker(staged)):
-                self._publish(staged, self.spark.read.parquet(staged))
+            if not self._files.exists(f"{staged}/_RECOVERED"):
+                self._write(self.spark.read.parquet(staged), "overwrite")
+                self._files.write_text(f"{staged}/_RECOVERED")
         return self
 
     @property
@@ -197,6 +199,8 @@ class Table:
         if self.spec.sort_by:
             rows = rows.sortWithinPartitions(*self._partitions, *self.spec.sort_by)
         writer = rows.write.mode(mode).option("partitionOverwriteMode", "dynamic")
+        # Under the default attempt id, the commit would also take in files that a killed write left behind.
+        writer = writer.option("mapreduce.job.application.attempt.id", secrets.randbits(31))
         with default_settings(rows.sparkSession, _WRITE_SETTINGS):
             writer.partitionBy(*self._partitions).parquet(self.path)
         log.info("Wrote %d rows to %s", written.get["rows"], self.spec.name)
@@ -208,22 +212,18 @@ class Table:
         The new contents are staged in full before the old ones are touched. If the overwrite then
         stops halfway, :meth:`open` repeats it from that copy, so no stored row is lost.
         """
-        period = F.col(self.spec.period.column) if self.spec.period else F.lit(0)
+        period = F.unix_date(self.spec.period.column) if self.spec.period else F.lit(0)
         new = Observation()
         figures = F.count_if("_new").alias("rows"), F.collect_set(F.when(F.col("_new"), period)).alias("periods")
         contents = rows.observe(new, *figures).drop("_new")
         with self._files.staging_folder(f"{self._notes}/staged") as staged:
             contents.write.parquet(staged)
             if new.get["rows"] or even_unchanged:
-                self._files.write_text(f"{staged}/_READY")
                 copy = self.spark.read.schema(contents.schema).parquet(staged)
-                self._publish(staged, copy.where(period.isin(new.get["periods"])))
+                with self._files.marker(f"{staged}/_READY"):
+                    self._write(copy.where(period.isin(new.get["periods"])), "overwrite")
         return new.get["rows"]
 
-    def _publish(self, staged: str, rows: DataFrame) -> None:
-        self._write(rows, "overwrite")
-        self._files.write_text(_published_marker(staged))
-
     def _schema_files(self) -> list[str]:
         return self._files.glob(f"{self._notes}/schema-*.json")
 
@@ -237,12 +237,6 @@ def _versions(stored: DataFrame, batch: DataFrame) -> DataFrame:
     return batch.withColumn("_new", F.lit(True)).unionByName(old, allowMissingColumns=True)
 
 
-def _published_marker(staged: str) -> str:
-    """Lies outside the staged folder, so that a half-removed folder is never published again."""
-    notes, _, name = staged.rpartition("/staged/")
-    return f"{notes}/published/{name}"
-
-
 def _folder_name(value: str | date) -> str:
     if not re.fullmatch(r"[A-Za-z0-9._+-]+", str(value)):
         raise ValueError(f"A load id takes letters, digits and . _ + - only: {value!r}")
