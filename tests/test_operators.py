@@ -94,6 +94,17 @@ def test_a_key_with_half_of_all_rows_is_spread_over_tasks(spark):
         assert largest_share(ordered.rank_within(rows, ["key"], ["id"], "place")) < 0.25
 
 
+def test_copies_and_tied_events_are_spread_over_tasks(spark):
+    moment = {"key": F.lit("hot"), "at": F.lit(1)}
+    events = spark.range(100_000, numPartitions=16).withColumns(moment)
+    copies = events.drop("id").withColumn("value", F.lit(7.0))
+    with default_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        joined = ordered.asof_join(events, copies.limit(1), ["key"], "at")
+        assert set(values_of(joined, "value")) == {7.0}
+        assert largest_share(joined) < 0.25
+        assert largest_share(ordered.carry_forward(copies, ["key"], ["at"], ["value"])) < 0.25
+
+
 def test_even_keys_are_not_split(spark):
     assert skew.tasks_per_key(spark.range(200_000), ["id"]) is None
 

@@ -38,7 +38,9 @@ def train_sentiment(headlines: DataFrame, model_folder: str) -> bool:
         IndexToString(inputCol="prediction", outputCol="predicted", labels=labels),
     ]
     examples = labelled.select("title", (F.array_position(F.lit(labels), F.col("label")) - 1).alias("target"))
-    Pipeline(stages=stages).fit(examples).save(model_folder)
+    # Every task contributes a full table of term counts, so there should be no more tasks than cores.
+    cores = headlines.sparkSession.sparkContext.defaultParallelism
+    Pipeline(stages=stages).fit(examples.coalesce(cores)).save(model_folder)
     return True
 
 

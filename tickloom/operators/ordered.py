@@ -5,8 +5,8 @@ keys are cut into consecutive slices by a range shuffle; each slice is summarise
 one extra row that carries the result of all slices before it. The same window then runs over
 every slice in parallel.
 
-Rows are ordered by ascending columns, nulls first. Inputs are read more than once, so checkpoint
-them if they are costly.
+Rows are ordered by ascending columns, nulls first and ties in any order. Inputs are read more than
+once, so checkpoint them if they are costly.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -14,7 +14,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickloom.operators.skew import salted_join, shuffle_tasks, tasks_per_key
+from tickloom.operators.skew import salted_join, scatter, shuffle_tasks, tasks_per_key
 from tickloom.session import checkpoint
 
 Aggregate = Callable[[str], Column]
@@ -89,9 +89,9 @@ def _accumulate(
     if tasks is None:
         return run(rows, keys, order, through=0)
 
+    busy = rows.where(tasks > 1).withColumn("_tie", scatter(rows)).repartitionByRange(*keys, *order, "_tie")
     # Range bounds come from a sample, so the slices are fixed before anything depends on them.
-    busy = rows.where(tasks > 1).repartitionByRange(*keys, *order)
-    busy = checkpoint(busy.withColumn("_slice", F.spark_partition_id()))
+    busy = checkpoint(busy.drop("_tie").withColumn("_slice", F.spark_partition_id()))
     summaries = busy.groupBy(*keys, "_slice").agg(*(summary(name).alias(name) for name in columns))
     openings = run(summaries, keys, ["_slice"], through=-1).withColumn("_is_row", F.lit(False))
     sliced = (

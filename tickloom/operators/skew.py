@@ -42,6 +42,14 @@ def tasks_per_key(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     return F.get(F.from_json(F.lit(str(needed)), "array<int>"), bucket)
 
 
+def scatter(rows: DataFrame) -> Column:
+    """A number by which to spread rows evenly and which, unlike a random one, is the same in a retry.
+
+    It includes the partition that a row is read in, so that even identical rows are spread.
+    """
+    return F.xxhash64(F.spark_partition_id(), *rows.columns)
+
+
 def salted_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``facts`` to a ``lookup`` of any size with one row per key (inner, left, semi or anti).
 
@@ -54,8 +62,7 @@ def salted_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: s
     if tasks is None:
         return facts.join(lookup, list(keys), how)
     salts = F.when(tasks > 1, tasks * _SALTS_PER_TASK).otherwise(1)
-    # The partition id spreads even identical rows and, unlike a random number, is the same in a retry.
-    salt = F.pmod(F.xxhash64(F.spark_partition_id(), *facts.columns), salts).cast("int")
+    salt = F.pmod(scatter(facts), salts).cast("int")
     copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return facts.withColumn("_salt", salt).join(copies, [*keys, "_salt"], how).drop("_salt")
 

@@ -50,6 +50,6 @@ def valid_trades(transactions: DataFrame) -> DataFrame:
 
 
 def _as_decimal(amount: str, places: int) -> Column:
-    """An amount in its relational type, whose very largest values round to just outside it as doubles."""
+    """An amount in its relational type, whose very largest values lie just outside it as doubles."""
     kind, largest = f"decimal(18,{places})", Decimal(10**18 - 1).scaleb(-places)
     return F.coalesce(F.col(amount).try_cast(kind), (F.sign(amount).cast("int") * largest).cast(kind))

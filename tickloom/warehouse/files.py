@@ -20,7 +20,8 @@ class Files:
 
     def glob(self, pattern: str) -> list[str]:
         """The paths that match a glob pattern, sorted."""
-        return sorted(match.getPath().toString() for match in self._system.globStatus(self._path(pattern)) or ())
+        matches = self._system.globStatus(self._path(pattern)) or ()
+        return sorted(match.getPath().toString() for match in matches)
 
     def make_folder(self, path: str) -> None:
         """Create a folder and its parents where they are absent."""

@@ -90,15 +90,16 @@ class Table:
         for name, kind in self._partitions.items():
             if name not in schema.names:
                 schema.add(name, kind)
-        folders = self.path
+        pattern = self.path
         if only is not None and self._partitions:
-            folders += f"/{next(iter(self._partitions))}={{{','.join(map(_folder_name, only))}}}"
-        if not self._files.exists(folders):
+            pattern += f"/{next(iter(self._partitions))}={{{','.join(map(_folder_name, only))}}}"
+        folders = self._files.glob(pattern)
+        if not folders:
             return self.spark.range(0).limit(0).drop("id").to(schema)
         # By default Spark would start one task per folder just to list it.
         cores = str(self.spark.sparkContext.defaultParallelism)
         with default_settings(self.spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores}):
-            rows = self.spark.read.schema(schema).option("basePath", self.path).parquet(folders)
+            rows = self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
         return rows.to(schema)
 
     def append(
