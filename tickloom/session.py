@@ -20,6 +20,8 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Windows and parsing cost far more per byte than a scan, so a small shuffle should still use all cores.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
+    # A stream's sink runs the same few dozen plans for every batch, more than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.checkpoint.compress": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
