@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.support.comparing import assert_same_rows, rows_of, values_of
 from tests.support.made_up import bar_series, frame
+from tickloom.operators import skew
 from tickloom.plans import AS_OF
 from tickloom.sources.tables import read_table
 from tickloom.transforms.portfolio import exact_lots, transform_portfolio
@@ -47,6 +48,13 @@ def test_a_zero_open_gives_no_percent_change(spark):
     assert values_of(prices, "price_change", "price_change_pct", "volume") == [(2, None, 0)]
 
 
+def test_thinning_a_busy_symbol_with_a_broadcast_changes_no_value(spark, odd_tables, monkeypatch):
+    bars = read_table(spark, odd_tables, "stock_bars")
+    plain = rows_of(transform_stocks(bars, AS_OF))
+    monkeypatch.setattr(skew, "MIN_TASK_ROWS", 1)
+    assert_same_rows(transform_stocks(bars, AS_OF), plain)
+
+
 def test_a_start_date_changes_no_value(spark, odd_tables, either_size):
     bars, start = read_table(spark, odd_tables, "stock_bars"), date(2024, 6, 12)
     whole = transform_stocks(bars, AS_OF).where(F.col("date") >= start)

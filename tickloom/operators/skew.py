@@ -67,9 +67,13 @@ def salted_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: s
     return facts.withColumn("_salt", salt).join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
-def sized_join(
-    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, lookup_bytes: int
-) -> DataFrame:
+def broadcast_size(lookup: DataFrame) -> int:
+    """Measure the bytes that a broadcast of a few text and number columns would take."""
+    texts = (F.coalesce(F.octet_length(name), F.lit(0)) for name, kind in lookup.dtypes if kind == "string")
+    return lookup.agg(F.sum(sum(texts, F.lit(ROW_OVERHEAD_BYTES)))).first()[0] or 0
+
+
+def sized_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, lookup_bytes: int) -> DataFrame:
     """Broadcast a lookup whose measured size allows it, and use :func:`salted_join` otherwise."""
     if lookup_bytes <= BROADCAST_BYTES:
         return facts.join(F.broadcast(lookup), list(keys), how)
@@ -91,7 +95,6 @@ def narrow_to_keys(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], want
 def keep_listed(rows: DataFrame, column: str, names: DataFrame) -> DataFrame:
     """The rows whose text ``column`` occurs in the one-column table ``names``."""
     names = names.toDF(column)
-    size = names.agg(F.sum(F.coalesce(F.octet_length(column), F.lit(0)) + ROW_OVERHEAD_BYTES)).first()[0]
-    if (size or 0) <= BROADCAST_BYTES:
+    if broadcast_size(names) <= BROADCAST_BYTES:
         return rows.join(F.broadcast(names), column, "left_semi").select(*rows.columns)
     return salted_join(rows, names.distinct(), [column], "left_semi").select(*rows.columns)

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from tickloom.functions.numbers import finite, is_finite, is_positive, percent_change
 from tickloom.operators.indicators import LOOKBACK, daily_series, with_indicators, with_returns
 from tickloom.operators.picking import first_per_key, top_per_key
-from tickloom.operators.skew import salted_join, tasks_per_key
+from tickloom.operators.skew import broadcast_size, sized_join, tasks_per_key
+from tickloom.session import checkpoint
 
 BAR_KEY = ("symbol", "date")
 # The number of bars per symbol in the compact form that the daily job works on.
@@ -121,7 +122,8 @@ def _within_reach(rows: DataFrame) -> DataFrame:
     if tasks is None:
         return rows
     busy = rows.where(tasks > 1)
-    yielded = busy.where(has_sound_values()).groupBy(*BAR_KEY).agg(F.min("bar_id").alias("_yielded_id"))
-    marked = salted_join(busy, yielded, BAR_KEY).withColumn("_leads_up", F.col("bar_id") <= F.col("_yielded_id"))
+    yielded = checkpoint(busy.where(has_sound_values()).groupBy(*BAR_KEY).agg(F.min("bar_id").alias("_yielded_id")))
+    paired = sized_join(busy, yielded, BAR_KEY, "left", broadcast_size(yielded))
+    marked = paired.withColumn("_leads_up", F.col("bar_id") <= F.col("_yielded_id"))
     reached = top_per_key(marked, [*BAR_KEY, "_leads_up"], [F.desc("bar_id")], LOOKBACK + 1)
     return rows.where(tasks == 1).unionByName(reached.select(*rows.columns))
