@@ -62,7 +62,7 @@ class Texts:
         number = ranges(0, blocks)
         position = np.repeat(starts, blocks) + 8 * number
         excess_bits = 8 * np.maximum(position + 8 - np.repeat(ends, blocks), 0).astype(np.uint64)
-        content = mix(eight_from[position] << excess_bits) * (2 * number + 1).astype(np.uint64)
+        content = mix(eight_from[position] << excess_bits ^ number.astype(np.uint64) * GOLDEN)
         return mix(sums_between(content, offsets_of(blocks)) + (ends - starts).astype(np.uint64))
 
 
