@@ -3,6 +3,7 @@
 Pieces are dealt at random into shards of a bounded size, and each shard is packed by best-fit decreasing
 (Ding et al., "Fewer truncations improve language modeling", 2024) under two conflict rules: a sequence
 never holds two pieces of one duplicate cluster, nor more than so many pieces of one source.
+Pieces that have a duplicate in their shard go first, while there are still many bins to choose from.
 """
 
 from bisect import bisect_left, insort
@@ -13,6 +14,7 @@ from operator import attrgetter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,7 +36,7 @@ def pack_documents(documents: DataFrame, capacity: int = 2048, max_per_source: i
     ``cluster``. The result does not depend on how the input is partitioned; ties go to the smaller id.
 
     Repeated rows are all packed and told apart by ``copy``. A null source or cluster conflicts with nothing,
-    and a null id is packed like any other. A document without tokens (null, 0 or less) gets one row that
+    and a null id comes last in a tie. A document without tokens (null, 0 or less) gets one row that
     has no bin. Other columns are ignored.
     """
     if capacity < 1 or (max_per_source is not None and max_per_source < 1):
@@ -59,8 +61,7 @@ def pack_documents(documents: DataFrame, capacity: int = 2048, max_per_source: i
     )
 
     def pack_shard(shard: pa.Table) -> pa.Table:
-        ties = ("doc_id", "copy", "piece", "source", "cluster")
-        shard = shard.sort_by([("n_tokens", "descending"), *((name, "ascending") for name in ties)])
+        shard = _in_packing_order(shard)
         sizes = shard["n_tokens"].to_numpy()
         filled = shard[: np.count_nonzero(sizes)].to_pydict()
         placed = best_fit(filled["n_tokens"], filled["source"], filled["cluster"], capacity, max_per_source)
@@ -72,6 +73,16 @@ def pack_documents(documents: DataFrame, capacity: int = 2048, max_per_source: i
     return pieces.groupBy("shard").applyInArrow(pack_shard, _PACKED)
 
 
+def _in_packing_order(shard: pa.Table) -> pa.Table:
+    """Duplicates, then the other pieces, both by falling size; and last the rows without tokens."""
+    clusters = pc.value_counts(shard["cluster"].drop_null())
+    repeated = clusters.field("values").filter(pc.greater(clusters.field("counts"), 1))
+    urgent = pc.and_(pc.is_in(shard["cluster"], repeated), pc.greater(shard["n_tokens"], 0))
+    ties = [(name, "ascending") for name in ("doc_id", "copy", "piece", "source", "cluster")]
+    order = [("urgent", "descending"), ("n_tokens", "descending"), *ties]
+    return shard.take(pc.sort_indices(shard.append_column("urgent", urgent), order))
+
+
 @dataclass(slots=True)
 class _Bin:
     number: int
