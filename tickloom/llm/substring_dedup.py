@@ -10,8 +10,8 @@ for large language model memorization evaluation", SIGMOD 2023).
    its group, so a passage that a million documents share gives a million matches, not all their pairs.
 2. An interval join finds the passages whose windows match one place of one document under enough functions.
 3. These are verified by the Jaccard similarity of their shingle sets.
-4. The first window of a group may share no more than one shingle with the rest. So every passage in a shared
-   window that is still left is compared with all others for equality. No verbatim repeat is missed.
+4. The first window of a group may share no more than one shingle with the rest. So the passages in shared
+   windows that are not known to be verbatim repeats are also grouped by their words. No verbatim repeat is missed.
 """
 
 from collections.abc import Iterator, Sequence
@@ -79,7 +79,7 @@ def remove_repeated_passages(documents: DataFrame, search: PassageSearch = Passa
     suspects = settle(_covered(windows.where("function = 0").select("doc_id", "start", "end").distinct(), ["doc_id"], 1))
     words = settle(_words_of(named, candidates, suspects))
     near = settle(_verified(candidates, words, search))
-    passages = near.unionByName(_verbatim(suspects, near, words, search))
+    passages = near.drop("verbatim").unionByName(_verbatim(suspects, near, words, search))
 
     spans, size = settle_sized(_spans(passages), 48 * (F.size("removed") + F.size("kept")))
     schema = """doc_id bigint, n_words bigint, n_repeated_words bigint, n_removed_words bigint, text string,
@@ -191,16 +191,17 @@ def _hashes_of(words: bytes, width: int) -> np.ndarray:
 def _verified(candidates: DataFrame, words: DataFrame, search: PassageSearch) -> DataFrame:
     """The passages within the candidates that are similar enough to their source."""
     schema = """doc_id bigint, version bigint, source_id bigint, source_version bigint,
-        start int, end int, source_start int, source_end int, similarity double"""
+        start int, end int, source_start int, source_end int, similarity double, verbatim boolean"""
     names = [field.split()[0] for field in schema.split(",")]
 
     def verify(batch: pa.RecordBatch) -> Columns:
-        found = []
+        found, last_words = [], np.array([0, search.shingle_words - 1])
         for row in batch.to_pylist():
             own, source = (_hashes_of(row[side], search.shingle_words) for side in ("own", "source"))
             for here, there, similarity in _similar_parts(own, source, search):
-                places = (*(here + row["start"]).tolist(), *(there + row["source_start"]).tolist())
-                found.append((*(row[name] for name in names[:4]), *places, similarity))
+                places = np.concatenate([here + last_words + row["start"], there + last_words + row["source_start"]])
+                verbatim = np.array_equal(own[slice(*here)], source[slice(*there)])
+                found.append((*(row[name] for name in names[:4]), *places.tolist(), similarity, verbatim))
         return {name: [passage[index] for passage in found] for index, name in enumerate(names)}
 
     pairs = candidates.join(words, "doc_id").withColumn("own", _words_between("start", "end")).drop("words")
@@ -209,7 +210,7 @@ def _verified(candidates: DataFrame, words: DataFrame, search: PassageSearch) ->
 
 
 def _similar_parts(own: np.ndarray, source: np.ndarray, search: PassageSearch) -> Iterator[tuple[np.ndarray, np.ndarray, float]]:
-    """Ranges of words on both sides, and their similarity. A part that falls short is split at its widest gap."""
+    """Ranges of shingles on both sides, and their similarity. A part that falls short is split at its widest gap."""
     if min(len(own), len(source)) < search.min_shingles:
         return
     known, first_at = np.unique(source, return_index=True)
@@ -221,46 +222,53 @@ def _similar_parts(own: np.ndarray, source: np.ndarray, search: PassageSearch) -
             continue
         matched = first_at[entry[shared]]
         here, there = np.array([shared[0], shared[-1] + 1]), np.array([matched.min(), matched.max() + 1])
-        mine, theirs = set(own[slice(*here)].tolist()), set(source[slice(*there)].tolist())
-        common = len(mine & theirs)
-        similarity = common / (len(mine) + len(theirs) - common)
+        mine, theirs = own[slice(*here)], source[slice(*there)]
+        in_either = _distinct(np.concatenate([mine, theirs]))
+        similarity = (_distinct(mine) + _distinct(theirs) - in_either) / in_either
         if similarity >= search.threshold:
-            last_words = [0, search.shingle_words - 1]
-            yield here + last_words, there + last_words, similarity
+            yield here, there, similarity
         else:
             gaps = np.maximum(np.diff(shared), np.abs(np.diff(matched)))
             widest = np.flatnonzero(gaps == gaps.max())
             waiting += np.split(shared, [widest[len(widest) // 2] + 1])
 
 
+def _distinct(hashes: np.ndarray) -> int:
+    return 1 + int(np.count_nonzero(np.diff(np.sort(hashes))))
+
+
 def _verbatim(suspects: DataFrame, near: DataFrame, words: DataFrame, search: PassageSearch) -> DataFrame:
-    """Among the shortest passages that start in the suspect ranges and are not wholly cut, the repeated ones."""
+    """The shortest passages that start in the suspect ranges, are not wholly cut yet, and repeat an earlier one.
+
+    A passage within a verbatim repeat takes no part, as its source stands in for it.
+    """
+    width = search.min_words
 
     def passages_of(batch: pa.RecordBatch) -> Columns:
-        keys, starts = [], []
+        found = []
         for row in batch.to_pylist():
             tokens = mix(np.frombuffer(row["words"], np.uint32))
-            suspect, left = np.zeros(len(tokens), bool), np.ones(len(tokens), bool)
+            suspect, cut = np.zeros((2, max(len(tokens) - width + 1, 0)), bool)
             for span in row["suspect"]:
                 suspect[span["start"] : span["end"]] = True
             for span in row["cut"] or ():
-                left[span["start"] : span["end"]] = False
-            left_before = np.cumulative_sum(left, include_initial=True)
-            remains = left_before[search.min_words :] > left_before[: -search.min_words]
-            starts.append(np.flatnonzero(remains & suspect[: len(remains)]))
-            keys.append(_passage_hashes(tokens, starts[-1], search.min_words))
-        owner = owners_of([len(some) for some in starts])
-        places = {name: batch[name].to_numpy()[owner] for name in ("doc_id", "version")}
-        return {"key": mix(np.concatenate(keys)), "start": np.concatenate(starts), **places}
-
-    span = F.struct("start", "end")
-    ranges_by_document = suspects.groupBy("doc_id").agg(F.collect_list(span).alias("suspect"))
-    cuts = near.groupBy("doc_id", "version").agg(F.collect_list(span).alias("cut"))
+                cut[span["start"] : span["end"] - width + 1] = True
+                suspect[span["start"] : span["end"] - width + 1] &= not span["verbatim"]
+            starts = np.flatnonzero(suspect)
+            found.append((_passage_hashes(tokens, starts, width), starts, cut[starts]))
+        owner = owners_of([len(starts) for _, starts, _ in found])
+        keys, starts, cut = map(np.concatenate, zip(*found, strict=True))
+        documents = {name: batch[name].to_numpy()[owner] for name in ("doc_id", "version")}
+        return {"key": mix(keys), "start": starts, "cut": cut, **documents}
+
+    ranges_by_document = suspects.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("suspect"))
+    cuts = near.groupBy("doc_id", "version").agg(F.collect_list(F.struct("start", "end", "verbatim")).alias("cut"))
     rows = words.join(ranges_by_document, "doc_id").join(cuts, ["doc_id", "version"], "left")
     expected = suspects.agg(F.sum(F.col("end") - F.col("start"))).first()[0] or 0
-    equal = settle(colliding(rows, passages_of, "key bigint, doc_id bigint, version bigint, start int", expected))
+    schema = "key bigint, doc_id bigint, version bigint, start int, cut boolean"
+    equal = settle(colliding(rows, passages_of, schema, expected, passive="cut"))
     firsts = equal.groupBy("key").agg(F.min(F.struct("doc_id", "version", "start")).alias("first"))
-    return salted_join(equal, firsts, ["key"], "inner").where("first.doc_id < doc_id").select(
+    return salted_join(equal, firsts, ["key"], "inner").where("first.doc_id < doc_id AND NOT cut").select(
         "doc_id",
         "version",
         F.col("first.doc_id").alias("source_id"),
