@@ -1,4 +1,9 @@
-"""Each corpus operator, with its production settings, over the whole of its table in an input folder."""
+"""Each corpus operator, with its production settings, over the whole of its table in an input folder.
+
+The folder ``sql`` states the result of some of them a second time, in plain DuckDB SQL, for the tests.
+"""
+
+from importlib.resources import files
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -87,3 +92,9 @@ def texts_without_boilerplate(spark: SparkSession, folder: str) -> DataFrame:
 def page_main_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The article of every web page as plain text."""
     return extract_main_text(read_table(spark, folder, "pages"), fit_block_tree(default_labelled_blocks(spark)))
+
+
+def equivalent_sql(name: str) -> str | None:
+    """A DuckDB statement over the input tables that gives the same rows as the query of this name, if there is one."""
+    statement = files(__package__) / "sql" / f"{name}.sql"
+    return statement.read_text() if statement.is_file() else None
