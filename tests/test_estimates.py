@@ -3,8 +3,9 @@
 import math
 import statistics
 from collections import Counter
-from datetime import date
-from itertools import product
+from datetime import date, timedelta
+from itertools import accumulate, product
+from operator import mul
 from random import Random
 
 import numpy as np
@@ -42,16 +43,21 @@ def test_quantiles_are_within_their_rank_error(spark, folder):
         assert (returns <= estimate).sum() >= (percent / 100 - 0.002) * len(returns) - 1
 
 
-def test_distinct_titles_are_within_five_percent(spark, folder):
-    titled = [row for row in brute_force.table(folder, "headlines") if row["title"] is not None]
-    periods = brute_force.groups(({**row, "month": f"{row['scraped_at']:%Y-%m}"} for row in titled), "month")
-    periods["all"] = titled
+def test_distinct_counts_are_within_five_percent(spark, folder):
+    feeds = {
+        "stocks": ("stock_bars", "symbol", "date"),
+        "coins": ("crypto_quotes", "crypto_id", "timestamp"),
+        "titles": ("headlines", "title", "scraped_at"),
+    }
     estimates = brute_force.groups(rows_of(approx_distinct_tracked(spark, folder)), "feed")
-    assert estimates.keys() == {"stocks", "coins", "titles"}
-    assert {row["period"]: row["row_count"] for row in estimates["titles"]} == {p: len(periods[p]) for p in periods}
-    for row in estimates["titles"]:
-        distinct = len({headline["title"] for headline in periods[row["period"]]})
-        assert row["distinct_estimate"] == pytest.approx(distinct, rel=0.05)
+    assert estimates.keys() == feeds.keys()
+    for feed, (name, value, time) in feeds.items():
+        rows = [row for row in rows_of(read_table(spark, folder, name).select(value, time)) if None not in row.values()]
+        periods = brute_force.groups(({**row, "month": f"{row[time]:%Y-%m}"} for row in rows), "month") | {"all": rows}
+        assert {row["period"]: row["row_count"] for row in estimates[feed]} == {p: len(periods[p]) for p in periods}
+        for row in estimates[feed]:
+            distinct = len({member[value] for member in periods[row["period"]]})
+            assert row["distinct_estimate"] == pytest.approx(distinct, rel=0.05)
 
 
 def test_repeats_do_not_change_a_large_estimate(spark):
@@ -91,7 +97,19 @@ def test_sentiment_depends_on_training_labels_and_words_alone(spark, tmp_path, t
     assert first == second and first[0] == predicted
 
 
-@pytest.mark.parametrize(("size", "allowed"), [("sample_tables", 0.9), ("large_tables", 0.7)])
+@pytest.fixture
+def wild_tables(tmp_path) -> str:
+    """420 stocks of 100 bars up to the end of June, with a daily volatility from 0.1 to 0.5."""
+    random, bars = Random(5), []
+    for number in range(420):
+        swing = (0.1 + 0.4 * random.random()) * math.sqrt(3)
+        closes = accumulate((1 + random.uniform(-swing, swing) for _ in range(100)), mul)
+        series = bar_series(f"S{number}", list(closes), first_id=100 * number)
+        bars += [{**bar, "date": JUNE + timedelta(day - 70)} for day, bar in enumerate(series)]
+    return write_tables(tmp_path, stock_bars=bars)
+
+
+@pytest.mark.parametrize(("size", "allowed"), [("sample_tables", 0.9), ("large_tables", 0.7), ("wild_tables", 0.7)])
 def test_forecasts_beat_one_value_for_all(spark, request, size, allowed):
     forecasts = rows_of(stock_volatility_forecast(spark, request.getfixturevalue(size)))
     known = [row for row in forecasts if (row["actual_volatility"] or 0) > 1e-9]
@@ -113,6 +131,15 @@ def test_forecasts_cover_the_known_stocks_and_never_see_their_month(spark, sampl
     assert_same_rows(forecast_volatility(earlier, JUNE), brute_force.without(forecasts, "actual_volatility"))
 
 
+def test_even_short_histories_train_the_model(spark):
+    def forecast_beside(growth: float) -> float:
+        steady = bar_series("A", [1 + day % 2 / 50 for day in range(31)])
+        other = bar_series("B", [1 + day % 2 * growth**day / 100 for day in range(31)], first_id=100)
+        return dict(values_of(forecast_volatility(frame(spark, "stock_bars", steady + other), JUNE), "symbol", "forecast"))["A"]
+
+    assert forecast_beside(1.1) > 1.1 * forecast_beside(0.9)
+
+
 def test_a_stock_that_never_moves_gets_a_positive_forecast(spark):
     [forecast] = values_of(forecast_volatility(frame(spark, "stock_bars", bar_series("A", [5] * 40)), JUNE), "forecast")
     assert 0 < forecast < 1e-4

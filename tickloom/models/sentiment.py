@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.labels import SENTIMENTS
 from tickloom.functions.text import strip
+from tickloom.operators.skew import shuffle_tasks
 
 HASHED_TERMS = 1 << 16
 
@@ -38,9 +39,9 @@ def train_sentiment(headlines: DataFrame, model_folder: str) -> bool:
         IndexToString(inputCol="prediction", outputCol="predicted", labels=labels),
     ]
     examples = labelled.select("title", (F.array_position(F.lit(labels), F.col("label")) - 1).alias("target"))
-    # Every task contributes a full table of term counts, so there should be no more tasks than cores.
-    cores = headlines.sparkSession.sparkContext.defaultParallelism
-    Pipeline(stages=stages).fit(examples.coalesce(cores)).save(model_folder)
+    # Every task contributes a full table of term counts, so there should be no more tasks than a shuffle has.
+    tasks = max(shuffle_tasks(examples), headlines.sparkSession.sparkContext.defaultParallelism)
+    Pipeline(stages=stages).fit(examples.coalesce(tasks)).save(model_folder)
     return True
 
 

@@ -1,53 +1,54 @@
 """A forecast of next month's volatility, from one regression across all stocks.
 
-Every month of every stock is an example. The starting point is the stock's long-run level. The
-regression learns, in logarithms, how far the next month lies from that level given how far the last
-month and the last quarter did. This follows the heterogeneous autoregressive model (Corsi, "A simple
+Every tenth bar of every stock is an example. The starting point is the stock's long-run level. The
+regression learns how far the following month lies from that level given how far the last month and
+the last quarter did. This follows the heterogeneous autoregressive model (Corsi, "A simple
 approximate long-memory model of realized volatility", 2009).
+
+Levels are measured by quantiles of the absolute returns. So a split or a wrong price barely moves
+them, and no move has to be clipped or left out, however calm or wild a stock is.
 """
 
-import math
 from datetime import date
+from statistics import NormalDist
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.analytics.stocks import MIN_RETURNS
-from tickloom.operators.indicators import daily_series, trailing
-from tickloom.session import checkpoint
+from tickloom.functions.numbers import finite
+from tickloom.session import checkpoint_counted
 from tickloom.transforms.stocks import daily_returns
 
 # The fewest returns from which a month's volatility is measured.
 MIN_MONTH_RETURNS = 10
-# With fewer examples than this, the long-run level alone is the forecast.
-MIN_EXAMPLES = 30
 
-# A daily move above this is most likely a split or a wrong price; such a month teaches nothing.
-_SUSPECT_MOVE = 0.3
-# In the features a move counts up to this much, so that one wrong price does not dominate a year.
-_LARGEST_COUNTED_MOVE = 0.12
-# Keeps the logarithm of a stock that never moves finite.
-_FLOOR = 1e-5
-_FEATURES = ("month_gap", "quarter_gap", "level")
+# Trading days in a month, a quarter and a year.
+_MONTH, _QUARTER, _YEAR = 21, 63, 252
+_QUANTILES = (0.5, 0.7, 0.9)
+# Keeps the forecast for a stock that never moves positive.
+_FLOOR = 1e-12
+_FEATURES = ("month_gap", "quarter_gap")
 
 
 def forecast_volatility(bars: DataFrame, month: date) -> DataFrame:
     """Each stock's ``forecast`` deviation of daily returns in the month that starts on ``month``.
 
-    Only earlier bars are read, both for learning and for forecasting.
+    Only earlier bars are read, both for learning and for forecasting. A stock with enough returns for a
+    forecast also gives examples, so there is a model whenever there is anything to forecast.
     """
-    months = checkpoint(_month_features(daily_returns(bars.where(F.col("date") < month))))
-    examples = months.where(F.col("next_gap").isNotNull())
-    latest = months.where("is_latest")
-    if examples.count() < MIN_EXAMPLES:
-        predicted = latest.withColumn("prediction", F.lit(0.0))
-    else:
-        assembler = VectorAssembler(inputCols=list(_FEATURES), outputCol="features")
-        regression = LinearRegression(labelCol="next_gap", solver="normal", regParam=0.01)
-        predicted = regression.fit(assembler.transform(examples)).transform(assembler.transform(latest))
-    return predicted.select("symbol", F.exp(F.col("level") + F.col("prediction")).alias("forecast"))
+    origins, count = checkpoint_counted(_origins(daily_returns(bars.where(F.col("date") < month))))
+    if not count:
+        return origins.select("symbol", F.col("level").alias("forecast"))
+    origins = VectorAssembler(inputCols=list(_FEATURES), outputCol="features").transform(origins)
+    model = LinearRegression(labelCol="next_gap", solver="normal", regParam=0.001).fit(origins.where("NOT is_latest"))
+    predicted = model.transform(origins).withColumn("level", F.col("level") * F.exp(F.col("prediction")))
+    # Returns have heavier tails than normal ones, so their deviation is above what their quantiles suggest.
+    ratio = F.nullifzero(F.col("next_deviation") / F.col("level"))
+    tails = predicted.agg(F.percentile_approx(ratio, 0.5)).first()[0] or 1.0
+    return predicted.where("is_latest").select("symbol", (F.col("level") * tails).alias("forecast"))
 
 
 def with_actual_volatility(forecasts: DataFrame, bars: DataFrame, month: date) -> DataFrame:
@@ -57,32 +58,44 @@ def with_actual_volatility(forecasts: DataFrame, bars: DataFrame, month: date) -
     return forecasts.join(returns.groupBy("symbol").agg(actual.alias("actual_volatility")), "symbol", "left")
 
 
-def _month_features(returns: DataFrame) -> DataFrame:
-    move = F.abs("daily_return")
-    measurable = (F.count("*") >= MIN_MONTH_RETURNS) & (F.max(move) < _SUSPECT_MOVE)
-    months = returns.groupBy("symbol", F.trunc("date", "month").alias("month")).agg(
-        F.count("*").alias("returns"),
-        F.sum(F.least(move, F.lit(_LARGEST_COUNTED_MOVE))).alias("movement"),
-        F.when(measurable, F.stddev_samp("daily_return")).alias("volatility"),
-    )
-    series = daily_series("symbol", "month")
-    so_far = series.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-
-    def log_volatility(span: WindowSpec) -> Column:
-        """For normal returns, the deviation is the mean absolute move times the root of pi/2."""
-        mean_move = F.sum("movement").over(span) / F.sum("returns").over(span)
-        return F.log(mean_move * math.sqrt(math.pi / 2) + _FLOOR)
-
-    level = log_volatility(so_far)
-    next_month, next_volatility = F.lead("month").over(series), F.lead("volatility").over(series)
-    teaches = (next_month == F.add_months("month", 1)) & (next_volatility > _FLOOR)
-    features = months.select(
+def _origins(returns: DataFrame) -> DataFrame:
+    """What was known after a stock's last return and after every tenth before it, and what came next."""
+    # A stock has at most one return a day, which bounds its array.
+    in_order = F.sort_array(F.collect_list(F.struct("date", "daily_return")))["daily_return"]
+    series = returns.groupBy("symbol").agg(in_order.alias("returns")).where(F.size("returns") >= MIN_RETURNS)
+    known = F.col("known")
+    every_tenth = F.sequence(F.size("returns"), F.lit(MIN_MONTH_RETURNS), F.lit(-MIN_MONTH_RETURNS))
+    spans = {"level": _YEAR, "month": _MONTH, "quarter": _QUARTER}
+    windows = {
+        name: F.slice("returns", F.greatest(known - days, F.lit(0)) + 1, F.least(known, F.lit(days)))
+        for name, days in spans.items()
+    }
+    windows["next"] = F.slice("returns", known + 1, _MONTH)
+    origins = series.withColumn("known", F.explode(every_tenth)).select(
         "symbol",
-        level.alias("level"),
-        (log_volatility(trailing(series, 1)) - level).alias("month_gap"),
-        (log_volatility(trailing(series, 3)) - level).alias("quarter_gap"),
-        F.when(teaches, F.log(next_volatility) - level).alias("next_gap"),
-        next_month.isNull().alias("is_latest"),
-        F.sum("returns").over(so_far).alias("history"),
+        (known == F.size("returns")).alias("is_latest"),
+        _deviation(windows["next"]).alias("next_deviation"),
+        *(F.sort_array(F.transform(window, lambda move: F.abs(move))).alias(name) for name, window in windows.items()),
+    )
+    levels = origins.withColumns({name: _level(F.col(name)) for name in windows})
+    gaps = {f"{name}_gap": _gap(F.col(name), F.col("level")) for name in ("month", "quarter", "next")}
+    return levels.withColumns(gaps).drop("month", "quarter", "next")
+
+
+def _level(sorted_moves: Column) -> Column:
+    """The deviation that normal returns with these quantiles of their absolute values would have."""
+    estimates = (
+        F.get(sorted_moves, ((F.size(sorted_moves) - 1) * share).cast("int")) / NormalDist().inv_cdf((1 + share) / 2)
+        for share in _QUANTILES
     )
-    return features.where(F.col("history") >= MIN_RETURNS)
+    return F.zeroifnull(finite(sum(estimates) / len(_QUANTILES))) + _FLOOR
+
+
+def _gap(value: Column, level: Column) -> Column:
+    """Close to the logarithm of their ratio, but finite for a month without any move."""
+    return (value - level) / (value / 2 + level / 2)
+
+
+def _deviation(returns: Column) -> Column:
+    squares = F.aggregate(returns, F.lit(0.0), lambda total, move: total + move * move)
+    return finite(F.sqrt(F.try_divide(squares, F.size(returns))))
