@@ -13,6 +13,8 @@ RUN_WITHOUT_BARS = date(2024, 6, 27)
 RUN_WITHOUT_QUOTES = date(2024, 6, 28)
 
 _BROKEN_JSON = (None, "", " ", "null", "[]", "[{}]", "7", '"text"', "{", "<html>", "{} {}", "{},{}", "{'a': {}}")
+# Text after a whole body, which would fit a JSON array or object that the body were pasted into.
+FORGED_ENDINGS = ('],"x":[1', '],"x":[{}', '],"_closed":true} junk', "]}} junk", ']},"_parts":{"x":[{}', ',"x":1')
 _LONG = "A made-up story that is long enough"
 
 
@@ -57,6 +59,7 @@ def _stock_payloads(random: Random) -> list[dict]:
         series_body((day, "null|null|null|null|null")),
         series_body((day, sound))[:-1],
         series_body((day, sound)) + " trailing",
+        *(series_body((day, sound)) + ending for ending in FORGED_ENDINGS),
         series_body((day, sound)).lower(),
         series_body(),
         *(f'{{"Time Series (Daily)": {value}}}' for value in ("null", "[]", '"none"', f'{{"{day}": null}}')),

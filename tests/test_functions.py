@@ -21,6 +21,7 @@ CASES = [
     (numbers.parse_number, "string", [("1", 1.0), (" 2.5 ", 2.5), ("1e3", 1000.0), ("-.5", -0.5), ("+3.", 3.0)]),
     (numbers.parse_number, "string", [(bad, None) for bad in ("", "N/A", "nan", "inf", "1_000", "12d", "1e999")]),
     (numbers.parse_whole_number, "string", [(str(2**53 + 1), 2**53 + 1), ("7.0", 7), ("7.5", None), ("9" * 19, None)]),
+    (numbers.parse_whole_number, "string", [("1.5e3", 1500), ("-0.0", 0), ("1e-30", None), (f"5.{'0' * 40}1", None)]),
     (dates.parse_iso_date, "string", [("2024-02-29", date(2024, 2, 29)), ("2023-02-29", None), ("2024-2-9", None)]),
     (
         dates.parse_utc_timestamp,
@@ -29,6 +30,7 @@ CASES = [
             ("2024-06-30 23:59:59.999999", LAST_MOMENT_OF_JUNE),
             ("2024-07-01T01:59:59.999999+02:00", LAST_MOMENT_OF_JUNE),
             ("2024-07-01 06:30", datetime(2024, 7, 1, 6, 30, tzinfo=UTC)),
+            ("2024-06-01", datetime(2024, 6, 1, tzinfo=UTC)),
             ("2024-07-01 25:00:00", None),
             ("now", None),
         ],
@@ -68,6 +70,11 @@ def test_function_on_edge_cases(spark, function, kind, pairs):
     assert evaluate(spark, function, kind, arguments) == list(results)
 
 
+def test_money_shows_the_exact_value_of_a_large_double(spark):
+    amounts = [2**47 + 0.09375, 2**42 + 0.9990234375, 2**48 + 0.125, *((-1.37) ** power for power in range(80, 250))]
+    assert evaluate(spark, display.money_text, "double", amounts) == [f"${amount:,.2f}" for amount in amounts]
+
+
 @pytest.mark.parametrize(("whole_words", "expected"), [(False, [True, True, False]), (True, [False, True, False])])
 def test_keywords_count_inside_words_unless_told_otherwise(spark, whole_words, expected):
     def has_loss(title):

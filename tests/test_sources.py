@@ -9,17 +9,20 @@ from pyspark.errors import AnalysisException
 
 from tests.support.comparing import assert_same_rows, values_of
 from tests.support.made_up import frame
+from tests.support.made_up_documents import FORGED_ENDINGS, series_body
 from tickloom.plans import AS_OF
+from tickloom.sources.crypto_payloads import parse_history_payloads, parse_quote_payloads
 from tickloom.sources.csv_files import stage_csv, write_csv
 from tickloom.sources.holdings import extract_holdings, read_database_table
 from tickloom.sources.markup import Layout, Selector, links_by_layout
 from tickloom.sources.staged_files import current_files, file_records
+from tickloom.sources.stock_payloads import parse_stock_payloads, payload_bars
 from tickloom.sources.tables import literal_rows
 from tickloom.sources.watchlist import first_stock, watchlist_of
 
 
 def test_csv_gives_back_every_mix_of_special_characters(spark, tmp_path):
-    texts = ["".join(parts) for size in range(5) for parts in product('",\\\n\r #é', repeat=size)]
+    texts = ["".join(parts) for size in range(5) for parts in product('",\\\n\r #é\0', repeat=size)]
     texts += [None, "NA", "null", "a\0b", "\t", "x" * 100_000]
     rows = [{"first": text, "n": n, "last": text} for n, text in enumerate(texts)]
     assert_same_rows(stage_csv(literal_rows(spark, rows, "first string, n int, last string"), f"{tmp_path}/csv"), rows)
@@ -58,6 +61,36 @@ def test_broken_markup_keeps_the_links_before_it(rest):
     assert links[0] == ("First", "/first")
 
 
+@pytest.mark.parametrize("damage", ["<![bogus[ x ]]>", "<![ ]>", "<![if x>", f"&#{'9' * 5000};", f"<b x='&#{'0' * 5000}1'>"], ids=len)
+def test_links_after_broken_markup_are_found(damage):
+    assert links_by_layout(f'{damage}<a href="/next">Next</a>', [Layout(Selector("a"))], 10) == [[("Next", "/next")]]
+
+
+def payloads(spark, table: str, bodies):
+    return frame(spark, table, [{"payload_id": n, "http_status": 200, "body": body} for n, body in enumerate(bodies)])
+
+
+@pytest.mark.parametrize(
+    ("parse", "table", "body"),
+    [
+        (parse_quote_payloads, "crypto_payloads", '{"coin": {"usd": 1}}'),
+        (parse_history_payloads, "history_payloads", '{"prices": [[0, 1]]}'),
+    ],
+)
+def test_nothing_may_follow_a_body(spark, parse, table, body):
+    parsed = parse(payloads(spark, table, [body + ending for ending in (" ", *FORGED_ENDINGS)]))
+    assert values_of(parsed.where("reason IS NULL"), "payload_id") == [0]
+
+
+def test_numerals_in_bars_are_read_as_written(spark):
+    accepted = {"1.5|9007199254740993.0": (1.5, 2**53 + 1), '0.00001|"5.000"': (1e-5, 5), f"1{'0' * 308}|0.0": (1e308, 0)}
+    rejected = ['"1.5E3"|5', '"1.5e3"|5', "1.5E3|5", '1|"5.0000000000000000001"', "1|5.0000000000000000001"]
+    rejected += [f'"{"9" * 400}"|5', f"{'9' * 400}.5|5", "01.5|5", "1.|5", "1.5|1.5.5"]
+    bodies = [series_body(("2024-06-03", f"1|2|1|{values}")) for values in (*accepted, *rejected)]
+    bars = payload_bars(parse_stock_payloads(payloads(spark, "stock_payloads", bodies)))
+    assert values_of(bars, "payload_id", "close", "volume") == [(n, *bar) for n, bar in enumerate(accepted.values())]
+
+
 def test_the_database_is_read_in_ranges_of_its_ids(spark):
     """Stands in for a database, so this checks the request and the typing but no connection."""
     bounds = literal_rows(spark, [{"lowest": 5, "highest": 9}], "lowest int, highest int")

@@ -57,7 +57,7 @@ def parse_iso_date(text: ColumnOrName) -> Column:
 
 
 def parse_utc_timestamp(text: ColumnOrName) -> Column:
-    """An ISO date and time, taken as UTC unless it names an offset; null if it is not a real one."""
+    """An ISO date and time, in UTC unless it names an offset; midnight for a bare date; null if it is not real."""
     text = F.trim(text)
     missing_clock = F.substr(F.lit("YYYY-MM-DD 00:00:00"), F.length(text) + 1)
     zoned = F.when(text.rlike(rf"{_ZONE}\z"), text).otherwise(F.concat(text, missing_clock, F.lit("Z")))

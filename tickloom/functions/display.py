@@ -1,5 +1,7 @@
 """Numbers and times as the dashboard and the reports show them. Halves go to the even digit."""
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -8,17 +10,17 @@ from tickloom.functions import ColumnOrName, as_column
 
 def money_text(amount: ColumnOrName) -> Column:
     """``$1,234.50`` or ``$-12.00``."""
-    return F.concat(F.lit("$"), F.format_number(amount, 2))
+    return F.concat(F.lit("$"), _two_places(as_column(amount)))
 
 
 def percent_text(percent: ColumnOrName) -> Column:
     """``1234.50%``."""
-    return _with_unit(percent, "%")
+    return _with_unit(_two_places(as_column(percent)), "%")
 
 
 def billions_text(count: ColumnOrName) -> Column:
     """A whole number in billions, as in ``1234.50B``."""
-    return _with_unit(as_column(count).cast("decimal(20,0)") / 1_000_000_000, "B")
+    return _with_unit(F.format_number(as_column(count).cast("decimal(20,0)") / 1_000_000_000, 2), "B")
 
 
 def count_text(count: ColumnOrName) -> Column:
@@ -28,7 +30,7 @@ def count_text(count: ColumnOrName) -> Column:
 
 def days_text(days: ColumnOrName) -> Column:
     """Whole days, as in ``1234 days``."""
-    return _with_unit(days, " days", decimals=0)
+    return _with_unit(F.format_number(days, 0), " days")
 
 
 def minute_text(instant: ColumnOrName) -> Column:
@@ -41,8 +43,22 @@ def second_text(instant: ColumnOrName) -> Column:
     return F.substring_index(_utc_text(instant), ".", 1)
 
 
-def _with_unit(number: ColumnOrName, unit: str, decimals: int = 2) -> Column:
-    return F.concat(F.translate(F.format_number(number, decimals), ",", ""), F.lit(unit))
+def _with_unit(numeral: Column, unit: str) -> Column:
+    return F.concat(F.translate(numeral, ",", ""), F.lit(unit))
+
+
+def _two_places(number: Column) -> Column:
+    """The exact value rounded to two places. Spark starts from a double's shortest numeral, too short for a large one.
+
+    So a large double is taken apart into 1,024ths, which is exact for all that a decimal can hold.
+    """
+    double = number.cast("double")
+    low = double % 2.0**52
+    parts = ((double - low) / 2.0**52).try_cast("long").cast("decimal(19,0)") * F.lit(Decimal(2**52))
+    rest = (low * 1024).try_cast("long").cast("decimal(19,0)") * F.lit(Decimal(1) / 1024)
+    exact = parts.try_cast("decimal(35,0)") + F.bround(rest, 2)
+    is_large = (F.typeof(number) == "double") & F.abs(double).between(2.0**42, 2.0**114)
+    return F.when(is_large, F.format_number(exact, 2)).otherwise(F.format_number(number, 2))
 
 
 def _utc_text(instant: ColumnOrName) -> Column:

@@ -37,8 +37,13 @@ def parse_number(text: ColumnOrName) -> Column:
 def parse_whole_number(text: ColumnOrName) -> Column:
     """A numeral whose value is a whole number within 64 bits, without a detour through doubles."""
     text = as_column(text)
-    exact = text.try_cast("decimal(38,18)")
-    return F.coalesce(text.try_cast("long"), F.when(exact % 1 == 0, exact.try_cast("long")))
+    nearest = F.when(text.rlike(_NUMBER), text.try_cast("decimal(19,0)").try_cast("long"))
+
+    def significant_digits(numeral: Column) -> Column:
+        return F.btrim(F.regexp_replace(numeral, r"[eE].*|\D", ""), F.lit("0"))
+
+    unrounded = significant_digits(text) == significant_digits(nearest.cast("string"))
+    return F.coalesce(text.try_cast("long"), F.when(unrounded, nearest))
 
 
 def percent_change(old: ColumnOrName, new: ColumnOrName) -> Column:

@@ -1,5 +1,7 @@
 """Strict reading of the JSON ``body`` of landed service responses."""
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,15 +20,26 @@ def answered() -> Column:
 def with_document(payloads: DataFrame, schema: str) -> DataFrame:
     """Add ``document``: the body, if the call succeeded and it is one whole JSON value of type ``schema``.
 
-    ``from_json`` ignores whatever follows the first value. Reading the body inside an envelope
-    whose last member must be reached makes such trailing text an error as well.
+    ``from_json`` ignores whatever follows the first value. So the body is read inside an envelope of exactly
+    two members, whose names it cannot know: it can neither close that early nor add to it unnoticed.
     """
-    envelope = F.concat(F.lit('{"_values":['), F.when(answered(), F.col("body")), F.lit('],"_closed":true}'))
-    parsed = F.from_json(envelope, f"_values array<{schema}>, _closed boolean, _corrupt string", _STRICT)
-    whole = F.col("_closed") & F.col("_corrupt").isNull() & (F.size("_values") == 1)
+    first, last = uuid.uuid4().hex, uuid.uuid4().hex
+    opening, closing = F.lit(f'{{"_parts":{{"{first}":['), F.lit(f'],"{last}":[]}}}}')
+    envelope = F.concat(opening, F.when(answered(), F.col("body")), closing)
+    parsed = F.from_json(envelope, f"_parts map<string, array<{schema}>>, _corrupt string", _STRICT)
+    values = F.col("_parts")[first]
+    whole = (F.map_keys("_parts") == F.lit([first, last])) & F.col("_corrupt").isNull() & (F.size(values) == 1)
     # Behind a generator, the parse is not copied into each filter and column that uses its result.
     unpacked = payloads.select("*", F.inline(F.array(parsed)))
-    return unpacked.select(*payloads.columns, F.when(whole, F.get("_values", 0)).alias("document"))
+    return unpacked.select(*payloads.columns, F.when(whole, F.get(values, 0)).alias("document"))
+
+
+def numbers_as_written(body: Column) -> Column:
+    """Put a body's numbers in quotes if a member has a fraction or exponent, which Spark would round and respell."""
+    up_to_number = r"""(?:[^"\d-]++|"(?:[^"\\]++|\\.)*+")*+"""
+    number = r"-?+(?>0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+"
+    quoted = F.regexp_replace(body, rf"\G({up_to_number})({number})(?!\s*:)", '$1"$2"')
+    return F.when(body.rlike(r":\s*+-?\d++[.eE]"), quoted).otherwise(body)
 
 
 def members(json_object: Column) -> Column:

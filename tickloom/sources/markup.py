@@ -1,8 +1,8 @@
 """Find elements in one HTML page. Spark has no function for this, so it runs in Python workers."""
 
+import re
 import sys
 from collections.abc import Iterator, Sequence
-from contextlib import suppress
 from dataclasses import dataclass
 from html.parser import HTMLParser
 from itertools import islice
@@ -16,6 +16,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # The HTML elements that have no end tag, and those whose content is not text.
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _CODE_TAGS = frozenset(("script", "style"))
+# Eight digits are already beyond Unicode, and Python refuses to read thousands.
+_LONG_NUMERIC_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*+([0-9]{0,8})[0-9]*+")
 
 
 @dataclass(frozen=True)
@@ -56,11 +58,10 @@ class Layout:
 
 
 def links_by_layout(html: str, layouts: Sequence[Layout], count: int) -> list[list[tuple[str, str]]]:
-    """What each of the layouts finds in the page. A page too broken to finish gives what came before."""
+    """What each of the layouts finds in the page, which is read to its end however broken it is."""
     reader = _PageReader()
-    with suppress(AssertionError, ValueError):
-        reader.feed(html)
-        reader.close()
+    reader.feed(_LONG_NUMERIC_REFERENCE.sub(r"&#0\1", html))
+    reader.close()
     page = reader.finish()
     return [layout.links_in(page, count) for layout in layouts]
 
@@ -90,6 +91,14 @@ class _PageReader(HTMLParser):
         if self._open[-1] not in _CODE_TAGS:
             self._tree.data(data)
 
+    def parse_marked_section(self, start: int, report: bool = True) -> int:
+        """Skip a section of an unknown kind as a browser does, where the standard parser would give up."""
+        try:
+            end = super().parse_marked_section(start, report)
+        except AssertionError:
+            end = -1
+        return end if end >= 0 else self.parse_bogus_comment(start)
+
     def finish(self) -> Element:
         self.handle_endtag("#page")
         return self._tree.close()

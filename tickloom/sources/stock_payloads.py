@@ -4,8 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.dates import parse_iso_date
-from tickloom.functions.numbers import DECIMAL_NUMERAL, parse_whole_number
-from tickloom.sources.json_bodies import answered, members, with_document
+from tickloom.functions.numbers import DECIMAL_NUMERAL, is_finite, parse_whole_number
+from tickloom.sources.json_bodies import answered, members, numbers_as_written, with_document
 
 # The member that holds the bars, the members that explain its absence, and the text used without them.
 SERIES = "Time Series (Daily)"
@@ -15,9 +15,10 @@ NO_MESSAGE = "Unknown error"
 # A bar's values count by position, whatever their names: these four prices, then the volume.
 PRICES = ("open", "high", "low", "close")
 
-# The second form is how Spark spells an unquoted number that is very large or very small.
-_NUMERAL = rf"(?:{DECIMAL_NUMERAL}|-?\d\.\d+E-?\d+)"
-_FIVE_NUMERALS = rf"^{_NUMERAL}(?:,{_NUMERAL}){{4}}\z"
+# A numeral has no exponent, whether it is quoted or not.
+_FIVE_NUMERALS = rf"^{DECIMAL_NUMERAL}(?:,{DECIMAL_NUMERAL}){{4}}\z"
+# No numeral of up to so many characters is too large for a double.
+_SURELY_FINITE = 308
 
 
 def parse_stock_payloads(payloads: DataFrame) -> DataFrame:
@@ -26,14 +27,15 @@ def parse_stock_payloads(payloads: DataFrame) -> DataFrame:
     Bodies are parsed where they are read, and copies are removed afterwards, so the shuffle carries
     typed bars. Only a rejected payload keeps its body, for :func:`stock_rejects` to explain.
     """
-    documents = with_document(payloads, f"struct<`{SERIES}`: map<string, map<string, string>>>")
+    exact = payloads.withColumns({"body": numbers_as_written(F.col("body")), "sent": F.col("body")})
+    documents = with_document(exact, f"struct<`{SERIES}`: map<string, map<string, string>>>")
     days = F.col("days")
     accepted = (F.size(days) > 0) & F.forall(days, _is_bar)
     return (
         documents.withColumn("days", members(F.col("document")[SERIES]))
         .withColumn("bars", F.when(accepted, F.transform(days, _typed_bar)))
-        .withColumn("body", F.when(F.col("bars").isNull(), F.col("body")))
-        .drop("document", "days")
+        .withColumn("body", F.when(F.col("bars").isNull(), F.col("sent")))
+        .drop("document", "days", "sent")
         .dropDuplicates(["payload_id"])
     )
 
@@ -69,10 +71,15 @@ def _is_bar(day: Column) -> Column:
         parse_iso_date(day["key"]).isNotNull()
         & (F.size(values) == len(PRICES) + 1)
         & F.array_join(values, ",", null_replacement="0").rlike(_FIVE_NUMERALS)
+        & ~F.exists(values, _overflows).eqNullSafe(True)
         & (volume.isNull() | parse_whole_number(volume).isNotNull())
     )
 
 
+def _overflows(numeral: Column) -> Column:
+    return (F.octet_length(numeral) > _SURELY_FINITE) & ~is_finite(numeral.try_cast("double"))
+
+
 def _typed_bar(day: Column) -> Column:
     values = F.map_values(day["value"])
     prices = [F.get(values, position).try_cast("double").alias(name) for position, name in enumerate(PRICES)]
