@@ -32,6 +32,21 @@ def test_all_indicators_share_one_shuffle_and_one_sort(plan_of):
     assert (nodes(plan, "Exchange"), nodes(plan, "Sort")) == (1, 1)
 
 
+@pytest.mark.parametrize(
+    ("name", "scans", "shuffles"),
+    [("stock_transform", 2, 4), ("stock_restatements", 0, 12), ("transaction_market_price", 1, 3)],
+)
+def test_scans_and_shuffles_that_are_left_with_a_busy_key(spark, as_if_huge, plan_of, name, scans, shuffles):
+    """At 200 shuffle partitions, after whatever the query has checkpointed."""
+    usual = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "200")
+    try:
+        plan = plan_of(name)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", usual)
+    assert nodes(plan, "Scan parquet") <= scans and nodes(plan, "Exchange") <= shuffles
+
+
 @pytest.mark.parametrize("name", ["stock_moving_averages", "stock_ema", "stock_rolling_median", "stock_max_drawdown"])
 def test_series_take_two_shuffles_few_columns_and_no_python(plan_of, name):
     plan = plan_of(name)

@@ -7,8 +7,8 @@ from tickloom.functions.numbers import finite, percent_change
 from tickloom.operators.indicators import daily_series
 from tickloom.operators.picking import top_per_key
 from tickloom.operators.skew import narrow_to_keys, salted_join
-from tickloom.session import checkpoint_counted
-from tickloom.transforms.stocks import BAR_KEY, has_bar_key, valid_bars
+from tickloom.session import checkpoint, checkpoint_counted
+from tickloom.transforms.stocks import BAR_KEY, clean_bars, has_bar_key, valid_bars
 
 DEFECTS = ("missing_key", "missing_close", "bad_close", "bad_volume")
 
@@ -42,7 +42,7 @@ def cleaning_audit(rows: DataFrame) -> DataFrame:
     )
 
 
-def missing_days(bars: DataFrame) -> DataFrame:
+def missing_days(rows: DataFrame) -> DataFrame:
     """The runs of trading days missing between a stock's clean bars; a day trades if any stock has a bar."""
     days = F.col("days")
 
@@ -51,10 +51,10 @@ def missing_days(bars: DataFrame) -> DataFrame:
         return F.struct(day.alias("date"), index.alias("day_number"), *neighbours)
 
     # Every task reduces its rows to a set of dates first; the calendar bounds each set and the result.
-    calendar = bars.agg(F.sort_array(F.collect_set("date")).alias("days"))
+    calendar = valid_bars(rows).agg(F.sort_array(F.collect_set("date")).alias("days"))
     calendar = calendar.select(F.inline(F.transform(days, trading_day)))
     skipped = F.col("day_number") - F.lag("day_number").over(daily_series()) - 1
-    steps = bars.join(F.broadcast(calendar), "date").select(
+    steps = clean_bars(rows).join(F.broadcast(calendar), "date").select(
         "symbol",
         F.lag("day_after").over(daily_series()).alias("gap_start"),
         F.col("day_before").alias("gap_end"),
@@ -73,7 +73,7 @@ def restatements(rows: DataFrame) -> DataFrame:
     # Few bars are ever restated, and an aggregate that needs no sort finds them.
     spreads = versions.groupBy(*BAR_KEY).agg((F.min("close") < F.max("close")).alias("disagree"))
     disputed, count = checkpoint_counted(spreads.where("disagree"))
-    versions = narrow_to_keys(versions, disputed, BAR_KEY, count)
+    versions = checkpoint(narrow_to_keys(versions, disputed, BAR_KEY, count))
     closes = versions.groupBy(*BAR_KEY, "close").agg(
         F.count("*").alias("versions"), F.min("version").alias("first"), F.max("version").alias("last")
     )

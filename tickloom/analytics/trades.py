@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.dates import utc_day, utc_midnight
 from tickloom.operators.ordered import asof_join, running_totals
-from tickloom.session import checkpoint
+from tickloom.operators.picking import top_per_key
+from tickloom.operators.skew import ROW_OVERHEAD_BYTES, narrow_to_keys, sized_join
+from tickloom.session import checkpoint, checkpoint_counted
 from tickloom.sources.watchlist import STOCK
 
 POSITION = ("user_id", "symbol")
@@ -86,7 +88,7 @@ def with_market_price(transactions: DataFrame, observations: DataFrame) -> DataF
     )
     events = transactions.select("id", "symbol", "price", F.col("transaction_date").alias("at"))
     market_price = F.coalesce("quote", "bar")
-    return asof_join(events, prices, ["symbol"], "at", ["precedence"]).select(
+    return asof_join(events, _prices_that_matter(prices, events), ["symbol"], "at", ["precedence"]).select(
         "id",
         "symbol",
         F.when(F.col("quote").isNotNull(), "quote").when(F.col("bar").isNotNull(), "bar").alias("price_source"),
@@ -96,6 +98,21 @@ def with_market_price(transactions: DataFrame, observations: DataFrame) -> DataF
     )
 
 
+def _prices_that_matter(prices: DataFrame, events: DataFrame) -> DataFrame:
+    """Of traded symbols only, the last quote and close of each day, or of each instant on a day with a trade.
+
+    The prices are read once and reduced before they are shuffled.
+    """
+    days, count = checkpoint_counted(events.select("symbol", utc_day("at").alias("day")).dropna().distinct())
+    wanted = narrow_to_keys(prices, days.select("symbol").distinct(), ["symbol"], count)
+    # A hash keeps the lookup small. At worst it makes a day without a trade keep all its prices.
+    traded = days.select(F.xxhash64("symbol", "day").alias("hash"), F.lit(True).alias("traded"))
+    dated = wanted.withColumn("day", utc_day("at")).withColumn("hash", F.xxhash64("symbol", "day"))
+    marked = sized_join(dated, traded, ["hash"], "left", count * ROW_OVERHEAD_BYTES)
+    periods = ["symbol", "day", F.col("quote").isNull(), F.when(F.col("traded"), F.col("at"))]
+    return checkpoint(top_per_key(marked, periods, [F.desc("at"), F.desc("precedence")]).select(*prices.columns))
+
+
 def _growth(total: Column, exact_type: str) -> Column:
     """How much a running total over the purchases grows from a sale's start to its end."""
     at_start, at_end = (F.max(F.when(F.col("edge") == edge, total.cast(exact_type))) for edge in ("start", "end"))

@@ -1,6 +1,5 @@
 """Find keys that would overload a task, and join on such keys evenly."""
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -27,19 +26,19 @@ def tasks_per_key(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     """How many shuffle tasks a row's key needs so that none gets more than an even share.
 
     Returns None if one task is enough for every key. Costs one pass over the key columns: keys
-    are counted by hash bucket, so only a few counts per shuffle task are shuffled and collected,
-    however many keys there are. The few small keys that share a bucket with a busy one are
-    treated like it, which changes no result.
+    are counted by hash bucket, so only a few counts per shuffle task are shuffled, however many
+    keys there are, and only the busy buckets are collected. The few small keys that share a bucket
+    with a busy one are treated like it, which changes no result.
     """
     tasks = shuffle_tasks(rows)
-    buckets = tasks * _BUCKETS_PER_TASK
-    bucket = F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int")
-    sizes = dict(rows.groupBy(bucket).count().collect())
-    share = max(sum(sizes.values()) / tasks, MIN_TASK_ROWS)
-    needed = [math.ceil(sizes.get(index, 1) / share) for index in range(buckets)]
-    if max(needed) == 1:
+    bucket = F.pmod(F.xxhash64(*keys), F.lit(tasks * _BUCKETS_PER_TASK))
+    sizes = rows.groupBy(bucket.alias("bucket")).count()
+    sizes = sizes.agg(F.collect_list(F.struct("bucket", "count")).alias("sizes"), F.sum("count").alias("total"))
+    needed = F.ceil(F.col("count") / F.greatest(F.col("total") / tasks, F.lit(MIN_TASK_ROWS)))
+    busy = sizes.select("total", F.inline("sizes")).where(needed > 1).select("bucket", needed).collect()
+    if not busy:
         return None
-    return F.get(F.from_json(F.lit(str(needed)), "array<int>"), bucket)
+    return F.coalesce(F.create_map(*(F.lit(value).cast("long") for pair in busy for value in pair))[bucket], F.lit(1))
 
 
 def scatter(rows: DataFrame) -> Column:
@@ -62,7 +61,7 @@ def salted_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: s
     if tasks is None:
         return facts.join(lookup, list(keys), how)
     salts = F.when(tasks > 1, tasks * _SALTS_PER_TASK).otherwise(1)
-    salt = F.pmod(scatter(facts), salts).cast("int")
+    salt = F.pmod(scatter(facts), salts)
     copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return facts.withColumn("_salt", salt).join(copies, [*keys, "_salt"], how).drop("_salt")
 
@@ -92,6 +91,13 @@ def narrow_to_keys(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], want
     return rows.join(F.broadcast(hashes), F.xxhash64(*keys) == F.col("_hash"), "left_semi")
 
 
+def without_keys(rows: DataFrame, unwanted: DataFrame) -> DataFrame:
+    """The rows that agree with no row of ``unwanted`` in that table's columns; nulls are equal."""
+    key = F.struct(*unwanted.columns)
+    lookup = unwanted.select(key.alias("_key"))
+    return sized_join(rows.withColumn("_key", key), lookup, ["_key"], "left_anti", broadcast_size(unwanted)).drop("_key")
+
+
 def keep_listed(rows: DataFrame, column: str, names: DataFrame) -> DataFrame:
     """The rows whose text ``column`` occurs in the one-column table ``names``."""
     names = names.toDF(column)

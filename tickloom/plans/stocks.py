@@ -86,7 +86,7 @@ def stock_cleaning_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 def stock_missing_days(spark: SparkSession, folder: str) -> DataFrame:
     """The stretches of trading days that are missing from each stock's history."""
-    return bar_quality.missing_days(_bars(spark, folder))
+    return bar_quality.missing_days(read_table(spark, folder, "stock_bars"))
 
 
 def stock_restatements(spark: SparkSession, folder: str) -> DataFrame:
