@@ -1,6 +1,7 @@
 """The Spark session and the input folders of all tests."""
 
 import os
+from collections import Counter
 from collections.abc import Iterator
 from pathlib import Path
 
@@ -10,7 +11,7 @@ from pyspark.sql import SparkSession
 from tests.support import made_up
 from tickloom.operators import skew
 from tickloom.session import build_session
-from tickloom.warehouse import Warehouse
+from tickloom.warehouse import Table, Warehouse
 
 pytest.register_assert_rewrite("tests.support.comparing")
 
@@ -37,6 +38,20 @@ def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))
 
 
+@pytest.fixture
+def rows_written(monkeypatch) -> Counter[str]:
+    """How many rows have been written to each table, whether they changed or not."""
+    written, write = Counter(), Table._write
+
+    def counting(table: Table, *arguments) -> int:
+        rows = write(table, *arguments)
+        written[table.spec.name] += rows
+        return rows
+
+    monkeypatch.setattr(Table, "_write", counting)
+    return written
+
+
 @pytest.fixture(scope="session")
 def sample_tables() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))

@@ -241,6 +241,28 @@ def daily_run(folder: str) -> Iterator[dict]:
             }
 
 
+def staged_daily_run(folder: str) -> Iterator[dict]:
+    bars = groups(stock_extract(folder), "run_date")
+    for run, entries in groups(daily_run(folder), "run_date").items():
+        due = datetime(run.year, run.month, run.day, 6, tzinfo=UTC)
+        yield {
+            **pick(entries[0], "run_date", "status", "total_loaded"),
+            "execution_date": f"{due:%Y-%m-%d %H:%M:%S}",
+            "duration_seconds": (AS_OF - due).total_seconds(),
+            "symbols": ", ".join(sorted({bar["symbol"] for bar in bars[run]} - {""})) or "N/A",
+            **{f"{dataset}_count": entry["records_extracted"] for dataset, entry in zip(_DATASETS, entries)},
+            **{f"{dataset}_loaded": entry["records_loaded"] for dataset, entry in zip(_DATASETS, entries)},
+        }
+
+
+def warehouse_compaction(folder: str) -> Iterator[dict]:
+    stored = (bar for bars in groups(stock_extract(folder), "payload_id").values() for bar in _price_rows(bars))
+    for day, bars in groups(stored, "date").items():
+        distinct = {"symbols": len(groups(bars, "symbol")), "loads": len(groups(bars, "run_date"))}
+        volume = sum(bar["volume"] for bar in bars)
+        yield {"date": day, "row_count": len(bars), **distinct, "total_volume": volume, "file_count": 1}
+
+
 @dataclass
 class _Element:
     tag: str = ""
@@ -317,6 +339,31 @@ def staged_files_transform(folder: str) -> Iterator[dict]:
             yield {"run_id": run, "dataset": dataset, **counts, "run_ok": run_ok}
 
 
+def staged_files_load(folder: str) -> Iterator[dict]:
+    def is_lot(row: dict) -> bool:
+        numbers = [_number(row[name]) for name in ("user_id", "quantity", "purchase_price")]
+        return None not in (row["symbol"], *numbers) and numbers[0].is_integer()
+
+    rules = {
+        "stock": ("stock_prices", lambda row: True),
+        "crypto": ("crypto_prices", lambda row: None not in (row["crypto_id"], _instant(row["timestamp"]))),
+        "news": ("market_news", lambda row: None not in (row["symbol"], row["title"])),
+        "portfolio": ("user_portfolio", is_lot),
+    }
+    runs, entries = groups(table(folder, "staged_files"), "run_id"), []
+    for counts in staged_files_transform(folder):
+        run, (name, is_complete) = counts["run_id"], rules[counts["dataset"]]
+        loaded = sum(map(is_complete, _transformed(runs[run], counts["dataset"]))) if counts["run_ok"] else 0
+        records = {"records_extracted": counts["records_in"], "records_transformed": counts["records_out"]}
+        status = "SUCCESS" if counts["run_ok"] else "FAILED"
+        entries.append({"run_id": run, "table_name": name, "status": status, **records, "records_loaded": loaded})
+    holding = [entry["run_id"] for entry in groups(entries, "table_name")["user_portfolio"] if entry["records_loaded"]]
+    last = max(holding, key=lambda run: (min(file["scheduled_at"] for file in runs[run]), run), default=None)
+    for entry in entries:
+        replaced = entry["table_name"] == "user_portfolio" and entry["run_id"] != last
+        yield {**entry, "rows_stored": 0 if replaced else entry["records_loaded"]}
+
+
 def run_summary_report(folder: str) -> Iterator[dict]:
     for run, files in groups(table(folder, "staged_files"), "run_id").items():
         start = min(file["scheduled_at"] for file in files)

@@ -39,6 +39,15 @@ def test_backfill_of_named_stocks(run, warehouse):
     assert set(values_of(warehouse.read(STOCK_PRICES), "symbol")) == {"ONCE", "FLAT"}
 
 
+def test_rebuild_and_compact(run, odd_tables, warehouse, capsys):
+    for load in ("first", "second"):
+        run(f"backfill --input INPUT --warehouse WAREHOUSE --run-id {load} --stocks ONCE")
+    run("compact stock_prices --warehouse WAREHOUSE")
+    assert "Compacted 1 partitions" in capsys.readouterr().out
+    run("--as-of 2024-07-01T06:00 rebuild stock_prices --input INPUT --warehouse WAREHOUSE --run-id third")
+    assert_same_rows(warehouse.read(STOCK_PRICES).drop("payload_id"), sql_rows(odd_tables, "stock_transform"))
+
+
 def test_staged_files_give_four_results_and_the_summaries(run, tmp_path):
     run("staged --input INPUT --into OUT")
     results = {f"{dataset}_transformed" for dataset in ("stock", "crypto", "news", "portfolio")}

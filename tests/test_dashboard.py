@@ -2,16 +2,22 @@
 
 import json
 from collections import Counter
+from decimal import Decimal
+
+import pytest
 
 from tests.support.brute_force import groups, without
 from tests.support.comparing import assert_same_rows, rows_of, sql_rows, values_of
 from tests.support.made_up import MOMENTS, bar_series, frame
-from tickloom.dashboard.refresh import refresh_panels
+from tickloom.dashboard.portfolio import user_tab
+from tickloom.dashboard.refresh import portfolio_panels, refresh_panels
 from tickloom.jobs.loads import STOCKS, load_dataset, load_extracts, read_extracts
 from tickloom.plans import AS_OF
 from tickloom.plans.dashboard import dashboard_refresh, stock_view
-from tickloom.sources.tables import read_table
+from tickloom.sources.tables import literal_rows, read_table
 from tickloom.sources.watchlist import watchlist_of
+from tickloom.transforms.portfolio import exact_lots
+from tickloom.warehouse.specs import USER_PORTFOLIO
 
 # The panels that a named query computes straight from the input.
 SAME_AS_QUERY = {
@@ -59,3 +65,23 @@ def test_an_empty_warehouse_shows_zeros(spark, empty_tables):
 def test_the_stock_table_comes_newest_first_then_by_symbol(spark, odd_tables):
     order = [(-row["date"].toordinal(), row["symbol"]) for row in rows_of(stock_view(spark, odd_tables))]
     assert order == sorted(order)
+
+
+def test_the_portfolio_tab_of_one_user(spark, odd_tables):
+    holdings = read_table(spark, odd_tables, "user_holdings")
+    user, own = max(groups(sql_rows(odd_tables, "portfolio_holdings_table"), "user_id").items())
+    panels = portfolio_panels(holdings, AS_OF, user)
+    assert_same_rows(panels["table"], own)
+    assert {owner for rows in panels.values() for owner in values_of(rows, "user_id")} == {user}
+    assert_same_rows(user_tab(exact_lots(holdings), user, AS_OF).select(*own[0]), own)
+    assert rows_of(user_tab(exact_lots(holdings), 987_654_321, AS_OF)) == []
+
+
+def test_a_stored_amount_beyond_its_relational_type_is_an_error(spark):
+    def quantities(quantity: float) -> list:
+        lot = {"user_id": 1, "symbol": "A", "quantity": quantity, "purchase_price": 1}
+        return values_of(exact_lots(literal_rows(spark, [lot], USER_PORTFOLIO.columns)), "quantity")
+
+    assert quantities(9_999_999_999.99999999) == [Decimal("9999999999.99999999")]
+    with pytest.raises(Exception, match="quantity is too large"):
+        quantities(5e10)

@@ -11,12 +11,15 @@ from tests.support import brute_force
 from tests.support.comparing import assert_same_rows, rows_of, sql_rows, values_of
 from tests.support.made_up import MOMENTS, bar_series, frame
 from tests.support.made_up_documents import RUN_WITHOUT_BARS, RUNS
-from tickloom.jobs import daily, feeds, incremental, loads
+from tickloom.dashboard.refresh import refresh_panels
+from tickloom.jobs import catch_up, daily, feeds, incremental, loads, staging
 from tickloom.operators.batches import split_at
 from tickloom.operators.indicators import daily_series, with_indicators
 from tickloom.plans import AS_OF
 from tickloom.sources.tables import read_table
-from tickloom.warehouse.specs import DATA_TABLES, PIPELINE_METRICS, USER_PORTFOLIO
+from tickloom.sources.watchlist import watchlist_of
+from tickloom.warehouse import Warehouse
+from tickloom.warehouse.specs import CRYPTO_PRICES, DATA_TABLES, PIPELINE_METRICS, STOCK_PRICES, USER_PORTFOLIO
 
 
 def stop(*_):
@@ -35,6 +38,61 @@ def test_a_daily_run_that_stopped_before_logging_stores_nothing_twice(odd_tables
         assert warehouse.row_count(spec) == (max if spec is USER_PORTFOLIO else sum)(loaded)
 
 
+def test_a_daily_run_that_raises_is_logged_and_kept_off_the_dashboard(spark, odd_tables, warehouse, monkeypatch):
+    def shown() -> list[bool]:
+        panels = refresh_panels(warehouse, watchlist_of(spark, ["HOT"]), "All Time", AS_OF)
+        return [not panels[tab, "table"].isEmpty() for tab in ("stocks", "portfolio")]
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
+        patch.setattr(warehouse.table(CRYPTO_PRICES), "_write", stop)
+        daily.run_daily(odd_tables, warehouse, AS_OF, RUNS[:1])
+    assert values_of(warehouse.read(PIPELINE_METRICS), "status", "error_message") == [("FAILED", "stopped")] * 4
+    assert warehouse.row_count(STOCK_PRICES) > 0 and shown() == [False, False]
+    daily.run_daily(odd_tables, warehouse, AS_OF, RUNS[:1])
+    assert values_of(warehouse.read(PIPELINE_METRICS), "status") == ["SUCCESS"] * 4
+    assert shown() == [True, True]
+
+
+def test_csv_stages_store_the_same_rows_and_a_repeat_leaves_one_report(spark, odd_tables, warehouse, tmp_path):
+    direct = Warehouse(spark, f"{tmp_path}/direct")
+    daily.run_daily(odd_tables, direct, AS_OF)
+    assert set(values_of(direct.table(STOCK_PRICES).file_rows().groupBy("date").count(), "count")) == {1}
+    for attempt in range(2):
+        daily.run_daily(odd_tables, warehouse, AS_OF, stage_folder=f"{tmp_path}/stages-{attempt}")
+    for spec in (*DATA_TABLES, daily.RUN_REPORTS):
+        assert_same_rows(warehouse.scan(spec), rows_of(direct.scan(spec)))
+    stages = {f"{dataset}_{stage}" for dataset in staging.DATASET_TABLES for stage in ("data", "transformed")}
+    assert {path.name for path in (tmp_path / "stages-0").iterdir()} == stages
+
+
+def test_a_staged_run_loaded_from_rewritten_files_replaces_its_rows(spark, warehouse, tmp_path):
+    def load(attempt: int, run: str, day: str, quotes: str = "coin,150,2024-06-01\n,1,2024-06-01") -> None:
+        contents = {
+            "stock": f"symbol,date,close\nNA,{day},{attempt}",
+            "crypto": f"crypto_id,price_usd,timestamp\n{quotes}",
+            "portfolio": f"user_id,symbol,quantity,purchase_price,purchase_date\n{attempt},A,2,3.5,2024-06-21",
+        }
+        common = {"run_id": run, "scheduled_at": AS_OF, "written_at": AS_OF}
+        files = [{"file_id": 1, "file_name": f"{name}_data.csv", "content": text, **common} for name, text in contents.items()]
+        catch_up.load_staged_runs(frame(spark, "staged_files", files), f"{tmp_path}/{attempt}", warehouse, AS_OF)
+
+    load(1, "manual: a/b", "2024-06-03")
+    load(2, "other", "2024-06-03")
+    load(3, "manual: a/b", "2024-06-04", quotes="coin,5,2024-06-02")
+    assert values_of(warehouse.read(STOCK_PRICES), "symbol", "close", "ma_7") == [("NA", 2, 2), ("NA", 3, 3)]
+    assert values_of(warehouse.read(CRYPTO_PRICES), "price_category", "transformed_at") == [("low", AS_OF), ("medium", AS_OF)]
+    assert values_of(warehouse.read(USER_PORTFOLIO), "user_id", "cost_basis", "holding_days") == [(3, 7, 10)]
+    assert values_of(warehouse.read(catch_up.STAGED_REJECTS), "run_id", "missing_columns") == [("other", ["crypto_id"])]
+    assert warehouse.row_count(PIPELINE_METRICS) == 8
+
+
+def test_every_screened_row_is_valid_or_quarantined_also_after_a_correction(spark, warehouse):
+    for closes, valid, quarantined in (([1, None], [0], [1]), ([1, 2], [0, 1], [])):
+        loads.screen_extracts({loads.STOCKS: frame(spark, "stock_bars", bar_series("A", closes))}, warehouse, "run")
+        assert values_of(warehouse.read(loads.valid_table(loads.STOCKS)), "bar_id") == valid
+        assert values_of(warehouse.read(loads.QUARANTINE), "row_id") == quarantined
+
+
 def test_a_failed_load_is_logged_and_is_all_that_a_restart_repeats(spark, odd_tables, warehouse):
     quotes, lots = (read_table(spark, odd_tables, name) for name in ("crypto_quotes", "user_holdings"))
     broken = replace(loads.CRYPTO, transform=stop)
@@ -76,12 +134,35 @@ def test_bars_may_be_merged_in_any_order(spark, odd_tables, warehouse):
 def test_headlines_may_be_merged_in_any_order(spark, odd_tables, warehouse):
     batches = split_at(read_table(spark, odd_tables, "headlines"), "scraped_at", [MOMENTS[16]])
     for number in (1, 0, 1):
-        written = incremental.merge_headlines(batches[number], warehouse, f"batch-{number}")
+        written = incremental.merge_headlines(batches[number], warehouse)
     expected = sql_rows(odd_tables, "news_incremental_merge")
     assert written == 0
     assert_same_rows(warehouse.read(incremental.NEWS_ARTICLES).select(*expected[0]), expected)
 
 
+def test_a_headline_counts_once_in_whatever_batches_it_comes(spark, warehouse, rows_written):
+    def headlines(*ids: int):
+        rows = [{"headline_id": n, "symbol": "A", "title": f"Story {n % 400}", "scraped_at": MOMENTS[0]} for n in ids]
+        return frame(spark, "headlines", rows)
+
+    incremental.merge_headlines(headlines(*range(400)), warehouse)
+    rows_written.clear()
+    assert incremental.merge_headlines(headlines(7, 407, 407), warehouse) == 1
+    repeated = warehouse.read(incremental.NEWS_ARTICLES).where("times_seen > 1")
+    assert values_of(repeated, "title", "times_seen") == [("Story 7", 2)]
+    assert rows_written["news_sightings"] == 1 and rows_written["news_articles"] < 40
+
+
+def test_a_new_day_is_appended_and_a_restated_bar_rewrites_little(spark, warehouse, rows_written):
+    series = [bar_series(f"S{n}", range(1, 122), first_id=1000 * n) for n in range(48)]
+    batches = [[bar for bars in series for bar in bars[:-1]], [bars[-1] for bars in series]]
+    written = []
+    for batch in [*batches, [{**series[0][40], "bar_id": 999, "close": 500}]]:
+        incremental.refresh_indicators(frame(spark, "stock_bars", batch), warehouse, incremental.newest_version())
+        written.append(rows_written.pop("stock_indicators"))
+    assert written[:2] == [48 * 120, 48] and written[2] < 0.06 * 48 * 120
+
+
 def test_a_restated_bar_renews_only_the_rows_whose_windows_hold_it(spark, warehouse):
     history = bar_series("A", range(1, 101)) + bar_series("B", range(1, 101), first_id=100)
     restated = frame(spark, "stock_bars", [{**history[40], "bar_id": 999, "close": 500}])

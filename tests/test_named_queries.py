@@ -27,6 +27,9 @@ BRUTE_FORCE = {
     "news_source_fallback": brute_force.news_source_fallback,
     "news_daily_load": brute_force.news_daily_load,
     "daily_run": brute_force.daily_run,
+    "staged_daily_run": brute_force.staged_daily_run,
+    "staged_files_load": brute_force.staged_files_load,
+    "warehouse_compaction": brute_force.warehouse_compaction,
     "staged_stock_transform": brute_force.staged_stock_transform,
     "staged_news_transform": brute_force.staged_news_transform,
     "staged_files_transform": brute_force.staged_files_transform,

@@ -5,7 +5,7 @@ from pyspark.errors import StreamingQueryException
 
 from tests.support import brute_force
 from tests.support.comparing import assert_same_rows, sql_rows, values_of
-from tests.support.made_up import bar_series, frame
+from tests.support.made_up import MOMENTS, bar_series, frame
 from tickloom.jobs.incremental import STOCK_INDICATORS
 from tickloom.plans import equivalent_sql
 from tickloom.sources.tables import stream_table
@@ -58,3 +58,18 @@ def test_an_emitted_bar_stays_and_an_invalid_one_blocks_nothing(warehouse, deliv
     deliver(stocks.emit_once, "stock_bars", bar_series("A", [1, -2], first_id=10))
     deliver(stocks.emit_once, "stock_bars", bar_series("A", [3, 4], first_id=0))
     assert values_of(warehouse.read(stocks.EMITTED_BARS), "bar_id", "close") == [(1, 4), (10, 1)]
+
+
+@pytest.mark.parametrize("name", ["stream_daily_volume", "stream_latest_quotes", "stream_crypto_candles"])
+def test_one_late_row_rewrites_a_small_part_of_the_tables(deliver, rows_written, name):
+    job, source, _ = JOBS[name]
+    if source == "stock_bars":
+        rows = [bar for n in range(1, 21) for bar in bar_series(f"S{n}", [1] * 25, first_id=100 * n)]
+        late = {**rows[3], "bar_id": 0, "volume": 7}
+    else:
+        rows = [{"quote_id": n, "crypto_id": f"c{n}", "price_usd": 1, "timestamp": MOMENTS[n % 4 * 5]} for n in range(500)]
+        late = {**rows[3], "quote_id": 999, "price_usd": 7}
+    deliver(job, source, rows)
+    rows_written.clear()
+    deliver(job, source, [late])
+    assert 0 < rows_written.total() < len(rows) / 8

@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 from tests.support.comparing import values_of
 from tickloom.sources.tables import literal_rows
 from tickloom.warehouse import Table
+from tickloom.warehouse import table as table_module
 from tickloom.warehouse.specs import BY_DATE, CORE_TABLES, STOCK_PRICES, TableSpec
+from tickloom.warehouse.table import UnfinishedRewrite
 
 PLAIN = TableSpec("prices", "symbol string, date date, close double", required=("close",))
 DAILY = replace(PLAIN, period=BY_DATE)
@@ -32,6 +34,18 @@ def files_of(table: Table, day: date) -> set[Path]:
     return set(Path(table.path, f"date={day}").glob("*.parquet"))
 
 
+def stop_after_one_row(monkeypatch, table: Table) -> None:
+    """Make the table's next write store only its lowest close and then fail."""
+    write = table._write
+
+    def stopping(rows: DataFrame, *how) -> None:
+        monkeypatch.setattr(table, "_write", write)
+        write(rows.orderBy("close").limit(1), *how)
+        raise OSError("stopped")
+
+    monkeypatch.setattr(table, "_write", stopping)
+
+
 def test_setting_up_again_keeps_the_rows(spark, warehouse):
     assert [warehouse.row_count(spec) for spec in CORE_TABLES] == [0] * 5
     warehouse.set_up().table(STOCK_PRICES).append(prices(spark, ("A", MONDAY, 1)), "first")
@@ -48,6 +62,74 @@ def test_a_repeated_load_takes_the_place_of_its_first_attempt(spark, warehouse):
     assert values_of(table.read(["second"]), "close") == [2, 3]
 
 
+@pytest.mark.parametrize("spec", [PER_LOAD, replace(PLAIN, per_load=True)], ids=["daily", "plain"])
+def test_a_retry_with_other_days_or_no_rows_leaves_nothing_of_the_first_attempt(spark, warehouse, either_size, spec):
+    table = warehouse.table(spec)
+    table.append(prices(spark, ("A", MONDAY, 1)), "other")
+    table.append(prices(spark, ("A", MONDAY, 2), ("A", None, 3), ("A", date.min, 4)), "retried")
+    assert (table.append(prices(spark, ("A", TUESDAY, 5)), "retried"), closes(table)) == (1, [1, 5])
+    assert (table.append(prices(spark), "retried"), closes(table)) == (0, [1])
+
+
+def test_a_half_written_load_shows_its_columns_and_leaves_no_extra_rows(spark, warehouse, monkeypatch):
+    table = warehouse.table(PER_LOAD)
+    rows = prices(spark, ("A", MONDAY, 1), ("A", TUESDAY, 2)).withColumn("venue", F.lit("X"))
+    stop_after_one_row(monkeypatch, table)
+    with pytest.raises(OSError, match="stopped"):
+        table.append(rows, "first")
+    assert values_of(warehouse.read(PER_LOAD), "close", "venue") == [(1, "X")]
+    assert (table.append(rows, "first"), closes(table)) == (2, [1, 2])
+
+
+def test_a_replacement_leaves_no_old_row_on_any_day(spark, warehouse):
+    table = warehouse.table(PER_LOAD)
+    table.append(prices(spark, ("A", MONDAY, 1), ("A", TUESDAY, 2)), "bad")
+    for _ in range(2):
+        assert (table.replace(prices(spark, ("A", TUESDAY, 3)), "good"), closes(table)) == (1, [3])
+    assert (table.replace(prices(spark), "empty"), closes(table)) == (0, [3])
+    assert files_of(table, TUESDAY) and not files_of(table, MONDAY)
+
+
+@pytest.mark.parametrize("spec", [PLAIN, DAILY], ids=["plain", "daily"])
+def test_nobody_reads_a_half_replaced_table(spark, warehouse, monkeypatch, spec):
+    table = warehouse.table(spec)
+    table.replace(prices(spark, ("A", MONDAY, 1)))
+    stop_after_one_row(monkeypatch, table)
+    with pytest.raises(OSError, match="stopped"):
+        table.replace(prices(spark, ("A", TUESDAY, 2), ("B", TUESDAY, 3)))
+    with pytest.raises(UnfinishedRewrite):
+        warehouse.row_count(spec)
+    assert closes(warehouse.table(spec)) == [2, 3]
+    assert warehouse.row_count(spec) == 2
+
+
+def test_compaction_merges_only_crowded_days_and_survives_a_stop(spark, warehouse, monkeypatch):
+    table = warehouse.table(PER_LOAD)
+    table.append(prices(spark, ("A", TUESDAY, 9)), "alone")
+    for close in range(3):
+        table.append(prices(spark, ("A", MONDAY, close), ("A", None, close)), f"load-{close}")
+    before, untouched = values_of(table.read(), "load_id", "date", "close"), files_of(table, TUESDAY)
+    stop_after_one_row(monkeypatch, table)
+    with pytest.raises(OSError, match="stopped"):
+        table.compact()
+    assert table.compact() == 0
+    table.append(prices(spark, ("A", MONDAY, 0), ("A", None, 0)), "load-0")
+    assert table.compact() == 2
+    assert values_of(table.read(), "load_id", "date", "close") == before
+    assert values_of(table.file_rows(), "date", "rows") == [(None, 3), (MONDAY, 3), (TUESDAY, 1)]
+    assert files_of(table, TUESDAY) == untouched
+
+
+@pytest.mark.parametrize("spec", [PLAIN, DAILY], ids=["plain", "daily"])
+def test_compaction_gives_a_large_partition_no_more_files_than_it_needs(spark, warehouse, monkeypatch, spec):
+    monkeypatch.setattr(table_module, "ROWS_PER_FILE", 100)
+    table = warehouse.table(spec)
+    for _ in range(4):
+        table.append(prices(spark, *(("A", MONDAY, close) for close in range(50))))
+    assert [table.compact(), table.compact()] == [1, 0]
+    assert table.file_rows().count() <= 2 and closes(table) == sorted([*range(50)] * 4)
+
+
 def test_new_columns_extend_the_table_without_rewriting_it(spark, warehouse):
     table = warehouse.table(DAILY)
     table.append(prices(spark, ("A", MONDAY, 1)))
@@ -101,6 +183,15 @@ def test_upsert_rewrites_only_the_days_that_change(spark, warehouse):
     assert files_of(table, MONDAY) == before
 
 
+def test_upsert_appends_new_keys_and_skips_equal_rows(spark, warehouse, either_size):
+    table = warehouse.table(DAILY)
+    table.upsert(prices(spark, ("A", MONDAY, 1), (None, TUESDAY, 2)), KEY)
+    before = files_of(table, MONDAY)
+    assert table.upsert(prices(spark, ("A", MONDAY, 1), ("B", MONDAY, 3), (None, TUESDAY, 4)), KEY).rows == 2
+    assert closes(table) == [1, 3, 4]
+    assert before < files_of(table, MONDAY)
+
+
 def test_upsert_reaches_the_ends_of_the_calendar(spark, warehouse):
     table, days = warehouse.table(DAILY), [date.min, date(1582, 10, 10), date.max]
     for close in (1, 2):
@@ -114,13 +205,14 @@ def test_a_merge_that_stops_while_overwriting_loses_no_rows(spark, warehouse, mo
     table.append(prices(spark, ("A", MONDAY, 1), ("B", MONDAY, 2), ("A", TUESDAY, 3)))
     write = table._write
 
-    def stop_halfway(rows: DataFrame, mode: str) -> None:
-        write(rows.where(F.col("close") == 4), mode)
+    def stop_halfway(rows: DataFrame, *how) -> None:
+        write(rows.where(F.col("close") == 4), *how)
         raise OSError("stopped")
 
     monkeypatch.setattr(table, "_write", stop_halfway)
     with pytest.raises(OSError, match="stopped"):
         table.upsert(prices(spark, ("A", MONDAY, 4)), KEY)
+    monkeypatch.undo()
     assert closes(warehouse.table(spec)) == [2, 3, 4]
     warehouse.table(spec).upsert(prices(spark, ("A", MONDAY, 5)), KEY)
     assert closes(warehouse.table(spec)) == [2, 3, 5]
@@ -141,7 +233,7 @@ def test_a_folder_with_other_files_is_left_alone(warehouse):
         (PER_LOAD, lambda table, rows: table.append(rows), "needs a load id"),
         (PER_LOAD, lambda table, rows: table.append(rows, "../elsewhere"), "letters, digits"),
         (PER_LOAD, lambda table, rows: table.upsert(rows, KEY), "kept per load"),
-        (DAILY, lambda table, rows: table.replace(rows), "cannot be replaced"),
+        (PER_LOAD, lambda table, rows: table.replace(rows), "needs a load id"),
         (DAILY, lambda table, rows: table.upsert(rows.drop("date"), KEY), "needs a date"),
         (PLAIN, lambda table, rows: table.replace(rows.withColumn("venue", F.lit("X"))), "no columns"),
     ],

@@ -14,8 +14,10 @@ from pyspark.sql import functions as F
 
 from tickloom.dashboard.refresh import refresh_panels, save_panels
 from tickloom.dashboard.stocks import DATE_RANGES
-from tickloom.jobs.daily import run_daily
-from tickloom.jobs.loads import backfill_watchlist, load_extracts, read_extracts
+from tickloom.jobs import incremental
+from tickloom.jobs.catch_up import load_staged_runs
+from tickloom.jobs.daily import RUN_REPORTS, run_daily
+from tickloom.jobs.loads import DATASETS, backfill_watchlist, load_extracts, read_extracts, rebuild_dataset
 from tickloom.jobs.staging import save_run_summaries, transform_staged_runs
 from tickloom.plans import named_queries
 from tickloom.session import build_session
@@ -26,6 +28,7 @@ from tickloom.streaming import crypto, news, stocks
 from tickloom.streaming.runner import catch_up
 from tickloom.warehouse import Warehouse
 from tickloom.warehouse.metrics import FAILED, logged_loads
+from tickloom.warehouse.specs import CORE_TABLES, TableSpec
 
 # Each stream job with the input table whose files it reads.
 STREAMS = {
@@ -39,6 +42,14 @@ STREAMS = {
     "sentiment": ("headlines", news.maintain_sentiment),
 }
 
+# The tables to which loads and streams keep adding files, by name.
+GROWING_TABLES = {spec.name: spec for spec in (*CORE_TABLES, RUN_REPORTS)} | {
+    spec.name: spec
+    for module in (incremental, stocks, crypto, news)
+    for spec in vars(module).values()
+    if isinstance(spec, TableSpec)
+}
+
 _FOLDERS = {
     "input": "folder of the input tables, NAME.parquet each",
     "warehouse": "root folder of the warehouse",
@@ -61,7 +72,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
 def _daily(spark: SparkSession, options: argparse.Namespace) -> int:
     """Extract, check, transform, load and log the runs that have not succeeded yet."""
     holdings = read_database_table(spark, *options.holdings) if options.holdings else None
-    report = run_daily(options.input, Warehouse(spark, options.warehouse), options.as_of, options.run_dates, holdings)
+    warehouse = Warehouse(spark, options.warehouse)
+    report = run_daily(options.input, warehouse, options.as_of, options.run_dates, holdings, options.stages)
     _deliver(report.orderBy("run_date", "table_name"), options)
     return 0 if report.where(F.col("status") == FAILED).isEmpty() else 1
 
@@ -73,6 +85,20 @@ def _load(spark: SparkSession, options: argparse.Namespace) -> None:
     _deliver(logged_loads(warehouse, [options.run_id]), options)
 
 
+def _rebuild(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Replace all rows of a table from its archive of extracted rows, as after a bad load."""
+    [dataset] = (dataset for dataset in DATASETS if dataset.table.name == options.table)
+    rows = read_table(spark, options.input, dataset.source)
+    result = rebuild_dataset(dataset, rows, Warehouse(spark, options.warehouse), options.run_id, options.as_of)
+    print(f"Loaded {result.loaded} rows and quarantined {result.set_aside}.")
+
+
+def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Merge the small files that appends have left in a table."""
+    merged = Warehouse(spark, options.warehouse).table(GROWING_TABLES[options.table]).compact()
+    print(f"Compacted {merged} partitions.")
+
+
 def _backfill(spark: SparkSession, options: argparse.Namespace) -> None:
     """Load all bars and headlines of the selected stocks."""
     extracts, warehouse = read_extracts(spark, options.input), Warehouse(spark, options.warehouse)
@@ -81,9 +107,12 @@ def _backfill(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _staged(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Transform the staged CSV extracts of every run and save each run's summary."""
+    """Transform the staged CSV extracts of every run, load them if asked, and save each run's summary."""
     files = read_table(spark, options.input, "staged_files")
-    counts = transform_staged_runs(files, options.into, options.as_of)
+    if options.warehouse:
+        counts = load_staged_runs(files, options.into, Warehouse(spark, options.warehouse), options.as_of)
+    else:
+        counts = transform_staged_runs(files, options.into, options.as_of)
     save_run_summaries(files, f"{options.into}/summaries")
     _deliver(counts, options)
 
@@ -100,8 +129,8 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _dashboard(spark: SparkSession, options: argparse.Namespace) -> None:
     """Write the table behind every dashboard panel."""
-    warehouse = Warehouse(spark, options.warehouse)
-    save_panels(refresh_panels(warehouse, _selection(spark, options), options.range, options.as_of), options.into)
+    warehouse, selection = Warehouse(spark, options.warehouse), _selection(spark, options)
+    save_panels(refresh_panels(warehouse, selection, options.range, options.as_of, options.user), options.into)
 
 
 def _counts(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -155,13 +184,19 @@ def _parser() -> argparse.ArgumentParser:
     daily = command("daily", _daily, "input", "warehouse")
     daily.add_argument("--run-dates", nargs="+", type=date.fromisoformat, help="default: all that have input")
     daily.add_argument("--holdings", nargs=2, metavar=("JDBC_URL", "TABLE"), help="default: the landed snapshot")
+    daily.add_argument("--stages", metavar="FOLDER", help="new folder through which the stages pass CSV files")
 
     load = command("load", _load, "input", "warehouse")
     backfill = command("backfill", _backfill, "input", "warehouse")
-    for loading in (load, backfill):
+    rebuild = command("rebuild", _rebuild, "input", "warehouse")
+    rebuild.add_argument("table", choices=[dataset.table.name for dataset in DATASETS])
+    for loading in (load, backfill, rebuild):
         loading.add_argument("--run-id", required=True, help="repeating a run id stores nothing twice")
 
-    command("staged", _staged, "input", "into")
+    command("compact", _compact, "warehouse").add_argument("table", choices=GROWING_TABLES)
+
+    staged = command("staged", _staged, "input", "into")
+    staged.add_argument("--warehouse", metavar="FOLDER", help="load the results into this warehouse")
 
     stream = command("stream", _stream, "landing", "warehouse")
     stream.add_argument("job", choices=STREAMS)
@@ -170,6 +205,7 @@ def _parser() -> argparse.ArgumentParser:
     dashboard = command("dashboard", _dashboard, "warehouse", "into")
     dashboard.add_argument("--input", metavar="FOLDER", help="folder of the watch list")
     dashboard.add_argument("--range", choices=DATE_RANGES, default="Last 30 Days")
+    dashboard.add_argument("--user", type=int, help="whose portfolio to show (default: everyone's)")
     for selecting in (backfill, dashboard):
         selecting.add_argument("--stocks", nargs="+", default=(), help="default: those of the watch list")
         selecting.add_argument("--coins", nargs="+", default=(), help="default: those of the watch list")

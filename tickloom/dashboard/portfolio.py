@@ -1,4 +1,4 @@
-"""The portfolio tab, for every user at once. Its input is ``transforms.portfolio.exact_lots``."""
+"""The portfolio tab, for every user at once or for one. Its input is ``transforms.portfolio.exact_lots``."""
 
 from datetime import datetime
 
@@ -55,3 +55,25 @@ def allocation(lots: DataFrame, by: str) -> DataFrame:
     return salted_join(slices, totals, ["user_id"], "inner").select(
         "user_id", by, "lots", cost.alias("cost_basis"), F.try_divide(cost, "total").alias("share")
     )
+
+
+def user_tab(lots: DataFrame, user_id: int | None, as_of: datetime) -> DataFrame:
+    """One user's whole tab: the :func:`holdings_table`, each lot's slices of the two pies, and the key figures.
+
+    A user without lots has no rows.
+    """
+    own = checkpoint(lots.where(F.col("user_id") == F.lit(user_id)))
+    count, total, mean_days = own.agg(F.count("*"), F.sum("cost_basis"), F.avg(holding_days(as_of))).first()
+    tab = holdings_table(own, as_of)
+    for by in ("symbol", "asset_type"):
+        # As a struct, a null asset type is a key like any other.
+        share = F.try_divide(F.sum("cost_basis").cast("double"), F.lit(float(total or 0)))
+        slices = own.groupBy(F.struct(by).alias("slice")).agg(share.alias(f"{by}_share"))
+        tab = tab.join(slices, F.struct(by) == F.col("slice")).drop("slice")
+    figures = {
+        "total_holdings": F.lit(count).cast("long"),
+        "total_cost_text": money_text(F.bround(F.lit(total or 0), 2)),
+        # Rounding first keeps a sign off the zero.
+        "avg_holding_text": days_text(F.bround(F.lit(mean_days).cast("double")).cast("long")),
+    }
+    return tab.withColumns(figures)

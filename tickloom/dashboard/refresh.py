@@ -23,23 +23,37 @@ Panels = Mapping[tuple[str, str], DataFrame]
 _RECENT_DAYS = (1, 30)
 
 
-def refresh_panels(warehouse: Warehouse, selection: DataFrame, date_range: str, as_of: datetime) -> Panels:
+def refresh_panels(
+    warehouse: Warehouse, selection: DataFrame, date_range: str, as_of: datetime, user_id: int | None = None
+) -> Panels:
     """The table behind every panel, by tab and panel name, for the stocks and coins of a watch list.
 
-    The files of all four tables are listed first and each table is then reduced to a view that
-    its tab's panels share. So the panels agree with each other, whatever is loaded meanwhile.
+    The portfolio tab is that of ``user_id``, or of every user, and shows the last snapshot that was stored whole.
+    The other tabs leave out the runs that have not finished. The files of all four tables are listed first, so
+    later appends do not show. If a table is being rewritten meanwhile, the refresh fails and can be repeated.
     """
-    prices, quotes, articles, holdings = (warehouse.scan(spec) for spec in DATA_TABLES)
+    prices, quotes, articles, holdings = warehouse.scan_finished(DATA_TABLES)
     tabs = {
         "stocks": lambda: _stock_panels(on_listed_stocks(prices, selection), date_range, as_of),
         "crypto": lambda: _crypto_panels(on_listed_coins(quotes, selection), as_of),
         "news": lambda: _news_panels(on_listed_stocks(articles, selection), as_of),
-        "portfolio": lambda: _portfolio_panels(holdings, as_of),
+        "portfolio": lambda: portfolio_panels(holdings, as_of, user_id),
     }
     built = in_parallel(warehouse.spark, tabs.values())
     return {(tab, panel): rows for tab, panels in zip(tabs, built) for panel, rows in panels.items()}
 
 
+def portfolio_panels(holdings: DataFrame, as_of: datetime, user_id: int | None = None) -> dict[str, DataFrame]:
+    """The panels of the portfolio tab alone, for one user or for all."""
+    lots = checkpoint(exact_lots(holdings if user_id is None else holdings.where(F.col("user_id") == user_id)))
+    return {
+        "key_figures": portfolio.figure_cards(portfolio.key_figures(lots, as_of)),
+        "by_symbol": portfolio.allocation(lots, "symbol"),
+        "by_asset_type": portfolio.allocation(lots, "asset_type"),
+        "table": portfolio.holdings_table(lots, as_of),
+    }
+
+
 def panel_records(panels: Panels) -> DataFrame:
     """All panels in one table for a front end: ``tab``, ``panel`` and each row as a JSON ``record``."""
     parts = [
@@ -88,16 +102,6 @@ def _news_panels(articles: DataFrame, as_of: datetime) -> dict[str, DataFrame]:
     return {"sentiment": news.sentiment_counts(newest), "articles": newest}
 
 
-def _portfolio_panels(holdings: DataFrame, as_of: datetime) -> dict[str, DataFrame]:
-    lots = checkpoint(exact_lots(holdings))
-    return {
-        "key_figures": portfolio.figure_cards(portfolio.key_figures(lots, as_of)),
-        "by_symbol": portfolio.allocation(lots, "symbol"),
-        "by_asset_type": portfolio.allocation(lots, "asset_type"),
-        "table": portfolio.holdings_table(lots, as_of),
-    }
-
-
 def _newest(rows: DataFrame, pick: Callable[[DataFrame, int], DataFrame], count: int, as_of: datetime) -> DataFrame:
     """The ``count`` newest rows of a table. Older day partitions are read only if the recent ones fall short."""
     for days in _RECENT_DAYS:

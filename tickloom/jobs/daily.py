@@ -1,4 +1,4 @@
-"""The daily run: extract, check, transform, load and log.
+"""The daily run: extract, check, transform, load, log and report.
 
 Any number of run dates goes through the same few Spark jobs together, so catching up on a month
 takes as many jobs as a single day. The feeds are extracted side by side, and loaded side by side
@@ -11,23 +11,35 @@ from collections import Counter
 from collections.abc import Sequence
 from contextlib import ExitStack
 from dataclasses import dataclass, field, replace
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tickloom.functions.dates import is_among
-from tickloom.jobs.feeds import FEEDS, Feed, append_feed, report_skipped
-from tickloom.jobs.loads import PORTFOLIO, load_dataset
+from tickloom.functions.dates import is_among, seconds_between, utc_midnight
+from tickloom.functions.display import second_text
+from tickloom.jobs.feeds import FEEDS, RUN_PREFIX, STOCK_FEED, Feed, report_skipped, run_id, run_id_column
+from tickloom.jobs.loads import PORTFOLIO, quarantine_incomplete
+from tickloom.jobs.staging import DATASET_TABLES, symbol_list
 from tickloom.session import cached, in_parallel
+from tickloom.sources.csv_files import stage_csv
 from tickloom.sources.tables import read_documents, read_table
 from tickloom.warehouse import Warehouse
-from tickloom.warehouse.metrics import FAILED, SUCCESS, LoadEntry, finished_loads, log_loads, logged_loads
-from tickloom.warehouse.specs import DATA_TABLES
-from tickloom.warehouse.table import LOAD_ID
+from tickloom.warehouse.metrics import FAILED, SUCCESS, LoadEntry, entry_rows, finished_loads, log_loads, logged_loads
+from tickloom.warehouse.specs import DATA_TABLES, LOAD_ID, TableSpec, by_month
 
-RUN_PREFIX = "daily-"
+# When a run is due on its date, in UTC.
+SCHEDULED_AT = timedelta(hours=6)
+
+RUN_REPORTS = TableSpec(
+    "run_reports",
+    f"""run_date date, status string, execution_date string, duration_seconds double,
+    {", ".join(f"{name}_count bigint" for name in DATASET_TABLES)}, symbols string,
+    {", ".join(f"{name}_loaded bigint" for name in DATASET_TABLES)}, total_loaded bigint""",
+    period=by_month("run_date"),
+    per_load=True,
+)
 
 log = logging.getLogger(__name__)
 
@@ -38,22 +50,33 @@ def run_daily(
     as_of: datetime,
     run_dates: Sequence[date] | None = None,
     holdings: DataFrame | None = None,
+    stage_folder: str | None = None,
 ) -> DataFrame:
     """Do the runs of ``run_dates``, by default all that have input, and return their :func:`run_report`.
 
-    ``holdings`` takes the place of the landed snapshot, for one read straight from the database.
+    ``holdings`` takes the place of the landed snapshot, for one read straight from the database. With a new
+    ``stage_folder``, the stages hand their rows on through CSV files there: the transform reads only
+    ``DATASET_data``, and the load only ``DATASET_transformed``. The same rows are stored either way.
 
     A run without bars or without quotes fails and stores none of its data; news and holdings are
-    optional. Runs that succeeded before are skipped. Any other can be started again at any time and
-    stores nothing twice.
+    optional. An error is logged as the failure of all runs that were due, and raised. Runs that succeeded before
+    are skipped. Any other can be started again at any time and stores nothing twice. Each run leaves one
+    closing report in the table ``run_reports``.
     """
     spark = warehouse.spark
-    run_dates = sorted(set(_landed_run_dates(spark, input_folder) if run_dates is None else run_dates))
+    run_dates = sorted(set(landed_run_dates(spark, input_folder) if run_dates is None else run_dates))
     holdings = read_table(spark, input_folder, PORTFOLIO.source) if holdings is None else holdings
     finished = finished_loads(warehouse.set_up(), [run_id(day) for day in run_dates])
     due = [day for day in run_dates if any((run_id(day), spec.name) not in finished for spec in DATA_TABLES)]
     if due:
-        log_loads(warehouse, _Runs(warehouse, due, as_of).execute(input_folder, holdings))
+        try:
+            with warehouse.loading(map(run_id, due)):
+                entries = _Runs(warehouse, due, as_of, stage_folder).execute(input_folder, holdings)
+        except Exception as error:
+            failed = partial(LoadEntry, run_timestamp=as_of, status=FAILED, error_message=str(error))
+            log_loads(warehouse, [failed(run_id(day), spec.name) for day in due for spec in DATA_TABLES])
+            raise
+        log_loads(warehouse, entries)
     return run_report(warehouse, run_dates)
 
 
@@ -70,9 +93,10 @@ def run_report(warehouse: Warehouse, run_dates: Sequence[date]) -> DataFrame:
     )
 
 
-def run_id(run_date: date) -> str:
-    """The name of a run in the log, which is also the load id of its rows."""
-    return f"{RUN_PREFIX}{run_date}"
+def landed_run_dates(spark: SparkSession, input_folder: str, feeds: Sequence[Feed] = FEEDS) -> list[date]:
+    """The dates of the runs for which any of the feeds has documents, in order."""
+    dates = (read_table(spark, input_folder, feed.source).select("run_date") for feed in feeds)
+    return sorted(_rows_per_run(reduce(DataFrame.union, dates)))
 
 
 @dataclass(frozen=True)
@@ -80,8 +104,9 @@ class _Tally:
     """The figures of one table, by run date. ``seconds`` covers all runs that were loaded together."""
 
     table_name: str
+    records: DataFrame
     extracted: Counter[date]
-    errors: Counter[date]
+    errors: Counter[date] = field(default_factory=Counter)
     loaded: Counter[date] = field(default_factory=Counter)
     seconds: float = 0.0
 
@@ -93,25 +118,39 @@ class _Runs:
     warehouse: Warehouse
     dates: Sequence[date]
     as_of: datetime
+    stage_folder: str | None
 
     def execute(self, input_folder: str, holdings: DataFrame) -> list[LoadEntry]:
         spark = self.warehouse.spark
         with ExitStack() as caches:
-            parsed = {}
+            steps = []
             for feed in FEEDS:
                 documents = _of_runs(read_documents(spark, input_folder, feed.source), self.dates)
-                parsed[feed] = caches.enter_context(cached(feed.parse(documents)))
-            extracts = in_parallel(spark, [partial(self._extract, feed, parsed[feed]) for feed in FEEDS])
+                steps.append(partial(self._extract, feed, caches.enter_context(cached(feed.parse(documents)))))
+            *extracts, lots = in_parallel(spark, [*steps, partial(self._extract_portfolio, holdings)])
             failures = self._failures(extracts)
             passed = [day for day in self.dates if day not in failures]
-            loads = [partial(self._load, feed, parsed[feed], passed, tally) for feed, tally in zip(FEEDS, extracts)]
-            tallies = in_parallel(spark, [*loads, partial(self._load_portfolio, holdings, passed)])
-        return [self._entry(day, tally, failures.get(day)) for day in self.dates for tally in tallies]
+            tallies = in_parallel(spark, [partial(self._load, *pair, passed) for pair in zip(FEEDS, extracts)])
+            # Appended rows can be hidden while their run is unfinished. A replacement cannot, so it comes last.
+            tallies.append(self._load_portfolio(lots, passed))
+            entries = [self._entry(day, tally, failures.get(day)) for day in self.dates for tally in tallies]
+            self._save_reports(entries, extracts[FEEDS.index(STOCK_FEED)].records)
+        return entries
+
+    def _handed_on(self, rows: DataFrame, name: str) -> DataFrame:
+        """The rows as the next stage gets them."""
+        return stage_csv(rows, f"{self.stage_folder}/{name}", "run_date") if self.stage_folder else rows
 
     def _extract(self, feed: Feed, parsed: DataFrame) -> _Tally:
-        extracted = _rows_per_run(feed.records(parsed))
-        any_skipped = report_skipped(feed, parsed, self.warehouse, _load_id())
-        return _Tally(feed.table.name, extracted, _rows_per_run(feed.rejects(parsed)) if any_skipped else Counter())
+        records = self._handed_on(feed.records(parsed), f"{feed.name}_data")
+        tally = _Tally(feed.table.name, records, _rows_per_run(records))
+        any_skipped = report_skipped(feed, parsed, self.warehouse, self.dates)
+        return replace(tally, errors=_rows_per_run(feed.rejects(parsed))) if any_skipped else tally
+
+    def _extract_portfolio(self, holdings: DataFrame) -> _Tally:
+        snapshots = (holdings.withColumn("run_date", F.lit(day.isoformat()).cast("date")) for day in self.dates)
+        records = self._handed_on(reduce(DataFrame.union, snapshots), "portfolio_data")
+        return _Tally(PORTFOLIO.table.name, records, Counter(dict.fromkeys(self.dates, holdings.count())))
 
     def _failures(self, extracts: Sequence[_Tally]) -> dict[date, str]:
         """The runs for which an essential feed gave nothing, each with its error message."""
@@ -123,25 +162,28 @@ class _Runs:
                 log.error("The run of %s failed. %s", day, failures[day])
         return failures
 
-    def _load(self, feed: Feed, parsed: DataFrame, passed: Sequence[date], extract: _Tally) -> _Tally:
+    def _load(self, feed: Feed, extract: _Tally, passed: Sequence[date]) -> _Tally:
         started = time.monotonic()
-        append_feed(feed, _of_runs(parsed, passed), self.warehouse, _load_id(), self.as_of)
-        stored = self.warehouse.table(feed.table).read([run_id(day) for day in passed])
-        loaded = _rows_per_run(stored.select(_run_date_of(LOAD_ID)))
+        transformed = feed.transform(_of_runs(extract.records, passed), self.as_of)
+        self._append(feed.table, self._handed_on(transformed, f"{feed.name}_transformed"))
+        loaded = _rows_per_run(transformed)
         return replace(extract, loaded=loaded, seconds=time.monotonic() - started)
 
-    def _load_portfolio(self, holdings: DataFrame, passed: Sequence[date]) -> _Tally:
-        """Every run would replace the table with the same snapshot, so one replacement serves them all."""
-        started, loaded, quarantined = time.monotonic(), 0, 0
-        if passed:
-            loaded, quarantined = load_dataset(PORTFOLIO, holdings, self.warehouse, run_id(passed[-1]), self.as_of)
-        return _Tally(
-            PORTFOLIO.table.name,
-            extracted=Counter(dict.fromkeys(self.dates, holdings.count())),
-            errors=Counter(dict.fromkeys(passed, quarantined)),
-            loaded=Counter(dict.fromkeys(passed, loaded)),
-            seconds=time.monotonic() - started,
-        )
+    def _load_portfolio(self, extract: _Tally, passed: Sequence[date]) -> _Tally:
+        """Every run would replace the table with the same snapshot, so the last one's replacement serves them all."""
+        if not passed:
+            return extract
+        started, lots = time.monotonic(), _of_runs(extract.records, passed[-1:])
+        complete, quarantined = quarantine_incomplete(PORTFOLIO, lots, self.warehouse, run_id(passed[-1]))
+        transformed = self._handed_on(PORTFOLIO.transform(complete, self.as_of), "portfolio_transformed")
+        loaded = self.warehouse.table(PORTFOLIO.table).replace(transformed.drop("run_date"))
+        errors, loaded = (Counter(dict.fromkeys(passed, rows)) for rows in (quarantined, loaded))
+        return replace(extract, errors=errors, loaded=loaded, seconds=time.monotonic() - started)
+
+    def _append(self, spec: TableSpec, rows: DataFrame) -> None:
+        """Store rows in place of all that earlier attempts at these runs, failed ones too, left in the table."""
+        loads = [run_id(day) for day in self.dates]
+        self.warehouse.table(spec).append(rows.withColumn(LOAD_ID, run_id_column()), loads, new_columns="drop")
 
     def _entry(self, day: date, tally: _Tally, failure: str | None) -> LoadEntry:
         return LoadEntry(
@@ -157,10 +199,22 @@ class _Runs:
             error_message=failure,
         )
 
-
-def _landed_run_dates(spark: SparkSession, input_folder: str) -> list[date]:
-    dates = (read_table(spark, input_folder, feed.source).select("run_date") for feed in FEEDS)
-    return list(_rows_per_run(reduce(DataFrame.union, dates)))
+    def _save_reports(self, entries: Sequence[LoadEntry], bars: DataFrame) -> None:
+        figures = [
+            F.sum(F.when(F.col("table_name") == spec.name, F.col(records))).alias(f"{dataset}_{suffix}")
+            for dataset, spec in DATASET_TABLES.items()
+            for records, suffix in (("records_extracted", "count"), ("records_loaded", "loaded"))
+        ]
+        runs = entry_rows(self.warehouse.spark, entries).groupBy(_run_date_of("pipeline_run_id"))
+        runs = runs.agg(F.max("status").alias("status"), *figures, F.sum("records_loaded").alias("total_loaded"))
+        symbols = bars.where(F.col("symbol") != "").groupBy("run_date").agg(F.collect_set("symbol").alias("symbols"))
+        due_at = utc_midnight("run_date") + SCHEDULED_AT
+        details = {
+            "execution_date": second_text(due_at),
+            "duration_seconds": seconds_between(due_at, F.lit(self.as_of)),
+            "symbols": symbol_list(F.col("symbols")),
+        }
+        self._append(RUN_REPORTS, runs.join(symbols, "run_date", "left").withColumns(details))
 
 
 def _of_runs(rows: DataFrame, run_dates: Sequence[date]) -> DataFrame:
@@ -172,9 +226,5 @@ def _rows_per_run(rows: DataFrame) -> Counter[date]:
     return Counter(dict(rows.groupBy("run_date").count().collect()))
 
 
-def _load_id() -> Column:
-    return F.concat(F.lit(RUN_PREFIX), F.col("run_date").cast("string"))
-
-
-def _run_date_of(run_id_column: str) -> Column:
-    return F.substring_index(run_id_column, RUN_PREFIX, -1).cast("date").alias("run_date")
+def _run_date_of(run_id_name: str) -> Column:
+    return F.substring_index(run_id_name, RUN_PREFIX, -1).cast("date").alias("run_date")

@@ -1,9 +1,9 @@
 """The three fetched feeds, from landed documents to CSV extracts or to their warehouse table."""
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import date, datetime
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -19,7 +19,7 @@ from tickloom.transforms.news import transform_news
 from tickloom.transforms.stocks import transform_stock_documents
 from tickloom.warehouse import Warehouse
 from tickloom.warehouse.metrics import FAILED, SUCCESS
-from tickloom.warehouse.specs import CRYPTO_PRICES, MARKET_NEWS, STOCK_PRICES, TableSpec
+from tickloom.warehouse.specs import CRYPTO_PRICES, LOAD_ID, MARKET_NEWS, STOCK_PRICES, TableSpec
 
 SKIPPED_PAYLOADS = TableSpec(
     "skipped_payloads",
@@ -27,6 +27,8 @@ SKIPPED_PAYLOADS = TableSpec(
     per_load=True,
 )
 
+RUN_PREFIX = "daily-"
+
 log = logging.getLogger(__name__)
 
 
@@ -38,6 +40,7 @@ class Feed:
     the documents that were skipped. A run cannot do without an ``essential`` feed.
     """
 
+    name: str
     source: str
     table: TableSpec
     parse: Callable[[DataFrame], DataFrame]
@@ -48,6 +51,7 @@ class Feed:
 
 
 STOCK_FEED = Feed(
+    "stock",
     "stock_payloads",
     STOCK_PRICES,
     parse_stock_payloads,
@@ -56,9 +60,10 @@ STOCK_FEED = Feed(
     stock_rejects,
 )
 CRYPTO_FEED = Feed(
-    "crypto_payloads", CRYPTO_PRICES, parse_quote_payloads, payload_quotes, transform_crypto, crypto_rejects
+    "crypto", "crypto_payloads", CRYPTO_PRICES, parse_quote_payloads, payload_quotes, transform_crypto, crypto_rejects
 )
 NEWS_FEED = Feed(
+    "news",
     "news_pages",
     MARKET_NEWS,
     chosen_pages,
@@ -83,26 +88,33 @@ class StagedExtract(NamedTuple):
     runs: DataFrame
 
 
+def run_id(run_date: date) -> str:
+    """The name of a daily run in the log, which is also the load id of its rows."""
+    return f"{RUN_PREFIX}{run_date}"
+
+
+def run_id_column() -> Column:
+    """The :func:`run_id` of a row's ``run_date``."""
+    return F.concat(F.lit(RUN_PREFIX), F.col("run_date").cast("string"))
+
+
 def load_feed(feed: Feed, documents: DataFrame, warehouse: Warehouse, load_id: str, as_of: datetime) -> LoadResult:
     """Parse, transform and append one feed. Skipped payloads go to the table ``skipped_payloads``."""
     with cached(feed.parse(documents)) as parsed:
         skipped = report_skipped(feed, parsed, warehouse, load_id)
-        return LoadResult(append_feed(feed, parsed, warehouse, load_id, as_of), skipped)
-
-
-def append_feed(feed: Feed, parsed: DataFrame, warehouse: Warehouse, load_id: str | Column, as_of: datetime) -> int:
-    """Transform the records of parsed documents and append them to the feed's table."""
-    table = warehouse.table(feed.table)
-    return table.append(feed.transform(feed.records(parsed), as_of), load_id, new_columns="drop")
+        rows = feed.transform(feed.records(parsed), as_of)
+        return LoadResult(warehouse.table(feed.table).append(rows, load_id, new_columns="drop"), skipped)
 
 
-def report_skipped(feed: Feed, parsed: DataFrame, warehouse: Warehouse, load_id: str | Column) -> int:
-    """Store which payloads were skipped and why, so that they can be fetched again."""
+def report_skipped(feed: Feed, parsed: DataFrame, warehouse: Warehouse, loads: str | Sequence[date]) -> int:
+    """Store which payloads of a load, or of some daily runs, were skipped and why, to be fetched again."""
     if feed.rejects is None:
         return 0
+    names, of_row = ([loads], F.lit(loads)) if isinstance(loads, str) else (map(run_id, loads), run_id_column())
     rejects = feed.rejects(parsed).withColumn("feed", F.lit(feed.source))
-    own_load = F.concat_ws(".", F.lit(load_id), "feed")
-    skipped = warehouse.table(SKIPPED_PAYLOADS).append(rejects, own_load, new_columns="drop")
+    rejects = rejects.withColumn(LOAD_ID, F.concat_ws(".", of_row, "feed"))
+    own_loads = [f"{name}.{feed.source}" for name in names]
+    skipped = warehouse.table(SKIPPED_PAYLOADS).append(rejects, own_loads, new_columns="drop")
     if skipped:
         log.warning("Skipped %d of %s; the table %s lists them", skipped, feed.source, SKIPPED_PAYLOADS.name)
     return skipped

@@ -16,7 +16,7 @@ from tickloom.transforms.crypto import QUOTE_ORDER, market_quotes
 from tickloom.transforms.news import ARTICLE_KEY, titled_headlines
 from tickloom.transforms.stocks import BAR_KEY, valid_bars
 from tickloom.warehouse import Table, Warehouse
-from tickloom.warehouse.specs import BY_DATE, TableSpec, by_month
+from tickloom.warehouse.specs import BUCKET, BY_DATE, Buckets, TableSpec, by_month
 
 CURRENT_BARS = TableSpec(
     "current_bars",
@@ -33,14 +33,23 @@ STOCK_INDICATORS = TableSpec(
     required=("date", "symbol", "close"),
     period=by_month("date"),
     sort_by=BAR_KEY,
+    buckets=Buckets(("symbol",)),
+)
+
+NEWS_SIGHTINGS = TableSpec(
+    "news_sightings",
+    "headline_id bigint, symbol string, title string, url string, source string, scraped_at timestamp",
+    required=ARTICLE_KEY,
+    buckets=Buckets(ARTICLE_KEY),
 )
 
 NEWS_ARTICLES = TableSpec(
     "news_articles",
     """symbol string, title string, url string, source string, first_seen timestamp, last_seen timestamp,
-    times_seen bigint, first_headline_id bigint, batches array<string>, filed_on date""",
+    times_seen bigint, filed_on date""",
     required=ARTICLE_KEY,
     period=by_month("filed_on"),
+    buckets=Buckets(ARTICLE_KEY),
 )
 
 CRYPTO_DAILY_PRICES = TableSpec(
@@ -86,40 +95,26 @@ def refresh_indicators(batch: DataFrame, warehouse: Warehouse, prefer: Sequence[
     return table.upsert(checkpoint(affected.where("affected").drop("arrived", "affected")), BAR_KEY).rows
 
 
-def merge_headlines(batch: DataFrame, warehouse: Warehouse, batch_id: str) -> int:
-    """Merge headlines into ``news_articles``, one row per symbol and title; returns the rows written.
+def merge_headlines(batch: DataFrame, warehouse: Warehouse) -> int:
+    """Merge headlines into ``news_articles``, one row per symbol and title; returns the rows that changed.
 
-    Every headline belongs to one batch. An article remembers the batches it has counted, so they
-    may come in any order and more than once. It stays in the month it was first filed under.
+    ``news_sightings`` keeps each headline id once, and the batch's articles are summed up from it anew. So
+    batches may overlap, repeat and come in any order. An article stays in the month it was first filed under.
     """
-    table = warehouse.table(NEWS_ARTICLES)
-    sightings = titled_headlines(batch).select(
-        *ARTICLE_KEY,
-        "url",
-        "source",
-        F.col("scraped_at").alias("first_seen"),
-        F.col("scraped_at").alias("last_seen"),
-        F.lit(1).alias("times_seen"),
-        F.col("headline_id").alias("first_headline_id"),
+    sightings, articles = warehouse.table(NEWS_SIGHTINGS), warehouse.table(NEWS_ARTICLES)
+    arrived, count = checkpoint_counted(titled_headlines(batch).select(*sightings.schema.names))
+    sightings.insert_new(arrived, ["headline_id"], "headline_id")
+    filings = _in_buckets_of(articles, arrived).select(*ARTICLE_KEY, "filed_on")
+    known = _in_buckets_of(sightings, arrived).unionByName(filings, allowMissingColumns=True)
+    sighting = F.when(F.col("filed_on").isNull(), F.struct("scraped_at", "headline_id", "url", "source"))
+    merged = narrow_to_keys(known, arrived, ARTICLE_KEY, count).groupBy(*ARTICLE_KEY).agg(
+        *(F.min(sighting)[name].alias(name) for name in ("url", "source")),
+        F.min("scraped_at").alias("first_seen"),
+        F.max("scraped_at").alias("last_seen"),
+        F.count("headline_id").alias("times_seen"),
+        F.coalesce(F.max("filed_on"), utc_day(F.min("scraped_at"))).alias("filed_on"),
     )
-    stored = narrow_to_keys(table.read(), sightings, ARTICLE_KEY, batch.count())
-    earliest = F.min(F.struct("first_seen", "first_headline_id", "url", "source"))
-    merged = (
-        sightings.unionByName(stored, allowMissingColumns=True)
-        .groupBy(*ARTICLE_KEY)
-        .agg(
-            earliest.alias("earliest"),
-            F.max("last_seen").alias("last_seen"),
-            F.sum("times_seen").alias("times_seen"),
-            F.coalesce(F.max("filed_on"), utc_day(F.min("first_seen"))).alias("filed_on"),
-            F.coalesce(F.max("batches"), F.array()).alias("batches"),
-            F.bool_or(F.col("batches").isNull()).alias("sighted"),
-        )
-    )
-    changed = merged.where(F.col("sighted") & ~F.array_contains("batches", batch_id))
-    batches = F.array_append("batches", batch_id).alias("batches")
-    rows = changed.select(*ARTICLE_KEY, "earliest.*", "last_seen", "times_seen", "filed_on", batches)
-    return table.upsert(checkpoint(rows), ARTICLE_KEY).rows
+    return articles.upsert(checkpoint(merged), ARTICLE_KEY).rows
 
 
 def store_live_prices(quotes: DataFrame, warehouse: Warehouse) -> int:
@@ -148,13 +143,19 @@ def insert_new_holdings(lots: DataFrame, warehouse: Warehouse) -> int:
     return warehouse.table(HOLDINGS).insert_new(lots.withColumn("inserted", F.lit(True)), LOT_KEY, "id").rows
 
 
+def _in_buckets_of(table: Table, rows: DataFrame) -> DataFrame:
+    """The stored rows, of all periods, that share a bucket with any of ``rows``."""
+    buckets = rows.agg(F.collect_set(table.spec.buckets.derive())).first()[0]
+    return table.read().where(F.col(BUCKET).isin(buckets))
+
+
 def _stored_around(table: Table, arrived: DataFrame) -> DataFrame:
     """The stored bars that may share a window with an arriving one, as whole months of a symbol.
 
     Windows count bars, and a symbol may have halted for years. So distances between its months are
-    measured in stored bars, which takes a scan of the symbol column alone.
+    measured in stored bars, which takes a scan of the symbol column in the arriving symbols' buckets.
     """
-    stored, keys = table.read(), ["symbol", "month"]
+    stored, keys = _in_buckets_of(table, arrived), ["symbol", "month"]
     if not stored.inputFiles():
         return stored
     arrivals = arrived.select("symbol", F.trunc("date", "month").alias("month"), F.lit(True).alias("arrived"))

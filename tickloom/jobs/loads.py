@@ -2,17 +2,17 @@
 
 import logging
 import time
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.jobs.feeds import LoadResult
 from tickloom.operators.quality import split_required
-from tickloom.session import in_parallel
+from tickloom.session import checkpoint, in_parallel
 from tickloom.sources.holdings import extract_holdings
 from tickloom.sources.tables import SCHEMAS, read_table
 from tickloom.sources.watchlist import STOCK, listed, on_listed_stocks
@@ -77,7 +77,7 @@ def quarantine_incomplete(
         F.col(dataset.row_id).alias("row_id"),
         F.array_join("missing_columns", ",").alias("missing_columns"),
         F.size("missing_columns").alias("missing_count"),
-        F.to_json(F.struct(*rows.columns), _LOSSLESS_JSON).alias("record"),
+        json_record(rows.columns),
     )
     count = warehouse.table(QUARANTINE).append(entries, f"{load_id}.{dataset.table.name}")
     if count:
@@ -85,13 +85,22 @@ def quarantine_incomplete(
     return complete, count
 
 
+def json_record(columns: Sequence[str]) -> Column:
+    """The ``record`` of a row that is set aside: these columns as JSON, with no value lost."""
+    return F.to_json(F.struct(*columns), _LOSSLESS_JSON).alias("record")
+
+
+def valid_table(dataset: Dataset) -> TableSpec:
+    """The table ``valid_SOURCE`` of a dataset's complete rows as they were extracted."""
+    return TableSpec(f"valid_{dataset.source}", SCHEMAS[dataset.source], dataset.table.required, per_load=True)
+
+
 def screen_extracts(extracts: Extracts, warehouse: Warehouse, load_id: str) -> None:
-    """Sort every row, without transforming it, into the quarantine or into the table ``valid_SOURCE``."""
+    """Sort every row, without transforming it, into the quarantine or into its :func:`valid_table`."""
 
     def screen(dataset: Dataset) -> None:
         complete, _ = quarantine_incomplete(dataset, extracts[dataset], warehouse, load_id)
-        valid = TableSpec(f"valid_{dataset.source}", SCHEMAS[dataset.source], dataset.table.required, per_load=True)
-        warehouse.table(valid).append(complete, load_id)
+        warehouse.table(valid_table(dataset)).append(complete, load_id)
 
     in_parallel(warehouse.spark, [partial(screen, dataset) for dataset in extracts])
 
@@ -106,6 +115,29 @@ def load_dataset(
     return LoadResult(loaded, quarantined)
 
 
+def rebuild_dataset(
+    dataset: Dataset, rows: DataFrame, warehouse: Warehouse, load_id: str, as_of: datetime
+) -> LoadResult:
+    """As :func:`load_dataset`, but in place of all that the table holds. Without usable rows it stays as it is."""
+    complete, quarantined = quarantine_incomplete(dataset, rows, warehouse, load_id)
+    table, transformed = warehouse.table(dataset.table), dataset.transform(complete, as_of)
+    return LoadResult(table.replace(transformed, load_id if dataset.table.per_load else None), quarantined)
+
+
+def rebuild_stock_prices(bars: DataFrame, warehouse: Warehouse, load_id: str, as_of: datetime) -> DataFrame:
+    """Rebuild ``stock_prices`` from the bar archive, and return its rows per day as they were before."""
+    before = checkpoint(warehouse.table(STOCK_PRICES).read().groupBy("date").agg(F.count("*").alias("rows_before")))
+    rebuild_dataset(STOCKS, bars, warehouse, load_id, as_of)
+    return before
+
+
+def rebuild_report(before: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Each day's rows ``before`` a rebuild, beside its rows and mean prices in ``stock_prices`` now."""
+    means = F.avg("close").alias("mean_close"), F.avg("ma_30").alias("mean_ma_30")
+    after = warehouse.read(STOCK_PRICES).groupBy("date").agg(F.count("*").alias("rows_after"), *means)
+    return before.join(after, "date", "full").fillna(0, ["rows_before", "rows_after"])
+
+
 def load_extracts(
     extracts: Extracts, warehouse: Warehouse, run_id: str, as_of: datetime, in_turn: bool = False
 ) -> list[LoadEntry]:
@@ -129,7 +161,8 @@ def load_extracts(
 
     finished = finished_loads(warehouse.set_up(), [run_id])
     due = [partial(load, dataset) for dataset in extracts if (run_id, dataset.table.name) not in finished]
-    return [step() for step in due] if in_turn else in_parallel(warehouse.spark, due)
+    with warehouse.loading([run_id]):
+        return [step() for step in due] if in_turn else in_parallel(warehouse.spark, due)
 
 
 def backfill_watchlist(
@@ -140,7 +173,8 @@ def backfill_watchlist(
     def load(dataset: Dataset) -> None:
         load_dataset(dataset, on_listed_stocks(extracts[dataset], watchlist), warehouse, load_id, as_of)
 
-    in_parallel(warehouse.spark, [partial(load, STOCKS), partial(load, NEWS)])
+    with warehouse.loading([load_id]):
+        in_parallel(warehouse.spark, [partial(load, STOCKS), partial(load, NEWS)])
     bars = warehouse.table(STOCK_PRICES).read([load_id]).select("symbol", "date")
     articles = warehouse.table(MARKET_NEWS).read([load_id]).select("symbol", F.lit(True).alias("is_article"))
     return (

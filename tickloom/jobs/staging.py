@@ -1,21 +1,25 @@
 """The stages that work on staged CSV extracts: the transform and the closing report of each run."""
 
-from datetime import datetime
+from datetime import UTC, datetime
 from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.dates import seconds_between
 from tickloom.functions.display import second_text
 from tickloom.session import checkpoint, in_parallel
-from tickloom.sources.csv_files import stage_csv
+from tickloom.sources.csv_files import read_csv, stage_csv
 from tickloom.sources.staged_files import FILE_SCHEMAS, current_files, file_records
+from tickloom.sources.tables import literal_rows
 from tickloom.transforms.crypto import transform_crypto
 from tickloom.transforms.news import transform_news
 from tickloom.transforms.portfolio import transform_portfolio
 from tickloom.transforms.stocks import transform_stock_documents
+from tickloom.warehouse.specs import CRYPTO_PRICES, MARKET_NEWS, STOCK_PRICES, USER_PORTFOLIO
 
+# The warehouse table that each kind of file is bound for.
+DATASET_TABLES = {"stock": STOCK_PRICES, "crypto": CRYPTO_PRICES, "news": MARKET_NEWS, "portfolio": USER_PORTFOLIO}
 # A run stops unless both of these have a record.
 ESSENTIAL_DATASETS = ("stock", "crypto")
 
@@ -61,19 +65,30 @@ def transform_staged_runs(staged: DataFrame, folder: str, as_of: datetime) -> Da
     return totals.select("run_id", F.inline("datasets"), "run_ok")
 
 
+def read_transformed(spark: SparkSession, folder: str, dataset: str) -> DataFrame:
+    """Read a result of :func:`transform_staged_runs`, in the types that the transform gives the declared columns."""
+    no_files = literal_rows(spark, [], "run_id string, dataset string, records array<string>")
+    schema = transform_files(no_files, dataset, datetime.fromtimestamp(0, UTC)).schema
+    return read_csv(spark, f"{folder}/{dataset}_transformed", schema)
+
+
+def symbol_list(symbols: Column) -> Column:
+    """An array of symbols as a closing report lists them."""
+    return F.when(F.array_size(symbols) > 0, F.array_join(F.sort_array(symbols), ", ")).otherwise("N/A")
+
+
 def summarise_runs(staged: DataFrame) -> DataFrame:
     """Per run: when it started, how long it took, the records of each extract and the symbols covered."""
     counts = current_files(staged).drop("records")
     symbols = file_records(current_files(staged, "stock"), "stock").select("run_id", "symbol")
     parts = [staged.select("run_id", "scheduled_at", "written_at"), counts, symbols]
-    # A run's symbols all come from one file, which bounds the set.
-    symbol_list = F.array_join(F.sort_array(F.collect_set("symbol")), ", ")
     figures = [
         second_text(F.min("scheduled_at")).alias("execution_date"),
         seconds_between(F.min("scheduled_at"), F.max("written_at")).alias("duration_seconds"),
         *(_total("record_count", dataset).alias(f"{dataset}_count") for dataset in FILE_SCHEMAS),
         _total("record_count", *FILE_SCHEMAS).alias("total_extracted"),
-        F.when(symbol_list == "", "N/A").otherwise(symbol_list).alias("symbols"),
+        # A run's symbols all come from one file, which bounds the set.
+        symbol_list(F.collect_set("symbol")).alias("symbols"),
     ]
     return _stacked(parts).groupBy("run_id").agg(*figures)
 

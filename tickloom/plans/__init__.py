@@ -34,8 +34,10 @@ def named_queries() -> dict[str, Query]:
 
 def equivalent_sql(name: str) -> str | None:
     """A DuckDB statement over the input tables that gives the same rows as a query, if SQL can state them."""
-    folder = files(__name__) / "sql"
-    statement = folder / f"{name}.sql"
-    if not statement.is_file():
-        return None
-    return f"{(folder / 'shared_relations.sql').read_text()}SELECT * FROM (\n{statement.read_text()})"
+    statement = files(__name__) / "sql" / f"{name}.sql"
+    return over_shared_relations(statement.read_text()) if statement.is_file() else None
+
+
+def over_shared_relations(statement: str) -> str:
+    """A DuckDB statement, preceded by the definitions of the relations that those in ``sql`` build on."""
+    return f"{(files(__name__) / 'sql' / 'shared_relations.sql').read_text()}SELECT * FROM (\n{statement})"

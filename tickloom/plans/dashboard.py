@@ -105,6 +105,12 @@ def portfolio_allocation_by_asset_type(spark: SparkSession, folder: str) -> Data
     return portfolio.allocation(_lots(spark, folder), "asset_type")
 
 
+def portfolio_user_tab(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole portfolio tab of the user with the lowest id: holdings, both allocations and the key figures."""
+    lots = _lots(spark, folder)
+    return portfolio.user_tab(lots, lots.agg(F.min("user_id")).first()[0], AS_OF)
+
+
 def _of_listed_stocks(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return on_listed_stocks(read_table(spark, folder, table), read_table(spark, folder, "watchlist"))
 

@@ -1,13 +1,14 @@
 """Loads of a new warehouse, each returning what it stored."""
 
-from datetime import UTC, datetime, timedelta
+from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.functions.dates import day_of
-from tickloom.jobs.daily import run_daily
-from tickloom.jobs.feeds import CRYPTO_FEED, NEWS_FEED, STOCK_FEED, Feed, load_feed
+from tickloom.functions.dates import day_of, is_among
+from tickloom.jobs.catch_up import load_staged_runs
+from tickloom.jobs.daily import RUN_REPORTS, landed_run_dates, run_daily
+from tickloom.jobs.feeds import CRYPTO_FEED, NEWS_FEED, STOCK_FEED, Feed, load_feed, run_id
 from tickloom.jobs.loads import (
     CRYPTO,
     PORTFOLIO,
@@ -20,6 +21,7 @@ from tickloom.jobs.loads import (
     screen_extracts,
 )
 from tickloom.plans import AS_OF
+from tickloom.session import scratch_folder
 from tickloom.sources.tables import literal_rows, read_documents, read_table
 from tickloom.transforms.crypto import coin_quotes
 from tickloom.warehouse import Warehouse
@@ -56,6 +58,41 @@ def daily_run(spark: SparkSession, folder: str) -> DataFrame:
     return run_daily(folder, Warehouse.scratch(spark), AS_OF)
 
 
+def staged_daily_run(spark: SparkSession, folder: str) -> DataFrame:
+    """The daily job with CSV files between its stages, and the closing report that each run saved."""
+    warehouse = Warehouse.scratch(spark)
+    run_daily(folder, warehouse, AS_OF, stage_folder=scratch_folder(spark, "stages"))
+    return warehouse.read(RUN_REPORTS)
+
+
+def staged_files_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Take earlier runs' staged CSV files into the warehouse, and set records extracted against records stored."""
+    staged = read_table(spark, folder, "staged_files")
+    return load_staged_runs(staged, scratch_folder(spark, "transformed"), Warehouse.scratch(spark), AS_OF)
+
+
+def warehouse_compaction(spark: SparkSession, folder: str) -> DataFrame:
+    """The rows and files of each day of the price table after daily loads, a repeated load and compactions."""
+    warehouse, payloads = Warehouse.scratch(spark), read_documents(spark, folder, STOCK_FEED.source)
+    table = warehouse.table(STOCK_FEED.table)
+
+    def load(day: date) -> int:
+        return load_feed(STOCK_FEED, payloads.where(is_among("run_date", [day])), warehouse, run_id(day), AS_OF).loaded
+
+    fruitful = [day for day in landed_run_dates(spark, folder, [STOCK_FEED]) if load(day)]
+    table.compact()
+    if fruitful:
+        load(fruitful[0])
+    table.compact()
+    days = table.read().groupBy("date").agg(
+        F.count("*").alias("row_count"),
+        F.count_distinct("symbol").alias("symbols"),
+        F.count_distinct("load_id").alias("loads"),
+        F.sum("volume").alias("total_volume"),
+    )
+    return days.join(table.file_rows().groupBy("date").agg(F.count("*").alias("file_count")), "date")
+
+
 def daily_run_resume(spark: SparkSession, folder: str) -> DataFrame:
     """A load that stops after two tables, is restarted, and is then started once more, with its row counts."""
     warehouse, extracts = Warehouse.scratch(spark), read_extracts(spark, folder)

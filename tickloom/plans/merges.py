@@ -51,7 +51,7 @@ def news_incremental_merge(spark: SparkSession, folder: str) -> DataFrame:
     warehouse = Warehouse.scratch(spark)
     batches = split_at(read_table(spark, folder, "headlines"), "scraped_at", [MAY, JUNE])
     for number in (0, 1, 2, 2):
-        incremental.merge_headlines(batches[number], warehouse, f"batch-{number}")
+        incremental.merge_headlines(batches[number], warehouse)
     articles = warehouse.read(incremental.NEWS_ARTICLES)
     return articles.select("symbol", "title", "url", "source", "first_seen", "last_seen", "times_seen")
 

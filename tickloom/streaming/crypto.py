@@ -1,14 +1,16 @@
 """Streams of crypto quotes."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tickloom.functions.dates import utc_hour
+from tickloom.operators.skew import narrow_to_keys
 from tickloom.session import checkpoint
 from tickloom.streaming.runner import for_each_batch
 from tickloom.transforms.crypto import candles, coin_quotes, latest_quotes, market_quotes
 from tickloom.warehouse import Warehouse
-from tickloom.warehouse.specs import TableSpec, by_day
+from tickloom.warehouse.specs import Buckets, TableSpec, by_day
 
 STREAMED_QUOTES = TableSpec(
     "streamed_quotes",
@@ -21,6 +23,7 @@ QUOTE_BOARD = TableSpec(
     "quote_board",
     """crypto_id string, timestamp timestamp, price_usd double, market_cap double, volume_24h double,
     change_24h double""",
+    buckets=Buckets(("crypto_id",)),
 )
 CANDLE_TICKS = TableSpec(
     "candle_ticks",
@@ -31,6 +34,7 @@ HOURLY_CANDLES = TableSpec(
     "hourly_candles",
     "crypto_id string, hour_start timestamp, open double, high double, low double, close double, quote_count bigint",
     period=by_day("hour_start"),
+    buckets=Buckets(("crypto_id",), count=4),
 )
 
 
@@ -53,12 +57,15 @@ def maintain_board(quotes: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
 
 
 def maintain_candles(quotes: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
-    """Keep hourly candles current by rebuilding the days that a batch has quotes for."""
+    """Keep hourly candles current by rebuilding those that a batch has quotes for."""
+    key = ["crypto_id", "hour_start"]
 
     def refresh(batch: DataFrame, _: int) -> None:
         ticks = warehouse.table(CANDLE_TICKS)
-        touched = ticks.read(ticks.insert_new(batch, ["quote_id"], "quote_id").periods)
-        warehouse.table(HOURLY_CANDLES).refresh_periods(candles(touched, utc_hour("timestamp").alias("hour_start")))
+        days = ticks.read(ticks.insert_new(batch, ["quote_id"], "quote_id").periods)
+        stored, arrived = (rows.withColumn("hour_start", utc_hour("timestamp")) for rows in (days, batch))
+        touched = narrow_to_keys(stored, arrived, key, batch.count())
+        warehouse.table(HOURLY_CANDLES).upsert(checkpoint(candles(touched, F.col("hour_start"))), key)
 
     priced = market_quotes(quotes).select("quote_id", "timestamp", "crypto_id", "price_usd")
     return for_each_batch(priced, warehouse, HOURLY_CANDLES.name, refresh)

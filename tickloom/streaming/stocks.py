@@ -6,7 +6,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tickloom.jobs.feeds import STOCK_FEED, report_skipped
 from tickloom.jobs.incremental import STOCK_INDICATORS, first_version, refresh_indicators
-from tickloom.session import cached
+from tickloom.session import cached, checkpoint
 from tickloom.sources.stock_payloads import parse_stock_payloads, payload_bars
 from tickloom.sources.tables import on_all_cores
 from tickloom.streaming.runner import for_each_batch
@@ -26,9 +26,7 @@ EMITTED_BARS = TableSpec(
     "symbol string, date date, bar_id bigint, close double, volume bigint",
     period=by_month("date"),
 )
-BAR_VOLUMES = TableSpec(
-    "bar_volumes", "symbol string, date date, bar_id bigint, volume bigint", period=by_month("date")
-)
+BAR_VOLUMES = TableSpec("bar_volumes", "symbol string, date date, bar_id bigint, volume bigint", period=BY_DATE)
 DAILY_VOLUME = TableSpec(
     "daily_volume",
     "date date, total_volume bigint, symbols bigint, top_symbol string, top_volume bigint",
@@ -80,7 +78,7 @@ def maintain_daily_volume(bars: DataFrame, warehouse: Warehouse) -> DataStreamWr
             F.min_by("symbol", F.struct(-F.col("volume"), "symbol")).alias("top_symbol"),
             F.max("volume").alias("top_volume"),
         )
-        warehouse.table(DAILY_VOLUME).refresh_periods(totals)
+        warehouse.table(DAILY_VOLUME).upsert(checkpoint(totals), ["date"])
 
     valid = valid_bars(bars).select(*BAR_KEY, "bar_id", "volume")
     return for_each_batch(valid, warehouse, DAILY_VOLUME.name, refresh)

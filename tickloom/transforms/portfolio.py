@@ -34,7 +34,8 @@ def transform_portfolio(holdings: DataFrame, as_of: datetime) -> DataFrame:
 def exact_lots(holdings: DataFrame) -> DataFrame:
     """The complete lots with decimal amounts and ``cost_basis``, whose sums do not depend on their order.
 
-    Takes the relational snapshot or the portfolio table, which stores the amounts as doubles.
+    Takes the relational snapshot or the portfolio table, which stores the amounts as doubles. An amount
+    that its relational type cannot hold is an error.
     """
     complete, _ = split_required(holdings, LOT_REQUIRED)
     quantity, price = _as_decimal("quantity", places=8), _as_decimal("purchase_price", places=2)
@@ -52,4 +53,6 @@ def valid_trades(transactions: DataFrame) -> DataFrame:
 def _as_decimal(amount: str, places: int) -> Column:
     """An amount in its relational type, whose very largest values lie just outside it as doubles."""
     kind, largest = f"decimal(18,{places})", Decimal(10**18 - 1).scaleb(-places)
-    return F.coalesce(F.col(amount).try_cast(kind), (F.sign(amount).cast("int") * largest).cast(kind))
+    at_limit = F.when(F.abs(amount) == float(largest), (F.sign(amount).cast("int") * largest).cast(kind))
+    beyond = F.when(F.col(amount).isNotNull(), F.raise_error(f"A {amount} is too large for {kind}"))
+    return F.coalesce(F.col(amount).try_cast(kind), at_limit, beyond)

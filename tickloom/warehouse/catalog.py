@@ -1,7 +1,7 @@
 """The warehouse as a whole: set-up, SQL access and row counts."""
 
-import threading
-from collections.abc import Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import ExitStack, contextmanager
 from functools import reduce
 from typing import Any
 
@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickloom.session import scratch_folder
-from tickloom.warehouse.specs import CORE_TABLES, DATA_TABLES, TableSpec
+from tickloom.warehouse.files import Files, file_name
+from tickloom.warehouse.specs import CORE_TABLES, DATA_TABLES, LOAD_ID, TableSpec
 from tickloom.warehouse.table import Table
 
 
@@ -19,7 +20,8 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
         self.root = root.rstrip("/")
-        self._creating = threading.Lock()
+        self._files = Files(spark, self.root)
+        self._tables: dict[TableSpec, Table] = {}
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Warehouse":
@@ -34,8 +36,30 @@ class Warehouse:
 
     def table(self, spec: TableSpec) -> Table:
         """A table, ready to be written; it is created if absent."""
-        with self._creating:
-            return Table(self.spark, self.root, spec).open()
+        return self._tables.setdefault(spec, Table(self.spark, self.root, spec)).open()
+
+    @contextmanager
+    def loading(self, run_ids: Iterable[str]) -> Iterator[None]:
+        """Mark runs as unfinished until a block that loads them succeeds.
+
+        A run's rows are those whose load id is the run id, or begins with it and a slash.
+        """
+        with ExitStack() as markers:
+            for run_id in run_ids:
+                markers.enter_context(self._files.marker(f"{self.root}/_runs/{file_name(run_id)}.unfinished"))
+            yield
+
+    def scan_finished(self, specs: Iterable[TableSpec]) -> list[DataFrame]:
+        """A :meth:`scan` of each table, without the rows that runs have appended which are still going or stopped."""
+
+        def unfinished() -> list[str]:
+            markers = self._files.glob(f"{self.root}/_runs/*.unfinished")
+            return [marker.rpartition("/")[2].removesuffix(".unfinished") for marker in markers]
+
+        before = unfinished()
+        scans = {spec: self.scan(spec) for spec in specs}
+        finished = ~F.substring_index(LOAD_ID, "/", 1).isin(before + unfinished())
+        return [rows.where(finished) if spec.per_load else rows for spec, rows in scans.items()]
 
     def read(self, spec: TableSpec) -> DataFrame:
         """A table's rows and own columns. Reading changes nothing, and an absent table has no rows."""
@@ -43,7 +67,7 @@ class Warehouse:
         return table.read().to(table.schema)
 
     def scan(self, spec: TableSpec) -> DataFrame:
-        """As :meth:`read`, but with the partition columns, a filter on which skips whole folders."""
+        """As :meth:`read`, but with the load and partition columns; a filter on the latter skips whole folders."""
         return Table(self.spark, self.root, spec).read()
 
     def row_count(self, spec: TableSpec) -> int:
@@ -54,7 +78,7 @@ class Warehouse:
         """Run a statement over the five core tables, which become temporary views under their names.
 
         ``parameters`` are bound to the ``:name`` markers as values, never pasted into the text.
-        The views include the partition columns.
+        The views include the load and partition columns.
         """
         for spec in CORE_TABLES:
             self.scan(spec).createOrReplaceTempView(spec.name)

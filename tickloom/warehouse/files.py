@@ -1,5 +1,6 @@
 """Small files on whichever Hadoop file system a path names."""
 
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
@@ -7,6 +8,13 @@ from contextlib import closing, contextmanager
 from pyspark.sql import SparkSession
 
 
+def file_name(load_id: str) -> str:
+    """A load id, checked to be fit for a file's name."""
+    if not re.fullmatch(r"[A-Za-z0-9._+-]+", load_id):
+        raise ValueError(f"A load id takes letters, digits and . _ + - only: {load_id!r}")
+    return load_id
+
+
 class Files:
     """The few file operations that DataFrame readers and writers do not offer."""
 
@@ -27,6 +35,10 @@ class Files:
         """Create a folder and its parents where they are absent."""
         self._system.mkdirs(self._path(path))
 
+    def touch(self, path: str) -> bool:
+        """Create an empty file unless it exists, and tell whether it is new."""
+        return self._system.createNewFile(self._path(path))
+
     def read_text(self, path: str) -> str:
         """The whole content of a small file."""
         with closing(self._system.open(self._path(path))) as stream:
@@ -49,7 +61,7 @@ class Files:
 
     @contextmanager
     def marker(self, path: str) -> Iterator[None]:
-        """A new, empty file that is removed when the block succeeds, and so tells of one that did not."""
-        self._system.create(self._path(path), False).close()
+        """An empty file, made for a block and removed when that succeeds, which so tells of one that did not."""
+        self._system.create(self._path(path), True).close()
         yield
         self._system.delete(self._path(path), False)

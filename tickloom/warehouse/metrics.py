@@ -4,13 +4,14 @@ from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickloom.functions.dates import day_of
 from tickloom.operators.picking import top_per_key
 from tickloom.sources.tables import literal_rows
 from tickloom.warehouse.catalog import Warehouse
-from tickloom.warehouse.specs import DATA_TABLES, PIPELINE_METRICS
+from tickloom.warehouse.specs import LOAD_ID, PIPELINE_METRICS
 
 SUCCESS = "SUCCESS"
 FAILED = "FAILED"
@@ -31,18 +32,29 @@ class LoadEntry:
     status: str = SUCCESS
     error_message: str | None = None
 
+    @property
+    def load_id(self) -> str:
+        """What the entry shares with those that it takes the place of."""
+        return f"{self.pipeline_run_id}.{self.table_name}.{day_of(self.run_timestamp)}"
+
+
+def entry_rows(spark: SparkSession, entries: Sequence[LoadEntry]) -> DataFrame:
+    """Entries as rows of the log."""
+    records = [{**asdict(entry), LOAD_ID: entry.load_id} for entry in entries]
+    return literal_rows(spark, records, f"{PIPELINE_METRICS.columns}, {LOAD_ID} string")
+
 
 def log_loads(warehouse: Warehouse, entries: Sequence[LoadEntry]) -> None:
-    """Append entries to the log. A retry on the same day takes the place of the earlier entry."""
-    rows = literal_rows(warehouse.spark, [asdict(entry) for entry in entries], PIPELINE_METRICS.columns)
-    warehouse.table(PIPELINE_METRICS).append(rows, F.concat_ws(".", "pipeline_run_id", "table_name"))
+    """Append entries to the log, as one file. A retry on the same day takes the place of the earlier entry."""
+    rows = entry_rows(warehouse.spark, entries)
+    warehouse.table(PIPELINE_METRICS).append(rows, [entry.load_id for entry in entries])
 
 
 def logged_loads(warehouse: Warehouse, run_ids: Sequence[str]) -> DataFrame:
     """The entry that stands for each table of the given runs: its success, or else its latest failure."""
-    loads = [f"{run_id}.{spec.name}" for run_id in run_ids for spec in DATA_TABLES]
+    entries = warehouse.table(PIPELINE_METRICS).read().where(F.col("pipeline_run_id").isin(list(run_ids)))
     order = [F.col("status") != SUCCESS, F.desc("run_timestamp")]
-    return top_per_key(warehouse.table(PIPELINE_METRICS).read(loads), ["pipeline_run_id", "table_name"], order)
+    return top_per_key(entries, ["pipeline_run_id", "table_name"], order)
 
 
 def finished_loads(warehouse: Warehouse, run_ids: Sequence[str]) -> set[tuple[str, str]]:

@@ -3,13 +3,17 @@
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, DateType, IntegerType, StringType
 
 from tickloom.functions.dates import utc_day
 from tickloom.functions.labels import KEYWORD_FLAGS
 from tickloom.transforms.portfolio import LOT_REQUIRED
 
+LOAD_ID = "load_id"
+BUCKET = "bucket"
+
 
 @dataclass(frozen=True)
 class Period:
@@ -32,12 +36,24 @@ def by_month(day: str) -> Period:
     return Period("month", lambda: F.trunc(day, "month"))
 
 
+@dataclass(frozen=True)
+class Buckets:
+    """A further split of each period by a hash of some columns, so that a change to one row rewrites little."""
+
+    columns: tuple[str, ...]
+    count: int = 16
+
+    def derive(self) -> Column:
+        """The bucket of a row."""
+        return F.pmod(F.hash(*self.columns), F.lit(self.count))
+
+
 @dataclass(frozen=True)
 class TableSpec:
     """A table's name, columns (as DDL), required columns and partitioning.
 
-    A ``per_load`` table keeps each load in a partition of its own, above the periods, so that a
-    load can be repeated without doubling rows. Other tables are maintained by key, or replaced.
+    A ``per_load`` table stores with each row the load that it came with, so that a load can be
+    repeated without doubling rows. Other tables are maintained by key, or replaced.
     Files are sorted by ``sort_by``, so that a filter on those columns skips most row groups.
     """
 
@@ -47,6 +63,20 @@ class TableSpec:
     period: Period | None = None
     per_load: bool = False
     sort_by: tuple[str, ...] = ()
+    buckets: Buckets | None = None
+
+    @property
+    def partitions(self) -> dict[str, DataType]:
+        """The partition columns. A per-load table without a period is partitioned by load."""
+        by_load = {LOAD_ID: StringType()} if self.per_load else {}
+        by_bucket = {BUCKET: IntegerType()} if self.buckets else {}
+        return ({self.period.column: DateType()} if self.period else by_load) | by_bucket
+
+    def with_partitions(self, rows: DataFrame) -> DataFrame:
+        """Add each row's period and bucket, where the table has them."""
+        if self.period:
+            rows = rows.withColumn(self.period.column, self.period.derive())
+        return rows.withColumn(BUCKET, self.buckets.derive()) if self.buckets else rows
 
 
 STOCK_PRICES = TableSpec(

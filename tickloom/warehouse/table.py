@@ -1,32 +1,39 @@
 """One warehouse table and the ways to load it. Every one of them can be repeated after a failure.
 
-A table is a plain Parquet folder that any tool can read. Its schema and its staged rewrites lie
-beside it, under ``_tables/NAME``. A table takes one writer at a time, or one per load if it is
-kept per load.
+A table is a plain Parquet folder that any tool can read. Its schema, its staged rewrites and the
+names of the loads it has seen lie beside it, under ``_tables/NAME``. A table takes one writing
+application at a time.
 """
 
 import json
 import logging
-import re
+import math
 import secrets
-from collections.abc import Sequence
+import threading
+from collections.abc import Collection, Mapping, Sequence
 from datetime import date
 from typing import Literal, NamedTuple
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StringType, StructField, StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from tickloom.operators.picking import top_per_key
-from tickloom.operators.skew import narrow_to_keys
-from tickloom.session import default_settings
-from tickloom.warehouse.files import Files
-from tickloom.warehouse.specs import TableSpec
-
-LOAD_ID = "load_id"
+from tickloom.operators.skew import keep_listed, narrow_to_keys, scatter, without_keys
+from tickloom.session import checkpoint, default_settings
+from tickloom.sources.tables import literal_rows
+from tickloom.warehouse.files import Files, file_name
+from tickloom.warehouse.specs import LOAD_ID, TableSpec
 
 # What a load does with columns that the table does not have.
 NewColumns = Literal["add", "drop", "refuse"]
+# One load by its name; or several, by their names or as a table of them, told apart by the rows' ``load_id``.
+Loads = str | Sequence[str] | DataFrame
+# Whether a write adds to its partitions, takes their place, or takes that of the whole table.
+_Mode = Literal["append", "overwrite", "replace"]
+
+# What compaction fills a file up to.
+ROWS_PER_FILE = 4_000_000
 
 _WRITE_SETTINGS = {
     # Unlike the default encoding, this one lets readers skip row groups by time.
@@ -34,10 +41,16 @@ _WRITE_SETTINGS = {
     # A small load over many days is bound by creating files, so it should still use all cores.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "8k",
 }
+# The folder, relative to the table, that stands for all of it.
+_WHOLE_TABLE = ""
 
 log = logging.getLogger(__name__)
 
 
+class UnfinishedRewrite(RuntimeError):
+    """A table cannot be read now, because some of its rows are being replaced."""
+
+
 class Change(NamedTuple):
     """How many rows a batch added or replaced, and all the periods it had rows for."""
 
@@ -45,8 +58,17 @@ class Change(NamedTuple):
     periods: list[date]
 
 
+class _Batch(NamedTuple):
+    """Rows to merge by key. The calendar and the number of buckets bound their periods and folders."""
+
+    rows: DataFrame
+    size: int
+    periods: list[date]
+    folders: list[str]
+
+
 class Table:
-    """A table of the warehouse at ``root``."""
+    """A table of the warehouse at ``root``. Threads that share it may append at the same time."""
 
     def __init__(self, spark: SparkSession, root: str, spec: TableSpec) -> None:
         self.spark = spark
@@ -54,21 +76,18 @@ class Table:
         self.path = f"{root}/{spec.name}"
         self._notes = f"{root}/_tables/{spec.name}"
         self._files = Files(spark, root)
-        self._partitions = {LOAD_ID: StringType()} if spec.per_load else {}
-        if spec.period:
-            self._partitions[spec.period.column] = DateType()
+        self._appending = threading.Lock()
 
     def open(self) -> "Table":
         """Get ready to write: create the table if it is absent, and finish a rewrite that was stopped."""
-        if not self._schema_files():
-            if self._files.exists(f"{self.path}/*"):
-                raise FileExistsError(f"{self.path} holds files but is not a table of this warehouse.")
-            self._files.make_folder(self.path)
-            self._save_schema(self.schema)
-        for marker in self._files.glob(f"{self._notes}/staged/*/_READY"):
-            staged = marker.removesuffix("/_READY")
-            if not self._files.exists(f"{staged}/_RECOVERED"):
-                self._write(self.spark.read.parquet(staged), "overwrite")
+        with self._appending:
+            if not self._schema_files():
+                if self._files.exists(f"{self.path}/*"):
+                    raise FileExistsError(f"{self.path} holds files but is not a table of this warehouse.")
+                self._files.make_folder(self.path)
+                self._save_schema(self.schema)
+            for staged in self._unfinished_rewrites():
+                self._publish(staged)
                 self._files.write_text(f"{staged}/_RECOVERED")
         return self
 
@@ -81,93 +100,166 @@ class Table:
         return StructType.fromJson(json.loads(self._files.read_text(versions[-1])))
 
     def read(self, only: Sequence[str | date] | None = None) -> DataFrame:
-        """The stored rows with their partition columns. Files written later are not seen.
+        """The stored rows with their load and partition columns. Files written later are not seen.
 
-        ``only`` lists the load ids of a per-load table, or the periods of another, to read;
-        no other folder is even listed. An unpartitioned table is always read whole.
+        ``only`` lists the load ids of a per-load table, or the periods of another, to read. A table is never
+        read half replaced: while a rewrite runs, or until :meth:`open` finishes one that stopped, this raises.
         """
-        schema = self.schema
-        for name, kind in self._partitions.items():
-            if name not in schema.names:
-                schema.add(name, kind)
-        pattern = self.path
-        if only is not None and self._partitions:
-            pattern += f"/{next(iter(self._partitions))}={{{','.join(map(_folder_name, only))}}}"
-        folders = self._files.glob(pattern)
-        if not folders:
-            return self.spark.range(0).limit(0).drop("id").to(schema)
-        # By default Spark would start one task per folder just to list it.
-        cores = str(self.spark.sparkContext.defaultParallelism)
-        with default_settings(self.spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores}):
-            rows = self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
-        return rows.to(schema)
+        if only is not None and self.spec.per_load:
+            return self.read().where(F.col(LOAD_ID).isin(list(only)))
+        if only is not None and self.spec.period:
+            return self._read([f"{self.spec.period.column}={period}" for period in only])
+        return self._read([_WHOLE_TABLE])
 
-    def append(
-        self, rows: DataFrame, load_id: str | Column | None = None, new_columns: NewColumns = "add"
-    ) -> int:
+    def append(self, rows: DataFrame, loads: Loads | None = None, new_columns: NewColumns = "add") -> int:
         """Add rows and return their number. New columns extend the schema; earlier files stay as they are.
 
-        A per-load table needs the ``load_id``, as a name or as a column if the rows belong to several
-        loads. Repeating a load then overwrites, period by period, what an earlier attempt left.
+        A per-load table needs the ``loads``. All that earlier attempts at them stored is taken out first, also
+        if they have no rows now. A name that was never used spares that search; a table of names does not.
         """
-        if self.spec.per_load == (load_id is None):
-            raise ValueError(f"{self.spec.name} {'needs a' if self.spec.per_load else 'takes no'} load id.")
-        if self.spec.per_load:
-            rows = rows.withColumn(LOAD_ID, F.lit(_folder_name(load_id)) if isinstance(load_id, str) else load_id)
-        rows = self.open()._conformed(rows, new_columns)
-        count = self._write(rows, "overwrite" if self.spec.per_load else "append")
-        added = self._new_fields(rows)
-        if count and added:
-            self._save_schema(StructType([*self.schema, *added]))
-        return count
-
-    def replace(self, rows: DataFrame, allow_empty: bool = False) -> int:
-        """Replace the contents of an unpartitioned table and return the number of rows.
+        rows = self.open()._conformed(self._with_load(rows, loads), new_columns)
+        with self._appending:
+            if added := self._new_fields(rows):
+                self._save_schema(StructType([*self.schema, *added]))
+            if isinstance(loads, DataFrame):
+                self._withdraw(loads.toDF(LOAD_ID))
+            elif loads is not None and (repeated := self._register([loads] if isinstance(loads, str) else loads)):
+                self._withdraw(literal_rows(self.spark, [{LOAD_ID: name} for name in repeated], f"{LOAD_ID} string"))
+            return self._write(rows, "append")
+
+    def replace(self, rows: DataFrame, load_id: str | None = None, allow_empty: bool = False) -> int:
+        """Replace the whole contents, in every period, and return the number of rows.
 
         An empty extract more often means a failed source than an emptied one, so it leaves the
         table as it is unless ``allow_empty`` is set.
         """
-        if self._partitions:
-            raise ValueError(f"{self.spec.name} is partitioned and cannot be replaced as a whole.")
-        return self._rewrite(self.open()._conformed(rows).withColumn("_new", F.lit(True)), allow_empty)
+        rows = self.open()._conformed(self._with_load(rows, load_id))
+        self._register([load_id] if load_id else [])
+        return self._rewrite(rows, [_WHOLE_TABLE], allow_empty)
 
     def insert_new(self, rows: DataFrame, keys: Sequence[str], row_id: str) -> Change:
         """Append the row with the lowest ``row_id`` of each key that the table lacks; nulls are equal.
 
-        Only the batch's periods are searched, so a key must determine its period. A small batch
+        Only the batch's partitions are searched, so a key must determine its partition. A small batch
         shuffles no stored keys but its own. It is read more than once, so checkpoint it if it is costly.
         """
-        batch, periods, size = self._keyed_batch(rows)
-        stored = narrow_to_keys(self.read(periods).select(*keys), batch, keys, size)
-        firsts = top_per_key(_versions(stored, batch), keys, ["_new", row_id])
-        return Change(self._write(firsts.where("_new").drop("_new"), "append"), periods)
+        batch = self._keyed_batch(rows)
+        stored = narrow_to_keys(self._read(batch.folders).select(*keys), batch.rows, keys, batch.size)
+        firsts = top_per_key(_versions(stored, batch.rows), keys, ["_new", row_id])
+        return Change(self._write(firsts.where("_new").drop("_new"), "append"), batch.periods)
 
     def upsert(self, rows: DataFrame, keys: Sequence[str], prefer: Sequence[Column] = ()) -> Change:
         """Keep one row per key: the first in ``prefer`` order, or without an order the batch's.
 
-        Only periods in which a row of the batch wins are rewritten, so a replayed batch with an
-        order changes no file of the table. As in :meth:`insert_new`, a key must determine its
-        period and the batch is read more than once.
+        Only the partitions in which a stored row gives way to a different one are rewritten. Elsewhere new keys
+        are appended, and a replayed batch changes no file. As in :meth:`insert_new`, a key must determine its
+        partition and the batch is read more than once.
         """
-        batch, periods, size = self._keyed_batch(rows)
-        if not size:
-            return Change(0, periods)
-        stored = self.read(periods)
-        winners = top_per_key(_versions(stored, batch), keys, [*prefer, "_new"] if prefer else [F.desc("_new")])
+        batch = self._keyed_batch(rows)
+        if not batch.size:
+            return Change(0, batch.periods)
+        stored = self._read(batch.folders)
         if not stored.inputFiles():
-            return Change(self._write(winners.drop("_new"), "append"), periods)
-        return Change(self._rewrite(winners), periods)
+            return Change(self._write(top_per_key(batch.rows, keys, prefer or keys), "append"), batch.periods)
+
+        found = Observation()
+        winners = _winners(narrow_to_keys(stored, batch.rows, keys, batch.size), batch.rows, keys, prefer)
+        winners = checkpoint(
+            winners.observe(
+                found,
+                F.count("*").alias("rows"),
+                F.collect_set(self._folder()).alias("changed"),
+                F.collect_set(F.when(F.col("_replaces"), self._folder())).alias("outdated"),
+            ).drop("_replaces")
+        )
+        # Stored rows go first. If the rest is then cut short, a replay of the batch finds just that missing.
+        if outdated := found.get["outdated"]:
+            staying = without_keys(self._read(outdated), winners.select(*keys))
+            self._rewrite(staying.unionByName(winners.where(self._folder().isin(outdated))), outdated)
+        if len(found.get["changed"]) > len(outdated):
+            self._write(winners.where(~self._folder().isin(outdated)), "append")
+        return Change(found.get["rows"], batch.periods)
 
     def refresh_periods(self, rows: DataFrame) -> int:
         """Overwrite the periods that ``rows`` cover, for tables that can be derived again from others."""
-        return self._write(self.open()._conformed(rows), "overwrite")
+        return self._rewrite(self.open()._conformed(rows), [])
+
+    def file_rows(self) -> DataFrame:
+        """Every data file that holds rows: its partition columns, its path as ``file``, and its ``rows``."""
+        self._check_settled()
+        files = self._scan([self.path]).groupBy(*self.spec.partitions, F.col("_metadata.file_path").alias("file"))
+        return files.agg(F.count("*").alias("rows"))
+
+    def compact(self) -> int:
+        """Merge the files of every partition that has more than its rows need, and return the number of those.
+
+        No row changes, other partitions are left as they are, and a compaction that stops loses nothing.
+        """
+        folders = self.open().file_rows().groupBy(self._folder()).agg(F.count("*"), F.sum("rows")).collect()
+        needed = {folder: math.ceil(rows / ROWS_PER_FILE) for folder, _, rows in folders}
+        crowded = {folder: needed[folder] for folder, files, _ in folders if files > needed[folder]}
+        if crowded:
+            self._rewrite(self._read(crowded), crowded, files=crowded)
+        return len(crowded)
+
+    def _read(self, folders: Collection[str]) -> DataFrame:
+        """The rows of some partitions; no other folder is even listed."""
+        self._check_settled()
+        found = [path for folder in folders if self._files.exists(path := f"{self.path}/{folder}")]
+        rows = self._scan(found) if found else self.spark.range(0).limit(0).drop("id")
+        self._check_settled()
+        return rows.to(self._stored_schema())
+
+    def _scan(self, paths: Sequence[str]) -> DataFrame:
+        # By default Spark would start one task per folder just to list it.
+        cores = str(self.spark.sparkContext.defaultParallelism)
+        with default_settings(self.spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores}):
+            return self.spark.read.schema(self._stored_schema()).option("basePath", self.path).parquet(*paths)
+
+    def _stored_schema(self) -> StructType:
+        schema = self.schema
+        if self.spec.per_load:
+            schema.add(LOAD_ID, StringType())
+        for name, kind in self.spec.partitions.items():
+            if name not in schema.names:
+                schema.add(name, kind)
+        return schema
+
+    def _folder(self) -> Column:
+        """The folder of a row's partition, as Spark names it."""
+        null = F.lit("__HIVE_DEFAULT_PARTITION__")
+        values = {name: F.coalesce(F.col(name).cast("string"), null) for name in self.spec.partitions}
+        return F.concat_ws("/", *(F.concat(F.lit(f"{name}="), value) for name, value in values.items()))
+
+    def _unfinished_rewrites(self) -> list[str]:
+        ready = (marker.removesuffix("/_READY") for marker in self._files.glob(f"{self._notes}/staged/*/_READY"))
+        return [staged for staged in ready if not self._files.exists(f"{staged}/_RECOVERED")]
+
+    def _check_settled(self) -> None:
+        if self._unfinished_rewrites():
+            raise UnfinishedRewrite(f"{self.spec.name} is being rewritten. If that job has stopped, run it again.")
+
+    def _with_load(self, rows: DataFrame, loads: Loads | None) -> DataFrame:
+        if self.spec.per_load == (loads is None):
+            raise ValueError(f"{self.spec.name} {'needs a' if self.spec.per_load else 'takes no'} load id.")
+        return rows.withColumn(LOAD_ID, F.lit(loads)) if isinstance(loads, str) else rows
+
+    def _register(self, loads: Sequence[str]) -> list[str]:
+        """Note that these loads are about to write, and return those that were noted before."""
+        return [name for name in loads if not self._files.touch(f"{self._notes}/loads/{file_name(name)}.begun")]
+
+    def _withdraw(self, loads: DataFrame) -> None:
+        """Rewrite, without them, the partitions that hold rows of these loads."""
+        held = self.read().select(LOAD_ID, self._folder().alias("folder")).distinct()
+        if folders := keep_listed(held, LOAD_ID, loads).agg(F.collect_set("folder")).first()[0]:
+            self._rewrite(without_keys(self._read(folders), loads), folders)
 
     def _new_fields(self, rows: DataFrame) -> list[StructField]:
-        known = {*self.schema.names, *self._partitions}
+        known = self._stored_schema().names
         return [StructField(field.name, field.dataType) for field in rows.schema if field.name not in known]
 
     def _conformed(self, rows: DataFrame, new_columns: NewColumns = "refuse") -> DataFrame:
-        """The rows in the table's types, with their period. A null in a required column fails the load."""
+        """The rows in the table's types, with their partition. A null in a required column fails the load."""
         added = [] if new_columns == "drop" else self._new_fields(rows)
         if added and new_columns == "refuse":
             names = [field.name for field in added]
@@ -176,54 +268,73 @@ class Table:
         checks = {
             name: F.coalesce(name, F.raise_error(f"{self.spec.name}.{name} is required")) for name in self.spec.required
         }
-        typed = rows.to(StructType([*self.schema, *added, *load_id])).withColumns(checks)
-        return typed.withColumn(self.spec.period.column, self.spec.period.derive()) if self.spec.period else typed
+        return self.spec.with_partitions(rows.to(StructType([*self.schema, *added, *load_id])).withColumns(checks))
 
-    def _keyed_batch(self, rows: DataFrame) -> tuple[DataFrame, list[date], int]:
-        """A batch to merge by key, its distinct periods, which the calendar bounds, and its number of rows."""
+    def _keyed_batch(self, rows: DataFrame) -> _Batch:
         if self.spec.per_load:
             raise ValueError(f"{self.spec.name} is kept per load and cannot be maintained by key.")
-        batch = self.open()._conformed(rows)
-        if not self.spec.period:
-            return batch, [], batch.count()
-        sizes = dict(batch.groupBy(self.spec.period.column).count().collect())
-        if None in sizes:
+        rows = self.open()._conformed(rows)
+        parts = rows.groupBy(self._folder().alias("_folder"), *self.spec.partitions).count().collect()
+        periods = {part[self.spec.period.column] for part in parts} if self.spec.period else set()
+        if None in periods:
             raise ValueError(f"Every row of {self.spec.name} needs a {self.spec.period.column}.")
-        return batch, sorted(sizes), sum(sizes.values())
-
-    def _write(self, rows: DataFrame, mode: str) -> int:
-        """Write few, large files: the rebalance gathers each period and splits the oversized ones."""
-        if self.spec.period:
-            rows = rows.hint("rebalance", *self._partitions)
+        return _Batch(rows, sum(part["count"] for part in parts), sorted(periods), [part["_folder"] for part in parts])
+
+    def _write(self, rows: DataFrame, mode: _Mode, files: Mapping[str, int] | None = None) -> int:
+        """Write few, large files: gather each partition, and split the oversized ones or as ``files`` says."""
+        partitions = list(self.spec.partitions)
+        if files:
+            shares = [{"_folder": folder, "_files": count} for folder, count in files.items()]
+            shares = F.broadcast(literal_rows(self.spark, shares, "_folder string, _files int"))
+            dealt = rows.withColumns({"_folder": self._folder(), "_lot": scatter(rows)}).join(shares, "_folder")
+            rows = dealt.repartition("_folder", F.pmod("_lot", "_files")).select(*rows.columns)
+        elif partitions not in ([], [LOAD_ID]):
+            rows = rows.hint("rebalance", *partitions)
         written = Observation()
         rows = rows.observe(written, F.count("*").alias("rows"))
         if self.spec.sort_by:
-            rows = rows.sortWithinPartitions(*self._partitions, *self.spec.sort_by)
-        writer = rows.write.mode(mode).option("partitionOverwriteMode", "dynamic")
+            rows = rows.sortWithinPartitions(*partitions, *self.spec.sort_by)
+        writer = rows.write.mode("append" if mode == "append" else "overwrite")
+        writer = writer.option("partitionOverwriteMode", "static" if mode == "replace" else "dynamic")
         # Under the default attempt id, the commit would also take in files that a killed write left behind.
         writer = writer.option("mapreduce.job.application.attempt.id", secrets.randbits(31))
         with default_settings(rows.sparkSession, _WRITE_SETTINGS):
-            writer.partitionBy(*self._partitions).parquet(self.path)
+            writer.partitionBy(*partitions).parquet(self.path)
         log.info("Wrote %d rows to %s", written.get["rows"], self.spec.name)
         return written.get["rows"]
 
-    def _rewrite(self, rows: DataFrame, even_unchanged: bool = False) -> int:
-        """Overwrite the periods, or the unpartitioned table, in which ``rows`` has a ``_new`` row.
+    def _rewrite(
+        self,
+        rows: DataFrame,
+        folders: Collection[str],
+        allow_empty: bool = True,
+        files: Mapping[str, int] | None = None,
+    ) -> int:
+        """Make ``rows`` the whole contents of their partitions and of ``folders``.
 
-        The new contents are staged in full before the old ones are touched. If the overwrite then
-        stops halfway, :meth:`open` repeats it from that copy, so no stored row is lost.
+        They are staged in full before the old ones are touched. If the overwrite then stops halfway,
+        :meth:`open` repeats it from that copy, so no stored row is lost.
         """
-        period = F.unix_date(self.spec.period.column) if self.spec.period else F.lit(0)
-        new = Observation()
-        figures = F.count_if("_new").alias("rows"), F.collect_set(F.when(F.col("_new"), period)).alias("periods")
-        contents = rows.observe(new, *figures).drop("_new")
+        seen = Observation()
+        contents = rows.observe(seen, F.count("*").alias("rows"), F.collect_set(self._folder()).alias("folders"))
         with self._files.staging_folder(f"{self._notes}/staged") as staged:
             contents.write.parquet(staged)
-            if new.get["rows"] or even_unchanged:
-                copy = self.spark.read.schema(contents.schema).parquet(staged)
+            if seen.get["rows"] or allow_empty:
+                self._files.write_text(f"{staged}/_EMPTIED", json.dumps(list(set(folders) - set(seen.get["folders"]))))
                 with self._files.marker(f"{staged}/_READY"):
-                    self._write(copy.where(period.isin(new.get["periods"])), "overwrite")
-        return new.get["rows"]
+                    self._publish(staged, files)
+        return seen.get["rows"]
+
+    def _publish(self, staged: str, files: Mapping[str, int] | None = None) -> None:
+        """Overwrite the partitions of the staged rows, and leave no other rows in the folders noted beside them."""
+        rows = self.spark.read.schema(self._stored_schema()).parquet(staged)
+        emptied = json.loads(self._files.read_text(f"{staged}/_EMPTIED"))
+        if _WHOLE_TABLE in emptied:
+            self._write(rows, "replace")
+            return
+        for folder in emptied:
+            rows.limit(0).drop(*self.spec.partitions).write.mode("overwrite").parquet(f"{self.path}/{folder}")
+        self._write(rows, "overwrite", files)
 
     def _schema_files(self) -> list[str]:
         return self._files.glob(f"{self._notes}/schema-*.json")
@@ -238,7 +349,11 @@ def _versions(stored: DataFrame, batch: DataFrame) -> DataFrame:
     return batch.withColumn("_new", F.lit(True)).unionByName(old, allowMissingColumns=True)
 
 
-def _folder_name(value: str | date) -> str:
-    if not re.fullmatch(r"[A-Za-z0-9._+-]+", str(value)):
-        raise ValueError(f"A load id takes letters, digits and . _ + - only: {value!r}")
-    return str(value)
+def _winners(stored: DataFrame, batch: DataFrame, keys: Sequence[str], prefer: Sequence[Column]) -> DataFrame:
+    """The rows of a batch that change the table, and whether each ``_replaces`` a stored one."""
+    pairs = _versions(stored, top_per_key(batch, keys, prefer or keys))
+    best_first = Window.partitionBy(*keys).orderBy(*prefer, F.asc("_new") if prefer else F.desc("_new"))
+    values = F.struct(*batch.columns)
+    ranked = pairs.withColumns({"_place": F.row_number().over(best_first), "_beaten": F.lead(values).over(best_first)})
+    changed = ranked.where((F.col("_place") == 1) & F.col("_new") & ~values.eqNullSafe(F.col("_beaten")))
+    return changed.select(*batch.columns, F.col("_beaten").isNotNull().alias("_replaces"))
