@@ -3,7 +3,7 @@
 Pieces are dealt at random into shards of a bounded size, and each shard is packed by best-fit decreasing
 (Ding et al., "Fewer truncations improve language modeling", 2024) under two conflict rules: a sequence
 never holds two pieces of one duplicate cluster, nor more than so many pieces of one source.
-Pieces that have a duplicate in their shard go first, while there are still many bins to choose from.
+The pieces with many conflicts go first, so that the others can fill the room that they have to leave.
 """
 
 from bisect import bisect_left, insort
@@ -22,6 +22,8 @@ from tickloom.llm.lineage import settle_measured
 
 # Best-fit wastes about one bin for each shard, which at this size is less than a thousandth.
 SHARD_PIECES = 8192
+# A source with more than this share of a shard's pieces often meets its limit.
+_DOMINANT_SHARE = 0.2
 
 _DOCUMENT = ["doc_id", "source", "cluster", "tokens"]
 _PACKED = """bin_id bigint, bin_offset bigint, doc_id bigint, copy bigint, piece bigint, doc_offset bigint,
@@ -74,10 +76,14 @@ def pack_documents(documents: DataFrame, capacity: int = 2048, max_per_source: i
 
 
 def _in_packing_order(shard: pa.Table) -> pa.Table:
-    """Duplicates, then the other pieces, both by falling size; and last the rows without tokens."""
-    clusters = pc.value_counts(shard["cluster"].drop_null())
-    repeated = clusters.field("values").filter(pc.greater(clusters.field("counts"), 1))
-    urgent = pc.and_(pc.is_in(shard["cluster"], repeated), pc.greater(shard["n_tokens"], 0))
+    """Duplicates and dominant sources, then the other pieces, both by falling size; last the rows without tokens."""
+
+    def more_often_than(times: float, column: str) -> pa.ChunkedArray:
+        values, counts = pc.value_counts(shard[column].drop_null()).flatten()
+        return pc.is_in(shard[column], values.filter(pc.greater(counts, times)))
+
+    contested = pc.or_(more_often_than(1, "cluster"), more_often_than(_DOMINANT_SHARE * len(shard), "source"))
+    urgent = pc.and_(contested, pc.greater(shard["n_tokens"], 0))
     ties = [(name, "ascending") for name in ("doc_id", "copy", "piece", "source", "cluster")]
     order = [("urgent", "descending"), ("n_tokens", "descending"), *ties]
     return shard.take(pc.sort_indices(shard.append_column("urgent", urgent), order))
