@@ -5,7 +5,8 @@ Any string is a page. Unclosed elements end with their parent, stray end tags ar
 
 import html
 import re
-from collections import Counter
+from collections import Counter, defaultdict
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -20,8 +21,10 @@ FEATURES = (
     "heading",
     "paragraph",
     "in_furniture",
+    "in_thread",
     "in_core",
     "next_in_core",
+    "is_title",
     "in_article",
 )
 
@@ -46,10 +49,10 @@ _FURNITURE_WORDS = re.compile(
     |widget)(?![a-z])""",
     re.VERBOSE,
 )
-# The part of an article's running text that its core holds at least.
-_CORE_SHARE = 0.6
-# Words at the start of a block that do not count as running text, so that short labels weigh little.
-_LABEL_WORDS = 10
+# A block of up to so many words may be a mere label, such as a name or a date.
+_LABEL_WORDS = 8
+# How many times the running text counts that follows the title.
+_TITLE_BONUS = 4
 
 _MARKUP = re.compile(
     r"""<(?:(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+)(?:>|\Z)
@@ -59,6 +62,7 @@ _MARKUP = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
 _RAW_ENDS = {tag: re.compile(rf"</{tag}(?=[\s/>])[^>]*+>?|\Z", re.IGNORECASE) for tag in _RAW}
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+_MAY_HIDE = re.compile("hidden|none", re.IGNORECASE)
 _WORD_IN_CAMEL_CASE = re.compile(r"(?<=[a-z])(?=[A-Z])")
 _LONG_NUMERIC_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*+([0-9]{0,8})[0-9]*+")
 
@@ -67,18 +71,27 @@ _LONG_NUMERIC_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*+([0-9]{0,8})[0-9]*+")
 class _Element:
     tag: str
     parent: "_Element | None"
+    css_class: str = ""
     furniture: bool = False
     hidden: bool = False
-    # Sums over the blocks inside.
+    # The blocks inside are those from ``first`` to before ``end``.
+    first: int = 0
+    end: int = 0
     words: int = 0
-    blocks: int = 0
-    prose: float = 0.0
     holds_title: bool = False
     in_article: bool = False
+    in_thread: bool = False
     in_core: bool = False
 
+    def lineage(self) -> Iterator["_Element"]:
+        """The element and those around it, from the inside out."""
+        element = self
+        while element:
+            yield element
+            element = element.parent
 
-@dataclass(slots=True)
+
+@dataclass(slots=True, eq=False)
 class _Block:
     text: str
     words: int
@@ -90,14 +103,15 @@ def page_blocks(page: str) -> tuple[list[str], np.ndarray]:
     """The texts of a page's blocks in order, and a row of ``FEATURES`` for each.
 
     A block ends at every tag that is not inline. Character references are decoded, and white space becomes one
-    space. Beside word counts and link densities, a block knows whether its markup announces furniture and whether
-    it lies in the page's *core*: the innermost element with several blocks and most of the other running text.
+    space. Beside word counts and link densities, a block knows whether its markup announces *furniture*, whether it
+    lies in a *thread* of labelled posts, and whether it lies in the *core*, where the most running text is side by side.
     """
     reader = _Reader()
     reader.read(page)
     blocks = reader.blocks
     _mark_furniture(reader.elements, blocks)
-    _mark_core(reader.elements, blocks)
+    _mark_threads(reader.elements, blocks)
+    title = _mark_core(reader.elements, blocks, reader.title)
     nothing = _Block("", 0, 0.0, _Element("", None))
     rows = [
         (
@@ -105,8 +119,10 @@ def page_blocks(page: str) -> tuple[list[str], np.ndarray]:
             block.element.tag in _HEADINGS,
             block.element.tag == "p",
             block.element.furniture,
+            block.element.in_thread,
             block.element.in_core,
             after.element.in_core,
+            block is title,
             block.element.in_article,
         )
         for before, block, after in zip([nothing, *blocks], blocks, [*blocks[1:], nothing])
@@ -115,10 +131,10 @@ def page_blocks(page: str) -> tuple[list[str], np.ndarray]:
 
 
 class _Reader:
-    """Collects the block elements of a page, parents first, and its blocks of text."""
+    """Collects the block elements of a page, parents first, its blocks of text and the title in its head."""
 
     def __init__(self) -> None:
-        self.elements, self.blocks = [_Element("", None)], []
+        self.elements, self.blocks, self.title = [_Element("", None)], [], ""
         self._current, self._open_tags = self.elements[0], Counter()
         self._pieces, self._link_words, self._in_link = [], 0, False
 
@@ -132,19 +148,27 @@ class _Reader:
             tag = tag.lower()
             if tag == "a":
                 self._in_link = not closing and "href" in attributes.lower()
-            elif tag in _RAW and not closing:
-                at = _RAW_ENDS[tag].search(page, at).end()
-            elif tag and tag not in _INLINE:
-                self._end(tag) if closing else self._start(tag, attributes)
+            if tag in _RAW and not closing:
+                end = _RAW_ENDS[tag].search(page, at)
+                if tag == "title" and not self.title:
+                    self.title = " ".join(_decoded(page[at : end.start()]).split())
+                at = end.end()
+            elif tag in _INLINE and not self._current.hidden:
+                if not closing and tag not in _VOID and _MAY_HIDE.search(attributes) and _described(tag, attributes).hidden:
+                    self._enter(_Element(tag, None, hidden=True))
+            elif closing:
+                self._end(tag)
+            elif tag:
+                self._start(tag, attributes)
         self._text(page[at:])
         self._end_block()
+        while self._current:
+            self._leave()
 
     def _text(self, text: str) -> None:
         if self._current.hidden:
             return
-        if "&" in text:
-            # Eight digits are already beyond Unicode, and thousands would be refused.
-            text = html.unescape(_LONG_NUMERIC_REFERENCE.sub(r"&#0\1", text))
+        text = _decoded(text)
         self._pieces.append(text)
         if self._in_link:
             self._link_words += len(text.split())
@@ -160,34 +184,55 @@ class _Reader:
             self._end_block()
         if tag in _VOID or attributes.endswith("/") and (tag in _UNSHOWN or self._current.hidden):
             return
-        while tag not in _UNSHOWN and (self._current.tag == "p" or self._current.tag in _SIBLINGS.get(tag, ())):
-            self._leave()
-        element = _Element(tag, self._current, tag in _FURNITURE_TAGS, self._current.hidden or tag in _UNSHOWN)
-        for name, value in _ATTRIBUTE.findall(attributes) if attributes and tag not in ("html", "body") else ():
-            name = name.lower()
-            if name in ("class", "id", "role"):
-                element.furniture |= bool(_FURNITURE_WORDS.search(_WORD_IN_CAMEL_CASE.sub(" ", value).lower()))
-            elif name == "hidden" or name == "style" and _HIDING_STYLE.search(value):
-                element.hidden = True
-        self.elements.append(element)
-        self._current = element
-        self._open_tags[tag] += 1
+        if tag not in _UNSHOWN and tag not in _INLINE:
+            while self._current.tag == "p" or self._current.tag in _SIBLINGS.get(tag, ()):
+                self._leave()
+        self._enter(_described(tag, attributes))
 
     def _end(self, tag: str) -> None:
-        if not self._current.hidden:
-            self._end_block()
         if self._open_tags[tag]:
             while self._leave() != tag:
                 pass
-            # A link may hold whole blocks, but one that was never closed ends with its list item or cell.
-            self._in_link &= tag in _HEADINGS or tag in _UNSHOWN or self._current.hidden
+            # A link may hold a heading, but one that was never closed ends with its list item or cell.
+            self._in_link &= tag in _HEADINGS or tag in _UNSHOWN or tag in _INLINE or self._current.hidden
+        elif not self._current.hidden:
+            self._end_block()
+
+    def _enter(self, element: _Element) -> None:
+        element.parent, element.first = self._current, len(self.blocks)
+        element.hidden |= self._current.hidden
+        self.elements.append(element)
+        self._current = element
+        self._open_tags[element.tag] += 1
 
     def _leave(self) -> str:
+        if not self._current.hidden:
+            self._end_block()
         left, self._current = self._current, self._current.parent
+        left.end = len(self.blocks)
         self._open_tags[left.tag] -= 1
         return left.tag
 
 
+def _decoded(text: str) -> str:
+    # Eight digits are already beyond Unicode, and Python refuses to read thousands.
+    return html.unescape(_LONG_NUMERIC_REFERENCE.sub(r"&#0\1", text)) if "&" in text else text
+
+
+def _described(tag: str, attributes: str) -> _Element:
+    """An element as its own start tag describes it."""
+    element = _Element(tag, None, furniture=tag in _FURNITURE_TAGS, hidden=tag in _UNSHOWN)
+    for name, value in _ATTRIBUTE.findall(attributes) if attributes and tag not in ("html", "body") else ():
+        name = name.lower()
+        if name == "class":
+            element.css_class = value
+        if name in ("class", "id", "role"):
+            element.furniture |= bool(_FURNITURE_WORDS.search(_WORD_IN_CAMEL_CASE.sub(" ", value).lower()))
+        elif name == "hidden" or name == "style" and _HIDING_STYLE.search(value):
+            element.hidden = True
+    return element
+
+
 def _mark_furniture(elements: list[_Element], blocks: list[_Block]) -> None:
     """Hand the mark down to inner elements, but not from wrappers of the article, nor to the article's own title."""
     for block in blocks:
@@ -198,22 +243,58 @@ def _mark_furniture(elements: list[_Element], blocks: list[_Block]) -> None:
     for element in elements[1:]:
         parent = element.parent
         wrapper = element.holds_title and 2 * element.words > elements[0].words
-        element.furniture = (parent.furniture or element.furniture and not wrapper) and not (element.tag == "h1" and parent.in_article)
+        own_title = element.tag == "h1" and parent.in_article
+        element.furniture = (parent.furniture or element.furniture and not wrapper) and not own_title
         element.in_article = parent.in_article or element.tag in ("article", "main") and not element.furniture
 
 
-def _mark_core(elements: list[_Element], blocks: list[_Block]) -> None:
-    """Mark the core, widened to the ``article`` element around it, if there is one."""
-    for block in blocks:
-        if not block.element.furniture and block.link_density < 0.5:
-            block.element.blocks += 1
-            block.element.prose += max(block.words - _LABEL_WORDS, 0) + 1
-    for element in reversed(elements[1:]):
-        element.parent.blocks += element.blocks
-        element.parent.prose += element.prose
-    heavy = [element for element in elements if element.prose >= _CORE_SHARE * elements[0].prose]
-    articles = [element for element in heavy if element.tag == "article"]
-    core = (articles or [element for element in heavy if element.blocks > 1] or heavy)[-1]
-    core.in_core = True
+def _mark_threads(elements: list[_Element], blocks: list[_Block]) -> None:
+    """A thread is several like siblings and little else, each a few blocks that open or close with a label."""
+
+    def is_label(block: _Block) -> bool:
+        plain = block.element.tag == "p" and not block.element.css_class and not block.link_density
+        return block.words <= _LABEL_WORDS and block.element.tag not in ("h1", "h2", "h3") and not plain
+
+    posts = defaultdict(list)
+    for element in elements:
+        if element.tag in ("article", "div", "li") and 2 <= element.end - element.first <= 5 and not element.holds_title:
+            if is_label(blocks[element.first]) or is_label(blocks[element.end - 1]):
+                posts[element.parent, element.tag, element.css_class].append(element)
+    for (parent, _, _), alike in posts.items():
+        other_blocks = parent.end - parent.first - sum(post.end - post.first for post in alike)
+        parent.in_thread |= len(alike) > 1 and other_blocks <= 2 and not parent.holds_title and parent.first > 0
+    for element in elements[1:]:
+        element.in_thread |= element.parent.in_thread
+
+
+def _mark_core(elements: list[_Element], blocks: list[_Block], head_title: str) -> _Block | None:
+    """Mark the core, and return the block that seems to be the article's title."""
+    prose = [block for block in blocks if not (block.element.furniture or block.element.in_thread or block.link_density > 0.5)]
+    if not prose:
+        return None
+    headings = [block for block in prose if block.element.tag in _HEADINGS]
+    title = max(headings, key=lambda block: (head_title.startswith(block.text), block.element.tag == "h1"), default=None)
+    start = prose.index(title) + 1 if title else len(prose)
+    opening = next((block for block in prose[start:] if block.words > _LABEL_WORDS), None)
+
+    # A block's container is the innermost element that holds another block as well.
+    containers = {elements[0]: elements[0]}
+    for element in elements[1:]:
+        containers[element] = element if element.end - element.first > 1 else containers[element.parent]
+    weights = Counter()
+    for block in prose:
+        weights[containers[block.element]] += max(block.words - _LABEL_WORDS, 1) * (1 + block.element.in_article)
+    if opening:
+        weights[containers[opening.element]] *= _TITLE_BONUS
+    path = list(max(weights, key=weights.get).lineage())
+
+    # The core grows to the article element around it, or else to the like sections that stand under the same title.
+    article = next((element for element in path if element.tag == "article"), None)
+    (article or path[0]).in_core = True
+    frame = containers[title.element] if title and not article else None
+    section = next((inner for inner in path if inner.parent is frame), None) if frame else None
     for element in elements[1:]:
-        element.in_core |= element.parent.in_core
+        beside = section and element.parent is frame and element.first >= title.element.first
+        alike = beside and (element.tag != "div" or bool(section.css_class) and element.css_class == section.css_class)
+        element.in_core |= element.parent.in_core or bool(alike)
+    return title

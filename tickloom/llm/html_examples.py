@@ -13,6 +13,7 @@ _LINK = '<a href="/">{drop 1 3}</a>'
 _LINK_LIST = "<ul>" + f"<li>{_LINK}</li>" * 3 + "</ul>"
 _HEADLINES = "<ul>" + '<li><a href="/">{drop 4 14}</a></li>' * 2 + "</ul>"
 _COMMENT = "<div><b>{drop 1 3}</b></div><p>{drop 5 90}</p>"
+_POST = f"<div>{_COMMENT}</div>"
 
 _ABOVE = (
     f"<nav>{_LINK_LIST}</nav>",
@@ -23,6 +24,7 @@ _ABOVE = (
     f'<div class="cookie-notice"><p>{{drop 10 60}} {_LINK}</p></div>',
     f"<div>{{drop 6 24}} {_LINK}</div>",
     '<div class="ad">{drop 3 40}</div>',
+    "<div><p>{drop 10 50}</p></div>",
 )
 _BODY = (
     *["<p>{keep 20 160}</p>"] * 4,
@@ -48,6 +50,8 @@ _FRAMES = (
     "<div><h2>{keep 1 14}</h2><div>*</div></div>",
     f"<table><tr><td>{_LINK_LIST}</td><td><h1>{{keep 1 14}}</h1>*</td></tr></table>",
     "<div>*</div>",
+    "<div><h1>{keep 1 14}</h1><section>*</section><section><h2>{keep 1 8}</h2><p>{keep 5 90}</p></section></div>",
+    f"<article><h1>{{keep 1 14}}</h1>*<div>{_POST}{_POST}</div></article>",
 )
 _BELOW = (
     f"<footer>{{drop 3 40}} {_LINK}</footer>",
@@ -57,6 +61,8 @@ _BELOW = (
     f"<div><div>{_LINK} {{drop 1 4}}</div><p>{{drop 5 30}}</p><div>{_LINK}</div></div>",
     "<form><p>{drop 3 25}</p><label>{drop 1 3}</label><input></form>",
     "<div>{drop 3 18}</div>",
+    "<div><h3>{drop 1 4}</h3><p>{drop 10 70}</p></div>",
+    f"<div><h3>{{drop 1 3}}</h3>{_POST}{_POST}{_POST}</div>",
     f"<div><p>{{drop 3 18}}</p>{_LINK} {_LINK}</div>",
 )
 
