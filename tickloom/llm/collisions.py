@@ -1,23 +1,28 @@
 """Find the few index entries that share their key with another among very many that do not.
 
 An index over text has an entry for every few words, far too many to shuffle as a row each. So entries
-travel packed into one row per bucket of keys, and only those that collide become rows.
+travel packed into one row per bucket of keys, and only those that collide become rows. Where there are
+too many buckets for packs to be of any size, entries first travel to ranges of buckets and are packed anew.
 """
 
 import math
 from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tickloom.llm.arrays import offsets_of, ranges, runs, scaled
+from tickloom.llm.arrays import mix, offsets_of, ranges, runs, scaled
 from tickloom.llm.texts import Columns, arrow_schema, small_batches
 from tickloom.operators.skew import shuffle_tasks
 
 # Entries that a task holds at once, when packing and when reading a bucket.
 ENTRIES_AT_ONCE = 500_000
-# Entries of one key that a pack sends to the key's bucket.
+# The most buckets that the entries which a task holds are dealt to.
+FAN_OUT = 4096
+# Entries of one key that a task sends to the key's bucket.
 _WITNESSES = 16
 
 Entries = dict[str, np.ndarray]
@@ -36,28 +41,42 @@ def colliding(
     them is ``key``, a 64-bit hash, whose lowest bit is cleared. ``expected_entries`` sets the number of buckets.
     Entries that are true in the column ``passive`` may be left out if all others of their key are too.
 
-    A frequent key overloads no task: past the first few in a pack, its entries are known to collide
-    and are dealt out over all buckets.
+    A frequent key overloads no task: past the first few that a task holds, its entries are known to collide
+    and are dealt out over other buckets.
     """
     target = arrow_schema(schema)
-    types = {field.name: np.dtype(field.type.to_pandas_dtype()) for field in target}
-    buckets = max(shuffle_tasks(rows), math.ceil(expected_entries / ENTRIES_AT_ONCE))
+    types = {field.name: np.dtype(field.type.to_pandas_dtype()) for field in target} | {"_known": np.dtype(bool)}
+    packed_schema = ", ".join(["_bucket bigint", *(f"{name} binary" for name in types)])
 
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for entries in _gathered(map(entries_of, small_batches(batches)), types):
+    def made(batch: pa.RecordBatch) -> Columns:
+        entries = entries_of(batch)
+        return {**entries, "_known": np.zeros(len(entries["key"]), bool)}
+
+    def unpacked(packs: pa.RecordBatch | pa.Table) -> Entries:
+        return {name: np.frombuffer(b"".join(packs[name].to_pylist()), kind) for name, kind in types.items()}
+
+    def pack(read: Callable, buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for entries in _gathered(map(read, small_batches(batches)), types):
             yield _packed(entries, buckets, passive)
 
-    def unpack(packs: pa.Table) -> pa.Table:
-        entries = {name: _joined(packs[name], kind) for name, kind in types.items()}
+    def collide(packs: pa.Table) -> pa.Table:
+        entries = unpacked(packs)
         order, starts, lengths = _by_key(entries, passive)
         shared = lengths > 1
         if passive:
             shared &= ~entries[passive][order[starts]]
-        kept = order[np.repeat(shared, lengths) | _joined(packs["_known"], np.dtype(bool))[order]]
+        kept = order[np.repeat(shared, lengths) | entries.pop("_known")[order]]
         return pa.table({name: values[kept] for name, values in entries.items()}, target)
 
-    packed_schema = ", ".join(["_bucket bigint", *(f"{name} binary" for name in [*types, "_known"])])
-    return rows.mapInArrow(pack, packed_schema).groupBy("_bucket").applyInArrow(unpack, schema)
+    levels = [max(shuffle_tasks(rows), math.ceil(expected_entries / ENTRIES_AT_ONCE))]
+    while levels[0] > FAN_OUT:
+        levels.insert(0, math.ceil(levels[0] / FAN_OUT))
+    packs = rows.mapInArrow(partial(pack, made, levels[0]), packed_schema)
+    for buckets in levels[1:]:
+        # Many tasks share a range of buckets, and each works through one range at a time.
+        in_turn = packs.repartition("_bucket", F.pmod(F.hash("key"), F.lit(FAN_OUT))).sortWithinPartitions("_bucket")
+        packs = in_turn.mapInArrow(partial(pack, unpacked, buckets), packed_schema)
+    return packs.groupBy("_bucket").applyInArrow(collide, schema)
 
 
 def _gathered(parts: Iterator[Columns], types: dict[str, np.dtype]) -> Iterator[Entries]:
@@ -82,24 +101,21 @@ def _by_key(entries: Entries, passive: str | None) -> tuple[np.ndarray, np.ndarr
 
 def _packed(entries: Entries, buckets: int, passive: str | None) -> pa.RecordBatch:
     entries["key"] &= ~1
-    order, _, lengths = _by_key(entries, passive)
-    surplus = order[ranges(0, lengths) >= _WITNESSES]
-    known = np.zeros(len(order), bool)
-    known[surplus] = True
+    witnesses = np.flatnonzero(~entries["_known"])
+    order, _, lengths = _by_key({name: entries[name][witnesses] for name in ("key", passive) if name}, passive)
+    entries["_known"][witnesses[order[ranges(0, lengths) >= _WITNESSES]]] = True
+    known = np.flatnonzero(entries["_known"])
     bucket = scaled(entries["key"].view(np.uint64), buckets)
-    bucket[surplus] = (bucket[surplus] + surplus) % buckets
+    anywhere = int(mix(np.array([values.sum() for values in entries.values()])).sum() >> 32)
+    bucket[known] = (anywhere + np.arange(len(known)) % FAN_OUT) % buckets
 
     # Within a bucket the entries keep their order, in which the other columns compress well.
     order = np.argsort(bucket.astype(np.min_scalar_type(buckets)), kind="stable")
     starts, lengths = runs(bucket[order])
-    columns = {name: _split(values[order], lengths) for name, values in {**entries, "_known": known}.items()}
+    columns = {name: _split(values[order], lengths) for name, values in entries.items()}
     return pa.record_batch({"_bucket": bucket[order[starts]], **columns})
 
 
 def _split(values: np.ndarray, lengths: np.ndarray) -> pa.Array:
     offsets = (offsets_of(lengths) * values.itemsize).astype(np.int32)
     return pa.Array.from_buffers(pa.binary(), len(lengths), [None, pa.py_buffer(offsets), pa.py_buffer(values)])
-
-
-def _joined(packs: pa.ChunkedArray, kind: np.dtype) -> np.ndarray:
-    return np.frombuffer(b"".join(packs.to_pylist()), kind)
