@@ -16,7 +16,8 @@ import numpy as np
 MAX_STATES = 1 << 16
 _LANE_BYTES = 128
 _ALL_BYTES = frozenset(range(256))
-_CATEGORIES = {"DIGIT": rb"\d", "NOT_DIGIT": rb"\D", "SPACE": rb"\s", "NOT_SPACE": rb"\S", "WORD": rb"\w", "NOT_WORD": rb"\W"}
+_CATEGORIES = {"DIGIT": rb"\d", "SPACE": rb"\s", "WORD": rb"\w"}
+_CATEGORIES |= {f"NOT_{name}": expression.upper() for name, expression in _CATEGORIES.items()}
 
 
 @dataclass(frozen=True)
@@ -142,7 +143,8 @@ def _bytes_of(kind: str, value, flags: int) -> frozenset[int]:
     if kind == "CATEGORY":
         return frozenset(b"".join(re.findall(_CATEGORIES[value.name.removeprefix("CATEGORY_")], bytes(range(256)))))
     if kind == "IN":
-        members = frozenset().union(*(_bytes_of(part.name, held, flags) for part, held in value if part.name != "NEGATE"))
+        parts = (_bytes_of(part.name, held, flags) for part, held in value if part.name != "NEGATE")
+        members = frozenset().union(*parts)
         return _ALL_BYTES - members if value[0][0].name == "NEGATE" else members
     raise ValueError(f"An automaton cannot express {kind}.")
 
@@ -165,7 +167,7 @@ def _subset_construction(
             if len(numbers) > len(subsets):
                 subsets.append(closures[entered])
         if len(subsets) > MAX_STATES:
-            raise ValueError(f"These expressions need more than {MAX_STATES} states together; use fewer counted repeats.")
+            raise ValueError(f"The expressions need more than {MAX_STATES} states; use fewer counted repeats.")
     return subsets, np.reshape(transitions, (len(subsets), n_classes))
 
 

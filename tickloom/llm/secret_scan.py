@@ -10,7 +10,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.llm.automaton import compile_automaton
@@ -32,14 +32,15 @@ class SecretRule:
 
 
 # Assignments to a telling name, cloud access key ids, and long hexadecimal strings.
+_ASSIGNMENT = r"""(?i:password|passwd|secret|token|api_?key)["']? *[:=] *["']?"""
 BASE_RULES = (
-    SecretRule("assign", r"[A-Za-z0-9+/_.=-]+", 6, lead=r"""(?i:password|passwd|secret|token|api_?key)["']? *[:=] *["']?"""),
+    SecretRule("assign", r"[A-Za-z0-9+/_.=-]+", 6, lead=_ASSIGNMENT),
     SecretRule("access", r"AKIA[A-Z0-9]+", 20),
     SecretRule("hex", r"[0-9a-f]{24,}"),
 )
 # The published formats of common keys and tokens.
 FORMAT_RULES = (
-    SecretRule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----([A-Za-z0-9+/=\s]*-----END [A-Z ]*PRIVATE KEY-----)?"),
+    SecretRule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----([\w+/=\s]*-----END [A-Z ]*PRIVATE KEY-----)?"),
     SecretRule("github", r"(gh[pousr]|github_pat)_\w+", 40),
     SecretRule("slack", r"xox[abprs]-[A-Za-z0-9-]+", 20),
     SecretRule("stripe", r"[rs]k_(live|test)_[A-Za-z0-9]+", 24),
@@ -51,47 +52,28 @@ FORMAT_RULES = (
 DEFAULT_RULES = BASE_RULES + FORMAT_RULES
 
 
-def scan_secrets(documents: DataFrame, rules: Sequence[SecretRule] = DEFAULT_RULES, mask: str = "[SECRET]") -> DataFrame:
-    """For every row its ``doc_id``, the ``spans`` of :func:`secret_spans`, and its ``text`` with the secrets masked.
+def scan_secrets(
+    documents: DataFrame, rules: Sequence[SecretRule] = DEFAULT_RULES, mask: str = "[SECRET]"
+) -> DataFrame:
+    """For every row its ``doc_id``, the ``spans`` of its matches, and its ``text`` with ``mask`` for each secret.
 
-    A null text stays null. Repeated rows, and rows without an id, get a result each. Other columns are ignored.
-    """
-    scanned = documents.select("doc_id", secret_spans("text", rules).alias("spans"), "text")
-    return scanned.withColumn("text", masked(F.col("text"), F.col("spans"), mask))
-
-
-def secret_spans(text: Column | str, rules: Sequence[SecretRule] = DEFAULT_RULES) -> Column:
-    """The matches in a text, by start and then by rule: ``kind``, ``start``, ``secret_start`` and exclusive ``end``.
+    Spans are ordered by start and then by rule, and have a ``kind``, a ``start``, a ``secret_start`` and an exclusive
+    ``end``, in code points. The matches of one rule are the leftmost and longest that do not overlap. Those of
+    different rules may overlap, and then get one mask.
 
-    Positions count code points. The matches of one rule are the leftmost and longest that do not overlap; those of
-    different rules may overlap. A null or empty text has none.
+    A null text has no spans and stays null. Repeated rows, and rows without an id, get a result each. Other
+    columns are ignored.
     """
-    scanner = _Scanner(rules)
-    return per_text(text, scanner.scan, "spans array<struct<kind: string, start: int, secret_start: int, end: int>>")["spans"]
-
-
-def masked(text: Column, spans: Column, mask: str) -> Column:
-    """The text with ``mask`` in place of each secret. Secrets that overlap get one mask."""
-
-    def passed(done: Column, at: Column) -> Column:
-        return F.struct(done.alias("done"), at.alias("at"))
-
-    def past(state: Column, span: Column) -> Column:
-        between = F.concat(F.substring(text, state["at"] + 1, span["from"] - state["at"]), F.lit(mask))
-        done = F.when(span["from"] >= state["at"], F.concat(state["done"], between)).otherwise(state["done"])
-        return passed(done, F.greatest(state["at"], span["to"]))
-
-    secrets = F.sort_array(F.transform(spans, lambda span: F.struct(span["secret_start"].alias("from"), span["end"].alias("to"))))
-    return F.aggregate(
-        secrets, passed(F.lit(""), F.lit(0)), past, lambda state: F.concat(state["done"], F.substr(text, state["at"] + 1))
-    )
+    schema = "spans array<struct<kind: string, start: int, secret_start: int, end: int>>, masked string"
+    found = documents.select("doc_id", "text", per_text("text", _Scanner(rules, mask).scan, schema).alias("found"))
+    return found.select("doc_id", "found.spans", F.coalesce("found.masked", "text").alias("text"))
 
 
 class _Scanner:
     """The two automata of some rules."""
 
-    def __init__(self, rules: Sequence[SecretRule]) -> None:
-        self._rules = tuple(rules)
+    def __init__(self, rules: Sequence[SecretRule], mask: str) -> None:
+        self._rules, self._mask = tuple(rules), mask
         whole = [f"(?:{rule.lead})(?:{rule.secret})" for rule in rules]
         self._starts = compile_automaton(whole, backwards=True, anywhere=True)
         if self._starts.accepts[0]:
@@ -112,7 +94,16 @@ class _Scanner:
         places = texts.code_points_before(np.column_stack([texts.offsets[owners], matches[:, 1:]]))
         for owner, rule, place in zip(owners, matches[:, 0], (places[:, 1:] - places[:, :1]).tolist(), strict=True):
             spans[owner].append((self._rules[rule].kind, *place))
-        return {"spans": spans}
+        masked = [self._masked(batch[number], found) if found else None for number, found in enumerate(spans)]
+        return {"spans": spans, "masked": masked}
+
+    def _masked(self, value: pa.Scalar, spans: list[tuple]) -> str:
+        text, pieces, done = value.as_buffer().to_pybytes().decode(errors="replace"), [], 0
+        for start, end in sorted(span[2:] for span in spans):
+            if start >= done:
+                pieces += text[done:start], self._mask
+            done = max(done, end)
+        return "".join(pieces) + text[done:]
 
     def _matches(self, texts: Texts) -> Iterator[tuple[int, int, int, int]]:
         """The rule and the byte positions of each match."""
@@ -120,7 +111,7 @@ class _Scanner:
         starts = np.flatnonzero((self._starts.accepts != 0)[states])
         limits = texts.offsets[np.searchsorted(texts.offsets, starts, "right")] - 1
         data, searched = memoryview(texts.data), [0] * len(self._rules)
-        for start, limit, beginning in zip(starts.tolist(), limits.tolist(), self._starts.accepts[states[starts]].tolist()):
+        for start, limit, beginning in np.column_stack([starts, limits, self._starts.accepts[states[starts]]]).tolist():
             for number, rule in enumerate(self._rules):
                 if beginning >> number & 1 and start >= searched[number]:
                     lead, length = self._longest(data[start:limit], number)
