@@ -54,7 +54,7 @@ def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     docs = docs.select(*COLUMNS)
     drawn = mix_sources(docs.withColumn("n_tokens", word_count("text")))
     copies, size = settle_sized(drawn.groupBy("doc_id").count())
-    chosen = one_row_per_document(sized_join(docs, copies, ["doc_id"], "inner", size))
+    chosen = sized_join(one_row_per_document(docs), copies, ["doc_id"], "inner", size)
     return chosen.withColumn("copy", F.explode(F.sequence(F.lit(1), "count"))).select(*COLUMNS)
 
 
@@ -63,7 +63,8 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
     The rows are those of ``pack_documents``: a null or blank text gets one without a place.
     """
-    return pack_documents(docs.select(*COLUMNS).withColumns({"n_tokens": word_count("text"), "cluster": F.xxhash64("text")}))
+    tokens, cluster = word_count("text").alias("n_tokens"), F.xxhash64("text").alias("cluster")
+    return pack_documents(docs.select("doc_id", "source", tokens, cluster))
 
 
 STAGES = [

@@ -14,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from tickloom.llm.arrays import offsets_of, ranges, runs, slices
@@ -34,7 +34,8 @@ def sign_code(vector: Column | str) -> Column:
     vector = F.col(vector) if isinstance(vector, str) else vector
 
     def byte(index: Column) -> Column:
-        bits = (F.when(F.nanvl(F.get(vector, 8 * index + bit), F.lit(0.0)) > 0, 128 >> bit).otherwise(0) for bit in range(8))
+        numbers = (F.nanvl(F.get(vector, 8 * index + bit), F.lit(0.0)) for bit in range(8))
+        bits = (F.when(number > 0, 128 >> bit).otherwise(0) for bit, number in enumerate(numbers))
         return F.lpad(F.hex(sum(bits)), 2, "0")
 
     indexes = F.sequence(F.lit(0), F.shiftright(F.array_size(vector) - 1, 3))
@@ -59,9 +60,10 @@ def nearest_codes(queries: DataFrame, items: DataFrame, k: int = 10) -> DataFram
     idle_cores = queries.sparkSession.sparkContext.defaultParallelism // shards
     blocks = max(n_queries // BLOCK_QUERIES + 1, min(idle_cores, n_queries // _MIN_BLOCK_QUERIES))
 
-    def tiled(rows: DataFrame, own: str, parts: int, other: str, copies: int):
+    def tiled(rows: DataFrame, own: str, parts: int, other: str, copies: int) -> GroupedData:
         dealt = rows.withColumns({own: F.pmod(F.hash("id"), F.lit(parts)), "width": F.length("code")})
-        return dealt.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(copies - 1)))).groupBy("width", "shard", "block")
+        copied = dealt.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(copies - 1))))
+        return copied.groupBy("width", "shard", "block")
 
     def search(block: pa.Table, shard: pa.Table) -> pa.Table:
         return _search_shard(block, shard.sort_by("id"), k)
@@ -123,8 +125,8 @@ def _search_shard(block: pa.Table, shard: pa.Table, k: int) -> pa.Table:
     distances = rows = np.zeros((len(block), 0), np.int64)
     if len(block) and len(shard):
         distances, rows = MultiIndex(_matrix(shard["code"])).nearest(_matrix(block["code"]), k)
-    askers = np.repeat(block["id"].to_numpy(), rows.shape[1])
-    return pa.table({"query_id": askers, "neighbor_id": shard["id"].to_numpy()[rows.ravel()], "distance": distances.ravel()})
+    askers, neighbors = np.repeat(block["id"].to_numpy(), rows.shape[1]), shard["id"].to_numpy()[rows.ravel()]
+    return pa.table({"query_id": askers, "neighbor_id": neighbors, "distance": distances.ravel()})
 
 
 def _matrix(codes: pa.ChunkedArray) -> np.ndarray:

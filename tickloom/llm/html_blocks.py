@@ -37,16 +37,17 @@ _VOID = frozenset("area base br col embed hr img input link meta param source tr
 _RAW = frozenset("iframe noembed noframes noscript script style textarea title".split())
 _UNSHOWN = frozenset("audio button canvas datalist object select svg template video".split())
 # Elements whose end tag may be left out before a sibling.
-_SIBLINGS = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "td": ("td", "th"), "th": ("td", "th"), "tr": ("td", "th", "tr")}
+_TERMS, _CELLS = ("dt", "dd"), ("td", "th")
+_SIBLINGS = {"li": ("li",), "dt": _TERMS, "dd": _TERMS, "td": _CELLS, "th": _CELLS, "tr": (*_CELLS, "tr")}
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # Elements, and words in a class, id or role, that announce the furniture around an article.
 _FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
 _FURNITURE_WORDS = re.compile(
-    r"""(?<![a-z])(?:ads?|adsense|advert[a-z]*|alert|banner|breadcrumbs?|byline|comments?|commentlist|complementary
-    |consent|contentinfo|cookies?|copyright|crumbs|dialog|discussion|foot|footer|gdpr|header|legal|login|masthead|menu
-    |modal|nav|navbar|navigation|newsletter|notice|pager|pagination|popup|promo[a-z]*|related|replies|reply|respond
-    |responses|search|share|sharing|side|sidebar|signup|social|sponsor[a-z]*|subscribe|tags|teaser|toolbar|topbar
-    |widget)(?![a-z])""",
+    r"""(?<![a-z0-9])(?:ads?|adsense|advert[a-z]*|alert|banner|breadcrumbs?|byline|comments?|commentlist|complementary
+    |consent|contentinfo|cookies?|copyright|crumbs|dialog|discussion|foot|footer|gdpr|legal|login|masthead|menu|modal
+    |nav|navbar|navigation|newsletter|notice|pager|pagination|popup|promo[a-z]*|related|replies|reply|respond|responses
+    |search|share|sharing|side|sidebar|signup|social|sponsor[a-z]*|subscribe|tags|teaser|toolbar|topbar|widget
+    |(?<!article.)(?<!entry.)(?<!post.)(?<!story.)header)(?![0-9]*+[a-z])""",
     re.VERBOSE,
 )
 # A block of up to so many words may be a mere label, such as a name or a date.
@@ -104,7 +105,7 @@ def page_blocks(page: str) -> tuple[list[str], np.ndarray]:
 
     A block ends at every tag that is not inline. Character references are decoded, and white space becomes one
     space. Beside word counts and link densities, a block knows whether its markup announces *furniture*, whether it
-    lies in a *thread* of labelled posts, and whether it lies in the *core*, where the most running text is side by side.
+    lies in a *thread* of labelled posts, and whether it lies in the *core*, where most running text is side by side.
     """
     reader = _Reader()
     reader.read(page)
@@ -154,7 +155,7 @@ class _Reader:
                     self.title = " ".join(_decoded(page[at : end.start()]).split())
                 at = end.end()
             elif tag in _INLINE and not self._current.hidden:
-                if not closing and tag not in _VOID and _MAY_HIDE.search(attributes) and _described(tag, attributes).hidden:
+                if tag not in _VOID and _MAY_HIDE.search(attributes) and _described(tag, attributes).hidden:
                     self._enter(_Element(tag, None, hidden=True))
             elif closing:
                 self._end(tag)
@@ -176,7 +177,8 @@ class _Reader:
     def _end_block(self) -> None:
         if self._pieces:
             if words := "".join(self._pieces).split():
-                self.blocks.append(_Block(" ".join(words), len(words), min(self._link_words / len(words), 1), self._current))
+                link_density = min(self._link_words / len(words), 1)
+                self.blocks.append(_Block(" ".join(words), len(words), link_density, self._current))
             self._pieces, self._link_words = [], 0
 
     def _start(self, tag: str, attributes: str) -> None:
@@ -242,7 +244,8 @@ def _mark_furniture(elements: list[_Element], blocks: list[_Block]) -> None:
         element.parent.holds_title |= element.holds_title or element.tag in ("h1", "main")
     for element in elements[1:]:
         parent = element.parent
-        wrapper = element.holds_title and 2 * element.words > elements[0].words
+        holds_all = element.tag in ("div", "form") and element.words == elements[0].words and len(blocks) > 2
+        wrapper = holds_all or element.holds_title and 2 * element.words > elements[0].words
         own_title = element.tag == "h1" and parent.in_article
         element.furniture = (parent.furniture or element.furniture and not wrapper) and not own_title
         element.in_article = parent.in_article or element.tag in ("article", "main") and not element.furniture
@@ -257,8 +260,8 @@ def _mark_threads(elements: list[_Element], blocks: list[_Block]) -> None:
 
     posts = defaultdict(list)
     for element in elements:
-        if element.tag in ("article", "div", "li") and 2 <= element.end - element.first <= 5 and not element.holds_title:
-            if is_label(blocks[element.first]) or is_label(blocks[element.end - 1]):
+        if element.tag in ("article", "div", "li") and 2 <= element.end - element.first <= 5:
+            if not element.holds_title and (is_label(blocks[element.first]) or is_label(blocks[element.end - 1])):
                 posts[element.parent, element.tag, element.css_class].append(element)
     for (parent, _, _), alike in posts.items():
         other_blocks = parent.end - parent.first - sum(post.end - post.first for post in alike)
@@ -269,11 +272,12 @@ def _mark_threads(elements: list[_Element], blocks: list[_Block]) -> None:
 
 def _mark_core(elements: list[_Element], blocks: list[_Block], head_title: str) -> _Block | None:
     """Mark the core, and return the block that seems to be the article's title."""
-    prose = [block for block in blocks if not (block.element.furniture or block.element.in_thread or block.link_density > 0.5)]
+    unmarked = (block for block in blocks if not (block.element.furniture or block.element.in_thread))
+    prose = [block for block in unmarked if block.link_density <= 0.5]
     if not prose:
         return None
     headings = [block for block in prose if block.element.tag in _HEADINGS]
-    title = max(headings, key=lambda block: (head_title.startswith(block.text), block.element.tag == "h1"), default=None)
+    title = max(headings, key=lambda some: (head_title.startswith(some.text), some.element.tag == "h1"), default=None)
     start = prose.index(title) + 1 if title else len(prose)
     opening = next((block for block in prose[start:] if block.words > _LABEL_WORDS), None)
 

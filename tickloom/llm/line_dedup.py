@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.llm.lineage import settle_sized
+from tickloom.llm.lineage import settle, settle_sized
 from tickloom.llm.texts import WHITE_SPACE
 from tickloom.operators.skew import sized_join
 
@@ -53,10 +53,9 @@ def _boilerplate(pages: DataFrame, site: Column, max_ratio: float, min_pages: in
     hashes = F.array_distinct(F.transform(F.split("text", "\n"), _line_hash))
     lines = pages.select(site.alias("site"), F.explode(hashes).alias("hash"))
     counts = lines.where(F.col("hash") != _line_hash(F.lit(""))).groupBy("site", "hash").count()
-    totals = pages.groupBy(site.alias("site")).agg(F.count("*").alias("total"))
-    frequent = counts.where(F.col("count") >= min_pages).join(totals, "site")
-    # The shuffle after the filter moves few rows, and leaves Spark free to split a large site in the join.
-    frequent = frequent.where(F.col("count") / F.col("total") > max_ratio).repartition("site", "hash")
+    totals, size = settle_sized(pages.groupBy(site.alias("site")).agg(F.count("*").alias("total")))
+    repeated = sized_join(settle(counts.where(F.col("count") >= min_pages)), totals, ["site"], "inner", size)
+    frequent = repeated.where(F.col("count") / F.col("total") > max_ratio)
     listed = frequent.groupBy("site").agg(F.sort_array(F.collect_list("hash")).alias("hashes"))
     powers = F.sequence(F.ceil(F.log2(F.size("hashes"))), F.lit(0), F.lit(-1))
     return listed.withColumn("steps", F.transform(powers, lambda power: F.pow(2, power).cast("int")))

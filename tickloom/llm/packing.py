@@ -44,11 +44,17 @@ def pack_documents(documents: DataFrame, capacity: int = 2048, max_per_source: i
     if capacity < 1 or (max_per_source is not None and max_per_source < 1):
         raise ValueError("A bin must have room for a token and for a piece of any source.")
     tokens = F.greatest(F.col("n_tokens").cast("bigint"), F.lit(0)).alias("tokens")
-    typed = documents.select(F.col("doc_id").cast("bigint"), F.col("source").cast("string"), F.col("cluster").cast("bigint"), tokens)
+    types = {"doc_id": "bigint", "source": "string", "cluster": "bigint"}
+    typed = documents.select(*(F.col(name).cast(kind) for name, kind in types.items()), tokens)
     n_pieces = F.greatest(F.ceil(F.col("tokens") / capacity), F.lit(1))
     distinct, measured = settle_measured(typed.groupBy(*_DOCUMENT).count(), pieces=F.sum(F.col("count") * n_pieces))
 
-    copies = distinct.withColumn("copy", F.explode(F.sequence(F.lit(0), F.col("count") - 1)))
+    # A row that came very often is counted out in portions, each in a task of its own.
+    last = F.col("count") - 1
+    portions = distinct.withColumn("first", F.explode(F.sequence(F.lit(0), last, F.lit(SHARD_PIECES))))
+    portions = portions.where("first = 0").union(portions.where("first > 0").repartition(*_DOCUMENT, "first"))
+    numbers = F.sequence("first", F.least(F.col("first") + SHARD_PIECES - 1, last))
+    copies = portions.withColumn("copy", F.explode(numbers))
     pieces = copies.withColumn("piece", F.explode(F.sequence(F.lit(0), n_pieces - 1)))
     offset = F.col("piece") * capacity
     pieces = pieces.select(

@@ -24,8 +24,9 @@ from tickloom.llm.texts import word_count
 
 
 def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
-    """For every embedding whose id is divisible by 20, the ten nearest of all by the Hamming distance of their signs."""
-    codes = read_table(spark, folder, "embeddings").select(F.col("vec_id").alias("id"), sign_code("embedding").alias("code"))
+    """For every embedding whose id is divisible by 20, the ten nearest by the Hamming distance of their signs."""
+    embeddings = read_table(spark, folder, "embeddings")
+    codes = embeddings.select(F.col("vec_id").alias("id"), sign_code("embedding").alias("code"))
     return nearest_codes(codes.where("id % 20 = 0"), codes, k=10)
 
 
@@ -72,7 +73,8 @@ def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
         return F.filter("spans", lambda span: span["kind"].isin(*kinds))
 
     def listed(spans: Column | str) -> Column:
-        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+        spelt = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+        return F.array_join(spelt, ",")
 
     kinds = [rule.kind for rule in BASE_RULES]
     return scan_secrets(read_table(spark, folder, "documents")).select(

@@ -76,7 +76,8 @@ def remove_repeated_passages(documents: DataFrame, search: PassageSearch = Passa
     windows = settle(_shared_windows(named, search))
     candidates = settle(_candidates(windows, search))
     # A verbatim repeat lies in shared windows of every function, so those of one function hold them all.
-    suspects = settle(_covered(windows.where("function = 0").select("doc_id", "start", "end").distinct(), ["doc_id"], 1))
+    of_one_function = windows.where("function = 0").select("doc_id", "start", "end")
+    suspects = settle(_covered(of_one_function.distinct(), ["doc_id"], 1))
     words = settle(_words_of(named, candidates, suspects))
     near = settle(_verified(candidates, words, search))
     passages = near.drop("verbatim").unionByName(_verbatim(suspects, near, words, search))
@@ -109,7 +110,7 @@ def cartesian_windows(hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray,
 
 
 def _shared_windows(texts: DataFrame, search: PassageSearch) -> DataFrame:
-    """The compact windows whose min-hash another has too; the shortest passages in one start at ``start`` to ``end``."""
+    """The compact windows whose min-hash another has too. Their shortest passages begin in ``start`` to ``end``."""
     width = search.min_shingles
 
     def windows_of(batch: pa.RecordBatch) -> Columns:
@@ -149,13 +150,14 @@ def _candidates(windows: DataFrame, search: PassageSearch) -> DataFrame:
     aligned = aligned.withColumns({"least": F.min("shift").over(place), "most": F.max("shift").over(place)})
     found = _covered(aligned, ["doc_id", "source_id", "least", "most"], search.min_matches)
     found = found.withColumn("end", F.col("end") + search.min_words - 1)
-    source_start = F.greatest(F.col("start") + F.col("least"), F.lit(0)).alias("source_start")
-    return found.select("doc_id", "start", "end", "source_id", source_start, (F.col("end") + F.col("most")).alias("source_end"))
+    in_source = "greatest(start + least, 0) AS source_start", "end + most AS source_end"
+    return found.selectExpr("doc_id", "start", "end", "source_id", *in_source)
 
 
 def _covered(intervals: DataFrame, keys: Sequence[str], depth: int) -> DataFrame:
     """Per key, the longest ranges from ``start`` to before ``end`` in which ``depth`` or more intervals overlap."""
-    edges = [F.struct(F.col(edge).alias("at"), F.lit(change).alias("change")) for edge, change in (("start", 1), ("end", -1))]
+    changes = {"start": 1, "end": -1}
+    edges = [F.struct(F.col(edge).alias("at"), F.lit(change).alias("change")) for edge, change in changes.items()]
     sweep = Window.partitionBy(*keys).orderBy("at", F.desc("change"))
     after = F.sum("change").over(sweep.rowsBetween(Window.unboundedPreceding, 0))
     events = intervals.select(*keys, F.inline(F.array(*edges))).withColumn("depth", after)
@@ -165,18 +167,20 @@ def _covered(intervals: DataFrame, keys: Sequence[str], depth: int) -> DataFrame
 
 
 def _words_of(texts: DataFrame, candidates: DataFrame, suspects: DataFrame) -> DataFrame:
-    """The hashed ``words`` of the documents that have a passage to check."""
+    """The hashed ``words`` of the documents that have a passage to check, and their parts in candidates."""
 
     def hashed(batch: pa.RecordBatch) -> Columns:
         words = Words(Texts(batch["text"], fold_case=True))
         pieces = np.split(words.hashes().astype(np.uint32), words.offsets[1:-1])
-        return {"doc_id": batch["doc_id"], "version": batch["version"], "words": [piece.tobytes() for piece in pieces]}
-
-    involved = candidates.select(F.explode(F.array("doc_id", "source_id")).alias("doc_id")).union(suspects.select("doc_id"))
-    involved, size = settle_sized(involved.distinct())
-    wanted = sized_join(texts, involved, ["doc_id"], "left_semi", size)
+        return {**{name: batch[name] for name in batch.column_names}, "words": [piece.tobytes() for piece in pieces]}
+
+    copies = candidates.selectExpr("doc_id", "true AS is_copy", "false AS is_source")
+    parts = copies.union(candidates.selectExpr("source_id", "false", "true"))
+    parts = parts.union(suspects.selectExpr("doc_id", "false", "false")).groupBy("doc_id")
+    involved, size = settle_sized(parts.agg(*(F.bool_or(part).alias(part) for part in ("is_copy", "is_source"))))
+    schema = "doc_id bigint, version bigint, words binary, is_copy boolean, is_source boolean"
+    words = map_batches(sized_join(texts, involved, ["doc_id"], "inner", size), hashed, schema)
     once = F.row_number().over(Window.partitionBy("doc_id", "version").orderBy("version"))
-    words = map_batches(wanted, hashed, "doc_id bigint, version bigint, words binary")
     return words.withColumn("n", once).where("n = 1").drop("n")
 
 
@@ -204,15 +208,22 @@ def _verified(candidates: DataFrame, words: DataFrame, search: PassageSearch) ->
                 found.append((*(row[name] for name in names[:4]), *places.tolist(), similarity, verbatim))
         return {name: [passage[index] for passage in found] for index, name in enumerate(names)}
 
-    pairs = candidates.join(words, "doc_id").withColumn("own", _words_between("start", "end")).drop("words")
-    pairs = pairs.join(words.toDF("source_id", "source_version", "words"), "source_id")
-    return map_batches(pairs.withColumn("source", _words_between("source_start", "source_end")).drop("words"), verify, schema)
+    sources = words.where("is_source").selectExpr("doc_id AS source_id", "version AS source_version", "words")
+    pairs = salted_join(candidates, sources, ["source_id"], "inner")
+    pairs = pairs.withColumn("source", _words_between("source_start", "source_end")).drop("words")
+    pairs = pairs.join(words.where("is_copy").select("doc_id", "version", "words"), "doc_id")
+    return map_batches(pairs.withColumn("own", _words_between("start", "end")).drop("words"), verify, schema)
 
 
-def _similar_parts(own: np.ndarray, source: np.ndarray, search: PassageSearch) -> Iterator[tuple[np.ndarray, np.ndarray, float]]:
+def _similar_parts(
+    own: np.ndarray, source: np.ndarray, search: PassageSearch
+) -> Iterator[tuple[np.ndarray, np.ndarray, float]]:
     """Ranges of shingles on both sides, and their similarity. A part that falls short is split at its widest gap."""
     if min(len(own), len(source)) < search.min_shingles:
         return
+    if np.array_equal(own, source):
+        yield np.array([0, len(own)]), np.array([0, len(own)]), 1.0
+        return
     known, first_at = np.unique(source, return_index=True)
     entry = np.minimum(np.searchsorted(known, own), len(known) - 1)
     waiting = [np.flatnonzero(known[entry] == own)]
@@ -284,7 +295,8 @@ def _verbatim(suspects: DataFrame, near: DataFrame, words: DataFrame, search: Pa
 def _passage_hashes(tokens: np.ndarray, starts: np.ndarray, width: int) -> np.ndarray:
     if not len(starts):
         return np.zeros(0, np.uint64)
-    return np.correlate(tokens[starts[0] : starts[-1] + width], mix(np.arange(width)) | np.uint64(1))[starts - starts[0]]
+    weights = mix(np.arange(width)) | np.uint64(1)
+    return np.correlate(tokens[starts[0] : starts[-1] + width], weights)[starts - starts[0]]
 
 
 def _spans(passages: DataFrame) -> DataFrame:
@@ -292,10 +304,11 @@ def _spans(passages: DataFrame) -> DataFrame:
     removed = _covered(passages, ["doc_id", "version", "source_id", "similarity"], 1)
     sources = passages.select("source_id", "source_version", "source_start", "source_end")
     # One row for each word at most is left of a source, however many documents repeat it.
-    kept = sources.toDF("doc_id", "version", "start", "end").groupBy("doc_id", "version", "start").agg(F.max("end").alias("end"))
-    is_cut = F.col("source_id").isNotNull()
-    return removed.unionByName(kept, allowMissingColumns=True).groupBy("doc_id", "version").agg(
-        F.sort_array(F.collect_list(F.when(is_cut, F.struct("start", "end", "source_id", "similarity")))).alias("removed"),
+    starts = sources.toDF("doc_id", "version", "start", "end").groupBy("doc_id", "version", "start")
+    both = removed.unionByName(starts.agg(F.max("end").alias("end")), allowMissingColumns=True)
+    is_cut, passage = F.col("source_id").isNotNull(), F.struct("start", "end", "source_id", "similarity")
+    return both.groupBy("doc_id", "version").agg(
+        F.sort_array(F.collect_list(F.when(is_cut, passage))).alias("removed"),
         F.collect_list(F.when(~is_cut, F.struct("start", "end"))).alias("kept"),
     )
 

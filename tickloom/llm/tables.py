@@ -17,7 +17,9 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def one_row_per_document(documents: DataFrame) -> DataFrame:
-    """Of the rows that share a ``doc_id``, one with the longest ``text``. Each task drops its own repeats first."""
+    """Of the rows that share a ``doc_id``, one with the longest ``text``. No text is shuffled if no id repeats."""
+    if documents.groupBy("doc_id").count().where("count > 1").isEmpty():
+        return documents
     longest_first = Window.partitionBy("id").orderBy(F.desc("bytes"), "hash")
     keys = F.col("doc_id").alias("id"), F.octet_length("text").alias("bytes"), F.xxhash64("text").alias("hash")
     ranked = documents.select(*keys, F.struct("*").alias("row")).withColumn("n", F.row_number().over(longest_first))
