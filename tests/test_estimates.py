@@ -135,7 +135,8 @@ def test_even_short_histories_train_the_model(spark):
     def forecast_beside(growth: float) -> float:
         steady = bar_series("A", [1 + day % 2 / 50 for day in range(31)])
         other = bar_series("B", [1 + day % 2 * growth**day / 100 for day in range(31)], first_id=100)
-        return dict(values_of(forecast_volatility(frame(spark, "stock_bars", steady + other), JUNE), "symbol", "forecast"))["A"]
+        forecasts = forecast_volatility(frame(spark, "stock_bars", steady + other), JUNE)
+        return dict(values_of(forecasts, "symbol", "forecast"))["A"]
 
     assert forecast_beside(1.1) > 1.1 * forecast_beside(0.9)
 

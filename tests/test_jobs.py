@@ -72,15 +72,16 @@ def test_a_staged_run_loaded_from_rewritten_files_replaces_its_rows(spark, wareh
             "crypto": f"crypto_id,price_usd,timestamp\n{quotes}",
             "portfolio": f"user_id,symbol,quantity,purchase_price,purchase_date\n{attempt},A,2,3.5,2024-06-21",
         }
-        common = {"run_id": run, "scheduled_at": AS_OF, "written_at": AS_OF}
-        files = [{"file_id": 1, "file_name": f"{name}_data.csv", "content": text, **common} for name, text in contents.items()]
+        common = {"file_id": 1, "run_id": run, "scheduled_at": AS_OF, "written_at": AS_OF}
+        files = [{"file_name": f"{name}_data.csv", "content": text, **common} for name, text in contents.items()]
         catch_up.load_staged_runs(frame(spark, "staged_files", files), f"{tmp_path}/{attempt}", warehouse, AS_OF)
 
     load(1, "manual: a/b", "2024-06-03")
     load(2, "other", "2024-06-03")
     load(3, "manual: a/b", "2024-06-04", quotes="coin,5,2024-06-02")
     assert values_of(warehouse.read(STOCK_PRICES), "symbol", "close", "ma_7") == [("NA", 2, 2), ("NA", 3, 3)]
-    assert values_of(warehouse.read(CRYPTO_PRICES), "price_category", "transformed_at") == [("low", AS_OF), ("medium", AS_OF)]
+    quotes = values_of(warehouse.read(CRYPTO_PRICES), "price_category", "transformed_at")
+    assert quotes == [("low", AS_OF), ("medium", AS_OF)]
     assert values_of(warehouse.read(USER_PORTFOLIO), "user_id", "cost_basis", "holding_days") == [(3, 7, 10)]
     assert values_of(warehouse.read(catch_up.STAGED_REJECTS), "run_id", "missing_columns") == [("other", ["crypto_id"])]
     assert warehouse.row_count(PIPELINE_METRICS) == 8

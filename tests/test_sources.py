@@ -61,7 +61,9 @@ def test_broken_markup_keeps_the_links_before_it(rest):
     assert links[0] == ("First", "/first")
 
 
-@pytest.mark.parametrize("damage", ["<![bogus[ x ]]>", "<![ ]>", "<![if x>", f"&#{'9' * 5000};", f"<b x='&#{'0' * 5000}1'>"], ids=len)
+@pytest.mark.parametrize(
+    "damage", ["<![bogus[ x ]]>", "<![ ]>", "<![if x>", f"&#{'9' * 5000};", f"<b x='&#{'0' * 5000}1'>"], ids=len
+)
 def test_links_after_broken_markup_are_found(damage):
     assert links_by_layout(f'{damage}<a href="/next">Next</a>', [Layout(Selector("a"))], 10) == [[("Next", "/next")]]
 
@@ -83,7 +85,8 @@ def test_nothing_may_follow_a_body(spark, parse, table, body):
 
 
 def test_numerals_in_bars_are_read_as_written(spark):
-    accepted = {"1.5|9007199254740993.0": (1.5, 2**53 + 1), '0.00001|"5.000"': (1e-5, 5), f"1{'0' * 308}|0.0": (1e308, 0)}
+    accepted = {"1.5|9007199254740993.0": (1.5, 2**53 + 1), '0.00001|"5.000"': (1e-5, 5)}
+    accepted[f"1{'0' * 308}|0.0"] = (1e308, 0)
     rejected = ['"1.5E3"|5', '"1.5e3"|5', "1.5E3|5", '1|"5.0000000000000000001"', "1|5.0000000000000000001"]
     rejected += [f'"{"9" * 400}"|5', f"{'9' * 400}.5|5", "01.5|5", "1.|5", "1.5|1.5.5"]
     bodies = [series_body(("2024-06-03", f"1|2|1|{values}")) for values in (*accepted, *rejected)]

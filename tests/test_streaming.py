@@ -67,7 +67,8 @@ def test_one_late_row_rewrites_a_small_part_of_the_tables(deliver, rows_written,
         rows = [bar for n in range(1, 21) for bar in bar_series(f"S{n}", [1] * 25, first_id=100 * n)]
         late = {**rows[3], "bar_id": 0, "volume": 7}
     else:
-        rows = [{"quote_id": n, "crypto_id": f"c{n}", "price_usd": 1, "timestamp": MOMENTS[n % 4 * 5]} for n in range(500)]
+        times = enumerate(MOMENTS[:20:5] * 125)
+        rows = [{"quote_id": n, "crypto_id": f"c{n}", "price_usd": 1, "timestamp": time} for n, time in times]
         late = {**rows[3], "quote_id": 999, "price_usd": 7}
     deliver(job, source, rows)
     rows_written.clear()

@@ -95,7 +95,8 @@ def without_keys(rows: DataFrame, unwanted: DataFrame) -> DataFrame:
     """The rows that agree with no row of ``unwanted`` in that table's columns; nulls are equal."""
     key = F.struct(*unwanted.columns)
     lookup = unwanted.select(key.alias("_key"))
-    return sized_join(rows.withColumn("_key", key), lookup, ["_key"], "left_anti", broadcast_size(unwanted)).drop("_key")
+    others = sized_join(rows.withColumn("_key", key), lookup, ["_key"], "left_anti", broadcast_size(unwanted))
+    return others.drop("_key")
 
 
 def keep_listed(rows: DataFrame, column: str, names: DataFrame) -> DataFrame:
