@@ -16,7 +16,7 @@ class DecisionTree:
     positive: np.ndarray
 
     @classmethod
-    def fit(cls, rows: np.ndarray, labels: np.ndarray, max_depth: int = 8, min_leaf: int = 5) -> "DecisionTree":
+    def fit(cls, rows: np.ndarray, labels: np.ndarray, max_depth: int = 8, min_leaf: int = 3) -> "DecisionTree":
         """Grow a tree by the splits that most lower the Gini impurity. Ties go to the earlier feature."""
         nodes, waiting = [], [(np.arange(len(labels)), 0)]
         for members, depth in waiting:

@@ -24,6 +24,8 @@ FEATURES = (
     "in_thread",
     "in_core",
     "next_in_core",
+    "under_title",
+    "core_share",
     "is_title",
     "in_article",
 )
@@ -83,6 +85,7 @@ class _Element:
     in_article: bool = False
     in_thread: bool = False
     in_core: bool = False
+    under_title: bool = False
 
     def lineage(self) -> Iterator["_Element"]:
         """The element and those around it, from the inside out."""
@@ -113,6 +116,7 @@ def page_blocks(page: str) -> tuple[list[str], np.ndarray]:
     _mark_furniture(reader.elements, blocks)
     _mark_threads(reader.elements, blocks)
     title = _mark_core(reader.elements, blocks, reader.title)
+    core_share = sum(block.element.in_core for block in blocks) / max(len(blocks), 1)
     nothing = _Block("", 0, 0.0, _Element("", None))
     rows = [
         (
@@ -123,6 +127,8 @@ def page_blocks(page: str) -> tuple[list[str], np.ndarray]:
             block.element.in_thread,
             block.element.in_core,
             after.element.in_core,
+            block.element.under_title,
+            core_share,
             block is title,
             block.element.in_article,
         )
@@ -271,7 +277,7 @@ def _mark_threads(elements: list[_Element], blocks: list[_Block]) -> None:
 
 
 def _mark_core(elements: list[_Element], blocks: list[_Block], head_title: str) -> _Block | None:
-    """Mark the core, and return the block that seems to be the article's title."""
+    """Mark the core and what stands beside it under one title, and return the block of that title."""
     unmarked = (block for block in blocks if not (block.element.furniture or block.element.in_thread))
     prose = [block for block in unmarked if block.link_density <= 0.5]
     if not prose:
@@ -301,4 +307,5 @@ def _mark_core(elements: list[_Element], blocks: list[_Block], head_title: str)
         beside = section and element.parent is frame and element.first >= title.element.first
         alike = beside and (element.tag != "div" or bool(section.css_class) and element.css_class == section.css_class)
         element.in_core |= element.parent.in_core or bool(alike)
+        element.under_title = element.parent.under_title or bool(beside) and frame.tag not in ("", "body")
     return title

@@ -40,6 +40,8 @@ _BODY = (
     '<div class="advert">{drop 2 40}</div>',
     "<aside><p>{drop 5 50}</p></aside>",
     f"<div>{_LINK} {_LINK}</div>",
+    f"<div>{{drop 1 3}}</div><div>{_LINK} {_LINK}</div>",
+    f"<h4>{{drop 1 4}}</h4>{_HEADLINES}",
     '<p>{drop 1 2} <a href="/">{drop 6 14}</a></p>',
 )
 # Each frame holds the article's title and its body, which takes the place of the asterisk.
@@ -50,6 +52,14 @@ _FRAMES = (
     "<div><h2>{keep 1 14}</h2><div>*</div></div>",
     f"<table><tr><td>{_LINK_LIST}</td><td><h1>{{keep 1 14}}</h1>*</td></tr></table>",
     "<div>*</div>",
+    "<h1>{keep 1 14}</h1>*",
+    "<div><div><h1>{keep 1 14}</h1></div><div>*</div></div>",
+    "<div><h1>{keep 1 14}</h1></div><div>*</div>",
+    "<article><h1>{keep 1 14}</h1>*<p>{keep 1 5}</p></article>",
+    "<div><h1>{keep 1 14}</h1><div class=a>*</div><div><p>{drop 8 40}</p></div><div class=a>*</div></div>",
+    "<div><div><h1>{keep 1 14}</h1></div><div>{drop 2 7}</div><div>*</div></div>",
+    "<div><h1>{keep 1 14}</h1><div>{keep 15 60}</div><div>*</div></div>",
+    "<div><h1>{keep 1 14}</h1><div>*</div><div><p>{keep 20 120}</p><p>{keep 20 120}</p></div></div>",
     "<div><h1>{keep 1 14}</h1><section>*</section><section><h2>{keep 1 8}</h2><p>{keep 5 90}</p></section></div>",
     f"<article><h1>{{keep 1 14}}</h1>*<div>{_POST}{_POST}</div></article>",
 )
@@ -81,7 +91,7 @@ def example_page(seed: int) -> str:
     return re.sub(r"\{(keep|drop) (\d+) (\d+)\}", words, f"<html><body>{layout}</body></html>")
 
 
-def example_blocks(pages: int = 200) -> list[dict]:
+def example_blocks(pages: int = 400) -> list[dict]:
     """The ``FEATURES`` of the blocks of so many example pages, and whether each is ``content``."""
     return [
         {**dict(zip(FEATURES, row.tolist(), strict=True)), "content": text.startswith("keep")}
