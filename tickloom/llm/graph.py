@@ -42,7 +42,7 @@ def _leaders(edges: DataFrame, n_edges: int, seed: int) -> DataFrame:
         ends = np.concatenate([share["a"].to_numpy(), share["b"].to_numpy()])
         ranks = mix(ends ^ seed).view(np.int64) if seed else ends
         ranks, first, numbered = np.unique(ranks, return_index=True, return_inverse=True)
-        roots = _roots(len(ranks), *numbered.reshape(2, -1))
+        roots = local_roots(len(ranks), *numbered.reshape(2, -1))
         return pa.table({"node": ends[first], "leader": ends[first[roots]], "rank": ranks[roots]})
 
     shares = max(1, math.ceil(n_edges / EDGES_PER_TASK))
@@ -51,8 +51,8 @@ def _leaders(edges: DataFrame, n_edges: int, seed: int) -> DataFrame:
     return offers.groupBy("node").agg(F.min_by("leader", "rank").alias("component"))
 
 
-def _roots(nodes: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """The lowest node in the component of each, by hooking trees together and flattening them."""
+def local_roots(nodes: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """For each node of a graph in memory the lowest in its component, by hooking trees together and flattening them."""
     parent = np.arange(nodes)
     while len(a):
         np.minimum.at(parent, np.maximum(a, b), np.minimum(a, b))

@@ -9,7 +9,7 @@ it in a segment and a second those that differ from it there by one shingle, som
 2. A census of whole segments sets aside the documents that share too few of them to have any link.
 3. The others are indexed by their segments and by each segment less one shingle.
 4. Each chooses the steps that lead to the shortest lists of the index.
-5. Candidates are verified on their whole sets, unless they are already known to be connected.
+5. Candidates are verified on their whole sets, a block of them against another.
 
 Shingles are compared by 64-bit hashes.
 """
@@ -26,17 +26,12 @@ from pyspark.sql import functions as F
 
 from tickloom.llm.arrays import GOLDEN, mix, offsets_of, owners_of, ranges, scaled, sums_between
 from tickloom.llm.collisions import colliding
-from tickloom.llm.graph import smallest_reachable
 from tickloom.llm.lineage import settle, settle_measured, settle_sized
 from tickloom.llm.tables import one_row_per_document
 from tickloom.llm.texts import Columns, Texts, Words, map_batches, rolling_hashes
-from tickloom.operators.skew import ROW_OVERHEAD_BYTES, salted_join, sized_join
+from tickloom.llm.tiled_verification import linked_components
+from tickloom.operators.skew import salted_join, sized_join
 
-# Connected sets are verified in blocks of about so many shingles.
-BLOCK_SHINGLES = 1 << 15
-# Sampled comparisons go on until the lookups lead to no more than so many other groups each, on average.
-_GROUPS_PER_LOOKUP = 4
-_SAMPLES_PER_SET = 2
 _BAND_GROWTH = Fraction(3, 2)
 # More segments than the pigeonhole needs let a set do without those that many others have, such as empty ones.
 _SEGMENT_SURPLUS = Fraction(9, 8)
@@ -57,12 +52,10 @@ def jaccard_components(documents: DataFrame, shingle_words: int = 5, threshold:
         raise ValueError("The threshold must be above 0 and at most 1, and a shingle needs a word.")
     scheme = _Scheme(shingle_words, Fraction(threshold).limit_denominator(10_000))
     texts = documents.select(F.col("doc_id").cast("bigint"), "text").where("doc_id IS NOT NULL")
-    members, shingles = _equal_sets(texts, scheme)
-    sets, measured = settle_measured(
-        _crowded_sets(texts, members, shingles, scheme), sets=F.count("*"), shingles=F.sum(F.size("shingles"))
-    )
-    lists = _chosen_lists(sets, measured["shingles"], scheme)
-    labels, size = _connect(sets, measured["sets"] * ROW_OVERHEAD_BYTES, lists, scheme.threshold)
+    members, corpus = _equal_sets(texts, scheme)
+    crowded = _crowded_sets(texts, members, corpus, scheme)
+    sets, measured = settle_measured(crowded, shingles=F.sum(F.size("shingles")))
+    labels, size = linked_components(sets, _chosen_lists(sets, measured["shingles"], scheme), scheme.threshold)
 
     labelled = sized_join(members, labels.toDF("same_set_id", "component"), ["same_set_id"], "left", size)
     component = F.coalesce("component", "same_set_id").alias("component_id")
@@ -76,8 +69,8 @@ def drop_near_duplicates(documents: DataFrame, shingle_words: int = 5, threshold
     """
     groups = jaccard_components(documents, shingle_words, threshold)
     firsts, size = settle_sized(groups.where("doc_id = component_id").select("doc_id"))
-    rows = documents.select(F.col("doc_id").cast("bigint"), F.struct("*").alias("row"))
-    return one_row_per_document(sized_join(rows, firsts, ["doc_id"], "left_semi", size).select("row.*"))
+    rows = one_row_per_document(documents).select(F.col("doc_id").cast("bigint"), F.struct("*").alias("row"))
+    return sized_join(rows, firsts, ["doc_id"], "left_semi", size).select("row.*")
 
 
 @dataclass(frozen=True)
@@ -194,21 +187,22 @@ class _Scheme:
         return _Segments(owner, np.arange(len(owner)) >= len(filled), counts, band_top, sums, placed, segment)
 
 
-def _equal_sets(texts: DataFrame, scheme: _Scheme) -> tuple[DataFrame, int]:
-    """Each document's set size, 128-bit digest and first document with the same; and the sum of the sizes."""
+def _equal_sets(texts: DataFrame, scheme: _Scheme) -> tuple[DataFrame, dict[str, float]]:
+    """Each document's set size, digest and first document with the same; and the numbers of sets and shingles."""
     profiles = map_batches(texts, scheme.profiles, "doc_id bigint, size bigint, digest bigint, second_digest bigint")
     largest = profiles.groupBy("doc_id").agg(F.max(F.struct(*_SET_IDENTITY)).alias("set"))
-    profiles, measured = settle_measured(largest.select("doc_id", "set.*"), shingles=F.sum("size"))
-    copied = profiles.where("size > 0").groupBy(*_SET_IDENTITY).agg(F.min("doc_id").alias("first"), F.count("*").alias("n"))
-    members = salted_join(profiles, copied.where("n > 1"), _SET_IDENTITY)
-    members = members.select("doc_id", "size", "digest", F.coalesce("first", "doc_id").alias("same_set_id"))
-    return settle(members), measured["shingles"]
+    profiles, corpus = settle_measured(largest.select("doc_id", "set.*"), sets=F.count("*"), shingles=F.sum("size"))
+    classes = profiles.where("size > 0").groupBy(*_SET_IDENTITY)
+    copied, size = settle_sized(classes.agg(F.min("doc_id").alias("first"), F.count("*").alias("n")).where("n > 1"))
+    members = sized_join(profiles, copied, _SET_IDENTITY, "left", size)
+    return members.select("doc_id", "size", "digest", F.coalesce("first", "doc_id").alias("same_set_id")), corpus
 
 
-def _crowded_sets(texts: DataFrame, members: DataFrame, shingles: int, scheme: _Scheme) -> DataFrame:
+def _crowded_sets(texts: DataFrame, members: DataFrame, corpus: dict[str, float], scheme: _Scheme) -> DataFrame:
     """``doc_id`` and ``shingles`` of the distinct sets that share enough segments with others to have a link."""
     schema = "key bigint, doc_id bigint, visitor boolean, needed int"
-    shared = colliding(texts, scheme.census_entries, schema, 2 * shingles * scheme.segments_per_shingle + members.count())
+    expected = 2 * (corpus["shingles"] * scheme.segments_per_shingle + corpus["sets"])
+    shared = colliding(texts, scheme.census_entries, schema, expected)
     crowded = shared.groupBy("doc_id", "visitor", "needed").count().where("count >= needed")
     wanted = members.where("doc_id = same_set_id").join(crowded, "doc_id", "left_semi")
     wanted, size = settle_sized(wanted.select("doc_id", F.col("digest").alias("wanted")))
@@ -238,107 +232,15 @@ def _chosen_lists(sets: DataFrame, shingles: int, scheme: _Scheme) -> DataFrame:
     others = F.col("wholes") - (~F.col("visitor")).cast("int")
     of_whole = F.array(lookup(1, False, others), lookup(2, True, F.col("shorts")))
     options = F.inline(F.when(shortened, F.array(lookup(2, False, F.col("wholes")))).otherwise(of_whole))
-    priced = salted_join(entries, lengths, ["key"], "inner").select("doc_id", "size", "visitor", "segment", "spare_steps", options)
+    priced = salted_join(entries, lengths, ["key"], "inner")
+    priced = priced.select("doc_id", "size", "visitor", "segment", "spare_steps", options).repartition("doc_id")
 
     # A second step costs its first as well. The dearest steps are dropped; those without a row here cost nothing.
     total = F.sum("cost").over(Window.partitionBy("doc_id", "visitor", "segment").orderBy("step"))
     dearest_first = Window.partitionBy("doc_id", "visitor").orderBy(F.desc("total"), "segment", F.desc("step"))
-    ranked = priced.repartition("doc_id").withColumn("total", total).withColumn("rank", F.dense_rank().over(dearest_first))
+    ranked = priced.withColumn("total", total).withColumn("rank", F.dense_rank().over(dearest_first))
     lookups = settle(ranked.where("rank > spare_steps AND cost > 0").select("list", "doc_id", "size"))
 
     held = listed.select((F.col("key") + shortened.cast("int")).alias("list"), "doc_id", "size")
-    held = held.join(lookups.select("list").distinct(), "list", "left_semi")
-    both = held.withColumn("lookup", F.lit(False)).unionByName(lookups.withColumn("lookup", F.lit(True)))
-    return both.repartition("doc_id")
-
-
-def _connect(sets: DataFrame, label_bytes: int, lists: DataFrame, threshold: Fraction) -> tuple[DataFrame, int]:
-    """The components of the linked sets, as :func:`smallest_reachable` gives them.
-
-    A large group of near copies fills long lists, whose pairs must never be formed. So each set is first
-    compared with a few sets drawn from its lists, again and again while that halves the work that is left.
-    Then every remaining candidate is verified, but only those between different groups remain.
-    """
-    lists, measured = settle_measured(lists, lookups=F.count_if("lookup"))
-    affordable = _GROUPS_PER_LOOKUP * measured["lookups"]
-    singles = sets.select(F.col("doc_id").alias("other"), F.lit(0).alias("block"), F.array("shingles").alias("sets"))
-    grouped = lists.withColumn("group", F.col("doc_id"))
-    mixed, pending = _mixed_lists(grouped, seed=0)
-    known = sets.select(F.col("doc_id").alias("a"), F.col("doc_id").alias("b")).limit(0)
-    for seed in itertools.count(1):
-        labels, size = _merged(known, _verified(_samples(grouped, mixed, seed), sets, singles, threshold))
-        known, grouped, before = labels.toDF("a", "b"), _with_groups(lists, labels, size), pending
-        mixed, pending = _mixed_lists(grouped, seed)
-        if pending <= affordable or 2 * pending > before:
-            break
-    if not pending:
-        return labels, size
-
-    places = _places(_with_groups(sets.select("doc_id", F.size("shingles").alias("size")), labels, size), label_bytes)
-    lists = sized_join(lists.join(mixed, "list", "left_semi"), places, ["doc_id"], "inner", label_bytes)
-    candidates, size = settle_sized(_candidates(settle(lists), threshold))
-    needed = candidates.select(F.col("other").alias("group"), "block").distinct()
-    placed = sized_join(sets, sized_join(places, needed, ["group", "block"], "left_semi", size), ["doc_id"], "inner", label_bytes)
-    blocks = placed.groupBy(F.col("group").alias("other"), "block").agg(F.collect_list("shingles").alias("sets"))
-    return _merged(known, _verified(candidates, sets, blocks, threshold))
-
-
-def _with_groups(rows: DataFrame, labels: DataFrame, size: int) -> DataFrame:
-    labelled = sized_join(rows, labels.toDF("doc_id", "group"), ["doc_id"], "left", size)
-    return labelled.withColumn("group", F.coalesce("group", "doc_id"))
-
-
-def _mixed_lists(grouped: DataFrame, seed: int) -> tuple[DataFrame, int]:
-    """The lists that concern several groups, each with a set drawn from it; and the (lookup, other group) pairs."""
-    lot = F.when(~F.col("lookup"), F.xxhash64("list", "doc_id", F.lit(seed)))
-    per_group = grouped.groupBy("list", "group").agg(
-        F.count_if("lookup").alias("lookups"), F.min(lot).alias("lot"), F.min_by("doc_id", lot).alias("other")
-    )
-    per_list = per_group.groupBy("list").agg(
-        (F.sum("lookups").cast("double") * (F.count("*") - 1)).alias("pairs"),
-        F.min_by("other", "lot").alias("other"),
-        F.min_by("group", "lot").alias("other_group"),
-    )
-    mixed, measured = settle_measured(per_list.where("pairs > 0"), pairs=F.sum("pairs"))
-    return mixed, measured["pairs"]
-
-
-def _samples(grouped: DataFrame, mixed: DataFrame, seed: int) -> DataFrame:
-    drawn = grouped.where("lookup").join(mixed, "list").where("group != other_group").select("doc_id", "other")
-    rank = F.dense_rank().over(Window.partitionBy("doc_id").orderBy(F.xxhash64("doc_id", "other", F.lit(seed))))
-    few = drawn.withColumn("rank", rank).where(F.col("rank") <= _SAMPLES_PER_SET)
-    return few.select("doc_id", "other", F.lit(0).alias("block")).distinct()
-
-
-def _places(grouped_sets: DataFrame, label_bytes: int) -> DataFrame:
-    """``doc_id, group, block``: every group cut into blocks of a bounded number of shingles."""
-    blocks = grouped_sets.groupBy("group").agg(F.ceil(F.sum("size") / BLOCK_SHINGLES).alias("blocks"))
-    block = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).alias("block")
-    return settle(sized_join(grouped_sets, blocks, ["group"], "inner", label_bytes).select("doc_id", "group", block))
-
-
-def _candidates(lists: DataFrame, threshold: Fraction) -> DataFrame:
-    """``doc_id, other, block``: the blocks of other groups in which a lookup finds a set of a fitting size."""
-    held = lists.where("NOT lookup").groupBy("list", F.col("group").alias("other"), "block")
-    held = held.agg(F.min("size").alias("smallest"), F.max("size").alias("largest"), F.min("doc_id").alias("first"))
-    # Going by way of the groups keeps a large group's lookups from meeting its own blocks.
-    apart = lists.where("lookup").drop("block").join(held.select("list", "other").distinct(), "list").where("group != other")
-    found = apart.join(held, ["list", "other"]).where("smallest < size OR smallest = size AND first < doc_id")
-    fits = F.col("largest").cast("bigint") * threshold.denominator >= F.col("size").cast("bigint") * threshold.numerator
-    return found.where(fits).select("doc_id", "other", "block").distinct()
-
-
-def _verified(candidates: DataFrame, sets: DataFrame, blocks: DataFrame, threshold: Fraction) -> DataFrame:
-    """Edges from each candidate set to ``other`` if some set in the block is similar to it."""
-
-    def similar(other: Column) -> Column:
-        common = F.size(F.array_intersect("shingles", other)).cast("bigint")
-        return common * threshold.denominator >= (F.size("shingles") - common + F.size(other)) * threshold.numerator
-
-    pairs = candidates.join(sets, "doc_id").join(blocks, ["other", "block"])
-    return pairs.where(F.exists("sets", similar)).select(F.col("doc_id").alias("a"), F.col("other").alias("b"))
-
-
-def _merged(known: DataFrame, found: DataFrame) -> tuple[DataFrame, int]:
-    edges, measured = settle_measured(known.union(found), edges=F.count("*"))
-    return smallest_reachable(edges, measured["edges"])
+    held = salted_join(held, lookups.select("list").distinct(), ["list"], "left_semi")
+    return settle(held.withColumn("lookup", F.lit(False)).unionByName(lookups.withColumn("lookup", F.lit(True))))
