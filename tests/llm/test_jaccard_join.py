@@ -51,13 +51,13 @@ def test_a_pair_right_at_the_threshold_links_at_every_size(spark, as_if_huge):
 
 
 def test_a_large_group_of_near_copies_takes_few_comparisons(spark, monkeypatch):
-    compared, edges = [], tiled_verification._edges
+    compared, tiles = [], tiled_verification._tiles
 
-    def counting(sets, tiles, threshold):
-        compared.append(tiles.distinct().count())
-        return edges(sets, tiles, threshold)
+    def counting(pairs):
+        compared.append(pairs.distinct().count())
+        return tiles(pairs)
 
-    monkeypatch.setattr(tiled_verification, "_edges", counting)
+    monkeypatch.setattr(tiled_verification, "_tiles", counting)
     monkeypatch.setattr(tiled_verification, "BLOCK_SETS", 16)
     texts = [" ".join(prose(1, 150) + [f"own{number}"]) for number in range(16 * 200)]
     assert set(values_of(jaccard_components(documents(spark, enumerate(texts))), "component_id")) == {0}

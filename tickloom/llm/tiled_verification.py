@@ -2,8 +2,8 @@
 
 A large group of similar sets fills long index lists, and its members are all candidates of each other. So the
 sets are gathered into *cells*, each set by the longest list that it is on, and the cells are cut into *blocks* of a
-bounded size. A *tile* is two blocks between which there is a candidate. One task compares their sets exactly and
-returns just enough edges to connect those that link.
+bounded size. A *tile* is a block with a bounded portion of the lighter blocks that hold candidates for it. One task
+compares their sets exactly and returns just enough edges to connect those that link.
 
 Before that, the blocks of large cells are compared along a tree. A large group that this already connects becomes
 a cell of its own, within which nothing is left to compare, so its cost is linear. Only a large group whose members
@@ -25,6 +25,8 @@ from tickloom.operators.skew import ROW_OVERHEAD_BYTES, sized_join
 # A block holds about so many sets, or fewer if they have so many elements together.
 BLOCK_SETS = 256
 BLOCK_ELEMENTS = 1 << 17
+# The partners in a tile weigh about as much as so many full blocks.
+_BLOCKS_PER_TILE = 8
 
 
 def linked_components(sets: DataFrame, lists: DataFrame, threshold: Fraction) -> tuple[DataFrame, int]:
@@ -46,25 +48,25 @@ def linked_components(sets: DataFrame, lists: DataFrame, threshold: Fraction) ->
     known = sets.limit(0).select("doc_id", "doc_id")
     if n_large:
         large = places.where("blocks > 1")
-        tiles = _tree_tiles(placed(lists, large))
+        tiles = _tiles(_tree_pairs(placed(lists, large)))
         known, known_size = _components(_edges(placed(sets, large), tiles, threshold))
         places, _ = _places(_with_large_groups_apart(members, known, known_size), size)
-    return _components(_edges(placed(sets, places), _candidate_tiles(placed(lists, places)), threshold).union(known))
+    tiles = _tiles(_candidate_pairs(placed(lists, places)))
+    return _components(_edges(placed(sets, places), tiles, threshold).union(known))
 
 
 def _cell(number: Column, connected: bool) -> Column:
     return F.struct(number.alias("id"), F.lit(connected).alias("connected"))
 
 
-def _block(cell: Column, number: Column) -> Column:
-    return F.struct(cell.alias("cell"), number.cast("bigint").alias("number"))
-
-
 def _places(members: DataFrame, size: int) -> tuple[DataFrame, int]:
     """Each set's ``block`` and the ``blocks`` of its cell; and the number of sets in cells of several."""
-    cells = members.groupBy("cell").agg(F.ceil(F.sum("weight") / BLOCK_ELEMENTS).alias("blocks"))
-    block = _block(F.col("cell"), F.pmod(F.xxhash64("doc_id"), F.col("blocks")))
-    places = sized_join(members, cells, ["cell"], "inner", size).select("doc_id", block.alias("block"), "blocks")
+    cells = members.groupBy("cell").agg(F.sum("weight").alias("total"))
+    blocks = F.ceil(F.col("total") / BLOCK_ELEMENTS)
+    # Blocks compare by their weight first.
+    weight, number = F.ceil(F.col("total") / blocks), F.pmod(F.xxhash64("doc_id"), blocks)
+    block = F.struct(weight.alias("weight"), "cell", number.alias("number")).alias("block")
+    places = sized_join(members, cells, ["cell"], "inner", size).select("doc_id", block, blocks.alias("blocks"))
     places, measured = settle_measured(places, large=F.count_if(F.col("blocks") > 1))
     return places, measured["large"]
 
@@ -78,16 +80,16 @@ def _with_large_groups_apart(members: DataFrame, labels: DataFrame, size: int) -
     return sized_join(grouped, large, ["group"], "left", size).select("doc_id", "weight", cell.alias("cell"))
 
 
-def _tree_tiles(lists: DataFrame) -> DataFrame:
+def _tree_pairs(lists: DataFrame) -> DataFrame:
     """Pair each block with its parent in a binary tree of its cell, and join up the roots of each list's cells."""
-    cell = F.col("block.cell")
-    within = lists.select("block", _block(cell, F.shiftright("block.number", 1)).alias("other"))
-    roots = lists.select("list", _block(cell, F.lit(0)).alias("block")).distinct()
+    block = F.col("block")
+    within = lists.select("block", block.withField("number", F.shiftright("block.number", 1)).alias("other"))
+    roots = lists.select("list", block.withField("number", F.lit(0).cast("bigint")).alias("block")).distinct()
     across = roots.join(roots.groupBy("list").agg(F.min("block").alias("other")), "list")
     return within.union(across.select("block", "other"))
 
 
-def _candidate_tiles(lists: DataFrame) -> DataFrame:
+def _candidate_pairs(lists: DataFrame) -> DataFrame:
     """Pair each block that looks a list up with each that the list holds, but for those of one connected cell."""
     blocks = settle(lists.select("list", "lookup", "block").distinct())
     held = blocks.where("NOT lookup").select("list", "block.cell", F.col("block").alias("other"))
@@ -97,34 +99,39 @@ def _candidate_tiles(lists: DataFrame) -> DataFrame:
     return apart.join(held, ["list", "cell"]).select("block", "other")
 
 
+def _tiles(pairs: DataFrame) -> DataFrame:
+    """``anchor, portion, block``: the blocks in each tile. The heavier block of a pair is its anchor."""
+    ordered = pairs.selectExpr("greatest(block, other) AS anchor", "least(block, other) AS block")
+    pairs, size = settle_sized(ordered.distinct())
+    portions = F.ceil(F.sum("block.weight") / (_BLOCKS_PER_TILE * BLOCK_ELEMENTS)).alias("portions")
+    pairs = sized_join(pairs, pairs.groupBy("anchor").agg(portions), ["anchor"], "inner", 2 * size)
+    portion = F.pmod(F.xxhash64("block"), F.col("portions")).alias("portion")
+    return pairs.select("anchor", portion, F.explode(F.array("anchor", "block")).alias("block")).distinct()
+
+
 def _edges(sets: DataFrame, tiles: DataFrame, threshold: Fraction) -> DataFrame:
     def compare(tile: pa.Table) -> pa.Table:
-        ids, sides = tile["doc_id"].to_numpy(), tile["side"].to_numpy()
-        left, right = np.flatnonzero(sides == sides.min()), np.flatnonzero(sides == sides.max())
-        a, b = np.nonzero(_similar(tile["shingles"].combine_chunks(), left, right, threshold))
-        roots = ids[local_roots(len(ids), left[a], right[b])]
+        ids, anchors = tile["doc_id"].to_numpy(), np.flatnonzero(tile["in_anchor"].to_numpy())
+        a, b = np.nonzero(_similar(tile["shingles"].combine_chunks(), anchors, threshold))
+        roots = ids[local_roots(len(ids), a, anchors[b])]
         return pa.table({"a": ids[ids != roots], "b": roots[ids != roots]})
 
-    pair = F.array_distinct(F.sort_array(F.array("block", "other"))).alias("tile")
-    sides = tiles.select(pair).distinct().select("tile", F.posexplode("tile").alias("side", "block"))
-    rows = sides.join(sets, "block").select("tile", "side", "doc_id", "shingles")
-    return rows.groupBy("tile").applyInArrow(compare, "a bigint, b bigint")
+    rows = tiles.join(sets, "block").withColumn("in_anchor", F.col("block") == F.col("anchor")).drop("block", "blocks")
+    return rows.groupBy("anchor", "portion").applyInArrow(compare, "a bigint, b bigint")
 
 
-def _similar(sets: pa.ListArray, left: np.ndarray, right: np.ndarray, threshold: Fraction) -> np.ndarray:
-    """For each set numbered in ``left``, which of those in ``right`` it is similar to."""
+def _similar(sets: pa.ListArray, anchors: np.ndarray, threshold: Fraction) -> np.ndarray:
+    """For each of the sets, which of those numbered in ``anchors`` it is similar to."""
     sizes = sets.value_lengths().to_numpy().astype(np.int64)
-    known, element = np.unique(sets.take(right).flatten().to_numpy(), return_inverse=True)
-    holders = np.zeros((len(known), len(right)), bool)
-    holders[element, owners_of(sizes[right])] = True
-
-    elements, offsets = sets.flatten().to_numpy(), offsets_of(sizes)
-    common = np.empty((len(left), len(right)), np.int64)
-    for row, number in enumerate(left):
-        own = elements[offsets[number] : offsets[number + 1]]
+    known, element = np.unique(sets.take(anchors).flatten().to_numpy(), return_inverse=True)
+    holders = np.zeros((len(known), len(anchors)), bool)
+    holders[element, owners_of(sizes[anchors])] = True
+
+    common = np.empty((len(sets), len(anchors)), np.int64)
+    for row, own in enumerate(np.split(sets.flatten().to_numpy(), offsets_of(sizes)[1:-1])):
         found = np.searchsorted(known, own) % len(known)
         common[row] = holders[found[known[found] == own]].sum(axis=0, dtype=np.int32)
-    return common * threshold.denominator >= (sizes[left, None] + sizes[right] - common) * threshold.numerator
+    return common * threshold.denominator >= (sizes[:, None] + sizes[anchors] - common) * threshold.numerator
 
 
 def _components(edges: DataFrame) -> tuple[DataFrame, int]:
