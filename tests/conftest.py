@@ -26,6 +26,8 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
         "spark.ui.showConsoleProgress": "false",
+        # Without a checksum file beside each of the many small files, writes take half the time.
+        "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("OFF")
@@ -86,9 +88,9 @@ def either_size(request) -> None:
         request.getfixturevalue("as_if_huge")
 
 
-@pytest.fixture(params=["odd", *(pytest.param(name, marks=pytest.mark.slow) for name in ("sample", "empty"))])
+@pytest.fixture
 def tables(request) -> str:
-    """Each input folder in turn. The odd rows are also treated as if there were a huge number of them."""
+    """The input folder that a test asks for. The odd rows are also treated as if they were very many."""
     if request.param == "odd":
         request.getfixturevalue("as_if_huge")
     return request.getfixturevalue(f"{request.param}_tables")

@@ -49,12 +49,22 @@ CHECKED_ELSEWHERE = {
 }
 
 
-@pytest.mark.parametrize("name", [name for name in QUERIES if equivalent_sql(name)])
+def on_every_input(names):
+    """Each query on odd rows, on no rows and on the sample tables, where those that fill a warehouse are slow."""
+
+    def cases(name: str) -> list:
+        stores = QUERIES[name].__module__.endswith(("loads", "merges", "streams"))
+        return [("odd", name), ("empty", name), pytest.param("sample", name, marks=[pytest.mark.slow] * stores)]
+
+    return pytest.mark.parametrize(("tables", "name"), sum(map(cases, names), []), indirect=["tables"])
+
+
+@on_every_input(name for name in QUERIES if equivalent_sql(name))
 def test_query_equals_its_sql(spark, tables, name):
     assert_same_rows(QUERIES[name](spark, tables), sql_rows(tables, name))
 
 
-@pytest.mark.parametrize("name", BRUTE_FORCE)
+@on_every_input(BRUTE_FORCE)
 def test_query_equals_brute_force(spark, tables, name):
     assert_same_rows(QUERIES[name](spark, tables), BRUTE_FORCE[name](tables))
 

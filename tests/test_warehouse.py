@@ -232,6 +232,7 @@ def test_a_folder_with_other_files_is_left_alone(warehouse):
     [
         (PER_LOAD, lambda table, rows: table.append(rows), "needs a load id"),
         (PER_LOAD, lambda table, rows: table.append(rows, "../elsewhere"), "letters, digits"),
+        (replace(PLAIN, per_load=True), lambda table, rows: table.append(rows, rows.select("symbol")), "one by one"),
         (PER_LOAD, lambda table, rows: table.upsert(rows, KEY), "kept per load"),
         (PER_LOAD, lambda table, rows: table.replace(rows), "needs a load id"),
         (DAILY, lambda table, rows: table.upsert(rows.drop("date"), KEY), "needs a date"),

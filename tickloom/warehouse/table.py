@@ -242,6 +242,8 @@ class Table:
     def _with_load(self, rows: DataFrame, loads: Loads | None) -> DataFrame:
         if self.spec.per_load == (loads is None):
             raise ValueError(f"{self.spec.name} {'needs a' if self.spec.per_load else 'takes no'} load id.")
+        if isinstance(loads, DataFrame) and LOAD_ID in self.spec.partitions:
+            raise ValueError(f"{self.spec.name} has a folder for each load, so its loads must be named one by one.")
         return rows.withColumn(LOAD_ID, F.lit(loads)) if isinstance(loads, str) else rows
 
     def _register(self, loads: Sequence[str]) -> list[str]:
