@@ -6,13 +6,17 @@ from pyspark.sql import functions as F
 from tickloom.operators.skew import ROW_OVERHEAD_BYTES
 from tickloom.session import checkpoint, default_settings
 
-# Nothing reads the shuffles behind a checkpoint again, so their disk is freed at once, not at some later collection.
-_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_SETTINGS = {
+    # Nothing reads the shuffles behind a checkpoint again, so their disk is freed at once.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Tasks work on small slices anyway, and both Spark and Python keep the memory of their largest batch.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+}
 
 
 def settle(rows: DataFrame) -> DataFrame:
     """Checkpoint ``rows`` and free the shuffle files that led to them."""
-    with default_settings(rows.sparkSession, _FREE_SHUFFLES):
+    with default_settings(rows.sparkSession, _SETTINGS):
         return checkpoint(rows.select("*"))
 
 

@@ -305,7 +305,8 @@ def _spans(passages: DataFrame) -> DataFrame:
     sources = passages.select("source_id", "source_version", "source_start", "source_end")
     # One row for each word at most is left of a source, however many documents repeat it.
     starts = sources.toDF("doc_id", "version", "start", "end").groupBy("doc_id", "version", "start")
-    both = removed.unionByName(starts.agg(F.max("end").alias("end")), allowMissingColumns=True)
+    kept = _covered(starts.agg(F.max("end").alias("end")), ["doc_id", "version"], 1)
+    both = removed.unionByName(kept, allowMissingColumns=True)
     is_cut, passage = F.col("source_id").isNotNull(), F.struct("start", "end", "source_id", "similarity")
     return both.groupBy("doc_id", "version").agg(
         F.sort_array(F.collect_list(F.when(is_cut, passage))).alias("removed"),
