@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from tests.llm.support import prose, table
 from tests.support.comparing import rows_of, values_of
 from tickloom.llm.decision_tree import DecisionTree
-from tickloom.llm.html_blocks import page_blocks
 from tickloom.llm.html_examples import example_page
 from tickloom.llm.html_extraction import default_labelled_blocks, extract_main_text, fit_block_tree, text_blocks
+from tickloom.llm.html_features import page_blocks
 
 PAGES = "page_id bigint, url string, html string"
 
@@ -38,6 +38,11 @@ LAYOUTS = {
     "unmarked comments": f"<div>{MENU}</div><div><div><h1>{TITLE}</h1>{PARAGRAPHS}</div><div>{COMMENTS}</div></div>",
     "unmarked notice": f"""<div><p>{text(6, 35)}</p></div><div><h1>{TITLE}</h1><div class=c4ad9>{PARAGRAPHS}</div></div>
         <div><p>{text(7, 60)}</p></div>""",
+    "boxes in the article": f"""<title>Site: {TITLE}</title><header><h1>{TITLE}</h1></header><div class=q1><p>{BODY[0]}
+        <div class=q2>{text(6, 25)}</div><p>{BODY[1]}<p>{BODY[2]}<p>{BODY[3]}
+        <div class=q3><p>{text(7, 60)}<p>{text(8, 80)}</div></div>""",
+    "sections": f"""<div class=w><h2>{TITLE}</h2><section><p>{BODY[0]}</section><section><h3>{BODY[1]}</h3><p>{BODY[2]}
+        <blockquote>{BODY[3]}</blockquote></section><div class=s><h3>About</h3><p>{text(6, 30)}</div></div>""",
     "parts": f"""<div>{MENU}</div><div><div class=entry-header><h1>{TITLE}</h1></div>
         <div class=part><p>{BODY[0]}<p>{BODY[1]}</div><div class=x><p>{text(6, 20)}</div>
         <div class=part><p>{BODY[2]}<p>{BODY[3]}</div></div><div><h3>About</h3><p>{text(7, 90)}</div>""",

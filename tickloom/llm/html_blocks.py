@@ -1,35 +1,14 @@
-"""Flatten one HTML page into blocks of text and describe each by a few numbers.
+"""Flatten one HTML page into blocks of text. A block ends at every tag that is not inline.
 
 Any string is a page. Unclosed elements end with their parent, stray end tags are ignored, and the time is linear.
 """
 
 import html
 import re
-from collections import Counter, defaultdict
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
-import numpy as np
-
-FEATURES = (
-    "words",
-    "link_density",
-    "previous_words",
-    "previous_link_density",
-    "next_words",
-    "next_link_density",
-    "heading",
-    "paragraph",
-    "in_furniture",
-    "in_thread",
-    "in_core",
-    "next_in_core",
-    "under_title",
-    "core_share",
-    "is_title",
-    "in_article",
-)
-
 # Elements that do not break a line, that have no end tag, and whose content is not markup or not shown.
 _INLINE = frozenset(
     """a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd mark nobr q s samp small span strike
@@ -41,7 +20,7 @@ _UNSHOWN = frozenset("audio button canvas datalist object select svg template vi
 # Elements whose end tag may be left out before a sibling.
 _TERMS, _CELLS = ("dt", "dd"), ("td", "th")
 _SIBLINGS = {"li": ("li",), "dt": _TERMS, "dd": _TERMS, "td": _CELLS, "th": _CELLS, "tr": (*_CELLS, "tr")}
-_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # Elements, and words in a class, id or role, that announce the furniture around an article.
 _FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
 _FURNITURE_WORDS = re.compile(
@@ -52,10 +31,6 @@ _FURNITURE_WORDS = re.compile(
     |(?<!article.)(?<!entry.)(?<!post.)(?<!story.)header)(?![0-9]*+[a-z])""",
     re.VERBOSE,
 )
-# A block of up to so many words may be a mere label, such as a name or a date.
-_LABEL_WORDS = 8
-# How many times the running text counts that follows the title.
-_TITLE_BONUS = 4
 
 _MARKUP = re.compile(
     r"""<(?:(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+)(?:>|\Z)
@@ -71,23 +46,19 @@ _LONG_NUMERIC_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*+([0-9]{0,8})[0-9]*+")
 
 
 @dataclass(slots=True, eq=False)
-class _Element:
+class Element:
+    """A block element. ``furniture`` says that its own tag, class, id or role announces no part of an article."""
+
     tag: str
-    parent: "_Element | None"
+    parent: "Element | None"
     css_class: str = ""
     furniture: bool = False
     hidden: bool = False
     # The blocks inside are those from ``first`` to before ``end``.
     first: int = 0
     end: int = 0
-    words: int = 0
-    holds_title: bool = False
-    in_article: bool = False
-    in_thread: bool = False
-    in_core: bool = False
-    under_title: bool = False
 
-    def lineage(self) -> Iterator["_Element"]:
+    def lineage(self) -> Iterator["Element"]:
         """The element and those around it, from the inside out."""
         element = self
         while element:
@@ -96,56 +67,25 @@ class _Element:
 
 
 @dataclass(slots=True, eq=False)
-class _Block:
+class Block:
+    """Text with its character references decoded and its white space as single spaces."""
+
     text: str
     words: int
     link_density: float
-    element: _Element
+    element: Element
 
 
-def page_blocks(page: str) -> tuple[list[str], np.ndarray]:
-    """The texts of a page's blocks in order, and a row of ``FEATURES`` for each.
+class Page:
+    """The block ``elements`` of a page, parents first, its ``blocks`` of text and the ``title`` in its head."""
 
-    A block ends at every tag that is not inline. Character references are decoded, and white space becomes one
-    space. Beside word counts and link densities, a block knows whether its markup announces *furniture*, whether it
-    lies in a *thread* of labelled posts, and whether it lies in the *core*, where most running text is side by side.
-    """
-    reader = _Reader()
-    reader.read(page)
-    blocks = reader.blocks
-    _mark_furniture(reader.elements, blocks)
-    _mark_threads(reader.elements, blocks)
-    title = _mark_core(reader.elements, blocks, reader.title)
-    core_share = sum(block.element.in_core for block in blocks) / max(len(blocks), 1)
-    nothing = _Block("", 0, 0.0, _Element("", None))
-    rows = [
-        (
-            *(value for some in (block, before, after) for value in (some.words, some.link_density)),
-            block.element.tag in _HEADINGS,
-            block.element.tag == "p",
-            block.element.furniture,
-            block.element.in_thread,
-            block.element.in_core,
-            after.element.in_core,
-            block.element.under_title,
-            core_share,
-            block is title,
-            block.element.in_article,
-        )
-        for before, block, after in zip([nothing, *blocks], blocks, [*blocks[1:], nothing])
-    ]
-    return [block.text for block in blocks], np.array(rows, float).reshape(-1, len(FEATURES))
-
-
-class _Reader:
-    """Collects the block elements of a page, parents first, its blocks of text and the title in its head."""
-
-    def __init__(self) -> None:
-        self.elements, self.blocks, self.title = [_Element("", None)], [], ""
+    def __init__(self, markup: str) -> None:
+        self.elements, self.blocks, self.title = [Element("", None)], [], ""
         self._current, self._open_tags = self.elements[0], Counter()
         self._pieces, self._link_words, self._in_link = [], 0, False
+        self._read(markup)
 
-    def read(self, page: str) -> None:
+    def _read(self, page: str) -> None:
         at = 0
         while markup := _MARKUP.search(page, at):
             if markup.start() > at:
@@ -162,7 +102,7 @@ class _Reader:
                 at = end.end()
             elif tag in _INLINE and not self._current.hidden:
                 if tag not in _VOID and _MAY_HIDE.search(attributes) and _described(tag, attributes).hidden:
-                    self._enter(_Element(tag, None, hidden=True))
+                    self._enter(Element(tag, None, hidden=True))
             elif closing:
                 self._end(tag)
             elif tag:
@@ -184,7 +124,7 @@ class _Reader:
         if self._pieces:
             if words := "".join(self._pieces).split():
                 link_density = min(self._link_words / len(words), 1)
-                self.blocks.append(_Block(" ".join(words), len(words), link_density, self._current))
+                self.blocks.append(Block(" ".join(words), len(words), link_density, self._current))
             self._pieces, self._link_words = [], 0
 
     def _start(self, tag: str, attributes: str) -> None:
@@ -202,11 +142,11 @@ class _Reader:
             while self._leave() != tag:
                 pass
             # A link may hold a heading, but one that was never closed ends with its list item or cell.
-            self._in_link &= tag in _HEADINGS or tag in _UNSHOWN or tag in _INLINE or self._current.hidden
+            self._in_link &= tag in HEADINGS or tag in _UNSHOWN or tag in _INLINE or self._current.hidden
         elif not self._current.hidden:
             self._end_block()
 
-    def _enter(self, element: _Element) -> None:
+    def _enter(self, element: Element) -> None:
         element.parent, element.first = self._current, len(self.blocks)
         element.hidden |= self._current.hidden
         self.elements.append(element)
@@ -227,9 +167,9 @@ def _decoded(text: str) -> str:
     return html.unescape(_LONG_NUMERIC_REFERENCE.sub(r"&#0\1", text)) if "&" in text else text
 
 
-def _described(tag: str, attributes: str) -> _Element:
+def _described(tag: str, attributes: str) -> Element:
     """An element as its own start tag describes it."""
-    element = _Element(tag, None, furniture=tag in _FURNITURE_TAGS, hidden=tag in _UNSHOWN)
+    element = Element(tag, None, furniture=tag in _FURNITURE_TAGS, hidden=tag in _UNSHOWN)
     for name, value in _ATTRIBUTE.findall(attributes) if attributes and tag not in ("html", "body") else ():
         name = name.lower()
         if name == "class":
@@ -239,73 +179,3 @@ def _described(tag: str, attributes: str) -> _Element:
         elif name == "hidden" or name == "style" and _HIDING_STYLE.search(value):
             element.hidden = True
     return element
-
-
-def _mark_furniture(elements: list[_Element], blocks: list[_Block]) -> None:
-    """Hand the mark down to inner elements, but not from wrappers of the article, nor to the article's own title."""
-    for block in blocks:
-        block.element.words += block.words
-    for element in reversed(elements[1:]):
-        element.parent.words += element.words
-        element.parent.holds_title |= element.holds_title or element.tag in ("h1", "main")
-    for element in elements[1:]:
-        parent = element.parent
-        holds_all = element.tag in ("div", "form") and element.words == elements[0].words and len(blocks) > 2
-        wrapper = holds_all or element.holds_title and 2 * element.words > elements[0].words
-        own_title = element.tag == "h1" and parent.in_article
-        element.furniture = (parent.furniture or element.furniture and not wrapper) and not own_title
-        element.in_article = parent.in_article or element.tag in ("article", "main") and not element.furniture
-
-
-def _mark_threads(elements: list[_Element], blocks: list[_Block]) -> None:
-    """A thread is several like siblings and little else, each a few blocks that open or close with a label."""
-
-    def is_label(block: _Block) -> bool:
-        plain = block.element.tag == "p" and not block.element.css_class and not block.link_density
-        return block.words <= _LABEL_WORDS and block.element.tag not in ("h1", "h2", "h3") and not plain
-
-    posts = defaultdict(list)
-    for element in elements:
-        if element.tag in ("article", "div", "li") and 2 <= element.end - element.first <= 5:
-            if not element.holds_title and (is_label(blocks[element.first]) or is_label(blocks[element.end - 1])):
-                posts[element.parent, element.tag, element.css_class].append(element)
-    for (parent, _, _), alike in posts.items():
-        other_blocks = parent.end - parent.first - sum(post.end - post.first for post in alike)
-        parent.in_thread |= len(alike) > 1 and other_blocks <= 2 and not parent.holds_title and parent.first > 0
-    for element in elements[1:]:
-        element.in_thread |= element.parent.in_thread
-
-
-def _mark_core(elements: list[_Element], blocks: list[_Block], head_title: str) -> _Block | None:
-    """Mark the core and what stands beside it under one title, and return the block of that title."""
-    unmarked = (block for block in blocks if not (block.element.furniture or block.element.in_thread))
-    prose = [block for block in unmarked if block.link_density <= 0.5]
-    if not prose:
-        return None
-    headings = [block for block in prose if block.element.tag in _HEADINGS]
-    title = max(headings, key=lambda some: (head_title.startswith(some.text), some.element.tag == "h1"), default=None)
-    start = prose.index(title) + 1 if title else len(prose)
-    opening = next((block for block in prose[start:] if block.words > _LABEL_WORDS), None)
-
-    # A block's container is the innermost element that holds another block as well.
-    containers = {elements[0]: elements[0]}
-    for element in elements[1:]:
-        containers[element] = element if element.end - element.first > 1 else containers[element.parent]
-    weights = Counter()
-    for block in prose:
-        weights[containers[block.element]] += max(block.words - _LABEL_WORDS, 1) * (1 + block.element.in_article)
-    if opening:
-        weights[containers[opening.element]] *= _TITLE_BONUS
-    path = list(max(weights, key=weights.get).lineage())
-
-    # The core grows to the article element around it, or else to the like sections that stand under the same title.
-    article = next((element for element in path if element.tag == "article"), None)
-    (article or path[0]).in_core = True
-    frame = containers[title.element] if title and not article else None
-    section = next((inner for inner in path if inner.parent is frame), None) if frame else None
-    for element in elements[1:]:
-        beside = section and element.parent is frame and element.first >= title.element.first
-        alike = beside and (element.tag != "div" or bool(section.css_class) and element.css_class == section.css_class)
-        element.in_core |= element.parent.in_core or bool(alike)
-        element.under_title = element.parent.under_title or bool(beside) and frame.tag not in ("", "body")
-    return title

@@ -2,12 +2,13 @@
 
 They are the blocks of made-up pages, put together from common ways to lay out an article and its furniture.
 In a layout, ``{keep 5 30}`` stands for 5 to 30 words of the article and ``{drop 5 30}`` for as many other words.
+A ``<para>`` is a paragraph in whichever markup the page uses for them.
 """
 
 import random
 import re
 
-from tickloom.llm.html_blocks import FEATURES, page_blocks
+from tickloom.llm.html_features import FEATURES, page_blocks
 
 _LINK = '<a href="/">{drop 1 3}</a>'
 _LINK_LIST = "<ul>" + f"<li>{_LINK}</li>" * 3 + "</ul>"
@@ -26,14 +27,21 @@ _ABOVE = (
     '<div class="ad">{drop 3 40}</div>',
     "<div><p>{drop 10 50}</p></div>",
 )
+_PARAGRAPHS = (
+    *[("<p>", "</p>")] * 5,
+    ("<div class=text>", "</div>"),
+    ("<div>", "</div>"),
+    ("<div class=text><p>", "</p></div>"),
+    ("", "<br>"),
+)
 _BODY = (
-    *["<p>{keep 20 160}</p>"] * 4,
-    *["<p>{keep 1 20}</p>"] * 3,
-    '<p>{keep 4 50} <a href="/">{keep 1 4}</a> {keep 2 40}</p>',
-    '<p>{keep 1 4} <a href="/">{keep 1 2}</a> {keep 1 3}</p>',
-    "<div>{keep 3 90}</div>",
-    "{keep 2 90}<br>",
-    "<h2>{keep 1 10}</h2><p>{keep 5 90}</p>",
+    *["<para>{keep 20 160}</para>"] * 5,
+    *["<para>{keep 1 20}</para>"] * 3,
+    "<para>{keep 1 4}</para>",
+    '<para>{keep 4 50} <a href="/">{keep 1 4}</a> {keep 2 40}</para>',
+    '<para>{keep 1 4} <a href="/">{keep 1 2}</a> {keep 1 3}</para>',
+    "<h2>{keep 1 10}</h2><para>{keep 5 90}</para>",
+    "<div class=box>{drop 2 30}</div>",
     "<ul><li>{keep 1 14}</li><li>{keep 1 14}</li></ul>",
     "<blockquote>{keep 4 50}</blockquote>",
     "<table><tr><td>{keep 1 4}</td><td>{keep 1 8}</td></tr></table>",
@@ -58,9 +66,11 @@ _FRAMES = (
     "<article><h1>{keep 1 14}</h1>*<p>{keep 1 5}</p></article>",
     "<div><h1>{keep 1 14}</h1><div class=a>*</div><div><p>{drop 8 40}</p></div><div class=a>*</div></div>",
     "<div><div><h1>{keep 1 14}</h1></div><div>{drop 2 7}</div><div>*</div></div>",
-    "<div><h1>{keep 1 14}</h1><div>{keep 15 60}</div><div>*</div></div>",
-    "<div><h1>{keep 1 14}</h1><div>*</div><div><p>{keep 20 120}</p><p>{keep 20 120}</p></div></div>",
-    "<div><h1>{keep 1 14}</h1><section>*</section><section><h2>{keep 1 8}</h2><p>{keep 5 90}</p></section></div>",
+    "<div><h1>{keep 1 14}</h1><p class=lead>{keep 15 60}</p><div>*</div></div>",
+    "<div><h1>{keep 1 14}</h1><div>*</div><div>*</div></div>",
+    "<div><h1>{keep 1 14}</h1><div class=a>*</div><div><h3>{drop 1 4}</h3><p>{drop 8 70}</p></div></div>",
+    "<div><h1>{keep 1 14}</h1>*<div class=b><p>{drop 8 70}</p><p>{drop 8 70}</p></div></div>",
+    "<div><h1>{keep 1 14}</h1><section>*</section><section><h2>{keep 1 8}</h2>*</section></div>",
     f"<article><h1>{{keep 1 14}}</h1>*<div>{_POST}{_POST}</div></article>",
 )
 _BELOW = (
@@ -80,9 +90,11 @@ _BELOW = (
 def example_page(seed: int) -> str:
     """A page whose article consists of the word "keep", and everything else of the word "drop"."""
     dice = random.Random(seed)
-    body = ["<p>{keep 40 160}</p>", "<p>{keep 30 120}</p>", *dice.choices(_BODY, k=dice.randint(0, 8))]
+    body = ["<para>{keep 40 160}</para>", "<para>{keep 30 120}</para>", *dice.choices(_BODY, k=dice.randint(0, 8))]
     dice.shuffle(body)
     article = dice.choice(_FRAMES).replace("*", "".join(body))
+    opening, closing = dice.choice(_PARAGRAPHS)
+    article = article.replace("<para>", opening).replace("</para>", closing)
     layout = "".join([*dice.sample(_ABOVE, dice.randint(0, 3)), article, *dice.sample(_BELOW, dice.randint(0, 3))])
 
     def words(slot: re.Match) -> str:

@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 
 from tickloom.llm.arrays import offsets_of, owners_of, ranges
 from tickloom.llm.decision_tree import DecisionTree
-from tickloom.llm.html_blocks import FEATURES, page_blocks
 from tickloom.llm.html_examples import example_blocks
+from tickloom.llm.html_features import FEATURES, page_blocks
 from tickloom.llm.texts import Columns, map_batches, per_text
 from tickloom.sources.tables import literal_rows
 
