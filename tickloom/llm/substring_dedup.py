@@ -16,6 +16,7 @@ for large language model memorization evaluation", SIGMOD 2023).
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +24,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickloom.llm.arrays import mix, owners_of, ranges
+from tickloom.llm.arrays import mix, owners_of, ranges, runs
 from tickloom.llm.collisions import colliding
 from tickloom.llm.lineage import settle, settle_sized
 from tickloom.llm.texts import Columns, Texts, Words, map_batches, rolling_hashes
@@ -73,11 +74,7 @@ def remove_repeated_passages(documents: DataFrame, search: PassageSearch = Passa
     """
     texts = documents.select(F.col("doc_id").cast("bigint"), "text", F.xxhash64("text").alias("version"))
     named = texts.where("doc_id IS NOT NULL")
-    windows = settle(_shared_windows(named, search))
-    candidates = settle(_candidates(windows, search))
-    # A verbatim repeat lies in shared windows of every function, so those of one function hold them all.
-    of_one_function = windows.where("function = 0").select("doc_id", "start", "end")
-    suspects = settle(_covered(of_one_function.distinct(), ["doc_id"], 1))
+    candidates, suspects = _searched(named, search)
     words = settle(_words_of(named, candidates, suspects))
     near = settle(_verified(candidates, words, search))
     passages = near.drop("verbatim").unionByName(_verbatim(suspects, near, words, search))
@@ -109,6 +106,14 @@ def cartesian_windows(hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray,
     return np.concatenate(levels, axis=1)
 
 
+def _searched(texts: DataFrame, search: PassageSearch) -> tuple[DataFrame, DataFrame]:
+    """The candidates for near repeats, and the ranges in which a verbatim repeat can start."""
+    windows = settle(_shared_windows(texts, search))
+    # A verbatim repeat lies in shared windows of every function, so also where those of the first few overlap.
+    few = windows.where(F.col("function") < search.min_matches).select("doc_id", "function", "start", "end")
+    return settle(_candidates(windows, search)), settle(_covered(few.distinct(), ["doc_id"], search.min_matches))
+
+
 def _shared_windows(texts: DataFrame, search: PassageSearch) -> DataFrame:
     """The compact windows whose min-hash another has too. Their shortest passages begin in ``start`` to ``end``."""
     width = search.min_shingles
@@ -193,21 +198,23 @@ def _hashes_of(words: bytes, width: int) -> np.ndarray:
 
 
 def _verified(candidates: DataFrame, words: DataFrame, search: PassageSearch) -> DataFrame:
-    """The passages within the candidates that are similar enough to their source."""
-    schema = """doc_id bigint, version bigint, source_id bigint, source_version bigint,
-        start int, end int, source_start int, source_end int, similarity double, verbatim boolean"""
-    names = [field.split()[0] for field in schema.split(",")]
+    """The passages within the candidates that are similar enough to their source, and their ``verbatim`` parts."""
+    documents = "doc_id", "version", "source_id", "source_version"
+    places = "start", "end", "source_start", "source_end"
+    fields = dict.fromkeys(documents, "bigint") | dict.fromkeys(places, "int")
+    fields |= {"similarity": "double", "verbatim": "array<array<int>>"}
 
     def verify(batch: pa.RecordBatch) -> Columns:
         found, last_words = [], np.array([0, search.shingle_words - 1])
         for row in batch.to_pylist():
             own, source = (_hashes_of(row[side], search.shingle_words) for side in ("own", "source"))
-            for here, there, similarity in _similar_parts(own, source, search):
-                places = np.concatenate([here + last_words + row["start"], there + last_words + row["source_start"]])
-                verbatim = np.array_equal(own[slice(*here)], source[slice(*there)])
-                found.append((*(row[name] for name in names[:4]), *places.tolist(), similarity, verbatim))
-        return {name: [passage[index] for passage in found] for index, name in enumerate(names)}
+            to_words, to_source_words = last_words + row["start"], last_words + row["source_start"]
+            for here, there, similarity, verbatim in _similar_parts(own, source, search):
+                ends = np.concatenate([here + to_words, there + to_source_words]).tolist()
+                found.append((*(row[name] for name in documents), *ends, similarity, (verbatim + to_words).tolist()))
+        return {name: [passage[index] for passage in found] for index, name in enumerate(fields)}
 
+    schema = ", ".join(f"{name} {kind}" for name, kind in fields.items())
     sources = words.where("is_source").selectExpr("doc_id AS source_id", "version AS source_version", "words")
     pairs = salted_join(candidates, sources, ["source_id"], "inner")
     pairs = pairs.withColumn("source", _words_between("source_start", "source_end")).drop("words")
@@ -215,14 +222,22 @@ def _verified(candidates: DataFrame, words: DataFrame, search: PassageSearch) ->
     return map_batches(pairs.withColumn("own", _words_between("start", "end")).drop("words"), verify, schema)
 
 
-def _similar_parts(
-    own: np.ndarray, source: np.ndarray, search: PassageSearch
-) -> Iterator[tuple[np.ndarray, np.ndarray, float]]:
-    """Ranges of shingles on both sides, and their similarity. A part that falls short is split at its widest gap."""
+class _Part(NamedTuple):
+    """A range of shingles, the similar range of its source, and the long runs in it that the source has as well."""
+
+    here: np.ndarray
+    there: np.ndarray
+    similarity: float
+    verbatim: np.ndarray
+
+
+def _similar_parts(own: np.ndarray, source: np.ndarray, search: PassageSearch) -> Iterator[_Part]:
+    """Trim a candidate to the shingles that its source shares. A part that falls short is split at its widest gap."""
     if min(len(own), len(source)) < search.min_shingles:
         return
     if np.array_equal(own, source):
-        yield np.array([0, len(own)]), np.array([0, len(own)]), 1.0
+        whole = np.array([0, len(own)])
+        yield _Part(whole, whole, 1.0, whole[None])
         return
     known, first_at = np.unique(source, return_index=True)
     entry = np.minimum(np.searchsorted(known, own), len(known) - 1)
@@ -236,10 +251,12 @@ def _similar_parts(
         mine, theirs = own[slice(*here)], source[slice(*there)]
         in_either = _distinct(np.concatenate([mine, theirs]))
         similarity = (_distinct(mine) + _distinct(theirs) - in_either) / in_either
+        gaps = np.maximum(np.diff(shared) - 1, np.abs(np.diff(matched) - 1))
         if similarity >= search.threshold:
-            yield here, there, similarity
+            starts, lengths = runs(np.cumulative_sum(gaps, include_initial=True))
+            unbroken = np.column_stack([shared[starts], shared[starts] + lengths])
+            yield _Part(here, there, similarity, unbroken[lengths >= search.min_shingles])
         else:
-            gaps = np.maximum(np.diff(shared), np.abs(np.diff(matched)))
             widest = np.flatnonzero(gaps == gaps.max())
             waiting += np.split(shared, [widest[len(widest) // 2] + 1])
 
@@ -251,7 +268,7 @@ def _distinct(hashes: np.ndarray) -> int:
 def _verbatim(suspects: DataFrame, near: DataFrame, words: DataFrame, search: PassageSearch) -> DataFrame:
     """The shortest passages that start in the suspect ranges, are not wholly cut yet, and repeat an earlier one.
 
-    A passage within a verbatim repeat takes no part, as its source stands in for it.
+    A passage that its source is known to have takes no part, as that stands in for it.
     """
     width = search.min_words
 
@@ -264,7 +281,8 @@ def _verbatim(suspects: DataFrame, near: DataFrame, words: DataFrame, search: Pa
                 suspect[span["start"] : span["end"]] = True
             for span in row["cut"] or ():
                 cut[span["start"] : span["end"] - width + 1] = True
-                suspect[span["start"] : span["end"] - width + 1] &= not span["verbatim"]
+                for start, end in span["verbatim"]:
+                    suspect[start : end - width + 1] = False
             starts = np.flatnonzero(suspect)
             found.append((_passage_hashes(tokens, starts, width), starts, cut[starts]))
         owner = owners_of([len(starts) for _, starts, _ in found])
@@ -273,8 +291,10 @@ def _verbatim(suspects: DataFrame, near: DataFrame, words: DataFrame, search: Pa
         return {"key": mix(keys), "start": starts, "cut": cut, **documents}
 
     ranges_by_document = suspects.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("suspect"))
-    cuts = near.groupBy("doc_id", "version").agg(F.collect_list(F.struct("start", "end", "verbatim")).alias("cut"))
-    rows = words.join(ranges_by_document, "doc_id").join(cuts, ["doc_id", "version"], "left")
+    cuts = near.groupBy("doc_id").agg(F.collect_list(F.struct("version", "start", "end", "verbatim")).alias("cut"))
+    # Both joins are by id alone, so that the words are shuffled once.
+    rows = words.join(ranges_by_document, "doc_id").join(cuts, "doc_id", "left")
+    rows = rows.withColumn("cut", F.filter("cut", lambda span: span["version"] == F.col("version")))
     expected = suspects.agg(F.sum(F.col("end") - F.col("start"))).first()[0] or 0
     schema = "key bigint, doc_id bigint, version bigint, start int, cut boolean"
     equal = settle(colliding(rows, passages_of, schema, expected, passive="cut"))
