@@ -46,7 +46,8 @@ def test_automaton_accepts_what_the_expressions_match(backwards):
         state = 0
         for byte in text.encode()[:: -1 if backwards else 1]:
             state = automaton.transitions[state, automaton.classes[byte]]
-        assert automaton.accepts[state] == sum(1 << bit for bit, some in enumerate(EXPRESSIONS) if re.fullmatch(some, text))
+        matching = (bit for bit, expression in enumerate(EXPRESSIONS) if re.fullmatch(expression, text))
+        assert automaton.accepts[state] == sum(1 << bit for bit in matching)
 
 
 def test_automaton_is_minimal():

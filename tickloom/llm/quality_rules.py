@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 
 from tickloom.llm.arrays import GOLDEN, mix, offsets_of, owners_of, runs
-from tickloom.llm.texts import WHITE_SPACE, Columns, Texts, Words, per_text
+from tickloom.llm.texts import Columns, Texts, Words, per_text
 
 SYMBOLS = b"#*$%&|<>"
 # The width of the windows by which repeated words are counted.
