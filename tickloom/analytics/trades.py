@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tickloom.functions.dates import utc_day, utc_midnight
 from tickloom.operators.ordered import asof_join, running_totals
 from tickloom.operators.picking import top_per_key
-from tickloom.operators.skew import ROW_OVERHEAD_BYTES, narrow_to_keys, sized_join
+from tickloom.operators.skew import ROW_OVERHEAD_BYTES, keep_listed, sized_join
 from tickloom.session import checkpoint, checkpoint_counted
 from tickloom.sources.watchlist import STOCK
 
@@ -104,7 +104,7 @@ def _prices_that_matter(prices: DataFrame, events: DataFrame) -> DataFrame:
     The prices are read once and reduced before they are shuffled.
     """
     days, count = checkpoint_counted(events.select("symbol", utc_day("at").alias("day")).dropna().distinct())
-    wanted = narrow_to_keys(prices, days.select("symbol").distinct(), ["symbol"], count)
+    wanted = keep_listed(prices, "symbol", days.select("symbol").distinct())
     # A hash keeps the lookup small. At worst it makes a day without a trade keep all its prices.
     traded = days.select(F.xxhash64("symbol", "day").alias("hash"), F.lit(True).alias("traded"))
     dated = wanted.withColumn("day", utc_day("at")).withColumn("hash", F.xxhash64("symbol", "day"))

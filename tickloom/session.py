@@ -1,5 +1,7 @@
 """Spark session set-up, the shared scratch folder, intermediate results and concurrent jobs."""
 
+import atexit
+import shutil
 import tempfile
 import threading
 import uuid
@@ -43,7 +45,7 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 
-    Only a local session, where all tasks see one disk, may fall back on a temporary folder.
+    Only a local session, where all tasks see one disk, may fall back on a temporary folder, which goes at exit.
     """
     context = spark.sparkContext
     with _settings_lock:
@@ -52,6 +54,7 @@ def shared_folder(spark: SparkSession) -> str:
             if not context.master.startswith("local"):
                 raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
             folder = tempfile.mkdtemp(prefix="tickloom-")
+            atexit.register(shutil.rmtree, folder, ignore_errors=True)
         if context.getCheckpointDir() is None:
             context.setCheckpointDir(folder)
     return folder
