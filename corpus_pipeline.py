@@ -14,7 +14,7 @@ from tickloom.llm.mixing import mix_sources
 from tickloom.llm.packing import pack_documents
 from tickloom.llm.quality_rules import keep_quality
 from tickloom.llm.tables import one_row_per_document, read_table
-from tickloom.llm.texts import word_count
+from tickloom.llm.tokens import word_count
 from tickloom.operators.skew import sized_join
 from tickloom.session import scratch_folder
 

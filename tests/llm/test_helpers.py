@@ -1,5 +1,6 @@
 """Words, hashes, the packed shuffle and components."""
 
+import os
 import random
 from collections import Counter
 
@@ -9,12 +10,14 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from tests.llm.support import ODD_TEXTS, documents, table, words_of
 from tests.support.comparing import values_of
 from tickloom.llm import collisions, graph
 from tickloom.llm.arrays import mix, slices
-from tickloom.llm.texts import Texts, Words, word_count
+from tickloom.llm.texts import Texts, Words
+from tickloom.llm.tokens import token_count, word_count
 
 
 @given(st.lists(st.none() | st.text("ab\x00é😀 \n\t\x1c\xa0", max_size=40), min_size=2))
@@ -41,6 +44,17 @@ def test_word_count_of_odd_texts(spark):
     assert values_of(counted, "doc_id", "words") == [(n, len(words_of(text))) for n, text in enumerate(ODD_TEXTS)]
 
 
+def test_token_count_equals_that_of_another_tokenizer_library(spark):
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k")
+    other = Tokenizer.from_file(f"{vocabulary}.json")
+    other.encode_special_tokens = True
+    texts = [*ODD_TEXTS, "It's 2024: <|endoftext|>"]
+    expected = [len(other.encode(text or "", add_special_tokens=False)) for text in texts]
+    rows = documents(spark, enumerate([*texts, " " * 2_000_000]))
+    counted = rows.withColumn("tokens", token_count("text", f"{vocabulary}.tiktoken"))
+    assert values_of(counted, "doc_id", "tokens") == list(enumerate([*expected, 2_000_000]))
+
+
 def _entries(batch):
     columns = {name: batch[name].to_numpy(zero_copy_only=False) for name in ("id", "value", "passive")}
     return {"key": mix(columns["value"]), **columns}

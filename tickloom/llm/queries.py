@@ -20,7 +20,7 @@ from tickloom.llm.quality_rules import quality_report
 from tickloom.llm.secret_scan import BASE_RULES, scan_secrets
 from tickloom.llm.substring_dedup import remove_repeated_passages
 from tickloom.llm.tables import read_table
-from tickloom.llm.texts import word_count
+from tickloom.llm.tokens import word_count
 
 
 def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:

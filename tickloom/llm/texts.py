@@ -130,8 +130,3 @@ def per_text(text: Column | str, function: Callable[[pa.Array], Columns], schema
         return pa.chunked_array([result.to_struct_array() for result in results], pa.struct(target)).combine_chunks()
 
     return F.arrow_udf(apply, StructType.fromDDL(schema))(text)
-
-
-def word_count(text: Column | str) -> Column:
-    """The number of words of a text."""
-    return per_text(text, lambda texts: {"words": Words(Texts(texts)).counts}, "words bigint")["words"]
