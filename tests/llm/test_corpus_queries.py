@@ -32,6 +32,19 @@ def test_main_texts_of_the_sample_pages_are_their_articles(spark, sample_tables)
         assert text.split() == html.unescape(re.sub("<[^>]*>", " ", article)).split()
 
 
+def test_every_word_of_the_sample_documents_is_accounted_for(spark, sample_tables):
+    texts = dict(values_of(read_table(spark, sample_tables, "documents"), "doc_id", "text"))
+    words = {doc_id: len(words_of(text)) for doc_id, text in texts.items()}
+    assert dict(values_of(queries.repetition_report(spark, sample_tables), "doc_id", "n_words")) == words
+    packed = queries.packed_sequences(spark, sample_tables).groupBy("doc_id").sum("n_tokens")
+    assert dict(packed.collect()) == words
+    cut = values_of(queries.repeated_passages(spark, sample_tables), "doc_id", "text", "n_removed_words")
+    assert {doc_id: len(words_of(text)) + removed for doc_id, text, removed in cut} == words
+    drawn = values_of(queries.source_mixture(spark, sample_tables), "doc_id", "n_tokens")
+    assert set(drawn) < words.items()
+    assert sum(tokens for _, tokens in drawn) == pytest.approx(sum(words.values()), rel=0.02)
+
+
 def made_up_corpus() -> list[tuple]:
     """Clean documents of a large and a small source, and from id 200 on those that should not reach the end."""
     texts = {n: " ".join(prose(n, 300)) + "\nSubscribe today" * (n % 2) for n in range(120)}

@@ -50,7 +50,7 @@ def test_a_pair_right_at_the_threshold_links_at_every_size(spark, as_if_huge):
     assert values_of(found, "doc_id", "component_id") == [(n, n - (n % 4 == 1)) for n in range(len(texts))]
 
 
-def test_a_large_group_of_near_copies_takes_few_comparisons(spark, monkeypatch):
+def test_two_hundred_blocks_of_near_copies_take_a_linear_number_of_comparisons(spark, monkeypatch):
     compared, tiles = [], tiled_verification._tiles
 
     def counting(pairs):
@@ -59,7 +59,8 @@ def test_a_large_group_of_near_copies_takes_few_comparisons(spark, monkeypatch):
 
     monkeypatch.setattr(tiled_verification, "_tiles", counting)
     monkeypatch.setattr(tiled_verification, "BLOCK_SETS", 16)
-    texts = [" ".join(prose(1, 150) + [f"own{number}"]) for number in range(16 * 200)]
+    # Each copy links with the original, but hardly ever with another copy.
+    texts = [" ".join(edited(prose(1, 150), seed, 3 * (seed != 1234))) for seed in range(16 * 200)]
     assert set(values_of(jaccard_components(documents(spark, enumerate(texts))), "component_id")) == {0}
     assert sum(compared) < 4 * 200
 

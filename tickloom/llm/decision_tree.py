@@ -54,5 +54,5 @@ def _best_split(rows: np.ndarray, labels: np.ndarray, min_leaf: int) -> tuple[in
     return int(feature), float(values[feature, at : at + 2].mean())
 
 
-def _impurity(positives, count):
+def _impurity(positives: np.ndarray, count: np.ndarray | int) -> np.ndarray:
     return positives * (count - positives) / count

@@ -8,7 +8,7 @@ only sums over them are collected.
 import math
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tickloom.llm.lineage import settle, settle_measured, settle_sized
@@ -108,5 +108,5 @@ def _entropies(sources: DataFrame, share: Column, exponents: list[float]) -> dic
     return {exponent: (total, entropy) for exponent, total, entropy in sums.collect()}
 
 
-def _tokens_before(order) -> Column:
+def _tokens_before(order: WindowSpec) -> Column:
     return F.sum("n_tokens").over(order.rowsBetween(Window.unboundedPreceding, 0)) - F.col("n_tokens")

@@ -5,9 +5,10 @@ sets are gathered into *cells*, each set by the longest list that it is on, and
 bounded size. A *tile* is a block with a bounded portion of the lighter blocks that hold candidates for it. One task
 compares their sets exactly and returns just enough edges to connect those that link.
 
-Before that, the blocks of large cells are compared along a tree. A large group that this already connects becomes
-a cell of its own, within which nothing is left to compare, so its cost is linear. Only a large group whose members
-are all candidates of each other and yet do not link needs a quadratic number of tiles.
+Before that, the cell of each long list is compared with the list's *hub*, the set on it that is on the most long
+lists; among copies that is their original. A large group that this already connects becomes a cell of its own, within
+which nothing is left to compare, so its cost is linear. Only a large group of near misses, which are all candidates
+of each other and yet do not link, needs a quadratic number of tiles.
 """
 
 from fractions import Fraction
@@ -35,22 +36,30 @@ def linked_components(sets: DataFrame, lists: DataFrame, threshold: Fraction) ->
     ``sets`` has ``doc_id`` and the distinct ``shingles``. ``lists`` has ``list, doc_id, size, lookup``: a set that
     looks a list up is a candidate of all that the list holds.
     """
-    lengths, size = settle_sized(lists.groupBy("list").count())
-    on_lists = sized_join(lists, lengths, ["list"], "inner", size).groupBy("doc_id")
-    weight = F.greatest(F.max("size"), F.lit(BLOCK_ELEMENTS // BLOCK_SETS)).alias("weight")
-    cell = _cell(F.max(F.struct("count", "list"))["list"], connected=False)
-    members, size = settle_sized(on_lists.agg(weight, cell.alias("cell")), ROW_OVERHEAD_BYTES)
+    lists = lists.withColumn("weight", F.greatest("size", F.lit(BLOCK_ELEMENTS // BLOCK_SETS)))
+    is_long = F.col("length") > BLOCK_ELEMENTS
+    lengths = lists.where("NOT lookup").groupBy("list").agg(F.sum("weight").alias("length"))
+    lengths, counted = settle_measured(lengths, lists=F.count("*"), long_lists=F.count_if(is_long))
+    measured = sized_join(lists, lengths, ["list"], "inner", counted["lists"] * ROW_OVERHEAD_BYTES)
+    members = measured.groupBy("doc_id").agg(
+        F.max("weight").alias("weight"),
+        _cell(F.max(F.struct("length", "list"))["list"], connected=False).alias("cell"),
+        F.sum(F.when(is_long, F.expr("if(lookup, 0, length)"))).alias("centrality"),
+    )
+    members, size = settle_sized(members, ROW_OVERHEAD_BYTES)
 
     def placed(rows: DataFrame, places: DataFrame) -> DataFrame:
         return sized_join(rows, places, ["doc_id"], "inner", size)
 
-    places, n_large = _places(members, size)
     known = sets.limit(0).select("doc_id", "doc_id")
-    if n_large:
-        large = places.where("blocks > 1")
-        tiles = _tiles(_tree_pairs(placed(lists, large)))
-        known, known_size = _components(_edges(placed(sets, large), tiles, threshold))
-        places, _ = _places(_with_large_groups_apart(members, known, known_size), size)
+    if counted["long_lists"]:
+        places = _places(members.where("centrality IS NOT NULL"), size)
+        hubs = _hubs(placed(measured.where(is_long & ~F.col("lookup")), places))
+        pairs = places.select("block").distinct().join(hubs, F.col("block.cell.id") == F.col("list"))
+        places = places.select("doc_id", "block").union(hubs.select("doc_id", "other").distinct())
+        known, known_size = _components(_edges(placed(sets, places), _tiles(pairs), threshold))
+        members = _with_large_groups_apart(members, known, known_size)
+    places = _places(members, size)
     tiles = _tiles(_candidate_pairs(placed(lists, places)))
     return _components(_edges(placed(sets, places), tiles, threshold).union(known))
 
@@ -59,16 +68,18 @@ def _cell(number: Column, connected: bool) -> Column:
     return F.struct(number.alias("id"), F.lit(connected).alias("connected"))
 
 
-def _places(members: DataFrame, size: int) -> tuple[DataFrame, int]:
-    """Each set's ``block`` and the ``blocks`` of its cell; and the number of sets in cells of several."""
+def _block(weight: Column, cell: Column, number: Column) -> Column:
+    """Blocks compare by their weight first."""
+    return F.struct(weight.cast("bigint").alias("weight"), cell.alias("cell"), number.cast("bigint").alias("number"))
+
+
+def _places(members: DataFrame, size: int) -> DataFrame:
+    """Replace each set's ``weight`` and ``cell`` by its ``block``."""
     cells = members.groupBy("cell").agg(F.sum("weight").alias("total"))
     blocks = F.ceil(F.col("total") / BLOCK_ELEMENTS)
-    # Blocks compare by their weight first.
-    weight, number = F.ceil(F.col("total") / blocks), F.pmod(F.xxhash64("doc_id"), blocks)
-    block = F.struct(weight.alias("weight"), "cell", number.alias("number")).alias("block")
-    places = sized_join(members, cells, ["cell"], "inner", size).select("doc_id", block, blocks.alias("blocks"))
-    places, measured = settle_measured(places, large=F.count_if(F.col("blocks") > 1))
-    return places, measured["large"]
+    block = _block(F.ceil(F.col("total") / blocks), F.col("cell"), F.pmod(F.xxhash64("doc_id"), blocks))
+    places = sized_join(members, cells, ["cell"], "inner", size).withColumn("block", block)
+    return settle(places.drop("weight", "cell", "total"))
 
 
 def _with_large_groups_apart(members: DataFrame, labels: DataFrame, size: int) -> DataFrame:
@@ -80,13 +91,11 @@ def _with_large_groups_apart(members: DataFrame, labels: DataFrame, size: int) -
     return sized_join(grouped, large, ["group"], "left", size).select("doc_id", "weight", cell.alias("cell"))
 
 
-def _tree_pairs(lists: DataFrame) -> DataFrame:
-    """Pair each block with its parent in a binary tree of its cell, and join up the roots of each list's cells."""
-    block = F.col("block")
-    within = lists.select("block", block.withField("number", F.shiftright("block.number", 1)).alias("other"))
-    roots = lists.select("list", block.withField("number", F.lit(0).cast("bigint")).alias("block")).distinct()
-    across = roots.join(roots.groupBy("list").agg(F.min("block").alias("other")), "list")
-    return within.union(across.select("block", "other"))
+def _hubs(lists: DataFrame) -> DataFrame:
+    """The most central set of each list, and as ``other`` a weightless block for that set alone."""
+    central = F.max(F.struct("centrality", F.xxhash64("list", "doc_id"), "doc_id"))["doc_id"]
+    hubs = lists.groupBy("list").agg(central.alias("doc_id"))
+    return settle(hubs.withColumn("other", _block(F.lit(0), _cell(F.col("doc_id"), connected=True), F.lit(0))))
 
 
 def _candidate_pairs(lists: DataFrame) -> DataFrame:
@@ -103,7 +112,7 @@ def _tiles(pairs: DataFrame) -> DataFrame:
     """``anchor, portion, block``: the blocks in each tile. The heavier block of a pair is its anchor."""
     ordered = pairs.selectExpr("greatest(block, other) AS anchor", "least(block, other) AS block")
     pairs, size = settle_sized(ordered.distinct())
-    portions = F.ceil(F.sum("block.weight") / (_BLOCKS_PER_TILE * BLOCK_ELEMENTS)).alias("portions")
+    portions = (F.floor(F.sum("block.weight") / (_BLOCKS_PER_TILE * BLOCK_ELEMENTS)) + 1).alias("portions")
     pairs = sized_join(pairs, pairs.groupBy("anchor").agg(portions), ["anchor"], "inner", 2 * size)
     portion = F.pmod(F.xxhash64("block"), F.col("portions")).alias("portion")
     return pairs.select("anchor", portion, F.explode(F.array("anchor", "block")).alias("block")).distinct()
@@ -116,7 +125,7 @@ def _edges(sets: DataFrame, tiles: DataFrame, threshold: Fraction) -> DataFrame:
         roots = ids[local_roots(len(ids), a, anchors[b])]
         return pa.table({"a": ids[ids != roots], "b": roots[ids != roots]})
 
-    rows = tiles.join(sets, "block").withColumn("in_anchor", F.col("block") == F.col("anchor")).drop("block", "blocks")
+    rows = tiles.join(sets, "block").withColumn("in_anchor", F.col("block") == F.col("anchor")).drop("block")
     return rows.groupBy("anchor", "portion").applyInArrow(compare, "a bigint, b bigint")
 
 
