@@ -15,13 +15,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.llm.arrays import mix, offsets_of, ranges, runs, scaled
-from tickloom.llm.texts import Columns, arrow_schema, small_batches
+from tickloom.llm.texts import Columns, arrow_schema, prefer_small_batches, small_batches
 from tickloom.operators.skew import shuffle_tasks
 
 # Entries that a task holds at once, when packing and when reading a bucket.
-ENTRIES_AT_ONCE = 500_000
+ENTRIES_AT_ONCE = 200_000
 # The most buckets that the entries which a task holds are dealt to.
-FAN_OUT = 4096
+FAN_OUT = 2048
 # Entries of one key that a task sends to the key's bucket.
 _WITNESSES = 16
 
@@ -44,6 +44,7 @@ def colliding(
     A frequent key overloads no task: past the first few that a task holds, its entries are known to collide
     and are dealt out over other buckets.
     """
+    prefer_small_batches(rows.sparkSession)
     target = arrow_schema(schema)
     types = {field.name: np.dtype(field.type.to_pandas_dtype()) for field in target} | {"_known": np.dtype(bool)}
     packed_schema = ", ".join(["_bucket bigint", *(f"{name} binary" for name in types)])

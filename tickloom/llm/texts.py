@@ -9,7 +9,7 @@ from typing import Any
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -20,6 +20,7 @@ WHITE_SPACE = " \t\n\x0b\x0c\r"
 # Bytes worked on at once. Arrays over so much text stay in the processor's cache.
 SLICE_BYTES = 1 << 19
 _ROW_BYTES = 64
+_BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 Columns = Mapping[str, Any]
 
@@ -104,6 +105,15 @@ def small_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield from (batch[part] for part in slices(weights, SLICE_BYTES))
 
 
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Have the session send Python a few megabytes at a time, unless it has set a limit itself.
+
+    Tasks work on small slices anyway, and a worker holds on to the memory of the largest batch that it ever got.
+    """
+    if spark.conf.get(_BATCH_LIMIT, None) is None:
+        spark.conf.set(_BATCH_LIMIT, 8 * SLICE_BYTES)
+
+
 def arrow_schema(schema: str) -> pa.Schema:
     """The Arrow form of a schema in Spark's notation."""
     return to_arrow_schema(StructType.fromDDL(schema))
@@ -111,6 +121,7 @@ def arrow_schema(schema: str) -> pa.Schema:
 
 def map_batches(rows: DataFrame, function: Callable[[pa.RecordBatch], Columns], schema: str) -> DataFrame:
     """Replace each small batch of ``rows`` by the columns that ``function`` makes of it."""
+    prefer_small_batches(rows.sparkSession)
     target = arrow_schema(schema)
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -122,6 +133,7 @@ def map_batches(rows: DataFrame, function: Callable[[pa.RecordBatch], Columns],
 
 def per_text(text: Column | str, function: Callable[[pa.Array], Columns], schema: str) -> Column:
     """A struct of the values that ``function`` gives for each text of a small batch."""
+    prefer_small_batches(SparkSession.active())
     target = arrow_schema(schema)
 
     def apply(texts: pa.Array) -> pa.Array:
