@@ -65,6 +65,21 @@ def test_csv_stages_store_the_same_rows_and_a_repeat_leaves_one_report(spark, od
     assert {path.name for path in (tmp_path / "stages-0").iterdir()} == stages
 
 
+@pytest.mark.parametrize(("day", "status"), [(RUNS[0], "SUCCESS"), (RUN_WITHOUT_BARS, "FAILED")])
+def test_csv_stages_cope_with_empty_extracts(spark, odd_tables, warehouse, tmp_path, day, status):
+    daily.run_daily(odd_tables, warehouse, AS_OF, [day], frame(spark, "user_holdings", []), f"{tmp_path}/stages")
+    report = warehouse.read(daily.RUN_REPORTS)
+    assert values_of(report, "status", "portfolio_count", "portfolio_loaded") == [(status, 0, 0)]
+
+
+def test_a_rebuild_reports_the_days_before_and_after(spark, warehouse):
+    warehouse.table(STOCK_PRICES).append(frame(spark, "stock_bars", bar_series("A", [1, 2]) * 2), "bad", "drop")
+    archive = frame(spark, "stock_bars", bar_series("A", [None, 4, 6]))
+    before = loads.rebuild_stock_prices(archive, warehouse, "good", AS_OF)
+    report = values_of(loads.rebuild_report(before, warehouse), "date", "rows_before", "rows_after", "mean_ma_30")
+    assert [day[1:] for day in report] == [(2, 0, None), (2, 1, 4), (0, 1, 5)]
+
+
 def test_a_staged_run_loaded_from_rewritten_files_replaces_its_rows(spark, warehouse, tmp_path):
     def load(attempt: int, run: str, day: str, quotes: str = "coin,150,2024-06-01\n,1,2024-06-01") -> None:
         contents = {
