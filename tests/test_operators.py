@@ -85,6 +85,14 @@ def test_salted_join_equals_a_plain_join(spark, as_if_huge, how):
     assert_same_rows(skew.salted_join(facts, lookup, ["key"], how), rows_of(facts.join(lookup, "key", how)))
 
 
+def test_salted_join_carries_maps_variants_and_dotted_names(spark, as_if_huge):
+    carried = "map('a', id) AS tags", "struct(parse_json('[1]') AS body) AS page", "id AS `meta.id`"
+    facts = spark.range(40).selectExpr("0 AS key", *carried)
+    joined = skew.salted_join(facts, spark.range(1).toDF("key"), ["key"], "inner")
+    assert joined.dtypes == facts.dtypes
+    assert values_of(joined.selectExpr("tags.a + `meta.id` AS twice"), "twice") == list(range(0, 80, 2))
+
+
 def test_a_key_with_half_of_all_rows_is_spread_over_tasks(spark):
     rows = spark.range(200_000).withColumn("key", F.col("id") % 2 * F.col("id"))
     lookup = spark.range(200_000).toDF("key").hint("merge")

@@ -1,5 +1,6 @@
 """Find keys that would overload a task, and join on such keys evenly."""
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -15,6 +16,7 @@ MIN_TASK_ROWS = 10_000
 _BUCKETS_PER_TASK = 8
 # Salts are hashed to tasks at random, so only many small ones add up to even shares.
 _SALTS_PER_TASK = 8
+_UNHASHABLE = re.compile(r"\b(map<|variant\b)")
 
 
 def shuffle_tasks(rows: DataFrame) -> int:
@@ -44,9 +46,12 @@ def tasks_per_key(rows: DataFrame, keys: Sequence[str]) -> Column | None:
 def scatter(rows: DataFrame) -> Column:
     """A number by which to spread rows evenly and which, unlike a random one, is the same in a retry.
 
-    It includes the partition that a row is read in, so that even identical rows are spread.
+    It includes the partition that a row is read in, so that even identical rows are spread. Spark hashes no
+    map or variant, so a column that holds one counts by its text.
     """
-    return F.xxhash64(F.spark_partition_id(), *rows.columns)
+    columns = {"`" + name.replace("`", "``") + "`": bool(_UNHASHABLE.search(kind)) for name, kind in rows.dtypes}
+    values = (F.col(name).cast("string") if as_text else F.col(name) for name, as_text in columns.items())
+    return F.xxhash64(F.spark_partition_id(), *values)
 
 
 def salted_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
