@@ -34,7 +34,12 @@ def test_all_indicators_share_one_shuffle_and_one_sort(plan_of):
 
 @pytest.mark.parametrize(
     ("name", "scans", "shuffles"),
-    [("stock_transform", 2, 4), ("stock_restatements", 0, 12), ("transaction_market_price", 1, 3)],
+    [
+        ("stock_transform", 2, 4),
+        ("stock_view", 0, 5),
+        ("stock_restatements", 0, 12),
+        ("transaction_market_price", 1, 3),
+    ],
 )
 def test_scans_and_shuffles_that_are_left_with_a_busy_key(spark, as_if_huge, plan_of, name, scans, shuffles):
     """At 200 shuffle partitions, after whatever the query has checkpointed."""

@@ -67,16 +67,17 @@ def transform_stocks(rows: DataFrame, as_of: datetime, since: date | None = None
     Indicators come first and validation second, so repeated dates and unsound closes take part in
     the windows and are dropped afterwards. For indicators of clean bars only, pass ``clean_bars(rows)``.
 
-    ``since`` gives the same rows from that date on. Of the history before it, only the few rows that
-    their windows reach are shuffled.
+    ``since`` gives the same rows from that date on, and reads the archive once. Of the history before it,
+    only the few rows that their windows reach are shuffled.
     """
     priced = _priced(rows)
     if since is None:
         return _price_rows(_within_reach(priced), as_of, ["symbol"], ["bar_id"])
     wanted = F.col("date") >= since
-    lead_in = top_per_key(priced.where(~wanted), ["symbol"], [F.desc("date"), F.desc("bar_id")], LOOKBACK)
-    needed = _within_reach(priced.where(wanted)).unionByName(lead_in)
-    return _price_rows(needed, as_of, ["symbol"], ["bar_id"]).where(wanted)
+    # A symbol's earlier rows compete as one group. Each wanted row is a group of its own, and so stays.
+    groups = ["symbol", F.when(wanted, F.col("date")), F.when(wanted, F.col("bar_id"))]
+    needed = checkpoint(top_per_key(priced, groups, [F.desc("date"), F.desc("bar_id")], LOOKBACK))
+    return _price_rows(_within_reach(needed), as_of, ["symbol"], ["bar_id"]).where(wanted)
 
 
 def transform_stock_documents(
