@@ -94,9 +94,14 @@ def warehouse_compaction(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def daily_run_resume(spark: SparkSession, folder: str) -> DataFrame:
-    """A load that stops after two tables, is restarted, and is then started once more, with its row counts."""
+    """A load that stops after two tables, is restarted, and is then started once more, with its row counts.
+
+    It stops at the worst moment: the second table has its rows, but the log does not show that yet. So the
+    restart skips the first table and loads the second again, in place of the unfinished attempt.
+    """
     warehouse, extracts = Warehouse.scratch(spark), read_extracts(spark, folder)
-    load_extracts({dataset: extracts[dataset] for dataset in (STOCKS, CRYPTO)}, warehouse, LOAD_ID, AS_OF, in_turn=True)
+    load_extracts({STOCKS: extracts[STOCKS]}, warehouse, LOAD_ID, AS_OF)
+    load_dataset(CRYPTO, extracts[CRYPTO], warehouse, LOAD_ID, AS_OF)
     after_stop = {spec: warehouse.row_count(spec) for spec in DATA_TABLES}
     for _ in range(2):
         load_extracts(extracts, Warehouse(spark, warehouse.root), LOAD_ID, AS_OF, in_turn=True)
