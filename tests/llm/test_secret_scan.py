@@ -4,15 +4,17 @@ import hashlib
 import itertools
 import random
 import re
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm.support import ODD_TEXTS, documents
 from tests.support.comparing import rows_of, values_of
 from tickloom.llm.automaton import compile_automaton
 from tickloom.llm.queries import secret_findings
-from tickloom.llm.secret_scan import DEFAULT_RULES, SecretRule, scan_secrets
+from tickloom.llm.secret_scan import DEFAULT_RULES, SecretRule, _Scanner, scan_secrets
 
 EXPRESSIONS = ["(a|b)*abb", "a{2,3}c?", "[^a]+b", "(?i:A)(bc|c)+", r"\w.c", "(a*b*)*c", "(ab|a){0,2}", "(a+b)?c"]
 FRAGMENTS = [
@@ -81,6 +83,18 @@ def test_spans_equal_those_of_regular_expressions(spark):
     assert len({span["kind"] for row in scanned for span in row["spans"]}) == len(DEFAULT_RULES)
 
 
+def test_a_long_hex_dump_is_one_span_and_takes_little_memory():
+    scanner, dump = _Scanner(DEFAULT_RULES, "*"), "0123456789abcdef" * 20_000
+    tracemalloc.start()
+    try:
+        found = scanner.scan(pa.array([dump]))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert found == {"spans": [[("hex", 0, 0, len(dump))]], "masked": ["*"]}
+    assert peak < 40 * len(dump)
+
+
 def test_secrets_are_masked_and_their_names_stay(spark):
     texts = [f'é token = "{"ab" * 15}" and AKIA{"X" * 16}.', "nothing here", None]
     masked = scan_secrets(documents(spark, enumerate(texts)), mask="*")

@@ -7,6 +7,7 @@ automaton read forward, to find where each match ends. Texts are scanned where t
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -88,7 +89,7 @@ class _Scanner:
 
     def scan(self, batch: pa.Array) -> Columns:
         texts = Texts(batch)
-        matches = np.array(list(self._matches(texts)), np.int64).reshape(-1, 4)
+        matches = np.array(sorted(self._matches(texts), key=itemgetter(1, 0)), np.int64).reshape(-1, 4)
         spans = [[] for _ in range(len(texts))]
         owners = np.searchsorted(texts.offsets, matches[:, 1], "right") - 1
         places = texts.code_points_before(np.column_stack([texts.offsets[owners], matches[:, 1:]]))
@@ -106,18 +107,22 @@ class _Scanner:
         return "".join(pieces) + text[done:]
 
     def _matches(self, texts: Texts) -> Iterator[tuple[int, int, int, int]]:
-        """The rule and the byte positions of each match."""
+        """The rule and the byte positions of each match, rule by rule.
+
+        Nearly every byte of a long match may be marked too, so the search leaps to the first mark after its end.
+        """
         states = self._starts.states_after(texts.data[::-1], len(texts.data) - texts.offsets[1:])[::-1]
-        starts = np.flatnonzero((self._starts.accepts != 0)[states])
-        limits = texts.offsets[np.searchsorted(texts.offsets, starts, "right")] - 1
-        data, searched = memoryview(texts.data), [0] * len(self._rules)
-        for start, limit, beginning in np.column_stack([starts, limits, self._starts.accepts[states[starts]]]).tolist():
-            for number, rule in enumerate(self._rules):
-                if beginning >> number & 1 and start >= searched[number]:
-                    lead, length = self._longest(data[start:limit], number)
-                    searched[number] = start + length
-                    if length - lead >= rule.min_bytes:
-                        yield number, start, start + lead, start + length
+        marks = np.flatnonzero((self._starts.accepts != 0)[states])
+        states, data = states[marks], memoryview(texts.data)
+        for number, rule in enumerate(self._rules):
+            starts, searched = marks[(self._starts.accepts >> number & 1).astype(bool)[states]], 0
+            while (index := starts.searchsorted(searched)) < len(starts):
+                start = int(starts[index])
+                limit = texts.offsets[texts.offsets.searchsorted(start, "right")] - 1
+                lead, length = self._longest(data[start:limit], number)
+                searched = start + length
+                if length - lead >= rule.min_bytes:
+                    yield number, start, start + lead, searched
 
     def _longest(self, data: memoryview, rule: int) -> tuple[int, int]:
         """The lengths of the longest match of a rule at the start of ``data``: of its lead, and of all of it."""
