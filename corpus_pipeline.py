@@ -49,12 +49,12 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Even out the sources' shares of the words: large ones lose documents, and small ones get some twice or more.
 
-    Null is one source. Rows without an id or without words go. Rows that repeat an id count as one document.
+    Null is one source. Rows without an id or without words go. Of rows that repeat an id, the longest counts.
     """
-    docs = docs.select(*COLUMNS)
+    docs = one_row_per_document(docs.select(*COLUMNS))
     drawn = mix_sources(docs.withColumn("n_tokens", word_count("text")))
     copies, size = settle_sized(drawn.groupBy("doc_id").count())
-    chosen = sized_join(one_row_per_document(docs), copies, ["doc_id"], "inner", size)
+    chosen = sized_join(docs, copies, ["doc_id"], "inner", size)
     return chosen.withColumn("copy", F.explode(F.sequence(F.lit(1), "count"))).select(*COLUMNS)
 
 

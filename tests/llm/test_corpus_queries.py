@@ -79,3 +79,9 @@ def test_stage_on_odd_rows_and_on_none(spark, name, stage):
     assert Counter(values_of(result, "doc_id")) == Counter(expected[name])
     assert name == "best_fit_packing" or result.dtypes == rows.dtypes[:5]
     assert rows_of(stage(spark, table(spark, [], SCHEMAS["documents"]), "")) == []
+
+
+def test_mixing_weighs_the_very_row_that_it_passes_on(spark):
+    rows = [(1, "a b c", "en", "one", 5), (1, " " * 9, "en", "one", 9), (2, "d e f", "en", "two", 5)]
+    mixed = corpus_pipeline.mix_to_target_weights(spark, table(spark, rows, SCHEMAS["documents"]), "")
+    assert values_of(mixed, "doc_id", "text") == [(2, "d e f")]

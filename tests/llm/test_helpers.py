@@ -16,6 +16,7 @@ from tests.llm.support import ODD_TEXTS, documents, table, words_of
 from tests.support.comparing import values_of
 from tickloom.llm import collisions, graph
 from tickloom.llm.arrays import mix, slices
+from tickloom.llm.tables import one_row_per_document
 from tickloom.llm.texts import Texts, Words
 from tickloom.llm.tokens import token_count, word_count
 
@@ -55,6 +56,16 @@ def test_token_count_equals_that_of_another_tokenizer_library(spark):
     assert values_of(counted, "doc_id", "tokens") == list(enumerate([*expected, 2_000_000]))
 
 
+def test_rows_that_repeat_an_id_give_one_row_in_any_order(spark, either_size):
+    rows = [*((1, "tied", source) for source in "abc"), (1, None, "d"), (2, "alone", None), *[(None, "x", "e")] * 2]
+    schema, tags = "doc_id bigint, text string, source string", F.create_map(F.lit("a"), "text")
+    forwards, backwards = (table(spark, rows[::step], schema).coalesce(1).withColumn("tags", tags) for step in (1, -1))
+    kept, other = one_row_per_document(forwards), one_row_per_document(backwards)
+    assert kept.dtypes == forwards.dtypes
+    assert Counter(values_of(kept, "doc_id", "text")) == Counter([(1, "tied"), (2, "alone"), (None, "x")])
+    assert values_of(kept, "doc_id", "source") == values_of(other, "doc_id", "source")
+
+
 def _entries(batch):
     columns = {name: batch[name].to_numpy(zero_copy_only=False) for name in ("id", "value", "passive")}
     return {"key": mix(columns["value"]), **columns}

@@ -1,8 +1,12 @@
 """The input tables of the corpus queries, each a Parquet file or folder ``NAME.parquet``."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickloom.llm.lineage import settle_sized
+from tickloom.operators import skew
+from tickloom.operators.picking import top_per_key
+
 SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
     "labels": "doc_id bigint, quality int, toxic int",
@@ -17,10 +21,18 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def one_row_per_document(documents: DataFrame) -> DataFrame:
-    """Of the rows that share a ``doc_id``, one with the longest ``text``. No text is shuffled if no id repeats."""
-    if documents.groupBy("doc_id").count().where("count > 1").isEmpty():
+    """Of the rows that share a ``doc_id``, one with the longest ``text``; null is one id.
+
+    A tie is decided by all the columns, so a retried task picks the same row. While the repeated ids are few
+    enough to broadcast, only their rows are shuffled. The result can be read again without another shuffle.
+    """
+    key = F.xxhash64("doc_id").alias("key")
+    repeated, size = settle_sized(documents.groupBy(key).count().where("count > 1").select("key"))
+    if not size:
         return documents
-    longest_first = Window.partitionBy("id").orderBy(F.desc("bytes"), "hash")
-    keys = F.col("doc_id").alias("id"), F.octet_length("text").alias("bytes"), F.xxhash64("text").alias("hash")
-    ranked = documents.select(*keys, F.struct("*").alias("row")).withColumn("n", F.row_number().over(longest_first))
-    return ranked.where("n = 1").select("row.*")
+    rows = documents.select(key, F.struct("*").alias("row"))
+    single = rows.limit(0)
+    if size <= skew.BROADCAST_BYTES:
+        single, rows = (rows.join(F.broadcast(repeated), "key", how) for how in ("left_anti", "left_semi"))
+    longest_first = [F.desc(F.octet_length("row.text")), F.xxhash64("row.text"), F.xxhash64(F.to_json("row"))]
+    return single.union(settle(top_per_key(rows, ["row.doc_id"], longest_first))).select("row.*")
