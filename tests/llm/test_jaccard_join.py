@@ -8,11 +8,20 @@ import pytest
 from tests.llm.support import ODD_TEXTS, documents, edited, folded_words, ngrams, prose
 from tests.support.comparing import rows_of, values_of
 from tickloom.llm import tiled_verification
-from tickloom.llm.jaccard_join import drop_near_duplicates, jaccard_components
+from tickloom.llm.jaccard_join import drop_near_duplicates, jaccard_components, jaccard_links
+
+
+def shingle_sets(texts: list[str | None], width: int) -> list[set]:
+    return [set(ngrams(words, width) or [tuple(words)] * bool(words)) for words in map(folded_words, texts)]
+
+
+def all_pairs_links(texts: list[str | None], width: int, threshold: float) -> list[int]:
+    sets, least = shingle_sets(texts, width), Fraction(str(threshold))
+    return [sum(a is not b and not a.isdisjoint(b) and len(a & b) >= least * len(a | b) for b in sets) for a in sets]
 
 
 def all_pairs_components(texts: list[str | None], width: int, threshold: float) -> list[tuple[int, int, int]]:
-    sets = [set(ngrams(words, width) or [tuple(words)] * bool(words)) for words in map(folded_words, texts)]
+    sets = shingle_sets(texts, width)
     least, label = Fraction(str(threshold)), list(range(len(sets)))
     for a, b in itertools.combinations(range(len(sets)), 2):
         common = len(sets[a] & sets[b]) if label[a] != label[b] else 0
@@ -41,6 +50,16 @@ def test_components_equal_those_of_all_pairs(spark, monkeypatch, width, threshol
     assert values_of(found, "doc_id", "n_shingles", "component_id") == all_pairs_components(texts, width, threshold)
 
 
+@pytest.mark.parametrize(("width", "threshold", "block_sets"), [(3, 0.9, 256), (5, 0.8, 4)])
+def test_numbers_of_links_equal_those_of_all_pairs(spark, monkeypatch, width, threshold, block_sets):
+    monkeypatch.setattr(tiled_verification, "BLOCK_SETS", block_sets)
+    texts = families() + families()[::3]
+    found = jaccard_links(documents(spark, [*enumerate(texts), (0, texts[0]), (None, texts[0])]), width, threshold)
+    groups, links = all_pairs_components(texts, width, threshold), all_pairs_links(texts, width, threshold)
+    expected = [(*group, count) for group, count in zip(groups, links, strict=True)]
+    assert values_of(found, "doc_id", "n_shingles", "component_id", "n_links") == expected
+
+
 def test_a_pair_right_at_the_threshold_links_at_every_size(spark, as_if_huge):
     texts = []
     for scale in [*range(1, 60), 20_000]:
@@ -74,5 +93,12 @@ def test_one_row_of_each_group_stays_with_its_columns(spark):
     assert values_of(kept, "doc_id", "text") == [(-3, text + " more"), (7, other), (9, None), (10, None)]
 
 
-def test_no_documents(spark):
-    assert rows_of(jaccard_components(documents(spark, []))) == []
+def test_a_document_only_gives_way_to_a_text_that_stays(spark):
+    shared, longer = " ".join(prose(1, 60)), "x" * 1000
+    kept = drop_near_duplicates(documents(spark, [(1, shared), (1, longer), (2, shared)]))
+    assert values_of(kept, "doc_id", "text") == [(1, longer), (2, shared)]
+
+
+@pytest.mark.parametrize("join", [jaccard_components, jaccard_links])
+def test_no_documents(spark, join):
+    assert rows_of(join(documents(spark, []))) == []

@@ -29,13 +29,14 @@ from tickloom.llm.collisions import colliding
 from tickloom.llm.lineage import settle, settle_measured, settle_sized
 from tickloom.llm.tables import one_row_per_document
 from tickloom.llm.texts import Columns, Texts, Words, map_batches, rolling_hashes
-from tickloom.llm.tiled_verification import linked_components
+from tickloom.llm.tiled_verification import counted_links, linked_components
 from tickloom.operators.skew import salted_join, sized_join
 
 _BAND_GROWTH = Fraction(3, 2)
 # More segments than the pigeonhole needs let a set do without those that many others have, such as empty ones.
 _SEGMENT_SURPLUS = Fraction(9, 8)
 _SET_IDENTITY = ["size", "digest", "second_digest"]
+_GROUP_COLUMNS = ["doc_id", "n_shingles", "component_id", "same_set_id"]
 
 
 def jaccard_components(documents: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
@@ -48,28 +49,35 @@ def jaccard_components(documents: DataFrame, shingle_words: int = 5, threshold:
     A null or blank text has an empty set and links with nothing. Rows without an id are left out. An id
     gets one row however often it occurs, for the largest of its sets. Other columns are ignored.
     """
-    if not 0 < threshold <= 1 or shingle_words < 1:
-        raise ValueError("The threshold must be above 0 and at most 1, and a shingle needs a word.")
-    scheme = _Scheme(shingle_words, Fraction(threshold).limit_denominator(10_000))
-    texts = documents.select(F.col("doc_id").cast("bigint"), "text").where("doc_id IS NOT NULL")
-    members, corpus = _equal_sets(texts, scheme)
-    crowded = _crowded_sets(texts, members, corpus, scheme)
-    sets, measured = settle_measured(crowded, shingles=F.sum(F.size("shingles")))
-    labels, size = linked_components(sets, _chosen_lists(sets, measured["shingles"], scheme), scheme.threshold)
+    members, sets, lists, least = _searched(documents, shingle_words, threshold)
+    labels, size = linked_components(sets, lists, least)
+    return _labelled(members, labels, size).select(*_GROUP_COLUMNS)
+
 
-    labelled = sized_join(members, labels.toDF("same_set_id", "component"), ["same_set_id"], "left", size)
-    component = F.coalesce("component", "same_set_id").alias("component_id")
-    return labelled.select("doc_id", F.col("size").alias("n_shingles"), component, "same_set_id")
+def jaccard_links(documents: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
+    """The rows of :func:`jaccard_components`, with ``n_links``: how many other documents each is linked with.
+
+    Documents with equal sets are counted without being compared. Near copies must all be compared with each other,
+    in bounded tiles, so a large group of them takes quadratic time. A null or blank text has 0 links.
+    """
+    members, sets, lists, least = _searched(documents, shingle_words, threshold)
+    copied, copied_size = settle_sized(members.groupBy("same_set_id").count().where("count > 1"))
+    copies = F.coalesce("count", F.lit(1))
+    sets = sized_join(sets, copied.toDF("doc_id", "count"), ["doc_id"], "left", copied_size)
+    labels, size = counted_links(sets.select("doc_id", "shingles", copies.alias("copies")), lists, least)
+    labelled = sized_join(_labelled(members, labels, size), copied, ["same_set_id"], "left", copied_size)
+    return labelled.select(*_GROUP_COLUMNS, (copies - 1 + F.coalesce("links", F.lit(0))).alias("n_links"))
 
 
 def drop_near_duplicates(documents: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
     """Keep one row of each group of :func:`jaccard_components`, that of the smallest id, with all its columns.
 
-    Of several rows with that id, one with the longest text stays. Rows without an id are dropped.
+    Of several rows with one id, only one with the longest text takes part. Rows without an id are dropped.
     """
+    documents = one_row_per_document(documents.where("doc_id IS NOT NULL"))
     groups = jaccard_components(documents, shingle_words, threshold)
     firsts, size = settle_sized(groups.where("doc_id = component_id").select("doc_id"))
-    rows = one_row_per_document(documents).select(F.col("doc_id").cast("bigint"), F.struct("*").alias("row"))
+    rows = documents.select(F.col("doc_id").cast("bigint"), F.struct("*").alias("row"))
     return sized_join(rows, firsts, ["doc_id"], "left_semi", size).select("row.*")
 
 
@@ -187,6 +195,26 @@ class _Scheme:
         return _Segments(owner, np.arange(len(owner)) >= len(filled), counts, band_top, sums, placed, segment)
 
 
+def _searched(
+    documents: DataFrame, shingle_words: int, threshold: float
+) -> tuple[DataFrame, DataFrame, DataFrame, Fraction]:
+    """All documents with their set's identity, the sets that may link, their index lists, and the exact threshold."""
+    if not 0 < threshold <= 1 or shingle_words < 1:
+        raise ValueError("The threshold must be above 0 and at most 1, and a shingle needs a word.")
+    scheme = _Scheme(shingle_words, Fraction(threshold).limit_denominator(10_000))
+    texts = documents.select(F.col("doc_id").cast("bigint"), "text").where("doc_id IS NOT NULL")
+    members, corpus = _equal_sets(texts, scheme)
+    crowded = _crowded_sets(texts, members, corpus, scheme)
+    sets, measured = settle_measured(crowded, shingles=F.sum(F.size("shingles")))
+    return members, sets, _chosen_lists(sets, measured["shingles"], scheme), scheme.threshold
+
+
+def _labelled(members: DataFrame, labels: DataFrame, size: int) -> DataFrame:
+    """Give each document the label of its set. A set without one is a component by itself."""
+    labelled = sized_join(members, labels.withColumnRenamed("node", "same_set_id"), ["same_set_id"], "left", size)
+    return labelled.withColumns({"n_shingles": F.col("size"), "component_id": F.coalesce("component", "same_set_id")})
+
+
 def _equal_sets(texts: DataFrame, scheme: _Scheme) -> tuple[DataFrame, dict[str, float]]:
     """Each document's set size, digest and first document with the same; and the numbers of sets and shingles."""
     profiles = map_batches(texts, scheme.profiles, "doc_id bigint, size bigint, digest bigint, second_digest bigint")

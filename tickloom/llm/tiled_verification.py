@@ -15,7 +15,7 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tickloom.llm.arrays import offsets_of, owners_of
@@ -36,25 +36,15 @@ def linked_components(sets: DataFrame, lists: DataFrame, threshold: Fraction) ->
     ``sets`` has ``doc_id`` and the distinct ``shingles``. ``lists`` has ``list, doc_id, size, lookup``: a set that
     looks a list up is a candidate of all that the list holds.
     """
-    lists = lists.withColumn("weight", F.greatest("size", F.lit(BLOCK_ELEMENTS // BLOCK_SETS)))
-    is_long = F.col("length") > BLOCK_ELEMENTS
-    lengths = lists.where("NOT lookup").groupBy("list").agg(F.sum("weight").alias("length"))
-    lengths, counted = settle_measured(lengths, lists=F.count("*"), long_lists=F.count_if(is_long))
-    measured = sized_join(lists, lengths, ["list"], "inner", counted["lists"] * ROW_OVERHEAD_BYTES)
-    members = measured.groupBy("doc_id").agg(
-        F.max("weight").alias("weight"),
-        _cell(F.max(F.struct("length", "list"))["list"], connected=False).alias("cell"),
-        F.sum(F.when(is_long, F.expr("if(lookup, 0, length)"))).alias("centrality"),
-    )
-    members, size = settle_sized(members, ROW_OVERHEAD_BYTES)
+    measured, members, size, long_lists = _in_cells(lists)
 
     def placed(rows: DataFrame, places: DataFrame) -> DataFrame:
         return sized_join(rows, places, ["doc_id"], "inner", size)
 
     known = sets.limit(0).select("doc_id", "doc_id")
-    if counted["long_lists"]:
+    if long_lists:
         places = _places(members.where("centrality IS NOT NULL"), size)
-        hubs = _hubs(placed(measured.where(is_long & ~F.col("lookup")), places))
+        hubs = _hubs(placed(measured.where("is_long AND NOT lookup"), places))
         pairs = places.select("block").distinct().join(hubs, F.col("block.cell.id") == F.col("list"))
         places = places.select("doc_id", "block").union(hubs.select("doc_id", "other").distinct())
         known, known_size = _components(_edges(placed(sets, places), _tiles(pairs), threshold))
@@ -64,6 +54,51 @@ def linked_components(sets: DataFrame, lists: DataFrame, threshold: Fraction) ->
     return _components(_edges(placed(sets, places), tiles, threshold).union(known))
 
 
+def counted_links(sets: DataFrame, lists: DataFrame, threshold: Fraction) -> tuple[DataFrame, int]:
+    """``node, component, links`` of the sets that link with another, and the bytes of that table.
+
+    Here ``sets`` also has the ``copies`` that each stands for, and ``links`` adds up those of its partners. Every
+    candidate must be compared for that, also within a group that is known to be connected.
+    """
+
+    def compare(tile: pa.Table) -> pa.Table:
+        ids, copies, paired = (tile[name].to_numpy() for name in ("doc_id", "copies", "paired"))
+        in_anchor = tile["in_anchor"].to_numpy()
+        anchors = np.flatnonzero(in_anchor)
+        a, b = np.nonzero(_similar(tile["shingles"].combine_chunks(), anchors, threshold))
+        counts = paired[a] & (a != anchors[b])
+        a, b = a[counts], anchors[b[counts]]
+        links = np.zeros(len(ids), np.int64)
+        np.add.at(links, b, copies[a])
+        # Two sets of the anchor have met in both orders already.
+        np.add.at(links, a, copies[b] * ~in_anchor[a])
+        return pa.table({"a": ids, "b": ids[local_roots(len(ids), a, b)], "links": links}).filter(links > 0)
+
+    _, members, size, _ = _in_cells(lists)
+    places = _places(members, size)
+    lists, sets = (sized_join(rows, places, ["doc_id"], "inner", size) for rows in (lists, sets))
+    tiles = _filled(_tiles(_candidate_pairs(lists)), sets)
+    found = settle(tiles.applyInArrow(compare, "a bigint, b bigint, links bigint"))
+    labels, _ = _components(found.where("a != b").select("a", "b").distinct())
+    totals = found.groupBy(F.col("a").alias("node")).agg(F.sum("links").alias("links"))
+    return settle_sized(labels.join(totals, "node"))
+
+
+def _in_cells(lists: DataFrame) -> tuple[DataFrame, DataFrame, int, int]:
+    """The lists with their lengths; each set's weight, cell and centrality; the bytes of those; the long lists."""
+    lists = lists.withColumn("weight", F.greatest("size", F.lit(BLOCK_ELEMENTS // BLOCK_SETS)))
+    is_long = F.col("length") > BLOCK_ELEMENTS
+    lengths = lists.where("NOT lookup").groupBy("list").agg(F.sum("weight").alias("length"))
+    lengths, counted = settle_measured(lengths, lists=F.count("*"), long_lists=F.count_if(is_long))
+    measured = sized_join(lists, lengths, ["list"], "inner", counted["lists"] * ROW_OVERHEAD_BYTES)
+    members = measured.groupBy("doc_id").agg(
+        F.max("weight").alias("weight"),
+        _cell(F.max(F.struct("length", "list"))["list"], connected=False).alias("cell"),
+        F.sum(F.when(is_long, F.expr("if(lookup, 0, length)"))).alias("centrality"),
+    )
+    return measured.withColumn("is_long", is_long), *settle_sized(members, ROW_OVERHEAD_BYTES), counted["long_lists"]
+
+
 def _cell(number: Column, connected: bool) -> Column:
     return F.struct(number.alias("id"), F.lit(connected).alias("connected"))
 
@@ -109,13 +144,23 @@ def _candidate_pairs(lists: DataFrame) -> DataFrame:
 
 
 def _tiles(pairs: DataFrame) -> DataFrame:
-    """``anchor, portion, block``: the blocks in each tile. The heavier block of a pair is its anchor."""
+    """``anchor, portion, block, paired``: the blocks in each tile. The heavier block of a pair is its anchor.
+
+    An anchor is in all its tiles, but ``paired`` with itself in at most one.
+    """
     ordered = pairs.selectExpr("greatest(block, other) AS anchor", "least(block, other) AS block")
     pairs, size = settle_sized(ordered.distinct())
     portions = (F.floor(F.sum("block.weight") / (_BLOCKS_PER_TILE * BLOCK_ELEMENTS)) + 1).alias("portions")
     pairs = sized_join(pairs, pairs.groupBy("anchor").agg(portions), ["anchor"], "inner", 2 * size)
     portion = F.pmod(F.xxhash64("block"), F.col("portions")).alias("portion")
-    return pairs.select("anchor", portion, F.explode(F.array("anchor", "block")).alias("block")).distinct()
+    sides = pairs.select("anchor", portion, F.posexplode(F.array("anchor", "block")).alias("side", "block"))
+    return sides.groupBy("anchor", "portion", "block").agg((F.max("side") == 1).alias("paired"))
+
+
+def _filled(tiles: DataFrame, sets: DataFrame) -> GroupedData:
+    """The sets of each tile."""
+    rows = tiles.join(sets, "block").withColumn("in_anchor", F.col("block") == F.col("anchor")).drop("block")
+    return rows.groupBy("anchor", "portion")
 
 
 def _edges(sets: DataFrame, tiles: DataFrame, threshold: Fraction) -> DataFrame:
@@ -125,8 +170,7 @@ def _edges(sets: DataFrame, tiles: DataFrame, threshold: Fraction) -> DataFrame:
         roots = ids[local_roots(len(ids), a, anchors[b])]
         return pa.table({"a": ids[ids != roots], "b": roots[ids != roots]})
 
-    rows = tiles.join(sets, "block").withColumn("in_anchor", F.col("block") == F.col("anchor")).drop("block")
-    return rows.groupBy("anchor", "portion").applyInArrow(compare, "a bigint, b bigint")
+    return _filled(tiles, sets).applyInArrow(compare, "a bigint, b bigint")
 
 
 def _similar(sets: pa.ListArray, anchors: np.ndarray, threshold: Fraction) -> np.ndarray:
