@@ -18,7 +18,7 @@ from tickloom.llm import collisions, graph
 from tickloom.llm.arrays import mix, slices
 from tickloom.llm.tables import one_row_per_document
 from tickloom.llm.texts import Texts, Words
-from tickloom.llm.tokens import token_count, word_count
+from tickloom.llm.tokens import token_count, token_ids, word_count
 
 
 @given(st.lists(st.none() | st.text("ab\x00é😀 \n\t\x1c\xa0", max_size=40), min_size=2))
@@ -45,15 +45,17 @@ def test_word_count_of_odd_texts(spark):
     assert values_of(counted, "doc_id", "words") == [(n, len(words_of(text))) for n, text in enumerate(ODD_TEXTS)]
 
 
-def test_token_count_equals_that_of_another_tokenizer_library(spark):
+def test_tokens_equal_those_of_another_tokenizer_library(spark):
     vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k")
     other = Tokenizer.from_file(f"{vocabulary}.json")
     other.encode_special_tokens = True
     texts = [*ODD_TEXTS, "It's 2024: <|endoftext|>"]
-    expected = [len(other.encode(text or "", add_special_tokens=False)) for text in texts]
+    expected = [other.encode(text or "", add_special_tokens=False).ids for text in texts]
+    encoded = documents(spark, enumerate(texts)).withColumn("tokens", token_ids("text", f"{vocabulary}.tiktoken"))
+    assert [row["tokens"] for row in encoded.orderBy("doc_id").collect()] == expected
     rows = documents(spark, enumerate([*texts, " " * 2_000_000]))
     counted = rows.withColumn("tokens", token_count("text", f"{vocabulary}.tiktoken"))
-    assert values_of(counted, "doc_id", "tokens") == list(enumerate([*expected, 2_000_000]))
+    assert values_of(counted, "doc_id", "tokens") == list(enumerate([*map(len, expected), 2_000_000]))
 
 
 def test_rows_that_repeat_an_id_give_one_row_in_any_order(spark, either_size):

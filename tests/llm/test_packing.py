@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter, defaultdict
+from itertools import pairwise
 
 from hypothesis import given
 from hypothesis import strategies as st
@@ -9,9 +10,10 @@ from hypothesis import strategies as st
 from tests.llm.support import table
 from tests.support.comparing import assert_same_rows, rows_of, values_of
 from tickloom.llm import packing
-from tickloom.llm.packing import best_fit, pack_documents
+from tickloom.llm.packing import best_fit, pack_documents, pack_tokens
 
 DOCUMENTS = "doc_id bigint, n_tokens int, source string, cluster bigint"
+TOKENS = "doc_id bigint, tokens array<int>, source string, cluster bigint"
 LABELS = st.none() | st.integers(0, 3)
 
 
@@ -78,3 +80,18 @@ def test_odd_rows(spark):
     ]
     assert values_of(pack_documents(table(spark, rows[2:3], DOCUMENTS)), "doc_id", "bin_id") == [(2, None)]
     assert rows_of(pack_documents(table(spark, [], DOCUMENTS))) == []
+
+
+def test_sequences_hold_every_piece_of_every_row_once(spark, either_size):
+    dice = random.Random(2)
+    rows = [(n, dice.choices(range(999), k=dice.randint(1, 80)), f"s{n % 3}", n % 50) for n in range(200)]
+    rows += [rows[0]] * 200 + [(1, [7] * 5, "other", None), (None, [1, 2], None, None), (300, [*range(9000)], "a", 60)]
+    odd = [(400, None, "a", 1), (401, [], "a", 1)]
+    found = Counter()
+    for row in pack_tokens(table(spark, rows + odd, TOKENS), capacity=32).collect():
+        assert row.starts[0] == 0 and len(row.tokens) <= 32
+        pieces = (tuple(row.tokens[start:end]) for start, end in pairwise([*row.starts, None]))
+        found.update(zip(row.doc_ids, pieces, strict=True))
+    cut = ((doc_id, tuple(tokens[at : at + 32])) for doc_id, tokens, *_ in rows for at in range(0, len(tokens), 32))
+    assert found == Counter(cut)
+    assert rows_of(pack_tokens(table(spark, odd, TOKENS))) == rows_of(pack_tokens(table(spark, [], TOKENS))) == []

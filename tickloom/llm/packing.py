@@ -15,17 +15,20 @@ from operator import attrgetter
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.llm.lineage import settle_measured
+from tickloom.llm.lineage import settle, settle_measured
+from tickloom.operators.picking import top_per_key
+from tickloom.operators.skew import salted_join
 
 # Best-fit wastes about one bin for each shard, which at this size is less than a thousandth.
 SHARD_PIECES = 8192
 # A source with more than this share of a shard's pieces often meets its limit.
 _DOMINANT_SHARE = 0.2
 
-_DOCUMENT = ["doc_id", "source", "cluster", "tokens"]
+_IDENTITY = {"doc_id": "bigint", "source": "string", "cluster": "bigint"}
+_DOCUMENT = [*_IDENTITY, "tokens"]
 _PACKED = """bin_id bigint, bin_offset bigint, doc_id bigint, copy bigint, piece bigint, doc_offset bigint,
     n_tokens bigint, source string, cluster bigint"""
 
@@ -44,8 +47,7 @@ def pack_documents(documents: DataFrame, capacity: int = 2048, max_per_source: i
     if capacity < 1 or (max_per_source is not None and max_per_source < 1):
         raise ValueError("A bin must have room for a token and for a piece of any source.")
     tokens = F.greatest(F.col("n_tokens").cast("bigint"), F.lit(0)).alias("tokens")
-    types = {"doc_id": "bigint", "source": "string", "cluster": "bigint"}
-    typed = documents.select(*(F.col(name).cast(kind) for name, kind in types.items()), tokens)
+    typed = documents.select(*_identity(), tokens)
     n_pieces = F.greatest(F.ceil(F.col("tokens") / capacity), F.lit(1))
     distinct, measured = settle_measured(typed.groupBy(*_DOCUMENT).count(), pieces=F.sum(F.col("count") * n_pieces))
 
@@ -81,6 +83,35 @@ def pack_documents(documents: DataFrame, capacity: int = 2048, max_per_source: i
     return pieces.groupBy("shard").applyInArrow(pack_shard, _PACKED)
 
 
+def pack_tokens(documents: DataFrame, capacity: int = 2048, max_per_source: int | None = 4) -> DataFrame:
+    """The training sequences themselves, for documents that have an array ``tokens`` in place of ``n_tokens``.
+
+    Each bin of :func:`pack_documents` gets a row: ``bin_id``, its ``tokens`` without padding, and the ``doc_ids``
+    and ``starts`` of its pieces, at which attention should be cut. The bins are planned on lengths alone, and the
+    tokens travel in pieces. ``documents`` is read twice, so give it a table or a checkpoint.
+
+    A null or empty array is in no sequence. Rows that agree in id, source and cluster, nulls being equal, count as
+    copies: each is packed, and where their pieces have the same number and length, with the same tokens.
+    """
+    documents = documents.select(*_identity(), "tokens", F.array_size("tokens").alias("n_tokens")).where("n_tokens > 0")
+    key = F.struct(*_IDENTITY, F.col("piece").cast("bigint"), F.col("n_tokens").cast("bigint")).alias("key")
+    places = settle(pack_documents(documents, capacity, max_per_source).select(key, "bin_id", "bin_offset"))
+
+    firsts = F.sequence(F.lit(1), "n_tokens", F.lit(capacity))
+    cut = F.posexplode(F.transform(firsts, lambda first: F.slice("tokens", first, capacity))).alias("piece", "tokens")
+    pieces = documents.select(*_IDENTITY, cut).withColumn("n_tokens", F.array_size("tokens")).select(key, "tokens")
+    placed = salted_join(places, top_per_key(pieces, ["key"], ["tokens"]), ["key"], "inner")
+
+    held = F.sort_array(F.collect_list(F.struct("bin_offset", "key.doc_id", "tokens"))).alias("held")
+    bins = placed.groupBy("bin_id").agg(held)
+    contents = "flatten(held.tokens) AS tokens", "held.doc_id AS doc_ids", "held.bin_offset AS starts"
+    return bins.selectExpr("bin_id", *contents)
+
+
+def _identity() -> list[Column]:
+    return [F.col(name).cast(kind) for name, kind in _IDENTITY.items()]
+
+
 def _in_packing_order(shard: pa.Table) -> pa.Table:
     """Duplicates and dominant sources, then the other pieces, both by falling size; last the rows without tokens."""
 

@@ -1,16 +1,18 @@
-"""Count the tokens of texts, for mixing and packing: as plain words, or by a model's own vocabulary."""
+"""The tokens of texts, for mixing and packing: as plain words, or by a model's own vocabulary."""
 
 import base64
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import tiktoken
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.llm.texts import Texts, Words, per_text
+from tickloom.llm.texts import Texts, Words, per_text, prefer_small_batches
 
 # How byte-level vocabularies of the GPT-2 family split a text before merging.
 BYTE_LEVEL_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -23,19 +25,38 @@ def word_count(text: Column | str) -> Column:
     return per_text(text, lambda texts: {"words": Words(Texts(texts)).counts}, "words bigint")["words"]
 
 
-def token_count(text: Column | str, rank_file: str, split: str = BYTE_LEVEL_SPLIT) -> Column:
-    """The number of tokens of a text under a byte-level BPE vocabulary, 0 for null.
+def token_ids(text: Column | str, rank_file: str, split: str = BYTE_LEVEL_SPLIT) -> Column:
+    """The tokens of a text under a byte-level BPE vocabulary, none for null.
 
     ``rank_file`` is a local file in tiktoken's format, which is sent along to the executors. The names of special
     tokens are ordinary text, and white space is encoded in runs of at most 512 characters.
     """
+    return F.arrow_udf(_encoder(rank_file, split), "array<int>")(text)
+
+
+def token_count(text: Column | str, rank_file: str, split: str = BYTE_LEVEL_SPLIT) -> Column:
+    """The number of :func:`token_ids`, which never leave the Python worker here."""
+    encode = _encoder(rank_file, split)
+
+    def count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return (pc.list_value_length(tokens).cast(pa.int64()) for tokens in encode(batches))
+
+    return F.arrow_udf(count, "bigint")(text)
+
+
+def _encoder(rank_file: str, split: str) -> Callable[[Iterator[pa.Array]], Iterator[pa.Array]]:
+    prefer_small_batches(SparkSession.active())
     lines = Path(rank_file).read_bytes().splitlines()
     ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
-    def count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoding = tiktoken.Encoding(rank_file, pat_str=split, mergeable_ranks=ranks, special_tokens={})
+
+        def tokens_of(text: str) -> np.ndarray:
+            pieces = map(encoding.encode_ordinary, _LONG_BLANK.split(text))
+            return np.concatenate([np.array(piece, np.int32) for piece in pieces])
+
         for batch in batches:
-            pieces = (_LONG_BLANK.split(value.as_py() or "") for value in batch)
-            yield pa.array([sum(len(encoding.encode_ordinary(piece)) for piece in some) for some in pieces], pa.int64())
+            yield pa.array([tokens_of(value.as_py() or "") for value in batch], pa.list_(pa.int32()))
 
-    return F.arrow_udf(count, "bigint")(text)
+    return encode
