@@ -70,13 +70,12 @@ def transform_stocks(rows: DataFrame, as_of: datetime, since: date | None = None
     ``since`` gives the same rows from that date on, and reads the archive once. Of the history before it,
     only the few rows that their windows reach are shuffled.
     """
-    priced = _priced(rows)
     if since is None:
-        return _price_rows(_within_reach(priced), as_of, ["symbol"], ["bar_id"])
+        return _price_rows(_within_reach(rows), as_of, ["symbol"], ["bar_id"])
     wanted = F.col("date") >= since
     # A symbol's earlier rows compete as one group. Each wanted row is a group of its own, and so stays.
     groups = ["symbol", F.when(wanted, F.col("date")), F.when(wanted, F.col("bar_id"))]
-    needed = checkpoint(top_per_key(priced, groups, [F.desc("date"), F.desc("bar_id")], LOOKBACK))
+    needed = checkpoint(top_per_key(_priced(rows), groups, [F.desc("date"), F.desc("bar_id")], LOOKBACK))
     return _price_rows(_within_reach(needed), as_of, ["symbol"], ["bar_id"]).where(wanted)
 
 
@@ -113,13 +112,15 @@ def _price_rows(
 
 
 def _within_reach(rows: DataFrame) -> DataFrame:
-    """Leave out the repeats of busy symbols that no result depends on.
+    """The priced rows, without the repeats of busy symbols that no result depends on.
 
     Each date yields one row, its first sound one, whose windows reach back ``LOOKBACK`` rows. So all
     that matters of a date is the rows leading up to that one, and its last rows, which later dates
     see. This bounds a symbol by the calendar, however often it was fetched, and changes no value.
     """
+    # Ahead of any filter, the search for busy symbols reads no other column.
     tasks = tasks_per_key(rows, ["symbol"])
+    rows = _priced(rows)
     if tasks is None:
         return rows
     busy = rows.where(tasks > 1)
