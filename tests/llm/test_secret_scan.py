@@ -4,6 +4,7 @@ import hashlib
 import itertools
 import random
 import re
+import time
 import tracemalloc
 
 import numpy as np
@@ -95,6 +96,14 @@ def test_a_long_hex_dump_is_one_span_and_takes_little_memory():
     assert peak < 40 * len(dump)
 
 
+def test_a_state_that_lasts_over_very_many_lanes():
+    scanner, blanks = _Scanner(DEFAULT_RULES, "*"), 1_000_000
+    started = time.thread_time()
+    found = scanner.scan(pa.array([" " * blanks + "x", "token" + " " * blanks + "=abcdefg"]))
+    assert time.thread_time() - started < 3
+    assert found["spans"] == [[], [("assign", 0, blanks + 6, blanks + 13)]]
+
+
 def test_secrets_are_masked_and_their_names_stay(spark):
     texts = [f'é token = "{"ab" * 15}" and AKIA{"X" * 16}.', "nothing here", None]
     masked = scan_secrets(documents(spark, enumerate(texts)), mask="*")

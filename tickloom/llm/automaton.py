@@ -34,6 +34,7 @@ class Automaton:
 
         The bytes are cut into lanes that all advance at once, each as if nothing came before it. The head of every
         lane is then run on from its true state until it falls in with that guess, mostly within a byte or two.
+        The few that outlast a whole lane are finished one after the other, which keeps the time linear.
         """
         states, reset = self.transitions.shape
         # With classes as rows, a byte's class can be multiplied out beforehand.
@@ -49,14 +50,26 @@ class Automaton:
         reached = reached.T.ravel()
 
         heads = np.arange(_LANE_BYTES, len(data), _LANE_BYTES)
-        while len(heads):
+        for _ in range(_LANE_BYTES):
             true = table[rows[heads] + reached[heads - 1]]
             wrong = true != reached[heads]
             reached[heads] = true
             heads = heads[wrong & (heads + 1 < len(data))] + 1
+        for head in heads.tolist():
+            _run_on(memoryview(table), memoryview(rows[: len(data)]), memoryview(reached), head)
         return reached[: len(data)]
 
 
+def _run_on(table: memoryview, rows: memoryview, reached: memoryview, start: int) -> None:
+    """Correct the guessed states from ``start`` on, until one of them is right."""
+    state = reached[start - 1]
+    for at in range(start, len(rows)):
+        state = table[rows[at] + state]
+        if state == reached[at]:
+            return
+        reached[at] = state
+
+
 def compile_automaton(expressions: Sequence[str], backwards: bool = False, anywhere: bool = False) -> Automaton:
     """The minimal automaton of up to 63 expressions.
 
