@@ -10,6 +10,7 @@ from hypothesis import strategies as st
 
 from tests.llm.support import ODD_TEXTS, documents, folded_words, ngrams, prose, words_of
 from tests.support.comparing import rows_of, values_of
+from tickloom.llm import substring_dedup
 from tickloom.llm.arrays import offsets_of
 from tickloom.llm.substring_dedup import PassageSearch, cartesian_windows, remove_repeated_passages
 
@@ -69,6 +70,31 @@ def test_planted_passages_are_cut_to_the_word_and_clean_texts_stay(spark, either
     assert max(near) == 160 and sum(near) >= 0.95 * 160 * len(near)
 
 
+def replaced(words: list[str], places: range | list[int], mark: str) -> list[str]:
+    return [f"{mark}{at}" if at in places else word for at, word in enumerate(words)]
+
+
+def test_earlier_excerpts_and_loose_variants_hide_no_source(spark, either_size, monkeypatch):
+    monkeypatch.setattr(substring_dedup, "BLOCK_WORDS", 256)
+    # Made-up passages, damaged on purpose for this test.
+    decoys, pairs = [], []
+    for seed in range(30):
+        passage = prose(seed, 80)
+        excerpts = [passage[start : start + 35] for start in (0, 22, 45)]
+        earlier = (excerpts, [passage[18:62]], [replaced(passage, range(8, 80, 20), "loose")])[seed % 3]
+        decoys += [prose(-1000 * seed - n - 100, 30) + words for n, words in enumerate(earlier * 3)]
+        pairs += [passage, replaced(passage, [40], "changed")]
+
+    def cuts(texts: list[list[str]]) -> list[set[int]]:
+        found = remove_repeated_passages(documents(spark, enumerate(map(" ".join, texts))))
+        return [removed_words(row) for row in rows_of(found.orderBy("doc_id"))[-len(pairs) :]]
+
+    alone, after_decoys = cuts(pairs), cuts(decoys + pairs)
+    assert not any(after_decoys[::2])
+    assert all(before <= after for before, after in zip(alone, after_decoys, strict=True))
+    assert sum(map(len, after_decoys)) >= 0.98 * 30 * 80
+
+
 def test_odd_repeated_and_very_long_rows(spark):
     passage, long = " ".join(prose(1, 60)), " ".join(prose(2, 100_000))
     rows = [(20, f"é {passage}\nend"), (21, f"ü\n{passage} tail 😀"), (None, passage), (22, long), (23, f"{long} more")]

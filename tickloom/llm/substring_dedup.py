@@ -12,10 +12,16 @@ for large language model memorization evaluation", SIGMOD 2023).
 3. These are verified by the Jaccard similarity of their shingle sets.
 4. The first window of a group may share no more than one shingle with the rest. So the passages in shared
    windows that are not known to be verbatim repeats are also grouped by their words. No verbatim repeat is missed.
+5. The first window may also be that of an excerpt or a loose variant, which hides the true source. So a census of
+   the shingles in shared windows finds the *stretches* whose uncut words may yet be in a repeat. Each looks up enough
+   of its rarest shingles that any source must have one, and is compared with all their earlier holders, in tiles of a
+   bounded size. Of equal sources the first stands in for the rest. A large group of near misses takes quadratic time.
 """
 
+import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -24,11 +30,11 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickloom.llm.arrays import mix, owners_of, ranges, runs
+from tickloom.llm.arrays import mix, offsets_of, owners_of, ranges, runs, slices
 from tickloom.llm.collisions import colliding
 from tickloom.llm.lineage import settle, settle_sized
-from tickloom.llm.texts import Columns, Texts, Words, map_batches, rolling_hashes
-from tickloom.operators.skew import salted_join, sized_join
+from tickloom.llm.texts import Columns, Texts, Words, arrow_schema, map_batches, rolling_hashes
+from tickloom.operators.skew import salted_join, shuffle_tasks, sized_join
 
 # Words are kept for verification as hashes of so many bytes.
 _WORD_BYTES = 4
@@ -37,6 +43,16 @@ _TEXT_BYTES_PER_WORD = 4
 # Multiplying by the first scrambles positions, and by the second restores them.
 _SCRAMBLE = 0x9E3779B1
 _UNSCRAMBLE = pow(_SCRAMBLE, -1, 1 << 32)
+# Shares of a shingle are summed as whole numbers of so many parts.
+_UNIT = 1 << 20
+# A tile holds about so many words of sources and as many of copies. A stretch counts as so many at least.
+BLOCK_WORDS = 1 << 17
+_LEAST_WEIGHT = 256
+# Shingles compared at once. Arrays over so many stay in the processor's cache.
+_SHINGLES_AT_ONCE = 1 << 16
+# So many frequent shingles are known to every task, which looks them up last. This saves work and loses no source.
+_FREQUENT_SHINGLES = 1 << 18
+_RARE_HOLDERS = 8
 
 
 @dataclass(frozen=True)
@@ -74,10 +90,12 @@ def remove_repeated_passages(documents: DataFrame, search: PassageSearch = Passa
     """
     texts = documents.select(F.col("doc_id").cast("bigint"), "text", F.xxhash64("text").alias("version"))
     named = texts.where("doc_id IS NOT NULL")
-    candidates, suspects = _searched(named, search)
-    words = settle(_words_of(named, candidates, suspects))
+    candidates, suspects, regions = _searched(named, search)
+    words = settle(_words_of(named, candidates, regions))
     near = settle(_verified(candidates, words, search))
-    passages = near.drop("verbatim").unionByName(_verbatim(suspects, near, words, search))
+    passages = settle(near.unionByName(_verbatim(suspects, near, words, search), allowMissingColumns=True))
+    stretches = settle(_stretches(*_census(regions, passages, words, search), search))
+    passages = passages.drop("verbatim").unionByName(settle(_remaining(stretches, search)))
 
     spans, size = settle_sized(_spans(passages), 48 * (F.size("removed") + F.size("kept")))
     schema = """doc_id bigint, n_words bigint, n_repeated_words bigint, n_removed_words bigint, text string,
@@ -106,12 +124,14 @@ def cartesian_windows(hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray,
     return np.concatenate(levels, axis=1)
 
 
-def _searched(texts: DataFrame, search: PassageSearch) -> tuple[DataFrame, DataFrame]:
-    """The candidates for near repeats, and the ranges in which a verbatim repeat can start."""
+def _searched(texts: DataFrame, search: PassageSearch) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The first candidates for near repeats, and the ranges in which a verbatim repeat and any repeat can start."""
     windows = settle(_shared_windows(texts, search))
+    every = windows.select("doc_id", "function", "start", "end").repartition("doc_id").distinct()
     # A verbatim repeat lies in shared windows of every function, so also where those of the first few overlap.
-    few = windows.where(F.col("function") < search.min_matches).select("doc_id", "function", "start", "end")
-    return settle(_candidates(windows, search)), settle(_covered(few.distinct(), ["doc_id"], search.min_matches))
+    few = every.where(F.col("function") < search.min_matches)
+    suspects, regions = (settle(_covered(some, ["doc_id"], search.min_matches)) for some in (few, every))
+    return settle(_candidates(windows, search)), suspects, regions
 
 
 def _shared_windows(texts: DataFrame, search: PassageSearch) -> DataFrame:
@@ -141,22 +161,25 @@ def _shared_windows(texts: DataFrame, search: PassageSearch) -> DataFrame:
 
 
 def _candidates(windows: DataFrame, search: PassageSearch) -> DataFrame:
-    """The ranges of words that match a place of an earlier document under enough functions, and that place."""
+    """The ranges of words that match the first windows of their groups in one place, and that place."""
     firsts = windows.groupBy("key").agg(F.min(F.struct("doc_id", "position")).alias("first"))
     matches = salted_join(windows, firsts, ["key"], "inner").where("first.doc_id < doc_id")
     shift = (F.col("first.position") - F.col("position")).alias("shift")
     matches = matches.select("doc_id", F.col("first.doc_id").alias("source_id"), shift, "start", "end")
+    found = _agreeing(matches, ["doc_id", "source_id"], search).withColumn("end", F.col("end") + search.min_words - 1)
+    in_source = "greatest(start + least, 0) AS source_start", "end + most AS source_end"
+    return found.selectExpr("doc_id", "start", "end", "source_id", *in_source)
+
 
+def _agreeing(matches: DataFrame, pair: Sequence[str], search: PassageSearch) -> DataFrame:
+    """Per pair, where passages start that match under enough functions, and their ``least`` and ``most`` shift."""
     # Windows overlap in the source as well only if their shifts are close.
-    by_shift = Window.partitionBy("doc_id", "source_id").orderBy("shift")
+    by_shift = Window.partitionBy(*pair).orderBy("shift")
     jumps = matches.withColumn("jump", F.col("shift") - F.lag("shift").over(by_shift) > search.min_words)
     aligned = jumps.withColumn("place", F.count_if("jump").over(by_shift))
-    place = Window.partitionBy("doc_id", "source_id", "place")
+    place = Window.partitionBy(*pair, "place")
     aligned = aligned.withColumns({"least": F.min("shift").over(place), "most": F.max("shift").over(place)})
-    found = _covered(aligned, ["doc_id", "source_id", "least", "most"], search.min_matches)
-    found = found.withColumn("end", F.col("end") + search.min_words - 1)
-    in_source = "greatest(start + least, 0) AS source_start", "end + most AS source_end"
-    return found.selectExpr("doc_id", "start", "end", "source_id", *in_source)
+    return _covered(aligned, [*pair, "least", "most"], search.min_matches)
 
 
 def _covered(intervals: DataFrame, keys: Sequence[str], depth: int) -> DataFrame:
@@ -171,7 +194,7 @@ def _covered(intervals: DataFrame, keys: Sequence[str], depth: int) -> DataFrame
     return ranges_found.select(*keys, F.col("at").alias("start"), "end")
 
 
-def _words_of(texts: DataFrame, candidates: DataFrame, suspects: DataFrame) -> DataFrame:
+def _words_of(texts: DataFrame, candidates: DataFrame, regions: DataFrame) -> DataFrame:
     """The hashed ``words`` of the documents that have a passage to check, and their parts in candidates."""
 
     def hashed(batch: pa.RecordBatch) -> Columns:
@@ -181,7 +204,7 @@ def _words_of(texts: DataFrame, candidates: DataFrame, suspects: DataFrame) -> D
 
     copies = candidates.selectExpr("doc_id", "true AS is_copy", "false AS is_source")
     parts = copies.union(candidates.selectExpr("source_id", "false", "true"))
-    parts = parts.union(suspects.selectExpr("doc_id", "false", "false")).groupBy("doc_id")
+    parts = parts.union(regions.selectExpr("doc_id", "false", "false")).groupBy("doc_id")
     involved, size = settle_sized(parts.agg(*(F.bool_or(part).alias(part) for part in ("is_copy", "is_source"))))
     schema = "doc_id bigint, version bigint, words binary, is_copy boolean, is_source boolean"
     words = map_batches(sized_join(texts, involved, ["doc_id"], "inner", size), hashed, schema)
@@ -319,14 +342,347 @@ def _passage_hashes(tokens: np.ndarray, starts: np.ndarray, width: int) -> np.nd
     return np.correlate(tokens[starts[0] : starts[-1] + width], weights)[starts - starts[0]]
 
 
-def _spans(passages: DataFrame) -> DataFrame:
-    """Per document, the passages to be ``removed`` and the ranges ``kept`` as others' sources."""
-    removed = _covered(passages, ["doc_id", "version", "source_id", "similarity"], 1)
+def _census(
+    regions: DataFrame, passages: DataFrame, words: DataFrame, search: PassageSearch
+) -> tuple[DataFrame, pa.Table]:
+    """Each document's ``words``, ``cut`` passages and ``shared`` ranges of shingles; and the most frequent shingles.
+
+    Shingles of known verbatim repeats are not listed, as their sources stand in for them.
+    """
+
+    def shingles_of(batch: pa.RecordBatch) -> Columns:
+        found = []
+        for row in batch.to_pylist():
+            shingles = _hashes_of(row["words"], search.shingle_words)
+            listed = np.zeros(len(shingles), bool)
+            for span in row["regions"]:
+                listed[span["start"] : span["end"] + search.min_shingles - 1] = True
+            positions = np.flatnonzero(listed & ~_copied(row["cut"], len(shingles), search))
+            found.append((shingles[positions], positions))
+        owner = owners_of([len(positions) for _, positions in found])
+        keys, positions = map(np.concatenate, zip(*found, strict=True))
+        documents = {name: batch[name].to_numpy()[owner] for name in ("doc_id", "version")}
+        return {"key": mix(keys), "start": positions, **documents}
+
+    def with_list(rows: DataFrame, name: str, spans: DataFrame, detail: str) -> DataFrame:
+        lists = spans.groupBy("doc_id").agg(F.collect_list(F.struct("version", "start", "end", detail)).alias(name))
+        own = F.filter(name, lambda span: span["version"] == F.col("version"))
+        return rows.join(lists, "doc_id", "left").withColumn(name, F.coalesce(own, F.array()))
+
+    by_document = regions.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("regions"))
+    rows = with_list(words.join(by_document, "doc_id"), "cut", passages, "verbatim")
+    expected = regions.agg(F.sum(F.col("end") - F.col("start") + search.min_shingles)).first()[0] or 0
+    equal = settle(colliding(rows, shingles_of, "key bigint, doc_id bigint, version bigint, start int", expected))
+    measures = F.min("doc_id").alias("first"), F.max("doc_id").alias("last"), F.count("*").alias("count")
+    holders = settle(equal.groupBy("key").agg(*measures).where("first < last").drop("last"))
+    frequent = holders.where(F.col("count") > _RARE_HOLDERS).orderBy(F.desc("count"), "key").limit(_FREQUENT_SHINGLES)
+    shared = salted_join(equal, holders, ["key"], "inner")
+    shared = shared.selectExpr("doc_id", "version", "start", "start + 1 AS end", "first < doc_id AS earlier")
+    kept = _kept(passages).withColumns({"end": F.col("end") - search.shingle_words + 1, "earlier": F.lit(False)})
+    return with_list(rows, "shared", shared.unionByName(kept), "earlier"), frequent.toArrow().sort_by("key")
+
+
+def _copied(cut: Sequence[dict], length: int, search: PassageSearch) -> np.ndarray:
+    """Which shingles lie in the verbatim parts of the passages cut."""
+    inside = np.zeros(length, bool)
+    for span in cut:
+        for start, end in span["verbatim"] or ():
+            inside[start : end - search.shingle_words + 1] = True
+    return inside
+
+
+def _stretches(census: DataFrame, frequent: pa.Table, search: PassageSearch) -> DataFrame:
+    """The ranges of ``words`` of which other documents have enough shingles for a near repeat.
+
+    One that may be a copy has masks of its ``uncut`` words and of its ``probes``. A source has neither.
+    """
+    fields = {"doc_id": "bigint", "version": "bigint", "start": "int"}
+    fields |= dict.fromkeys(("words", "uncut", "probes"), "binary")
+    keys = np.append(frequent["key"].to_numpy(), np.iinfo(np.int64).max)
+    levels = np.log2(np.append(frequent["count"].to_numpy(), 1)).astype(np.int8)
+    tail, shortest_source = search.shingle_words - 1, max(math.floor(search.threshold * search.min_shingles), 1)
+
+    def levels_of(shingles: np.ndarray) -> np.ndarray:
+        own = mix(shingles).view(np.int64) & ~1
+        entry = np.searchsorted(keys, own)
+        return np.where(keys[entry] == own, levels[entry], 0)
+
+    def stretches_in(row: dict, starts: np.ndarray, ends: np.ndarray, earlier: np.ndarray) -> Iterator[tuple]:
+        shingles = _hashes_of(row["words"], search.shingle_words)
+        held = _copied(row["cut"], len(shingles), search)
+        held[starts[earlier]] = True
+        shared = held.copy()
+        shared[ranges(starts, ends - starts)] = True
+        for start, end in _dense(shingles, shared, shortest_source, search.threshold):
+            yield start, end + tail, None, None
+        uncut = np.ones(len(shingles) + tail, bool)
+        for span in row["cut"]:
+            uncut[span["start"] : span["end"]] = False
+        for start, end in _open(shingles, held, uncut, search):
+            own, left = shingles[start:end], uncut[start : end + tail]
+            probes = _probes(own, held[start:end], left, levels_of(own), search)
+            yield start, end + tail, left.tobytes(), probes.tobytes()
+
+    def stretches_of(batch: pa.RecordBatch) -> Columns:
+        found, spans = [], batch["shared"].flatten()
+        offsets = offsets_of(batch["shared"].value_lengths().to_numpy())[1:-1]
+        shared = (np.split(spans.field(name).to_numpy(False), offsets) for name in ("start", "end", "earlier"))
+        for row, *own in zip(batch.drop_columns("shared").to_pylist(), *shared, strict=True):
+            for start, end, uncut, probes in stretches_in(row, *own):
+                words = row["words"][start * _WORD_BYTES : end * _WORD_BYTES]
+                found.append((row["doc_id"], row["version"], start, words, uncut, probes))
+        return {name: [stretch[index] for stretch in found] for index, name in enumerate(fields)}
+
+    schema = ", ".join(f"{name} {kind}" for name, kind in fields.items())
+    found = map_batches(census.drop("regions"), stretches_of, schema).withColumn("is_source", F.isnull("uncut"))
+    return found.withColumn("stretch", F.xxhash64("doc_id", "version", "start", "is_source"))
+
+
+def _dense(shingles: np.ndarray, shared: np.ndarray, width: int, share: float) -> list[tuple[int, int]]:
+    """The union of the ranges of ``width`` shingles or more whose ends and a ``share`` of whose set may be shared."""
+    at = np.flatnonzero(shared)
+    if not len(at) or at[-1] - at[0] + 1 < width:
+        return []
+    # A set has a shingle once, so all occurrences of one that is not shared count as one between them.
+    _, which, times = np.unique(shingles[~shared], return_inverse=True, return_counts=True)
+    gains = np.full(len(shingles), math.ceil((1 - share) * _UNIT))
+    gains[~shared] = -(math.floor(share * _UNIT) // times[which])
+    totals = offsets_of(gains)
+    best_ahead = np.maximum.accumulate(totals[at + 1][::-1])[::-1]
+    ends = at[np.searchsorted(-best_ahead, -totals[at], "right") - 1] + 1
+    starts, ends = at[ends - at >= width], np.maximum.accumulate(ends[ends - at >= width])
+    if not len(starts):
+        return []
+    apart = starts[1:] > ends[:-1]
+    return list(zip(starts[np.append(True, apart)].tolist(), ends[np.append(apart, True)].tolist(), strict=True))
+
+
+def _open(shingles: np.ndarray, held: np.ndarray, uncut: np.ndarray, search: PassageSearch) -> list[tuple[int, int]]:
+    """The ranges of shingles in which a source with just the ``held`` ones might cut further words."""
+    found = _dense(shingles, held, search.min_shingles, search.threshold) if uncut.any() else []
+    return [(start, end) for start, end in found if uncut[start : end + search.shingle_words - 1].any()]
+
+
+def _probes(
+    shingles: np.ndarray, held: np.ndarray, uncut: np.ndarray, levels: np.ndarray, search: PassageSearch
+) -> np.ndarray:
+    """A mask of shingles, of the lowest ``levels`` that will do, without which no source can cut further words."""
+    others, places = held.copy(), np.arange(len(shingles))
+    on_uncut = uncut[: len(shingles)] | uncut[search.shingle_words - 1 :]
+    live = np.ones(len(shingles), bool)
+    for level in np.unique(levels[held]):
+        for preferred in (on_uncut, places % 4 == 0, True):
+            if (chosen := others & live & preferred & (levels == level)).any():
+                others[chosen], live[:] = False, False
+                for start, end in _open(shingles, others, uncut, search):
+                    live[start:end] = True
+    return held & ~others
+
+
+def _tiles(stretches: DataFrame, search: PassageSearch) -> DataFrame:
+    """The stretches of each tile: a ``block`` of sources, and a ``portion`` of the copies that have a probe in it.
+
+    Sources are put in blocks by their most frequent key, so that a large group fills few of them.
+    """
+
+    def entries_of(batch: pa.RecordBatch) -> Columns:
+        keys = []
+        for row in batch.select(["words", "probes"]).to_pylist():
+            shingles = _hashes_of(row["words"], search.shingle_words)
+            listed = np.sort(shingles if row["probes"] is None else shingles[np.frombuffer(row["probes"], bool)])
+            keys.append(listed[runs(listed)[0]])
+        owner = owners_of([len(some) for some in keys])
+        owners = {name: batch[name].to_numpy(False)[owner] for name in ("stretch", "doc_id", "is_source")}
+        return {"key": mix(np.concatenate(keys)), **owners}
+
+    digest = F.when(F.col("is_source"), F.xxhash64("words")).otherwise(F.col("stretch"))
+    firsts = stretches.groupBy(digest).agg(F.min(F.struct("doc_id", "start", "stretch")).alias("first"))
+    firsts, size = settle_sized(firsts.select("first.stretch"))
+    stretches = sized_join(stretches, firsts, ["stretch"], "left_semi", size)
+    length = F.octet_length("words") / _WORD_BYTES
+    expected = stretches.agg(F.sum(length)).first()[0] or 0
+    schema = "key bigint, stretch bigint, doc_id bigint, is_source boolean"
+    entries = settle(colliding(stretches, entries_of, schema, expected, passive="is_source"))
+    ends = "min(if(is_source, doc_id, NULL)) AS first", "max(if(is_source, NULL, doc_id)) AS last", "count(*) AS count"
+    lists = entries.groupBy("key").agg(*map(F.expr, ends)).where("first < last")
+    entries = salted_join(entries, lists, ["key"], "inner").where("if(is_source, doc_id < last, first < doc_id)")
+    entries = settle(entries.drop("first", "last"))
+    holding, seeking = entries.where("is_source"), entries.where("NOT is_source")
+    weights = stretches.select("stretch", F.greatest(length, F.lit(_LEAST_WEIGHT)).alias("weight"))
+    parts = F.ceil(F.sum("weight") / BLOCK_WORDS).alias("parts")
+
+    cells = holding.groupBy("stretch").agg(F.max(F.struct("count", "key"))["key"].alias("cell"))
+    cells, size = settle_sized(cells.join(weights, "stretch"))
+    blocks = sized_join(cells, cells.groupBy("cell").agg(parts), ["cell"], "inner", size)
+    blocks = settle(blocks.select("stretch", F.xxhash64("cell", F.pmod("stretch", "parts")).alias("block")))
+    held = sized_join(holding, blocks, ["stretch"], "inner", size).groupBy("key", "block")
+    visits = salted_join(seeking, held.agg(F.min("doc_id").alias("first")), ["key"], "inner").where("first < doc_id")
+    visits = settle(visits.select("stretch", "block").distinct().join(weights, "stretch"))
+
+    portions = visits.groupBy("block").agg(parts)
+    copies, sources = (sized_join(side, portions, ["block"], "inner", size) for side in (visits, blocks))
+    places = copies.select("stretch", "block", F.pmod("stretch", "parts").alias("portion"))
+    places = places.union(sources.selectExpr("stretch", "block", "explode(sequence(0, parts - 1))"))
+    places, size = settle_sized(places)
+    return sized_join(stretches, places, ["stretch"], "inner", size)
+
+
+def _remaining(stretches: DataFrame, search: PassageSearch) -> DataFrame:
+    """Passages that cut further words of the stretches, from whichever earlier document has them."""
+    fields = dict.fromkeys(("doc_id", "version", "source_id", "source_version"), "bigint")
+    fields |= dict.fromkeys(("start", "end", "source_start", "source_end"), "int") | {"similarity": "double"}
+    schema = ", ".join(f"{name} {kind}" for name, kind in fields.items())
+    target, last_words = arrow_schema(schema), np.array([0, search.shingle_words - 1])
+
+    def compare(tile: pa.Table) -> pa.Table:
+        found, rows = [], sorted(tile.to_pylist(), key=itemgetter("doc_id", "version", "start"))
+        sources = [row for row in rows if row["is_source"]]
+        block = _Sources(sources, search)
+        for copy in (row for row in rows if not row["is_source"]):
+            for number, here, there, similarity in block.passages_of(copy):
+                source = sources[number]
+                ends = np.concatenate([here + last_words + copy["start"], there + last_words + source["start"]])
+                found.append((copy["doc_id"], copy["version"], source["doc_id"], source["version"], *ends, similarity))
+        return pa.table({name: [passage[index] for passage in found] for index, name in enumerate(fields)}, target)
+
+    # A tile is much work for its bytes, so the number of tasks is not left to their size.
+    tiles = _tiles(stretches, search).repartition(shuffle_tasks(stretches), "block", "portion")
+    found = tiles.groupBy("block", "portion").applyInArrow(compare, schema)
+    first = F.min(F.struct("source_id", "source_version", "source_start", "source_end", "similarity")).alias("first")
+    place = "doc_id", "version", "start", "end"
+    return found.groupBy(*place).agg(first).select(*place, "first.*")
+
+
+class _Sources:
+    """A block of stretches, indexed by their shingles, with which a copy is compared all at once."""
+
+    def __init__(self, rows: Sequence[dict], search: PassageSearch) -> None:
+        self.search = search
+        self.ids = np.array([row["doc_id"] for row in rows])
+        self.shingles = [_hashes_of(row["words"], search.shingle_words) for row in rows]
+        self.lengths = np.array([len(some) for some in self.shingles])
+        self.offsets = offsets_of(self.lengths)
+        self.known, self.codes = np.unique(np.concatenate(self.shingles), return_inverse=True)
+        postings = self.codes * len(rows) + owners_of(self.lengths)
+        postings, which, times = np.unique(postings, return_inverse=True, return_counts=True)
+        self.held, self.holders = self.known[postings // len(rows)], postings % len(rows)
+        self.losses = math.floor(search.threshold * _UNIT) // times[which]
+
+    def passages_of(self, copy: dict) -> Iterator[tuple[int, np.ndarray, np.ndarray, float]]:
+        """Passages that each cut further words: the source's number, both ranges of shingles, and the similarity."""
+        own = _hashes_of(copy["words"], self.search.shingle_words)
+        uncut, probes = np.frombuffer(copy["uncut"], bool).copy(), np.sort(own[np.frombuffer(copy["probes"], bool)])
+        left, right = (np.searchsorted(self.held, probes[runs(probes)[0]], side) for side in ("left", "right"))
+        probed = np.bincount(self.holders[ranges(left, right - left)], minlength=len(self.ids)) > 0
+        partners = np.flatnonzero(probed & (self.ids < copy["doc_id"]))
+        for some in (partners[part] for part in slices(self.lengths[partners] + len(own), _SHINGLES_AT_ONCE)):
+            opening, closing = self._balances(own, some)
+            waiting = np.arange(len(some))
+            while len(waiting):
+                hopeful = closing[waiting][:, _nearest_ends(uncut, self.search)] >= opening[waiting]
+                waiting, found = waiting[hopeful.any(axis=1)], []
+                while len(waiting) and not found:
+                    row, waiting = waiting[0], waiting[1:]
+                    found = _cutting(own, self.shingles[some[row]], opening[row], closing[row], uncut, self.search)
+                    yield from ((some[row], *part) for part in found)
+            if not uncut.any():
+                return
+
+    def _balances(self, own: np.ndarray, sources: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Per source and shingle, the balance of a passage that opens there, and the best of closing there or later.
+
+        A shingle that both have gains 1 - threshold, and one that either lacks loses the threshold. So a passage
+        is similar enough only if it closes with no less than it opened.
+        """
+        threshold, never = self.search.threshold, 1 << 60
+        distinct, which, times = np.unique(own, return_inverse=True, return_counts=True)
+        entry = np.searchsorted(self.known, distinct) % len(self.known)
+        present, columns = np.flatnonzero(self.known[entry] == distinct), np.full(len(self.known), -1, np.int32)
+        columns[entry[present]] = present
+        positions = ranges(self.offsets[sources], self.lengths[sources])
+        column = columns[self.codes[positions]]
+        lost = np.cumsum(self.losses[positions] * (column < 0))[column >= 0]
+        cell = (owners_of(self.lengths[sources]) * len(distinct) + column)[column >= 0]
+        least, most = (np.full((len(sources), len(distinct)), bound) for bound in (never, -never))
+        np.minimum.at(least.ravel(), cell, lost)
+        np.maximum.at(most.ravel(), cell, lost)
+        least, most = least[:, which], most[:, which]
+        losses = math.floor(threshold * _UNIT) // times[which]
+        gains = np.where(most >= 0, math.ceil((1 - threshold) * _UNIT), -losses)
+        totals = np.cumsum(gains, axis=1)
+        closing = np.column_stack([totals - least, np.full(len(sources), -never)])
+        return totals - gains - most, np.maximum.accumulate(closing[:, ::-1], axis=1)[:, ::-1]
+
+
+def _nearest_ends(uncut: np.ndarray, search: PassageSearch) -> np.ndarray:
+    """For each shingle, the last of the shortest passage from it that has an uncut word; past the end if none has."""
+    starts = np.arange(len(uncut) - search.shingle_words + 1)
+    words = np.append(np.flatnonzero(uncut), len(uncut))
+    reaching = words[np.searchsorted(words, starts)] - search.shingle_words + 1
+    return np.minimum(np.maximum(starts + search.min_shingles - 1, reaching), len(starts))
+
+
+def _cutting(
+    own: np.ndarray,
+    source: np.ndarray,
+    opening: np.ndarray,
+    closing: np.ndarray,
+    uncut: np.ndarray,
+    search: PassageSearch,
+) -> list[tuple[np.ndarray, np.ndarray, float]]:
+    """Verify the longest passages that the balances allow, and clear the words of those that hold in ``uncut``.
+
+    Repeated or reordered shingles make the balances too hopeful, so if a passage fails its parts are tried as well.
+    """
+    found, failed, tail = [], False, search.shingle_words - 1
+
+    def cut(here: np.ndarray, there: np.ndarray, similarity: float) -> None:
+        if uncut[here[0] : here[1] + tail].any():
+            uncut[here[0] : here[1] + tail] = False
+            found.append((here, there, similarity))
+
+    starts = np.flatnonzero(closing[_nearest_ends(uncut, search)] >= opening)
+    ends, longest = np.unique(np.maximum.accumulate(np.searchsorted(-closing, -opening[starts], "right")), True)
+    waiting = np.column_stack([starts[longest], ends])
+    while (words := np.diff(offsets_of(uncut)[waiting + [0, tail]])).any():
+        here, waiting = waiting[words.argmax()], np.delete(waiting, words.argmax(), axis=0)
+        there, similarity = _counterpart(own[slice(*here)], source)
+        if similarity >= search.threshold:
+            cut(here, there, similarity)
+        else:
+            failed = True
+    if failed:
+        for part in _similar_parts(own, source, search):
+            cut(part.here, part.there, part.similarity)
+    return found
+
+
+def _counterpart(passage: np.ndarray, source: np.ndarray) -> tuple[np.ndarray, float]:
+    """The range of the source that begins and ends like the passage and has the most of it, and their similarity."""
+    starts, ends = np.flatnonzero(source == passage[0]), np.flatnonzero(source == passage[-1]) + 1
+    ends = ends[ends > starts[0]]
+    if not len(ends):
+        return np.zeros(2, np.int64), 0.0
+    known = np.sort(passage)
+    totals = offsets_of(np.where(known[np.searchsorted(known, source) % len(known)] == source, 1, -1))
+    end = ends[np.argmax(totals[ends] - np.minimum.accumulate(totals[starts])[np.searchsorted(starts, ends) - 1])]
+    start = starts[np.argmin(totals[starts[starts < end]])]
+    in_either = _distinct(np.concatenate([passage, source[start:end]]))
+    return np.array([start, end]), (_distinct(passage) + _distinct(source[start:end]) - in_either) / in_either
+
+
+def _kept(passages: DataFrame) -> DataFrame:
+    """The ranges of words that are the sources of some passage."""
     sources = passages.select("source_id", "source_version", "source_start", "source_end")
     # One row for each word at most is left of a source, however many documents repeat it.
     starts = sources.toDF("doc_id", "version", "start", "end").groupBy("doc_id", "version", "start")
-    kept = _covered(starts.agg(F.max("end").alias("end")), ["doc_id", "version"], 1)
-    both = removed.unionByName(kept, allowMissingColumns=True)
+    return _covered(starts.agg(F.max("end").alias("end")), ["doc_id", "version"], 1)
+
+
+def _spans(passages: DataFrame) -> DataFrame:
+    """Per document, the passages to be ``removed`` and the ranges ``kept`` as others' sources."""
+    removed = _covered(passages, ["doc_id", "version", "source_id", "similarity"], 1)
+    both = removed.unionByName(_kept(passages), allowMissingColumns=True)
     is_cut, passage = F.col("source_id").isNotNull(), F.struct("start", "end", "source_id", "similarity")
     return both.groupBy("doc_id", "version").agg(
         F.sort_array(F.collect_list(F.when(is_cut, passage))).alias("removed"),
