@@ -45,6 +45,19 @@ def test_every_word_of_the_sample_documents_is_accounted_for(spark, sample_table
     assert sum(tokens for _, tokens in drawn) == pytest.approx(sum(words.values()), rel=0.02)
 
 
+def test_near_copies_share_no_sequence(spark, tmp_path):
+    # A made-up text, and copies of it that are altered on purpose for this test.
+    text, near = " ".join(prose(1, 200)), [" ".join(edited(prose(1, 200), seed, 2)) for seed in range(3)]
+    copies = [(1, text), (2, text), (3, text.upper()), (4, text.replace(" ", "\n ")), *zip((5, 6, None), near)]
+    rows = [(doc_id, copy, "en", None, len(copy)) for doc_id, copy in copies]
+    rows += [(6, " ".join(prose(2, 300)), "en", "other", 0), (7, " ".join(prose(3, 300)), "en", "other", 0)]
+    table(spark, rows, SCHEMAS["documents"]).write.parquet(f"{tmp_path}/documents.parquet")
+    packed = rows_of(queries.packed_sequences(spark, str(tmp_path)))
+    assert sorted(row["n_tokens"] for row in packed) == sorted(len(words_of(row[1])) for row in rows)
+    assert len({row["bin_id"] for row in packed if row["source"] is None}) == len(copies)
+    assert len({row["cluster"] for row in packed}) == 3
+
+
 def made_up_corpus() -> list[tuple]:
     """Clean documents of a large and a small source, and from id 200 on those that should not reach the end."""
     texts = {n: " ".join(prose(n, 300)) + "\nSubscribe today" * (n % 2) for n in range(120)}

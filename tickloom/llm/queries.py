@@ -12,7 +12,7 @@ from tickloom.llm.hamming_search import nearest_codes, sign_code
 from tickloom.llm.html_extraction import default_labelled_blocks, extract_main_text, fit_block_tree
 from tickloom.llm.jaccard_join import jaccard_components
 from tickloom.llm.line_dedup import drop_boilerplate_lines
-from tickloom.llm.lineage import settle
+from tickloom.llm.lineage import settle, settle_sized
 from tickloom.llm.mixing import mix_sources
 from tickloom.llm.packing import pack_documents
 from tickloom.llm.quality_classifier import document_statistics, fit_quality_model
@@ -21,6 +21,7 @@ from tickloom.llm.secret_scan import BASE_RULES, scan_secrets
 from tickloom.llm.substring_dedup import remove_repeated_passages
 from tickloom.llm.tables import read_table
 from tickloom.llm.tokens import word_count
+from tickloom.operators.skew import sized_join
 
 
 def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
@@ -51,9 +52,19 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
-    """The place of every document in sequences of 2,048 words, of which none holds one text twice."""
-    documents = read_table(spark, folder, "documents")
-    return pack_documents(documents.withColumns({"n_tokens": word_count("text"), "cluster": F.xxhash64("text")}))
+    """The place of every document in sequences of 2,048 words, of which none holds two copies of a text, exact or near.
+
+    A cluster is a group of texts linked by sharing four fifths of their five-word shingles.
+    """
+    # Texts are linked under their hashes, so that rows with a null or repeated id get the right cluster too.
+    hashes = {"version": F.xxhash64("text"), "holder": F.xxhash64("doc_id")}
+    documents = read_table(spark, folder, "documents").withColumns(hashes)
+    firsts, size = settle_sized(documents.groupBy("version").agg(F.min("holder").alias("holder")))
+    texts = sized_join(documents, firsts, list(hashes), "left_semi", size).selectExpr("version AS doc_id", "text")
+    groups = jaccard_components(texts, shingle_words=5, threshold=0.8)
+    clusters, size = settle_sized(groups.selectExpr("doc_id AS version", "component_id AS cluster"))
+    counted = documents.select("doc_id", "source", "version", word_count("text").alias("n_tokens"))
+    return pack_documents(sized_join(counted, clusters, ["version"], "left", size))
 
 
 def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
