@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -95,6 +96,68 @@ def test_earlier_excerpts_and_loose_variants_hide_no_source(spark, either_size,
     assert sum(map(len, after_decoys)) >= 0.98 * 30 * 80
 
 
+def near_copies(count: int) -> list[list[str]]:
+    """Copies of a made-up passage, damaged on purpose, each after excerpts that hide its source."""
+    passages = [prose(seed, 80) for seed in range(count)]
+    excerpts = [prose(-seed - 100, 30) + passage[18:62] for seed, passage in enumerate(passages * 3)]
+    return excerpts + passages + [replaced(passage, [40], "changed") for passage in passages]
+
+
+def test_intermediate_tables_are_gone_before_the_result_is_read(spark):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.rglob("part-*"))
+    found = remove_repeated_passages(documents(spark, enumerate([" ".join(prose(1, 60))] * 2)))
+    assert len({file.parent for file in set(shared.rglob("part-*")) - before}) == 1
+    assert values_of(found, "doc_id", "n_removed_words") == [(0, 0), (1, 60)]
+
+
+def test_tiles_are_shuffled_in_waves_with_the_same_result(spark, monkeypatch):
+    monkeypatch.setattr(substring_dedup, "BLOCK_WORDS", 256)
+    texts = documents(spark, enumerate(map(" ".join, near_copies(30))))
+    at_once = rows_of(remove_repeated_passages(texts).orderBy("doc_id"))
+    sizes, waves = [], substring_dedup._waves
+
+    def counted(*tables):
+        for wave in waves(*tables):
+            sizes.append(wave.count())
+            yield wave
+
+    monkeypatch.setattr(substring_dedup, "_waves", counted)
+    monkeypatch.setattr(substring_dedup, "WAVE_FACTOR", 0)
+    monkeypatch.setattr(substring_dedup, "WAVE_WORDS", 5000)
+    assert rows_of(remove_repeated_passages(texts).orderBy("doc_id")) == at_once
+    assert len(sizes) > 2 and 0 < max(sizes) <= 0.6 * sum(sizes)
+
+
+def probes_of(shingles: np.ndarray, uncut: np.ndarray, levels: np.ndarray, search: PassageSearch) -> tuple[set, int]:
+    probes, needed = substring_dedup._probes(shingles, np.ones(len(shingles), bool), uncut, levels, search)
+    return set(shingles[probes].tolist()), needed
+
+
+def test_short_runs_of_frequent_words_are_looked_up_by_their_rare_seams():
+    words = np.repeat([1, 2, 3, 4], 30).tolist()
+    shingles = np.array([int("".join(map(str, shingle))) for shingle in ngrams(words, 5)], np.uint64)
+    frequent = shingles % 11111 == 0
+    probes, _ = probes_of(shingles, np.ones(len(words), bool), frequent * 10, PassageSearch())
+    assert probes and probes.isdisjoint(shingles[frequent].tolist())
+
+
+@given(
+    st.lists(st.tuples(st.integers(0, 12), st.integers(1, 4), st.booleans()), min_size=6, max_size=14),
+    st.sampled_from([0.5, 0.8, 1.0]),
+)
+def test_every_source_that_could_cut_a_word_has_enough_probes(series, threshold):
+    values, times, uncut = zip(*series, strict=True)
+    shingles, uncut = np.repeat(values, times).astype(np.uint64), np.repeat(uncut, times)
+    search = PassageSearch(min_words=6, shingle_words=1, threshold=threshold)
+    probes, needed = probes_of(shingles, uncut, shingles % 3, search)
+    for start, end in ((start, end) for end in range(len(shingles) + 1) for start in range(end - 5)):
+        passage, ends = set(shingles[start:end].tolist()), set(shingles[[start, end - 1]].tolist())
+        if uncut[start:end].any() and len(ends & probes) < needed:
+            most_shared = len(passage - probes) + min(needed - 1, len(passage & probes))
+            assert most_shared / len(passage) < threshold
+
+
 def test_odd_repeated_and_very_long_rows(spark):
     passage, long = " ".join(prose(1, 60)), " ".join(prose(2, 100_000))
     rows = [(20, f"é {passage}\nend"), (21, f"ü\n{passage} tail 😀"), (None, passage), (22, long), (23, f"{long} more")]

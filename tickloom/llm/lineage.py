@@ -1,10 +1,12 @@
 """Keep intermediate results in the shared folder, where they outlive the loss of any executor."""
 
-from pyspark.sql import Column, DataFrame, Observation
+from typing import Self
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.operators.skew import ROW_OVERHEAD_BYTES
-from tickloom.session import checkpoint, default_settings
+from tickloom.session import checkpoint, default_settings, scratch_folder
 
 # Nothing reads the shuffles behind a checkpoint again, so their disk is freed at once.
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
@@ -27,3 +29,42 @@ def settle_sized(rows: DataFrame, extra_bytes: Column | int = 0) -> tuple[DataFr
     """Settle ``rows`` and measure the bytes of their broadcast: a few numbers and ``extra_bytes`` for each."""
     saved, measured = settle_measured(rows, size=F.sum(F.lit(ROW_OVERHEAD_BYTES) + extra_bytes))
     return saved, measured["size"]
+
+
+class Scratch:
+    """The intermediate tables of a long job, as Parquet in the shared folder, for the length of a ``with`` block.
+
+    Spark frees a checkpoint only after a garbage collection, if at all. These tables go as soon as the job has no
+    more use for them. Each is a new folder under a name made up here, and nothing else is ever removed.
+    """
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._spark = spark
+        self._written: dict[str, DataFrame | None] = {}
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self.keep_only()
+
+    def settle(self, rows: DataFrame) -> DataFrame:
+        """Write ``rows``, free the shuffle files that led to them, and read them back."""
+        folder = scratch_folder(self._spark, "scratch")
+        self._written[folder] = None
+        with default_settings(self._spark, _FREE_SHUFFLES):
+            rows.write.parquet(folder)
+        self._written[folder] = self._spark.read.schema(rows.schema).parquet(folder)
+        return self._written[folder]
+
+    def settle_sized(self, rows: DataFrame) -> tuple[DataFrame, int]:
+        """Settle ``rows`` of a few numbers each, and measure the bytes of their broadcast."""
+        saved = self.settle(rows)
+        return saved, saved.count() * ROW_OVERHEAD_BYTES
+
+    def keep_only(self, *needed: DataFrame) -> None:
+        """Remove the tables written so far, but for those ``needed``. They cannot be read after that."""
+        for folder in [folder for folder, rows in self._written.items() if rows not in needed]:
+            path = self._spark._jvm.org.apache.hadoop.fs.Path(folder)
+            path.getFileSystem(self._spark._jsc.hadoopConfiguration()).delete(path, True)
+            del self._written[folder]

@@ -14,13 +14,16 @@ for large language model memorization evaluation", SIGMOD 2023).
    windows that are not known to be verbatim repeats are also grouped by their words. No verbatim repeat is missed.
 5. The first window may also be that of an excerpt or a loose variant, which hides the true source. So a census of
    the shingles in shared windows finds the *stretches* whose uncut words may yet be in a repeat. Each looks up enough
-   of its rarest shingles that any source must have one, and is compared with all their earlier holders, in tiles of a
-   bounded size. Of equal sources the first stands in for the rest. A large group of near misses takes quadratic time.
+   of its rarest shingles that any source must have some, and is compared with all earlier holders of so many, in tiles
+   of a bounded size. Of equal sources the first stands in for the rest. A large group of near misses takes quadratic
+   time, so the tiles are shuffled in waves, one on disk at a time.
 """
 
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from itertools import pairwise
 from operator import itemgetter
 from typing import NamedTuple
 
@@ -31,10 +34,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.llm.arrays import mix, offsets_of, owners_of, ranges, runs, slices
-from tickloom.llm.collisions import colliding
-from tickloom.llm.lineage import settle, settle_sized
+from tickloom.llm.collisions import ENTRIES_AT_ONCE, colliding
+from tickloom.llm.lineage import Scratch, settle_sized
 from tickloom.llm.texts import Columns, Texts, Words, arrow_schema, map_batches, rolling_hashes
-from tickloom.operators.skew import salted_join, shuffle_tasks, sized_join
+from tickloom.operators.skew import ROW_OVERHEAD_BYTES, salted_join, shuffle_tasks, sized_join
 
 # Words are kept for verification as hashes of so many bytes.
 _WORD_BYTES = 4
@@ -45,14 +48,19 @@ _SCRAMBLE = 0x9E3779B1
 _UNSCRAMBLE = pow(_SCRAMBLE, -1, 1 << 32)
 # Shares of a shingle are summed as whole numbers of so many parts.
 _UNIT = 1 << 20
+_NEVER = 1 << 60
 # A tile holds about so many words of sources and as many of copies. A stretch counts as so many at least.
 BLOCK_WORDS = 1 << 17
 _LEAST_WEIGHT = 256
+# The tiles that are on disk at once hold so many times the words of all stretches, or so many words if that is more.
+WAVE_FACTOR = 2
+WAVE_WORDS = 1 << 24
 # Shingles compared at once. Arrays over so many stay in the processor's cache.
 _SHINGLES_AT_ONCE = 1 << 16
 # So many frequent shingles are known to every task, which looks them up last. This saves work and loses no source.
 _FREQUENT_SHINGLES = 1 << 18
 _RARE_HOLDERS = 8
+_KINDS = "candidate", "suspect", "region"
 
 
 @dataclass(frozen=True)
@@ -90,14 +98,24 @@ def remove_repeated_passages(documents: DataFrame, search: PassageSearch = Passa
     """
     texts = documents.select(F.col("doc_id").cast("bigint"), "text", F.xxhash64("text").alias("version"))
     named = texts.where("doc_id IS NOT NULL")
-    candidates, suspects, regions = _searched(named, search)
-    words = settle(_words_of(named, candidates, regions))
-    near = settle(_verified(candidates, words, search))
-    passages = settle(near.unionByName(_verbatim(suspects, near, words, search), allowMissingColumns=True))
-    stretches = settle(_stretches(*_census(regions, passages, words, search), search))
-    passages = passages.drop("verbatim").unionByName(settle(_remaining(stretches, search)))
-
-    spans, size = settle_sized(_spans(passages), 48 * (F.size("removed") + F.size("kept")))
+    with Scratch(documents.sparkSession) as saved:
+        found = saved.settle(_searched(saved.settle(_shared_windows(named, search)), search))
+        saved.keep_only(found)
+        candidates, suspects, regions = (found.where(F.col("kind") == kind).drop("kind") for kind in _KINDS)
+        words = saved.settle(_words_of(named, candidates, regions, saved))
+        near = saved.settle(_verified(candidates, words, search))
+        verbatim = _verbatim(suspects, near, words, search, saved)
+        passages = saved.settle(near.unionByName(verbatim, allowMissingColumns=True))
+        saved.keep_only(found, words, passages)
+        marked = saved.settle(_marked(words, regions, passages))
+        saved.keep_only(passages, marked)
+        stretches = saved.settle(_stretches(*_census(marked, search, saved), search))
+        saved.keep_only(passages, stretches)
+        places = saved.settle(_places(stretches, search, saved))
+        saved.keep_only(passages, stretches, places)
+        passages = passages.drop("verbatim").unionByName(saved.settle(_remaining(stretches, places, search, saved)))
+        spans, size = settle_sized(_spans(passages), 48 * (F.size("removed") + F.size("kept")))
+
     schema = """doc_id bigint, n_words bigint, n_repeated_words bigint, n_removed_words bigint, text string,
         removed array<struct<start: int, end: int, source_id: bigint, similarity: double>>"""
     return map_batches(sized_join(texts, spans, ["doc_id", "version"], "left", size), _cut, schema)
@@ -110,9 +128,11 @@ def cartesian_windows(hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray,
     are grown together, level by level. Equal hashes are ordered by their scrambled places in the range, which
     keeps a tree shallow even if the text is one word over and over.
     """
-    place = np.arange(len(hashes) + 1) - np.repeat(starts, np.diff(starts, append=len(hashes) + 1))
-    ranks = np.append(hashes, hashes.dtype.type(0)).astype(np.uint64) << 32
-    ranks |= place.astype(np.uint32) * np.uint32(_SCRAMBLE)
+    place = np.arange(len(hashes), dtype=np.uint32)
+    place -= np.repeat(starts.astype(np.uint32), np.diff(starts, append=len(hashes)))
+    place *= np.uint32(_SCRAMBLE)
+    ranks = hashes.astype(np.uint64, copy=False) << 32
+    ranks |= place
     tree, bounds = np.arange(len(starts)), np.column_stack([starts, ends])
     levels = [np.zeros((4, 0), np.int64)]
     while (wide := bounds[:, 1] - bounds[:, 0] >= width).any():
@@ -124,16 +144,6 @@ def cartesian_windows(hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray,
     return np.concatenate(levels, axis=1)
 
 
-def _searched(texts: DataFrame, search: PassageSearch) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """The first candidates for near repeats, and the ranges in which a verbatim repeat and any repeat can start."""
-    windows = settle(_shared_windows(texts, search))
-    every = windows.select("doc_id", "function", "start", "end").repartition("doc_id").distinct()
-    # A verbatim repeat lies in shared windows of every function, so also where those of the first few overlap.
-    few = every.where(F.col("function") < search.min_matches)
-    suspects, regions = (settle(_covered(some, ["doc_id"], search.min_matches)) for some in (few, every))
-    return settle(_candidates(windows, search)), suspects, regions
-
-
 def _shared_windows(texts: DataFrame, search: PassageSearch) -> DataFrame:
     """The compact windows whose min-hash another has too. Their shortest passages begin in ``start`` to ``end``."""
     width = search.min_shingles
@@ -160,26 +170,69 @@ def _shared_windows(texts: DataFrame, search: PassageSearch) -> DataFrame:
     return colliding(texts.select("doc_id", "text"), windows_of, schema, 2 * search.hashes * words / width)
 
 
-def _candidates(windows: DataFrame, search: PassageSearch) -> DataFrame:
-    """The ranges of words that match the first windows of their groups in one place, and that place."""
-    firsts = windows.groupBy("key").agg(F.min(F.struct("doc_id", "position")).alias("first"))
-    matches = salted_join(windows, firsts, ["key"], "inner").where("first.doc_id < doc_id")
-    shift = (F.col("first.position") - F.col("position")).alias("shift")
-    matches = matches.select("doc_id", F.col("first.doc_id").alias("source_id"), shift, "start", "end")
-    found = _agreeing(matches, ["doc_id", "source_id"], search).withColumn("end", F.col("end") + search.min_words - 1)
-    in_source = "greatest(start + least, 0) AS source_start", "end + most AS source_end"
-    return found.selectExpr("doc_id", "start", "end", "source_id", *in_source)
+def _searched(windows: DataFrame, search: PassageSearch) -> DataFrame:
+    """Ranges of three kinds, from one shuffle of the windows by document.
 
+    A ``candidate`` is a range of words that matches the first windows of their groups in one place of a source.
+    A verbatim repeat can start in a ``suspect`` range, and any repeat in a ``region``.
+    """
+    schema = "kind string, doc_id bigint, start int, end int, source_id bigint, source_start int, source_end int"
+    target = arrow_schema(schema)
+
+    def ranges_of(bucket: pa.Table) -> pa.Table:
+        some = {name: bucket[name].to_numpy().astype(np.int64) for name in bucket.column_names}
+        # A verbatim repeat lies in shared windows of every function, so also where those of the first few overlap.
+        suspects, regions = (_regions(some, functions, search) for functions in (search.min_matches, search.hashes))
+        tables = []
+        for kind, found in zip(_KINDS, (_candidates(some, search), suspects, regions), strict=True):
+            count = len(found["doc_id"])
+            blank = dict.fromkeys(target.names, pa.nulls(count))
+            tables.append(pa.table({**blank, **found, "kind": pa.repeat(kind, count)}, target))
+        return pa.concat_tables(tables)
 
-def _agreeing(matches: DataFrame, pair: Sequence[str], search: PassageSearch) -> DataFrame:
-    """Per pair, where passages start that match under enough functions, and their ``least`` and ``most`` shift."""
+    firsts = windows.groupBy("key").agg(F.min(F.struct("doc_id", "position")).alias("first"))
+    in_source = "first.doc_id AS source_id", "first.position - position AS shift"
+    matches = salted_join(windows, firsts, ["key"], "inner")
+    matches = matches.selectExpr("doc_id", "function", "start", "end", *in_source)
+    buckets = 4 * max(shuffle_tasks(windows), math.ceil(windows.count() / ENTRIES_AT_ONCE))
+    matches = matches.withColumn("bucket", F.pmod(F.xxhash64("doc_id"), F.lit(buckets)))
+    return matches.groupBy("bucket").applyInArrow(ranges_of, schema)
+
+
+def _candidates(windows: Columns, search: PassageSearch) -> Columns:
+    """The ranges of words that match one place of an earlier document under enough functions, and that place."""
+    later = windows["source_id"] < windows["doc_id"]
+    matches = np.stack([windows[name][later] for name in ("shift", "source_id", "doc_id", "start", "end")])
+    shift, source_id, doc_id, starts, ends = matches[:, np.lexsort(matches[:3])]
     # Windows overlap in the source as well only if their shifts are close.
-    by_shift = Window.partitionBy(*pair).orderBy("shift")
-    jumps = matches.withColumn("jump", F.col("shift") - F.lag("shift").over(by_shift) > search.min_words)
-    aligned = jumps.withColumn("place", F.count_if("jump").over(by_shift))
-    place = Window.partitionBy(*pair, "place")
-    aligned = aligned.withColumns({"least": F.min("shift").over(place), "most": F.max("shift").over(place)})
-    return _covered(aligned, [*pair, "least", "most"], search.min_matches)
+    jumps = (np.diff(doc_id) != 0) | (np.diff(source_id) != 0) | (np.diff(shift) > search.min_words)
+    places = offsets_of(jumps)[: len(shift)]
+    place, start, end = _overlaps(places, starts, ends, search.min_matches)
+    first, last = np.searchsorted(places, place), np.searchsorted(places, place, "right") - 1
+    end += search.min_words - 1
+    there = {"source_start": np.maximum(start + shift[first], 0), "source_end": end + shift[last]}
+    return {"doc_id": doc_id[first], "start": start, "end": end, "source_id": source_id[first], **there}
+
+
+def _regions(windows: Columns, functions: int, search: PassageSearch) -> Columns:
+    """Per document, the ranges in which enough distinct windows of the first so many ``functions`` overlap."""
+    ids, document = np.unique(windows["doc_id"], return_inverse=True)
+    keys = np.stack([windows["start"] << 32 | windows["end"], document * search.hashes + windows["function"]])
+    chosen = np.flatnonzero(windows["function"] < functions)
+    chosen = chosen[np.lexsort(keys[:, chosen])]
+    chosen = chosen[np.diff(keys[:, chosen], prepend=-1).any(axis=0)]
+    starts, ends = windows["start"][chosen], windows["end"][chosen]
+    owner, start, end = _overlaps(document[chosen], starts, ends, search.min_matches)
+    return {"doc_id": ids[owner], "start": start, "end": end}
+
+
+def _overlaps(groups: np.ndarray, starts: np.ndarray, ends: np.ndarray, depth: int) -> tuple[np.ndarray, ...]:
+    """Group, start and end of the longest ranges in which ``depth`` or more intervals of a group overlap."""
+    events = np.sort(np.concatenate([groups << 32 | starts << 1, groups << 32 | ends << 1 | 1]))
+    is_end = events & 1
+    crossings = events[np.cumsum(1 - 2 * is_end) == depth - is_end]
+    at = (crossings & 0xFFFFFFFF) >> 1
+    return crossings[::2] >> 32, at[::2], at[1::2]
 
 
 def _covered(intervals: DataFrame, keys: Sequence[str], depth: int) -> DataFrame:
@@ -194,8 +247,11 @@ def _covered(intervals: DataFrame, keys: Sequence[str], depth: int) -> DataFrame
     return ranges_found.select(*keys, F.col("at").alias("start"), "end")
 
 
-def _words_of(texts: DataFrame, candidates: DataFrame, regions: DataFrame) -> DataFrame:
-    """The hashed ``words`` of the documents that have a passage to check, and their parts in candidates."""
+def _words_of(texts: DataFrame, candidates: DataFrame, regions: DataFrame, saved: Scratch) -> DataFrame:
+    """The hashed ``words`` of the documents that have a passage to check, and their parts in candidates.
+
+    The ``variant`` numbers the versions of one id. It takes far less room in an index than they do.
+    """
 
     def hashed(batch: pa.RecordBatch) -> Columns:
         words = Words(Texts(batch["text"], fold_case=True))
@@ -205,19 +261,30 @@ def _words_of(texts: DataFrame, candidates: DataFrame, regions: DataFrame) -> Da
     copies = candidates.selectExpr("doc_id", "true AS is_copy", "false AS is_source")
     parts = copies.union(candidates.selectExpr("source_id", "false", "true"))
     parts = parts.union(regions.selectExpr("doc_id", "false", "false")).groupBy("doc_id")
-    involved, size = settle_sized(parts.agg(*(F.bool_or(part).alias(part) for part in ("is_copy", "is_source"))))
+    parts = parts.agg(*(F.bool_or(part).alias(part) for part in ("is_copy", "is_source")))
+    involved, size = saved.settle_sized(parts)
     schema = "doc_id bigint, version bigint, words binary, is_copy boolean, is_source boolean"
     words = map_batches(sized_join(texts, involved, ["doc_id"], "inner", size), hashed, schema)
-    once = F.row_number().over(Window.partitionBy("doc_id", "version").orderBy("version"))
-    return words.withColumn("n", once).where("n = 1").drop("n")
+    versions = Window.partitionBy("doc_id").orderBy("version")
+    numbered = words.withColumns({"variant": F.dense_rank().over(versions), "before": F.lag("version").over(versions)})
+    return numbered.where("before IS DISTINCT FROM version").drop("before")
 
 
 def _words_between(start: str, end: str) -> Column:
     return F.substring("words", F.col(start) * _WORD_BYTES + 1, (F.col(end) - F.col(start)) * _WORD_BYTES)
 
 
-def _hashes_of(words: bytes, width: int) -> np.ndarray:
-    return rolling_hashes(mix(np.frombuffer(words, np.uint32)), width)
+def _shingles_of(words: Sequence[bytes], width: int) -> list[np.ndarray]:
+    """The hashes of the shingles of each sequence of hashed words."""
+    hashes = rolling_hashes(mix(np.frombuffer(b"".join(words), np.uint32)), width)
+    offsets = offsets_of([len(some) // _WORD_BYTES for some in words]).tolist()
+    return [hashes[start : max(end - width + 1, start)] for start, end in pairwise(offsets)]
+
+
+def _with_shingles(rows: list[dict], search: PassageSearch, *columns: str) -> Iterator[tuple]:
+    """Each row, followed by the shingles of the words in these of its columns."""
+    shingles = (_shingles_of([row[name] for row in rows], search.shingle_words) for name in columns)
+    return zip(rows, *shingles, strict=True)
 
 
 def _verified(candidates: DataFrame, words: DataFrame, search: PassageSearch) -> DataFrame:
@@ -229,8 +296,7 @@ def _verified(candidates: DataFrame, words: DataFrame, search: PassageSearch) ->
 
     def verify(batch: pa.RecordBatch) -> Columns:
         found, last_words = [], np.array([0, search.shingle_words - 1])
-        for row in batch.to_pylist():
-            own, source = (_hashes_of(row[side], search.shingle_words) for side in ("own", "source"))
+        for row, own, source in _with_shingles(batch.to_pylist(), search, "own", "source"):
             to_words, to_source_words = last_words + row["start"], last_words + row["source_start"]
             for here, there, similarity, verbatim in _similar_parts(own, source, search):
                 ends = np.concatenate([here + to_words, there + to_source_words]).tolist()
@@ -272,6 +338,9 @@ def _similar_parts(own: np.ndarray, source: np.ndarray, search: PassageSearch) -
         matched = first_at[entry[shared]]
         here, there = np.array([shared[0], shared[-1] + 1]), np.array([matched.min(), matched.max() + 1])
         mine, theirs = own[slice(*here)], source[slice(*there)]
+        if len(mine) == len(shared) and (matched[1:] - matched[:-1] == 1).all():
+            yield _Part(here, there, 1.0, here[None])
+            continue
         in_either = _distinct(np.concatenate([mine, theirs]))
         similarity = (_distinct(mine) + _distinct(theirs) - in_either) / in_either
         gaps = np.maximum(np.diff(shared) - 1, np.abs(np.diff(matched) - 1))
@@ -285,13 +354,17 @@ def _similar_parts(own: np.ndarray, source: np.ndarray, search: PassageSearch) -
 
 
 def _distinct(hashes: np.ndarray) -> int:
-    return 1 + int(np.count_nonzero(np.diff(np.sort(hashes))))
+    ordered = np.sort(hashes)
+    return 1 + int(np.count_nonzero(ordered[1:] != ordered[:-1]))
 
 
-def _verbatim(suspects: DataFrame, near: DataFrame, words: DataFrame, search: PassageSearch) -> DataFrame:
+def _verbatim(
+    suspects: DataFrame, near: DataFrame, words: DataFrame, search: PassageSearch, saved: Scratch
+) -> DataFrame:
     """The shortest passages that start in the suspect ranges, are not wholly cut yet, and repeat an earlier one.
 
-    A passage that its source is known to have takes no part, as that stands in for it.
+    A passage that its source is known to have takes no part, as that stands in for it. Passages that overlap
+    alike in their document and their source are joined.
     """
     width = search.min_words
 
@@ -320,19 +393,14 @@ def _verbatim(suspects: DataFrame, near: DataFrame, words: DataFrame, search: Pa
     rows = rows.withColumn("cut", F.filter("cut", lambda span: span["version"] == F.col("version")))
     expected = suspects.agg(F.sum(F.col("end") - F.col("start"))).first()[0] or 0
     schema = "key bigint, doc_id bigint, version bigint, start int, cut boolean"
-    equal = settle(colliding(rows, passages_of, schema, expected, passive="cut"))
+    equal = saved.settle(colliding(rows, passages_of, schema, expected, passive="cut"))
     firsts = equal.groupBy("key").agg(F.min(F.struct("doc_id", "version", "start")).alias("first"))
-    return salted_join(equal, firsts, ["key"], "inner").where("first.doc_id < doc_id AND NOT cut").select(
-        "doc_id",
-        "version",
-        F.col("first.doc_id").alias("source_id"),
-        F.col("first.version").alias("source_version"),
-        "start",
-        (F.col("start") + search.min_words).alias("end"),
-        F.col("first.start").alias("source_start"),
-        (F.col("first.start") + search.min_words).alias("source_end"),
-        F.lit(1.0).alias("similarity"),
-    )
+    pair = {"source_id": "first.doc_id", "source_version": "first.version", "shift": "first.start - start"}
+    repeats = salted_join(equal, firsts, ["key"], "inner").where("first.doc_id < doc_id AND NOT cut")
+    repeats = repeats.withColumns({name: F.expr(value) for name, value in pair.items()})
+    joined = _covered(repeats.withColumn("end", F.col("start") + width), ["doc_id", "version", *pair], 1)
+    in_source = "start + shift AS source_start", "end + shift AS source_end"
+    return joined.selectExpr("*", *in_source, "1D AS similarity").drop("shift")
 
 
 def _passage_hashes(tokens: np.ndarray, starts: np.ndarray, width: int) -> np.ndarray:
@@ -342,18 +410,28 @@ def _passage_hashes(tokens: np.ndarray, starts: np.ndarray, width: int) -> np.nd
     return np.correlate(tokens[starts[0] : starts[-1] + width], weights)[starts - starts[0]]
 
 
-def _census(
-    regions: DataFrame, passages: DataFrame, words: DataFrame, search: PassageSearch
-) -> tuple[DataFrame, pa.Table]:
-    """Each document's ``words``, ``cut`` passages and ``shared`` ranges of shingles; and the most frequent shingles.
+def _marked(words: DataFrame, regions: DataFrame, passages: DataFrame) -> DataFrame:
+    """Each document's ``words`` and ``regions``, its passages ``cut``, and its ranges ``kept`` as others' sources."""
+
+    def with_list(rows: DataFrame, name: str, spans: DataFrame, *details: str) -> DataFrame:
+        lists = spans.groupBy("doc_id").agg(F.collect_list(F.struct("version", "start", "end", *details)).alias(name))
+        own = F.filter(name, lambda span: span["version"] == F.col("version"))
+        return rows.join(lists, "doc_id", "left").withColumn(name, F.coalesce(own, F.array()))
+
+    by_document = regions.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("regions"))
+    rows = words.drop("is_copy", "is_source").join(by_document, "doc_id")
+    return with_list(with_list(rows, "cut", passages, "verbatim"), "kept", _kept(passages))
+
+
+def _census(marked: DataFrame, search: PassageSearch, saved: Scratch) -> tuple[DataFrame, pa.Table]:
+    """Each document with the places of shingles that ``earlier`` or only ``later`` ones have; and the most frequent.
 
     Shingles of known verbatim repeats are not listed, as their sources stand in for them.
     """
 
     def shingles_of(batch: pa.RecordBatch) -> Columns:
         found = []
-        for row in batch.to_pylist():
-            shingles = _hashes_of(row["words"], search.shingle_words)
+        for row, shingles in _with_shingles(batch.select(["words", "regions", "cut"]).to_pylist(), search, "words"):
             listed = np.zeros(len(shingles), bool)
             for span in row["regions"]:
                 listed[span["start"] : span["end"] + search.min_shingles - 1] = True
@@ -361,25 +439,21 @@ def _census(
             found.append((shingles[positions], positions))
         owner = owners_of([len(positions) for _, positions in found])
         keys, positions = map(np.concatenate, zip(*found, strict=True))
-        documents = {name: batch[name].to_numpy()[owner] for name in ("doc_id", "version")}
+        documents = {name: batch[name].to_numpy()[owner] for name in ("doc_id", "variant")}
         return {"key": mix(keys), "start": positions, **documents}
 
-    def with_list(rows: DataFrame, name: str, spans: DataFrame, detail: str) -> DataFrame:
-        lists = spans.groupBy("doc_id").agg(F.collect_list(F.struct("version", "start", "end", detail)).alias(name))
-        own = F.filter(name, lambda span: span["version"] == F.col("version"))
-        return rows.join(lists, "doc_id", "left").withColumn(name, F.coalesce(own, F.array()))
-
-    by_document = regions.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("regions"))
-    rows = with_list(words.join(by_document, "doc_id"), "cut", passages, "verbatim")
-    expected = regions.agg(F.sum(F.col("end") - F.col("start") + search.min_shingles)).first()[0] or 0
-    equal = settle(colliding(rows, shingles_of, "key bigint, doc_id bigint, version bigint, start int", expected))
+    listed = F.sum(F.col("end") - F.col("start") + search.min_shingles)
+    expected = marked.select(F.inline("regions")).agg(listed).first()[0] or 0
+    equal = saved.settle(colliding(marked, shingles_of, "key bigint, doc_id bigint, variant int, start int", expected))
     measures = F.min("doc_id").alias("first"), F.max("doc_id").alias("last"), F.count("*").alias("count")
-    holders = settle(equal.groupBy("key").agg(*measures).where("first < last").drop("last"))
+    holders = saved.settle(equal.groupBy("key").agg(*measures).where("first < last").drop("last"))
     frequent = holders.where(F.col("count") > _RARE_HOLDERS).orderBy(F.desc("count"), "key").limit(_FREQUENT_SHINGLES)
+    # A task has hardly two shingles of one document, so lists are made only after the shuffle.
     shared = salted_join(equal, holders, ["key"], "inner")
-    shared = shared.selectExpr("doc_id", "version", "start", "start + 1 AS end", "first < doc_id AS earlier")
-    kept = _kept(passages).withColumns({"end": F.col("end") - search.shingle_words + 1, "earlier": F.lit(False)})
-    return with_list(rows, "shared", shared.unionByName(kept), "earlier"), frequent.toArrow().sort_by("key")
+    shared = shared.selectExpr("doc_id", "variant", "start", "first < doc_id AS held").repartition("doc_id", "variant")
+    lists = "collect_list(if(held, start, NULL)) AS earlier", "collect_list(if(held, NULL, start)) AS later"
+    shared = shared.groupBy("doc_id", "variant").agg(*map(F.expr, lists))
+    return marked.join(shared, ["doc_id", "variant"], "left"), frequent.toArrow().sort_by("key")
 
 
 def _copied(cut: Sequence[dict], length: int, search: PassageSearch) -> np.ndarray:
@@ -394,10 +468,11 @@ def _copied(cut: Sequence[dict], length: int, search: PassageSearch) -> np.ndarr
 def _stretches(census: DataFrame, frequent: pa.Table, search: PassageSearch) -> DataFrame:
     """The ranges of ``words`` of which other documents have enough shingles for a near repeat.
 
-    One that may be a copy has masks of its ``uncut`` words and of its ``probes``. A source has neither.
+    One that may be a copy has masks of its ``uncut`` words and of its ``probes``, and the number of those
+    that is ``needed`` in a source. A source has none of these.
     """
     fields = {"doc_id": "bigint", "version": "bigint", "start": "int"}
-    fields |= dict.fromkeys(("words", "uncut", "probes"), "binary")
+    fields |= dict.fromkeys(("words", "uncut", "probes"), "binary") | {"needed": "int"}
     keys = np.append(frequent["key"].to_numpy(), np.iinfo(np.int64).max)
     levels = np.log2(np.append(frequent["count"].to_numpy(), 1)).astype(np.int8)
     tail, shortest_source = search.shingle_words - 1, max(math.floor(search.threshold * search.min_shingles), 1)
@@ -407,30 +482,32 @@ def _stretches(census: DataFrame, frequent: pa.Table, search: PassageSearch) ->
         entry = np.searchsorted(keys, own)
         return np.where(keys[entry] == own, levels[entry], 0)
 
-    def stretches_in(row: dict, starts: np.ndarray, ends: np.ndarray, earlier: np.ndarray) -> Iterator[tuple]:
-        shingles = _hashes_of(row["words"], search.shingle_words)
+    def stretches_in(row: dict, shingles: np.ndarray, earlier: np.ndarray, later: np.ndarray) -> Iterator[tuple]:
         held = _copied(row["cut"], len(shingles), search)
-        held[starts[earlier]] = True
+        held[earlier] = True
         shared = held.copy()
-        shared[ranges(starts, ends - starts)] = True
+        shared[later] = True
+        for span in row["kept"]:
+            shared[span["start"] : span["end"] - tail] = True
         for start, end in _dense(shingles, shared, shortest_source, search.threshold):
-            yield start, end + tail, None, None
+            yield start, end + tail, None, None, None
         uncut = np.ones(len(shingles) + tail, bool)
         for span in row["cut"]:
             uncut[span["start"] : span["end"]] = False
         for start, end in _open(shingles, held, uncut, search):
             own, left = shingles[start:end], uncut[start : end + tail]
-            probes = _probes(own, held[start:end], left, levels_of(own), search)
-            yield start, end + tail, left.tobytes(), probes.tobytes()
+            probes, needed = _probes(own, held[start:end], left, levels_of(own), search)
+            yield start, end + tail, left.tobytes(), probes.tobytes(), needed
 
     def stretches_of(batch: pa.RecordBatch) -> Columns:
-        found, spans = [], batch["shared"].flatten()
-        offsets = offsets_of(batch["shared"].value_lengths().to_numpy())[1:-1]
-        shared = (np.split(spans.field(name).to_numpy(False), offsets) for name in ("start", "end", "earlier"))
-        for row, *own in zip(batch.drop_columns("shared").to_pylist(), *shared, strict=True):
-            for start, end, uncut, probes in stretches_in(row, *own):
+        found, lists = [], ["earlier", "later"]
+        offsets = {name: offsets_of(batch[name].value_lengths().fill_null(0).to_numpy()) for name in lists}
+        shared = (np.split(batch[name].flatten().to_numpy(), offsets[name][1:-1]) for name in lists)
+        rows = _with_shingles(batch.drop_columns(lists).to_pylist(), search, "words")
+        for (row, shingles), *own in zip(rows, *shared, strict=True):
+            for start, end, *details in stretches_in(row, shingles, *own):
                 words = row["words"][start * _WORD_BYTES : end * _WORD_BYTES]
-                found.append((row["doc_id"], row["version"], start, words, uncut, probes))
+                found.append((row["doc_id"], row["version"], start, words, *details))
         return {name: [stretch[index] for stretch in found] for index, name in enumerate(fields)}
 
     schema = ", ".join(f"{name} {kind}" for name, kind in fields.items())
@@ -444,12 +521,23 @@ def _dense(shingles: np.ndarray, shared: np.ndarray, width: int, share: float) -
     if not len(at) or at[-1] - at[0] + 1 < width:
         return []
     # A set has a shingle once, so all occurrences of one that is not shared count as one between them.
-    _, which, times = np.unique(shingles[~shared], return_inverse=True, return_counts=True)
     gains = np.full(len(shingles), math.ceil((1 - share) * _UNIT))
-    gains[~shared] = -(math.floor(share * _UNIT) // times[which])
+    gains[~shared] = -(math.floor(share * _UNIT) // _occurrences(shingles[~shared]))
     totals = offsets_of(gains)
-    best_ahead = np.maximum.accumulate(totals[at + 1][::-1])[::-1]
-    ends = at[np.searchsorted(-best_ahead, -totals[at], "right") - 1] + 1
+    return _balanced(at, totals[at], totals[at + 1], width)
+
+
+def _occurrences(hashes: np.ndarray) -> np.ndarray | int:
+    if _distinct(hashes) >= len(hashes):
+        return 1
+    _, which, times = np.unique(hashes, return_inverse=True, return_counts=True)
+    return times[which]
+
+
+def _balanced(at: np.ndarray, opening: np.ndarray, closing: np.ndarray, width: int) -> list[tuple[int, int]]:
+    """The union of the ranges of ``width`` or more, with ends ``at`` these places, that lose nothing in balance."""
+    best_ahead = np.maximum.accumulate(closing[::-1])[::-1]
+    ends = at[np.searchsorted(-best_ahead, -opening, "right").clip(1) - 1] + 1
     starts, ends = at[ends - at >= width], np.maximum.accumulate(ends[ends - at >= width])
     if not len(starts):
         return []
@@ -463,32 +551,72 @@ def _open(shingles: np.ndarray, held: np.ndarray, uncut: np.ndarray, search: Pas
     return [(start, end) for start, end in found if uncut[start : end + search.shingle_words - 1].any()]
 
 
+class _Bursts:
+    """The shingles of a stretch, for counting them as sets do however often they repeat.
+
+    A burst is a series of occurrences of one shingle, each within the shortest passage's length of the next.
+    No passage fits between two of them, so a passage has the bursts that begin before its end, less those
+    that end before its start.
+    """
+
+    def __init__(self, shingles: np.ndarray, search: PassageSearch) -> None:
+        order = np.argsort(shingles, kind="stable")
+        starts, times = runs(shingles[order])
+        self.distinct, self.which = shingles[order[starts]], np.empty_like(order)
+        self.which[order] = owners_of(times)
+        self.times = times[self.which]
+        apart = np.ones(len(order) + 1, bool)
+        apart[1:-1] = order[1:] - order[:-1] > search.min_shingles
+        apart[starts] = True
+        self.begins, self.ends = np.empty((2, len(order)), bool)
+        self.begins[order], self.ends[order] = apart[:-1], apart[1:]
+        self.gain = math.ceil((1 - search.threshold) * _UNIT)
+        self.losses = math.floor(search.threshold * _UNIT) // np.bincount(self.which[self.begins])[self.which]
+
+    def balances(self, shared: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The balances of opening and of closing a passage at each shingle, for each mask of ``shared`` ones."""
+        gains = np.where(shared, self.gain, -self.losses)
+        ended = gains * self.ends
+        return np.cumsum(ended, axis=-1) - ended, np.cumsum(gains * self.begins, axis=-1)
+
+
 def _probes(
     shingles: np.ndarray, held: np.ndarray, uncut: np.ndarray, levels: np.ndarray, search: PassageSearch
-) -> np.ndarray:
-    """A mask of shingles, of the lowest ``levels`` that will do, without which no source can cut further words."""
-    others, places = held.copy(), np.arange(len(shingles))
-    on_uncut = uncut[: len(shingles)] | uncut[search.shingle_words - 1 :]
+) -> tuple[np.ndarray, int]:
+    """A mask of shingles, of the lowest ``levels`` that will do, and how many of them a source needs to cut more."""
+    bursts, tail = _Bursts(shingles, search), search.shingle_words - 1
+
+    def everywhere(mask: np.ndarray) -> np.ndarray:
+        return np.bincount(bursts.which[mask], minlength=len(bursts.distinct))[bursts.which] > 0
+
+    others, places = everywhere(held), np.arange(len(shingles))
+    on_uncut = uncut[: len(shingles)] | uncut[tail:]
     live = np.ones(len(shingles), bool)
     for level in np.unique(levels[held]):
         for preferred in (on_uncut, places % 4 == 0, True):
             if (chosen := others & live & preferred & (levels == level)).any():
-                others[chosen], live[:] = False, False
-                for start, end in _open(shingles, others, uncut, search):
-                    live[start:end] = True
-    return held & ~others
-
-
-def _tiles(stretches: DataFrame, search: PassageSearch) -> DataFrame:
+                others[everywhere(chosen)], live[:] = False, False
+                at, (opening, closing) = np.flatnonzero(others), bursts.balances(others)
+                for start, end in _balanced(at, opening[at], closing[at], search.min_shingles):
+                    live[start:end] = uncut[start : end + tail].any()
+    # A shingle that fills a passage by itself may have a source that is too short for the census.
+    held = held | (on_uncut & (bursts.times >= search.min_shingles))
+    at, (opening, closing) = everywhere(held), bursts.balances(others)
+    best = (_best_ahead(np.where(at, closing, -_NEVER))[_nearest_ends(uncut, search)] - opening)[at].max()
+    # Each probe that a source has turns one loss into a gain.
+    return held & ~others, int(np.clip(-(best // (_UNIT + 1)), 1, len(shingles)))
+
+
+def _places(stretches: DataFrame, search: PassageSearch, saved: Scratch) -> DataFrame:
     """The stretches of each tile: a ``block`` of sources, and a ``portion`` of the copies that have a probe in it.
 
-    Sources are put in blocks by their most frequent key, so that a large group fills few of them.
+    Sources are put in cells by their most frequent key, so that a large group fills few blocks. A block is a part
+    of a cell. A stretch comes as its id and ``weight``.
     """
 
     def entries_of(batch: pa.RecordBatch) -> Columns:
         keys = []
-        for row in batch.select(["words", "probes"]).to_pylist():
-            shingles = _hashes_of(row["words"], search.shingle_words)
+        for row, shingles in _with_shingles(batch.select(["words", "probes"]).to_pylist(), search, "words"):
             listed = np.sort(shingles if row["probes"] is None else shingles[np.frombuffer(row["probes"], bool)])
             keys.append(listed[runs(listed)[0]])
         owner = owners_of([len(some) for some in keys])
@@ -497,37 +625,63 @@ def _tiles(stretches: DataFrame, search: PassageSearch) -> DataFrame:
 
     digest = F.when(F.col("is_source"), F.xxhash64("words")).otherwise(F.col("stretch"))
     firsts = stretches.groupBy(digest).agg(F.min(F.struct("doc_id", "start", "stretch")).alias("first"))
-    firsts, size = settle_sized(firsts.select("first.stretch"))
+    firsts, size = saved.settle_sized(firsts.select("first.stretch"))
     stretches = sized_join(stretches, firsts, ["stretch"], "left_semi", size)
     length = F.octet_length("words") / _WORD_BYTES
     expected = stretches.agg(F.sum(length)).first()[0] or 0
     schema = "key bigint, stretch bigint, doc_id bigint, is_source boolean"
-    entries = settle(colliding(stretches, entries_of, schema, expected, passive="is_source"))
+    entries = saved.settle(colliding(stretches, entries_of, schema, expected, passive="is_source"))
     ends = "min(if(is_source, doc_id, NULL)) AS first", "max(if(is_source, NULL, doc_id)) AS last", "count(*) AS count"
     lists = entries.groupBy("key").agg(*map(F.expr, ends)).where("first < last")
     entries = salted_join(entries, lists, ["key"], "inner").where("if(is_source, doc_id < last, first < doc_id)")
-    entries = settle(entries.drop("first", "last"))
+    entries = saved.settle(entries.drop("first", "last"))
     holding, seeking = entries.where("is_source"), entries.where("NOT is_source")
-    weights = stretches.select("stretch", F.greatest(length, F.lit(_LEAST_WEIGHT)).alias("weight"))
+    weights = stretches.select("stretch", "needed", F.greatest(length, F.lit(_LEAST_WEIGHT)).alias("weight"))
     parts = F.ceil(F.sum("weight") / BLOCK_WORDS).alias("parts")
 
     cells = holding.groupBy("stretch").agg(F.max(F.struct("count", "key"))["key"].alias("cell"))
-    cells, size = settle_sized(cells.join(weights, "stretch"))
+    cells, size = saved.settle_sized(cells.join(weights.drop("needed"), "stretch"))
     blocks = sized_join(cells, cells.groupBy("cell").agg(parts), ["cell"], "inner", size)
-    blocks = settle(blocks.select("stretch", F.xxhash64("cell", F.pmod("stretch", "parts")).alias("block")))
-    held = sized_join(holding, blocks, ["stretch"], "inner", size).groupBy("key", "block")
-    visits = salted_join(seeking, held.agg(F.min("doc_id").alias("first")), ["key"], "inner").where("first < doc_id")
-    visits = settle(visits.select("stretch", "block").distinct().join(weights, "stretch"))
-
-    portions = visits.groupBy("block").agg(parts)
+    blocks = saved.settle(blocks.withColumn("part", F.pmod("stretch", "parts")))
+    held = sized_join(holding, blocks, ["stretch"], "inner", size).groupBy("key", "cell", "parts", "part")
+    visits = _visits(seeking, saved.settle(held.agg(F.min("doc_id").alias("first"))))
+    placed = "stretch", "weight", F.xxhash64("cell", "part").alias("block")
+    visits = saved.settle(visits.join(weights, "stretch").where("probes >= needed").select(*placed))
+    blocks = blocks.select(*placed)
+
+    portions = saved.settle(visits.groupBy("block").agg(parts))
     copies, sources = (sized_join(side, portions, ["block"], "inner", size) for side in (visits, blocks))
-    places = copies.select("stretch", "block", F.pmod("stretch", "parts").alias("portion"))
-    places = places.union(sources.selectExpr("stretch", "block", "explode(sequence(0, parts - 1))"))
-    places, size = settle_sized(places)
-    return sized_join(stretches, places, ["stretch"], "inner", size)
-
-
-def _remaining(stretches: DataFrame, search: PassageSearch) -> DataFrame:
+    places = copies.select("stretch", "weight", "block", F.pmod("stretch", "parts").alias("portion"))
+    return places.union(sources.selectExpr("stretch", "weight", "block", "explode(sequence(0, parts - 1))"))
+
+
+def _visits(seeking: DataFrame, held: DataFrame) -> DataFrame:
+    """For each copy, ``cell`` and ``part``, how many of its ``probes`` an earlier source there can have at most."""
+    single, held = held.where("parts = 1"), held.where("parts > 1")
+    # A key that most parts of a cell have leads to the cell as a whole, so a copy's many probes do not each list them.
+    in_most = 2 * F.count("*").over(Window.partitionBy("key", "cell")) > F.col("parts")
+    held = held.withColumn("part", F.when(~in_most, F.col("part")))
+    held = held.groupBy("key", "cell", "parts", "part").agg(F.min("first").alias("first"))
+    found = salted_join(seeking, single.union(held), ["key"], "inner").where("first < doc_id")
+    found = found.groupBy("stretch", "cell", "parts", "part").count()
+    each = "explode(if(part IS NULL, sequence(0, parts - 1), array(part))) AS part"
+    found = found.repartition("stretch").selectExpr("stretch", "cell", "count", each)
+    return found.groupBy("stretch", "cell", "part").agg(F.sum("count").alias("probes"))
+
+
+def _waves(stretches: DataFrame, places: DataFrame) -> Iterator[DataFrame]:
+    """The stretches of all tiles, a bounded share at a time: together they can be many times the size of the corpus."""
+    words = stretches.agg(F.sum(F.octet_length("words") / _WORD_BYTES)).first()[0] or 0
+    count, weight = places.agg(F.count("*"), F.sum("weight")).first()
+    waves = math.ceil((weight or 1) / max(WAVE_FACTOR * words, WAVE_WORDS))
+    for wave in range(waves):
+        some = places.where(F.pmod(F.xxhash64("block", "portion"), F.lit(waves)) == wave).drop("weight")
+        tiles = sized_join(stretches, some, ["stretch"], "inner", count * ROW_OVERHEAD_BYTES // waves)
+        # A tile is much work for its bytes, so the number of tasks is not left to their size.
+        yield tiles.repartition(shuffle_tasks(stretches), "block", "portion")
+
+
+def _remaining(stretches: DataFrame, places: DataFrame, search: PassageSearch, saved: Scratch) -> DataFrame:
     """Passages that cut further words of the stretches, from whichever earlier document has them."""
     fields = dict.fromkeys(("doc_id", "version", "source_id", "source_version"), "bigint")
     fields |= dict.fromkeys(("start", "end", "source_start", "source_end"), "int") | {"similarity": "double"}
@@ -538,16 +692,15 @@ def _remaining(stretches: DataFrame, search: PassageSearch) -> DataFrame:
         found, rows = [], sorted(tile.to_pylist(), key=itemgetter("doc_id", "version", "start"))
         sources = [row for row in rows if row["is_source"]]
         block = _Sources(sources, search)
-        for copy in (row for row in rows if not row["is_source"]):
-            for number, here, there, similarity in block.passages_of(copy):
+        for copy, own in _with_shingles([row for row in rows if not row["is_source"]], search, "words"):
+            for number, here, there, similarity in block.passages_of(copy, own):
                 source = sources[number]
                 ends = np.concatenate([here + last_words + copy["start"], there + last_words + source["start"]])
                 found.append((copy["doc_id"], copy["version"], source["doc_id"], source["version"], *ends, similarity))
         return pa.table({name: [passage[index] for passage in found] for index, name in enumerate(fields)}, target)
 
-    # A tile is much work for its bytes, so the number of tasks is not left to their size.
-    tiles = _tiles(stretches, search).repartition(shuffle_tasks(stretches), "block", "portion")
-    found = tiles.groupBy("block", "portion").applyInArrow(compare, schema)
+    waves = (tiles.groupBy("block", "portion").applyInArrow(compare, schema) for tiles in _waves(stretches, places))
+    found = reduce(lambda some, more: some.union(more), map(saved.settle, waves))
     first = F.min(F.struct("source_id", "source_version", "source_start", "source_end", "similarity")).alias("first")
     place = "doc_id", "version", "start", "end"
     return found.groupBy(*place).agg(first).select(*place, "first.*")
@@ -559,7 +712,7 @@ class _Sources:
     def __init__(self, rows: Sequence[dict], search: PassageSearch) -> None:
         self.search = search
         self.ids = np.array([row["doc_id"] for row in rows])
-        self.shingles = [_hashes_of(row["words"], search.shingle_words) for row in rows]
+        self.shingles = _shingles_of([row["words"] for row in rows], search.shingle_words)
         self.lengths = np.array([len(some) for some in self.shingles])
         self.offsets = offsets_of(self.lengths)
         self.known, self.codes = np.unique(np.concatenate(self.shingles), return_inverse=True)
@@ -568,18 +721,21 @@ class _Sources:
         self.held, self.holders = self.known[postings // len(rows)], postings % len(rows)
         self.losses = math.floor(search.threshold * _UNIT) // times[which]
 
-    def passages_of(self, copy: dict) -> Iterator[tuple[int, np.ndarray, np.ndarray, float]]:
+    def passages_of(self, copy: dict, own: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray, float]]:
         """Passages that each cut further words: the source's number, both ranges of shingles, and the similarity."""
-        own = _hashes_of(copy["words"], self.search.shingle_words)
         uncut, probes = np.frombuffer(copy["uncut"], bool).copy(), np.sort(own[np.frombuffer(copy["probes"], bool)])
         left, right = (np.searchsorted(self.held, probes[runs(probes)[0]], side) for side in ("left", "right"))
-        probed = np.bincount(self.holders[ranges(left, right - left)], minlength=len(self.ids)) > 0
+        probed = np.bincount(self.holders[ranges(left, right - left)], minlength=len(self.ids)) >= copy["needed"]
         partners = np.flatnonzero(probed & (self.ids < copy["doc_id"]))
+        if not len(partners):
+            return
+        bursts = _Bursts(own, self.search)
         for some in (partners[part] for part in slices(self.lengths[partners] + len(own), _SHINGLES_AT_ONCE)):
-            opening, closing = self._balances(own, some)
-            waiting = np.arange(len(some))
+            bounds = self._balances(bursts, some)
+            (opening, closing), waiting = bounds[0], np.arange(len(some))
             while len(waiting):
-                hopeful = closing[waiting][:, _nearest_ends(uncut, self.search)] >= opening[waiting]
+                ends = _nearest_ends(uncut, self.search)
+                hopeful = reduce(np.logical_and, (last[waiting][:, ends] >= first[waiting] for first, last in bounds))
                 waiting, found = waiting[hopeful.any(axis=1)], []
                 while len(waiting) and not found:
                     row, waiting = waiting[0], waiting[1:]
@@ -588,14 +744,14 @@ class _Sources:
             if not uncut.any():
                 return
 
-    def _balances(self, own: np.ndarray, sources: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def _balances(self, own: _Bursts, sources: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
         """Per source and shingle, the balance of a passage that opens there, and the best of closing there or later.
 
         A shingle that both have gains 1 - threshold, and one that either lacks loses the threshold. So a passage
-        is similar enough only if it closes with no less than it opened.
+        is similar enough only if it closes with no less than it opened. If the copy repeats shingles, two further
+        pairs of balances follow that count its bursts, with and without the source's losses. All must allow a passage.
         """
-        threshold, never = self.search.threshold, 1 << 60
-        distinct, which, times = np.unique(own, return_inverse=True, return_counts=True)
+        threshold, distinct, which = self.search.threshold, own.distinct, own.which
         entry = np.searchsorted(self.known, distinct) % len(self.known)
         present, columns = np.flatnonzero(self.known[entry] == distinct), np.full(len(self.known), -1, np.int32)
         columns[entry[present]] = present
@@ -603,15 +759,26 @@ class _Sources:
         column = columns[self.codes[positions]]
         lost = np.cumsum(self.losses[positions] * (column < 0))[column >= 0]
         cell = (owners_of(self.lengths[sources]) * len(distinct) + column)[column >= 0]
-        least, most = (np.full((len(sources), len(distinct)), bound) for bound in (never, -never))
+        least, most = (np.full((len(sources), len(distinct)), bound) for bound in (_NEVER, -_NEVER))
         np.minimum.at(least.ravel(), cell, lost)
         np.maximum.at(most.ravel(), cell, lost)
         least, most = least[:, which], most[:, which]
-        losses = math.floor(threshold * _UNIT) // times[which]
+        losses = math.floor(threshold * _UNIT) // own.times
         gains = np.where(most >= 0, math.ceil((1 - threshold) * _UNIT), -losses)
         totals = np.cumsum(gains, axis=1)
-        closing = np.column_stack([totals - least, np.full(len(sources), -never)])
-        return totals - gains - most, np.maximum.accumulate(closing[:, ::-1], axis=1)[:, ::-1]
+        bounds = [(totals - gains - most, totals - least)]
+        if not own.begins.all():
+            opening, closing = own.balances(most >= 0)
+            lacking = _NEVER * (most < 0)
+            bounds += [(opening - most, closing - least), (opening + lacking, closing - lacking)]
+        return [(opening, _best_ahead(closing)) for opening, closing in bounds]
+
+
+def _best_ahead(closing: np.ndarray) -> np.ndarray:
+    """The best of the balances at or after each shingle, and the worst possible past the last."""
+    best = np.full((*closing.shape[:-1], closing.shape[-1] + 1), -_NEVER)
+    np.maximum.accumulate(closing[..., ::-1], axis=-1, out=best[..., -2::-1])
+    return best
 
 
 def _nearest_ends(uncut: np.ndarray, search: PassageSearch) -> np.ndarray:
