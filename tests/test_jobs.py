@@ -136,6 +136,19 @@ def test_a_feed_load_lists_the_payloads_it_skips(spark, odd_tables, warehouse):
     assert_same_rows(warehouse.read(feeds.SKIPPED_PAYLOADS).drop("feed"), rejects)
 
 
+def test_a_feed_load_sent_again_needs_no_new_compaction(spark, odd_tables, warehouse, rows_written):
+    payloads, table = read_table(spark, odd_tables, "stock_payloads"), warehouse.table(STOCK_PRICES)
+    first, _ = (feeds.load_feed(feeds.STOCK_FEED, payloads, warehouse, load, AS_OF) for load in ("first", "second"))
+    table.compact()
+    before = rows_of(table.read())
+    rows_written.clear()
+    assert feeds.load_feed(feeds.STOCK_FEED, payloads, warehouse, "first", AS_OF) == first
+    assert table.compact() == 0 and rows_written["stock_prices"] == len(before)
+    assert_same_rows(table.read(), before)
+    assert feeds.load_feed(feeds.STOCK_FEED, payloads.where("http_status = 500"), warehouse, "first", AS_OF).loaded == 0
+    assert_same_rows(table.read(), [row for row in before if row["load_id"] == "second"])
+
+
 def test_an_extract_reports_the_run_without_bars_as_failed(spark, odd_tables, tmp_path):
     staged = feeds.stage_extract(feeds.STOCK_FEED, read_table(spark, odd_tables, "stock_payloads"), str(tmp_path))
     assert values_of(staged.runs.where("status = 'FAILED'"), "run_date", "records") == [(RUN_WITHOUT_BARS, 0)]

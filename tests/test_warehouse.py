@@ -12,7 +12,7 @@ from tests.support.comparing import values_of
 from tickloom.sources.tables import literal_rows
 from tickloom.warehouse import Table
 from tickloom.warehouse import table as table_module
-from tickloom.warehouse.specs import BY_DATE, CORE_TABLES, STOCK_PRICES, TableSpec
+from tickloom.warehouse.specs import BY_DATE, CORE_TABLES, STOCK_PRICES, Buckets, TableSpec
 from tickloom.warehouse.table import UnfinishedRewrite
 
 PLAIN = TableSpec("prices", "symbol string, date date, close double", required=("close",))
@@ -130,6 +130,64 @@ def test_compaction_gives_a_large_partition_no_more_files_than_it_needs(spark, w
     assert table.file_rows().count() <= 2 and closes(table) == sorted([*range(50)] * 4)
 
 
+@pytest.mark.parametrize("spec", [DAILY, replace(DAILY, buckets=Buckets(("symbol",)))], ids=["daily", "buckets"])
+def test_compaction_does_not_read_a_partition_with_a_single_file(spark, warehouse, spec):
+    table = warehouse.table(spec)
+    table.append(prices(spark, ("A", MONDAY, 1), ("A", None, 2), ("A", TUESDAY, 3)))
+    table.append(prices(spark, ("A", MONDAY, 4), ("A", None, 5)))
+    [single] = Path(table.path, f"date={TUESDAY}").rglob("*.parquet")
+    # Damage made up for the test: opening this file would fail.
+    single.write_text("not Parquet")
+    assert [table.compact(), table.compact()] == [2, 0]
+    assert values_of(table.read([MONDAY]), "close") == [1, 4]
+
+
+def test_a_repeated_load_can_leave_compact_days_compact(spark, warehouse, either_size):
+    table = warehouse.table(PER_LOAD)
+    rows = prices(spark, ("A", MONDAY, 1), ("A", MONDAY, 1), (None, None, 2), ("", date.min, 3))
+    table.append(rows, "repeated")
+    table.append(prices(spark, ("A", MONDAY, 1), (None, None, 4)), "other")
+    assert table.compact() == 2
+    before = values_of(table.read(), "load_id", *KEY, "close")
+    assert table.append(rows, "repeated", keep_compact=True) == 4
+    assert values_of(table.read(), "load_id", *KEY, "close") == before
+    assert values_of(table.file_rows(), "date", "rows") == [(None, 2), (date.min, 1), (MONDAY, 3)]
+    assert table.compact() == 0
+    assert (table.append(prices(spark), "repeated", keep_compact=True), closes(table)) == (0, [1, 4])
+
+
+def test_a_repeated_load_gives_a_day_that_grows_the_files_it_needs(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(table_module, "ROWS_PER_FILE", 2000)
+    table = warehouse.table(PER_LOAD)
+    for load in ("other", "repeated"):
+        table.append(prices(spark, ("A", MONDAY, 0)), load)
+    table.append(prices(spark, *(("A", MONDAY, close) for close in range(1, 8000))), "repeated", keep_compact=True)
+    assert 1 < table.file_rows().count() <= 4
+    assert (table.compact(), closes(table)) == (0, [*range(8000)])
+
+
+def test_a_repeated_load_only_appends_to_days_that_it_did_not_have(spark, warehouse):
+    table = warehouse.table(PER_LOAD)
+    table.append(prices(spark, ("A", MONDAY, 1), ("A", TUESDAY, 2)), "other")
+    table.append(prices(spark, ("A", MONDAY, 3)), "repeated")
+    untouched = files_of(table, TUESDAY)
+    wider = prices(spark, ("A", MONDAY, 4), ("A", TUESDAY, 5)).withColumn("venue", F.lit("X"))
+    assert table.append(wider, "repeated", keep_compact=True) == 2
+    assert values_of(table.read(), "close", "venue") == [(1, None), (2, None), (4, "X"), (5, "X")]
+    assert untouched < files_of(table, TUESDAY)
+
+
+def test_a_repeated_load_that_stops_loses_and_repeats_no_rows(spark, warehouse, monkeypatch):
+    table, rows = warehouse.table(PER_LOAD), prices(spark, ("A", MONDAY, 1), ("A", TUESDAY, 2))
+    table.append(prices(spark, ("A", MONDAY, 9)), "other")
+    table.append(prices(spark, ("A", MONDAY, 5)), "repeated")
+    stop_after_one_row(monkeypatch, table)
+    with pytest.raises(OSError, match="stopped"):
+        table.append(rows, "repeated", keep_compact=True)
+    assert values_of(table.open().read(["other"]), "close") == [9]
+    assert (table.append(rows, "repeated", keep_compact=True), closes(table)) == (2, [1, 2, 9])
+
+
 def test_new_columns_extend_the_table_without_rewriting_it(spark, warehouse):
     table = warehouse.table(DAILY)
     table.append(prices(spark, ("A", MONDAY, 1)))

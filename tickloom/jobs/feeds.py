@@ -103,7 +103,8 @@ def load_feed(feed: Feed, documents: DataFrame, warehouse: Warehouse, load_id: s
     with cached(feed.parse(documents)) as parsed:
         skipped = report_skipped(feed, parsed, warehouse, load_id)
         rows = feed.transform(feed.records(parsed), as_of)
-        return LoadResult(warehouse.table(feed.table).append(rows, load_id, new_columns="drop"), skipped)
+        loaded = warehouse.table(feed.table).append(rows, load_id, new_columns="drop", keep_compact=True)
+        return LoadResult(loaded, skipped)
 
 
 def report_skipped(feed: Feed, parsed: DataFrame, warehouse: Warehouse, loads: str | Sequence[date]) -> int:

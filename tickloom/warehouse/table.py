@@ -10,6 +10,7 @@ import logging
 import math
 import secrets
 import threading
+from collections import Counter
 from collections.abc import Collection, Mapping, Sequence
 from datetime import date
 from typing import Literal, NamedTuple
@@ -111,20 +112,25 @@ class Table:
             return self._read([f"{self.spec.period.column}={period}" for period in only])
         return self._read([_WHOLE_TABLE])
 
-    def append(self, rows: DataFrame, loads: Loads | None = None, new_columns: NewColumns = "add") -> int:
+    def append(
+        self, rows: DataFrame, loads: Loads | None = None, new_columns: NewColumns = "add", keep_compact: bool = False
+    ) -> int:
         """Add rows and return their number. New columns extend the schema; earlier files stay as they are.
 
-        A per-load table needs the ``loads``. All that earlier attempts at them stored is taken out first, also
+        A per-load table needs the ``loads``. All that earlier attempts at them stored is taken out, also
         if they have no rows now. A name that was never used spares that search; a table of names does not.
+
+        Taking a load out rewrites the partitions that held it. With ``keep_compact`` its new rows go into that
+        same rewrite, which leaves :meth:`compact` nothing to do there. They are then read more than once.
         """
         rows = self.open()._conformed(self._with_load(rows, loads), new_columns)
         with self._appending:
             if added := self._new_fields(rows):
                 self._save_schema(StructType([*self.schema, *added]))
-            if isinstance(loads, DataFrame):
-                self._withdraw(loads.toDF(LOAD_ID))
-            elif loads is not None and (repeated := self._register([loads] if isinstance(loads, str) else loads)):
-                self._withdraw(literal_rows(self.spark, [{LOAD_ID: name} for name in repeated], f"{LOAD_ID} string"))
+            if (repeated := self._repeated(loads)) is not None:
+                if keep_compact:
+                    return self._reload(repeated, rows)
+                self._withdraw(repeated)
             return self._write(rows, "append")
 
     def replace(self, rows: DataFrame, load_id: str | None = None, allow_empty: bool = False) -> int:
@@ -194,8 +200,12 @@ class Table:
         """Merge the files of every partition that has more than its rows need, and return the number of those.
 
         No row changes, other partitions are left as they are, and a compaction that stops loses nothing.
+        A partition with a single file is not even read.
         """
-        folders = self.open().file_rows().groupBy(self._folder()).agg(F.count("*"), F.sum("rows")).collect()
+        stored = self.open().file_rows()
+        listed = Counter(self._folder_of(path) for path in stored.inputFiles())
+        several = self._folder().isin([folder for folder, files in listed.items() if files > 1])
+        folders = stored.where(several).groupBy(self._folder()).agg(F.count("*"), F.sum("rows")).collect()
         needed = {folder: math.ceil(rows / ROWS_PER_FILE) for folder, _, rows in folders}
         crowded = {folder: needed[folder] for folder, files, _ in folders if files > needed[folder]}
         if crowded:
@@ -231,6 +241,10 @@ class Table:
         values = {name: F.coalesce(F.col(name).cast("string"), null) for name in self.spec.partitions}
         return F.concat_ws("/", *(F.concat(F.lit(f"{name}="), value) for name, value in values.items()))
 
+    def _folder_of(self, path: str) -> str:
+        """The :meth:`_folder` of the rows in a data file."""
+        return "/".join(path.split("/")[-1 - len(self.spec.partitions) : -1])
+
     def _unfinished_rewrites(self) -> list[str]:
         ready = (marker.removesuffix("/_READY") for marker in self._files.glob(f"{self._notes}/staged/*/_READY"))
         return [staged for staged in ready if not self._files.exists(f"{staged}/_RECOVERED")]
@@ -250,12 +264,40 @@ class Table:
         """Note that these loads are about to write, and return those that were noted before."""
         return [name for name in loads if not self._files.touch(f"{self._notes}/loads/{file_name(name)}.begun")]
 
+    def _repeated(self, loads: Loads | None) -> DataFrame | None:
+        """Register the loads, and return those that may have stored rows before, if there are any."""
+        if loads is None:
+            return None
+        if isinstance(loads, DataFrame):
+            return loads.toDF(LOAD_ID)
+        names = self._register([loads] if isinstance(loads, str) else loads)
+        return literal_rows(self.spark, [{LOAD_ID: name} for name in names], f"{LOAD_ID} string") if names else None
+
     def _withdraw(self, loads: DataFrame) -> None:
         """Rewrite, without them, the partitions that hold rows of these loads."""
         held = self.read().select(LOAD_ID, self._folder().alias("folder")).distinct()
         if folders := keep_listed(held, LOAD_ID, loads).agg(F.collect_set("folder")).first()[0]:
             self._rewrite(without_keys(self._read(folders), loads), folders)
 
+    def _reload(self, loads: DataFrame, rows: DataFrame) -> int:
+        """Put ``rows`` in place of these loads, and compact the partitions that held them in the same rewrite."""
+        held = self.read().groupBy(LOAD_ID, *self.spec.partitions).count()
+        held = held.withColumn("total", F.sum("count").over(Window.partitionBy(*self.spec.partitions)))
+        leaving = keep_listed(held, LOAD_ID, loads).select(self._folder(), "total", "count")
+        staying = {}
+        for folder, total, count in leaving.collect():
+            staying[folder] = staying.get(folder, total) - count
+        if not staying:
+            return self._write(rows, "append")
+
+        arriving = Counter(dict(rows.groupBy(*self.spec.partitions).count().select(self._folder(), "count").collect()))
+        needed = {folder: math.ceil((count + arriving[folder]) / ROWS_PER_FILE) for folder, count in staying.items()}
+        rewritten = self._folder().isin(list(needed))
+        self._rewrite(rows.where(rewritten).unionByName(without_keys(self._read(needed), loads)), needed, files=needed)
+        if arriving.keys() - needed.keys():
+            self._write(rows.where(~rewritten), "append")
+        return arriving.total()
+
     def _new_fields(self, rows: DataFrame) -> list[StructField]:
         known = self._stored_schema().names
         return [StructField(field.name, field.dataType) for field in rows.schema if field.name not in known]
