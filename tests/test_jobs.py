@@ -1,10 +1,14 @@
 """The batch jobs under retries, failures and batches that come out of order."""
 
 import json
+from collections import defaultdict
 from dataclasses import replace
 from datetime import timedelta
+from decimal import Decimal
 
 import pytest
+from pyspark import Accumulator
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tests.support import brute_force
@@ -16,7 +20,8 @@ from tickloom.jobs import catch_up, daily, feeds, incremental, loads, staging
 from tickloom.operators.batches import split_at
 from tickloom.operators.indicators import daily_series, with_indicators
 from tickloom.plans import AS_OF
-from tickloom.sources.tables import read_table
+from tickloom.sources import csv_files
+from tickloom.sources.tables import SCHEMAS, read_table
 from tickloom.sources.watchlist import watchlist_of
 from tickloom.warehouse import Warehouse
 from tickloom.warehouse.specs import CRYPTO_PRICES, DATA_TABLES, PIPELINE_METRICS, STOCK_PRICES, USER_PORTFOLIO
@@ -26,6 +31,23 @@ def stop(*_):
     raise OSError("stopped")
 
 
+def metered(rows: DataFrame, meter: Accumulator) -> DataFrame:
+    """The same rows, each of which adds one to the ``meter`` whenever it is read."""
+
+    def tick() -> bool:
+        meter.add(1)
+        return True
+
+    return rows.where(F.udf(tick, "boolean", useArrow=False).asNondeterministic()())
+
+
+def odd_lots(spark) -> DataFrame:
+    """Six lots made up for the tests, three of them complete. Ids repeat or are null."""
+    lot = {"id": 1, "user_id": 1, "symbol": "NA", "quantity": Decimal(2), "purchase_price": Decimal(3)}
+    incomplete = {**lot, "id": 2, "symbol": None}
+    return frame(spark, "user_holdings", [lot, lot, incomplete, incomplete, {**lot, "id": 3, "symbol": ""}, {}])
+
+
 def test_a_daily_run_that_stopped_before_logging_stores_nothing_twice(odd_tables, warehouse, monkeypatch):
     with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
         patch.setattr(daily, "log_loads", stop)
@@ -72,6 +94,27 @@ def test_csv_stages_cope_with_empty_extracts(spark, odd_tables, warehouse, tmp_p
     assert values_of(report, "status", "portfolio_count", "portfolio_loaded") == [(status, 0, 0)]
 
 
+def test_csv_stages_read_the_holdings_and_each_feed_file_once(spark, odd_tables, warehouse, tmp_path, monkeypatch):
+    meters, read_csv = defaultdict(lambda: spark.sparkContext.accumulator(0)), csv_files.read_csv
+    monkeypatch.setattr(csv_files, "read_csv", lambda *how: metered(read_csv(*how), meters[how[1]]))
+    stages, lots = f"{tmp_path}/stages", odd_lots(spark)
+    daily.run_daily(odd_tables, warehouse, AS_OF, holdings=metered(lots, meters["holdings"]), stage_folder=stages)
+
+    expected = list(brute_force.staged_daily_run(odd_tables))
+    for run in expected:
+        loaded = 3 if run["status"] == "SUCCESS" else 0
+        run["total_loaded"] += loaded - run["portfolio_loaded"]
+        run.update(portfolio_count=6, portfolio_loaded=loaded)
+    assert_same_rows(warehouse.read(daily.RUN_REPORTS), expected)
+    copies = read_csv(spark, f"{stages}/portfolio_data", f"{SCHEMAS['user_holdings']}, run_date date")
+    assert_same_rows(copies, [{**lot, "run_date": run["run_date"]} for lot in rows_of(lots) for run in expected])
+    assert meters["holdings"].value == 6
+    for feed in feeds.FEEDS:
+        for stage, figure in (("data", "count"), ("transformed", "loaded")):
+            rows = sum(run[f"{feed.name}_{figure}"] for run in expected)
+            assert meters[f"{stages}/{feed.name}_{stage}"].value == rows
+
+
 def test_a_rebuild_reports_the_days_before_and_after(spark, warehouse):
     warehouse.table(STOCK_PRICES).append(frame(spark, "stock_bars", bar_series("A", [1, 2]) * 2), "bad", "drop")
     archive = frame(spark, "stock_bars", bar_series("A", [None, 4, 6]))

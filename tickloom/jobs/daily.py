staged_daily_run: stop reading staged data again

Symptom: With CSV stages the daily job parsed its extract files again to count them and to list their symbols, ran each transform a second time to count its output, and scanned the holdings once per run.
Evidence: On ten times sf0.1 the stock extract was read four times, the crypto and news extracts three times each and the holdings nine times, 5,457,626 rows in all.
Fix: Files are counted while they are written, the report's symbols come from the payloads already parsed, and one read of the holdings writes the copies of up to 31 runs, without a sort.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1700 -> 1473 s, shuffle 1.20 -> 1.13 GB, spill 0.00 -> 0.00 GB, read 7.33 -> 4.89 GB, longest task 22 -> 23 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 4803 -> 4854 s, shuffle 7.08 -> 6.69 GB, spill 0.45 -> 0.40 GB, read 43.82 -> 28.48 GB, longest task 62 -> 72 s, peak JVM execution memory of a task 738 -> 738 MB; with hot keys, at 1 GB of input CPU 1363 -> 1556 s, shuffle 1.17 -> 1.11 GB, spill 0.00 -> 0.00 GB, read 7.25 -> 4.83 GB, longest task 23 -> 27 s, peak JVM execution memory of a task 201 -> 201 MB.

@@ -13,8 +13,9 @@ from contextlib import ExitStack
 from dataclasses import dataclass, field, replace
 from datetime import date, datetime, timedelta
 from functools import partial, reduce
+from itertools import batched
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.dates import is_among, seconds_between, utc_midnight
@@ -22,7 +23,8 @@ from tickloom.functions.display import second_text
 from tickloom.jobs.feeds import FEEDS, RUN_PREFIX, STOCK_FEED, Feed, report_skipped, run_id, run_id_column
 from tickloom.jobs.loads import PORTFOLIO, quarantine_incomplete
 from tickloom.jobs.staging import DATASET_TABLES, symbol_list
-from tickloom.session import cached, in_parallel
+from tickloom.operators.counting import RowCounts
+from tickloom.session import cached, default_settings, in_parallel
 from tickloom.sources.csv_files import stage_csv
 from tickloom.sources.tables import read_documents, read_table
 from tickloom.warehouse import Warehouse
@@ -31,6 +33,11 @@ from tickloom.warehouse.specs import DATA_TABLES, LOAD_ID, TableSpec, by_month
 
 # When a run is due on its date, in UTC.
 SCHEDULED_AT = timedelta(hours=6)
+# How many runs share one read of the holdings. It bounds a task's work and its open files in a long catch-up.
+RUNS_PER_READ = 31
+
+# With a file open for each run, a task need not sort its rows by run. On reaching this number, Spark sorts the rest.
+_EXTRACT_SETTINGS = {"spark.sql.maxConcurrentOutputFileWriters": str(RUNS_PER_READ + 1)}
 
 RUN_REPORTS = TableSpec(
     "run_reports",
@@ -123,35 +130,55 @@ class _Runs:
     def execute(self, input_folder: str, holdings: DataFrame) -> list[LoadEntry]:
         spark = self.warehouse.spark
         with ExitStack() as caches:
-            steps = []
+            parsed = {}
             for feed in FEEDS:
                 documents = _of_runs(read_documents(spark, input_folder, feed.source), self.dates)
-                steps.append(partial(self._extract, feed, caches.enter_context(cached(feed.parse(documents)))))
-            *extracts, lots = in_parallel(spark, [*steps, partial(self._extract_portfolio, holdings)])
+                parsed[feed] = caches.enter_context(cached(feed.parse(documents)))
+            steps = [partial(self._extract, feed, parsed[feed]) for feed in FEEDS]
+            with default_settings(spark, _EXTRACT_SETTINGS if self.stage_folder else {}):
+                *extracts, lots = in_parallel(spark, [*steps, partial(self._extract_portfolio, holdings)])
             failures = self._failures(extracts)
             passed = [day for day in self.dates if day not in failures]
             tallies = in_parallel(spark, [partial(self._load, *pair, passed) for pair in zip(FEEDS, extracts)])
             # Appended rows can be hidden while their run is unfinished. A replacement cannot, so it comes last.
             tallies.append(self._load_portfolio(lots, passed))
             entries = [self._entry(day, tally, failures.get(day)) for day in self.dates for tally in tallies]
-            self._save_reports(entries, extracts[FEEDS.index(STOCK_FEED)].records)
+            self._save_reports(entries, STOCK_FEED.records(parsed[STOCK_FEED]))
         return entries
 
     def _handed_on(self, rows: DataFrame, name: str) -> DataFrame:
         """The rows as the next stage gets them."""
         return stage_csv(rows, f"{self.stage_folder}/{name}", "run_date") if self.stage_folder else rows
 
+    def _counted(self, rows: DataFrame, name: str) -> tuple[DataFrame, Counter[date]]:
+        """The rows :meth:`_handed_on`, and their number per run. Files are counted while they are written."""
+        if not self.stage_folder:
+            return rows, _rows_per_run(rows)
+        counts = RowCounts({day: is_among("run_date", [day]) for day in self.dates})
+        return self._handed_on(counts.watch(rows), name), counts.get()
+
     def _extract(self, feed: Feed, parsed: DataFrame) -> _Tally:
-        records = self._handed_on(feed.records(parsed), f"{feed.name}_data")
-        tally = _Tally(feed.table.name, records, _rows_per_run(records))
+        tally = _Tally(feed.table.name, *self._counted(feed.records(parsed), f"{feed.name}_data"))
         any_skipped = report_skipped(feed, parsed, self.warehouse, self.dates)
         return replace(tally, errors=_rows_per_run(feed.rejects(parsed))) if any_skipped else tally
 
     def _extract_portfolio(self, holdings: DataFrame) -> _Tally:
+        if self.stage_folder:
+            return self._stage_portfolio(holdings)
         snapshots = (holdings.withColumn("run_date", F.lit(day.isoformat()).cast("date")) for day in self.dates)
-        records = self._handed_on(reduce(DataFrame.union, snapshots), "portfolio_data")
+        records = reduce(DataFrame.union, snapshots)
         return _Tally(PORTFOLIO.table.name, records, Counter(dict.fromkeys(self.dates, holdings.count())))
 
+    def _stage_portfolio(self, holdings: DataFrame) -> _Tally:
+        """Write every run's copy of the snapshot, handing each lot that is read to the files of many runs."""
+        groups = batched((day.isoformat() for day in self.dates), RUNS_PER_READ)
+        copies = (holdings.withColumn("run_date", F.explode(F.lit(list(days)).cast("array<date>"))) for days in groups)
+        written = Observation()
+        snapshots = reduce(DataFrame.union, copies).observe(written, F.count("*").alias("rows"))
+        records = self._handed_on(snapshots, "portfolio_data")
+        lots = written.get["rows"] // len(self.dates)
+        return _Tally(PORTFOLIO.table.name, records, Counter(dict.fromkeys(self.dates, lots)))
+
     def _failures(self, extracts: Sequence[_Tally]) -> dict[date, str]:
         """The runs for which an essential feed gave nothing, each with its error message."""
         failures = {}
@@ -165,8 +192,8 @@ class _Runs:
     def _load(self, feed: Feed, extract: _Tally, passed: Sequence[date]) -> _Tally:
         started = time.monotonic()
         transformed = feed.transform(_of_runs(extract.records, passed), self.as_of)
-        self._append(feed.table, self._handed_on(transformed, f"{feed.name}_transformed"))
-        loaded = _rows_per_run(transformed)
+        rows, loaded = self._counted(transformed, f"{feed.name}_transformed")
+        self._append(feed.table, rows)
         return replace(extract, loaded=loaded, seconds=time.monotonic() - started)
 
     def _load_portfolio(self, extract: _Tally, passed: Sequence[date]) -> _Tally:
