@@ -1,7 +1,7 @@
 """The batch jobs under retries, failures and batches that come out of order."""
 
 import json
-from collections import defaultdict
+from collections import Counter, defaultdict
 from dataclasses import replace
 from datetime import timedelta
 from decimal import Decimal
@@ -75,6 +75,33 @@ def test_a_daily_run_that_raises_is_logged_and_kept_off_the_dashboard(spark, odd
     assert shown() == [True, True]
 
 
+def test_a_daily_run_computes_nothing_again_to_count_it(spark, odd_tables, warehouse, monkeypatch):
+    bars, rejects, lots = (spark.sparkContext.accumulator(0) for _ in range(3))
+    stocks = replace(
+        feeds.STOCK_FEED,
+        transform=lambda *given: metered(feeds.STOCK_FEED.transform(*given), bars),
+        rejects=lambda parsed: metered(feeds.STOCK_FEED.rejects(parsed), rejects),
+    )
+    monkeypatch.setattr(daily, "STOCK_FEED", stocks)
+    monkeypatch.setattr(daily, "FEEDS", (stocks, feeds.CRYPTO_FEED, feeds.NEWS_FEED))
+    daily.run_daily(odd_tables, warehouse, AS_OF, holdings=metered(odd_lots(spark), lots))
+
+    skipped = Counter(feeds.run_id(row["run_date"]) for row in brute_force.stock_payload_rejects(odd_tables))
+    log = warehouse.read(PIPELINE_METRICS)
+    assert Counter(dict(values_of(log.where("table_name = 'stock_prices'"), "pipeline_run_id", "errors"))) == skipped
+    figures = values_of(log.where("table_name = 'user_portfolio'"), "records_extracted", "records_loaded", "errors")
+    assert set(figures) == {(6, 3, 2), (6, 0, 0)}
+    # The lots are read once for the quarantine and once for the table.
+    assert (bars.value, rejects.value, lots.value) == (warehouse.row_count(STOCK_PRICES), skipped.total(), 2 * 6)
+
+
+@pytest.mark.parametrize(("day", "size"), [(RUNS[0], 0), (RUN_WITHOUT_BARS, 6)])
+def test_holdings_are_counted_also_if_none_is_loaded(spark, odd_tables, warehouse, day, size):
+    report = daily.run_daily(odd_tables, warehouse, AS_OF, [day], odd_lots(spark).limit(size))
+    holdings = report.where("table_name = 'user_portfolio'")
+    assert values_of(holdings, "records_extracted", "records_loaded") == [(size, 0)]
+
+
 def test_csv_stages_store_the_same_rows_and_a_repeat_leaves_one_report(spark, odd_tables, warehouse, tmp_path):
     direct = Warehouse(spark, f"{tmp_path}/direct")
     daily.run_daily(odd_tables, direct, AS_OF)

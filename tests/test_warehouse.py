@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tests.support.comparing import values_of
+from tickloom.operators.counting import RowCounts
 from tickloom.sources.tables import literal_rows
 from tickloom.warehouse import Table
 from tickloom.warehouse import table as table_module
@@ -188,6 +189,16 @@ def test_a_repeated_load_that_stops_loses_and_repeats_no_rows(spark, warehouse,
     assert (table.append(rows, "repeated", keep_compact=True), closes(table)) == (2, [1, 2, 9])
 
 
+def test_an_append_counts_its_own_rows_only(spark, warehouse):
+    table = warehouse.table(PER_LOAD)
+    table.append(prices(spark, ("A", MONDAY, 9)), "other")
+    for keep_compact, day in ((True, MONDAY), (True, TUESDAY), (False, None)):
+        counts = RowCounts({symbol: F.col("symbol") == symbol for symbol in "AB"})
+        rows = prices(spark, ("A", MONDAY, 1), ("A", day, 1), (None, MONDAY, 2))
+        assert table.append(rows, "counted", keep_compact=keep_compact, counts=counts) == 3
+        assert counts.get() == {"A": 2, "B": 0}
+
+
 def test_new_columns_extend_the_table_without_rewriting_it(spark, warehouse):
     table = warehouse.table(DAILY)
     table.append(prices(spark, ("A", MONDAY, 1)))

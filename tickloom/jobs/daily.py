daily_run: count rows while storing them

Symptom: To fill its log, the daily job ran every transform and the listing of skipped payloads a second time, and scanned the holdings once more just to count them.
Evidence: On ten times sf0.1 these six counts were 12 of the job's 52 stages and 154,560 of its 727,947 rows read.
Fix: The writes now take the counts (Table.append with counts), after their last shuffle so that a repeated task counts nothing twice. The holdings are counted by the pass that loads them.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 853 -> 840 s, shuffle 0.92 -> 0.92 GB, spill 0.00 -> 0.00 GB, read 4.20 -> 2.88 GB, longest task 18 -> 18 s, peak JVM execution memory of a task 117 -> 117 MB; at 6 GB of input CPU 2681 -> 2473 s, shuffle 5.45 -> 5.44 GB, spill 0.00 -> 0.00 GB, read 24.69 -> 17.07 GB, longest task 59 -> 52 s, peak JVM execution memory of a task 252 -> 252 MB; with hot keys, at 1 GB of input CPU 839 -> 865 s, shuffle 0.91 -> 0.91 GB, spill 0.00 -> 0.00 GB, read 4.15 -> 2.86 GB, longest task 19 -> 20 s, peak JVM execution memory of a task 117 -> 117 MB.

@@ -24,6 +24,7 @@ from tickloom.jobs.feeds import FEEDS, RUN_PREFIX, STOCK_FEED, Feed, report_skip
 from tickloom.jobs.loads import PORTFOLIO, quarantine_incomplete
 from tickloom.jobs.staging import DATASET_TABLES, symbol_list
 from tickloom.operators.counting import RowCounts
+from tickloom.operators.quality import split_required
 from tickloom.session import cached, default_settings, in_parallel
 from tickloom.sources.csv_files import stage_csv
 from tickloom.sources.tables import read_documents, read_table
@@ -154,30 +155,29 @@ class _Runs:
         """The rows :meth:`_handed_on`, and their number per run. Files are counted while they are written."""
         if not self.stage_folder:
             return rows, _rows_per_run(rows)
-        counts = RowCounts({day: is_among("run_date", [day]) for day in self.dates})
+        counts = self._run_counts()
         return self._handed_on(counts.watch(rows), name), counts.get()
 
+    def _run_counts(self) -> RowCounts:
+        return RowCounts({day: is_among("run_date", [day]) for day in self.dates})
+
     def _extract(self, feed: Feed, parsed: DataFrame) -> _Tally:
         tally = _Tally(feed.table.name, *self._counted(feed.records(parsed), f"{feed.name}_data"))
-        any_skipped = report_skipped(feed, parsed, self.warehouse, self.dates)
-        return replace(tally, errors=_rows_per_run(feed.rejects(parsed))) if any_skipped else tally
+        skipped = self._run_counts()
+        any_skipped = report_skipped(feed, parsed, self.warehouse, self.dates, skipped)
+        return replace(tally, errors=skipped.get()) if any_skipped else tally
 
-    def _extract_portfolio(self, holdings: DataFrame) -> _Tally:
+    def _extract_portfolio(self, holdings: DataFrame) -> DataFrame:
         if self.stage_folder:
             return self._stage_portfolio(holdings)
         snapshots = (holdings.withColumn("run_date", F.lit(day.isoformat()).cast("date")) for day in self.dates)
-        records = reduce(DataFrame.union, snapshots)
-        return _Tally(PORTFOLIO.table.name, records, Counter(dict.fromkeys(self.dates, holdings.count())))
+        return reduce(DataFrame.union, snapshots)
 
-    def _stage_portfolio(self, holdings: DataFrame) -> _Tally:
+    def _stage_portfolio(self, holdings: DataFrame) -> DataFrame:
         """Write every run's copy of the snapshot, handing each lot that is read to the files of many runs."""
         groups = batched((day.isoformat() for day in self.dates), RUNS_PER_READ)
         copies = (holdings.withColumn("run_date", F.explode(F.lit(list(days)).cast("array<date>"))) for days in groups)
-        written = Observation()
-        snapshots = reduce(DataFrame.union, copies).observe(written, F.count("*").alias("rows"))
-        records = self._handed_on(snapshots, "portfolio_data")
-        lots = written.get["rows"] // len(self.dates)
-        return _Tally(PORTFOLIO.table.name, records, Counter(dict.fromkeys(self.dates, lots)))
+        return self._handed_on(reduce(DataFrame.union, copies), "portfolio_data")
 
     def _failures(self, extracts: Sequence[_Tally]) -> dict[date, str]:
         """The runs for which an essential feed gave nothing, each with its error message."""
@@ -192,25 +192,30 @@ class _Runs:
     def _load(self, feed: Feed, extract: _Tally, passed: Sequence[date]) -> _Tally:
         started = time.monotonic()
         transformed = feed.transform(_of_runs(extract.records, passed), self.as_of)
-        rows, loaded = self._counted(transformed, f"{feed.name}_transformed")
-        self._append(feed.table, rows)
-        return replace(extract, loaded=loaded, seconds=time.monotonic() - started)
+        loaded = RowCounts({day: F.col(LOAD_ID) == run_id(day) for day in self.dates})
+        self._append(feed.table, self._handed_on(transformed, f"{feed.name}_transformed"), loaded)
+        return replace(extract, loaded=loaded.get(), seconds=time.monotonic() - started)
 
-    def _load_portfolio(self, extract: _Tally, passed: Sequence[date]) -> _Tally:
+    def _load_portfolio(self, snapshots: DataFrame, passed: Sequence[date]) -> _Tally:
         """Every run would replace the table with the same snapshot, so the last one's replacement serves them all."""
+        spec = PORTFOLIO.table
         if not passed:
-            return extract
-        started, lots = time.monotonic(), _of_runs(extract.records, passed[-1:])
-        complete, quarantined = quarantine_incomplete(PORTFOLIO, lots, self.warehouse, run_id(passed[-1]))
+            size = _of_runs(snapshots, self.dates[-1:]).count()
+            return _Tally(spec.name, snapshots, Counter(dict.fromkeys(self.dates, size)))
+        started, lots, read = time.monotonic(), _of_runs(snapshots, passed[-1:]), Observation()
+        _, quarantined = quarantine_incomplete(PORTFOLIO, lots, self.warehouse, run_id(passed[-1]))
+        # The load passes over every lot anyway, so it counts the extract too.
+        complete, _ = split_required(lots.observe(read, F.count("*").alias("rows")), spec.required)
         transformed = self._handed_on(PORTFOLIO.transform(complete, self.as_of), "portfolio_transformed")
-        loaded = self.warehouse.table(PORTFOLIO.table).replace(transformed.drop("run_date"))
+        loaded = self.warehouse.table(spec).replace(transformed.drop("run_date"))
+        extracted = Counter(dict.fromkeys(self.dates, read.get["rows"]))
         errors, loaded = (Counter(dict.fromkeys(passed, rows)) for rows in (quarantined, loaded))
-        return replace(extract, errors=errors, loaded=loaded, seconds=time.monotonic() - started)
+        return _Tally(spec.name, snapshots, extracted, errors, loaded, time.monotonic() - started)
 
-    def _append(self, spec: TableSpec, rows: DataFrame) -> None:
+    def _append(self, spec: TableSpec, rows: DataFrame, counts: RowCounts | None = None) -> None:
         """Store rows in place of all that earlier attempts at these runs, failed ones too, left in the table."""
-        loads = [run_id(day) for day in self.dates]
-        self.warehouse.table(spec).append(rows.withColumn(LOAD_ID, run_id_column()), loads, new_columns="drop")
+        rows, loads = rows.withColumn(LOAD_ID, run_id_column()), [run_id(day) for day in self.dates]
+        self.warehouse.table(spec).append(rows, loads, new_columns="drop", counts=counts)
 
     def _entry(self, day: date, tally: _Tally, failure: str | None) -> LoadEntry:
         return LoadEntry(

@@ -9,6 +9,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickloom.operators.counting import RowCounts
 from tickloom.session import cached
 from tickloom.sources.crypto_payloads import crypto_rejects, parse_quote_payloads, payload_quotes
 from tickloom.sources.csv_files import stage_csv
@@ -107,7 +108,9 @@ def load_feed(feed: Feed, documents: DataFrame, warehouse: Warehouse, load_id: s
         return LoadResult(loaded, skipped)
 
 
-def report_skipped(feed: Feed, parsed: DataFrame, warehouse: Warehouse, loads: str | Sequence[date]) -> int:
+def report_skipped(
+    feed: Feed, parsed: DataFrame, warehouse: Warehouse, loads: str | Sequence[date], counts: RowCounts | None = None
+) -> int:
     """Store which payloads of a load, or of some daily runs, were skipped and why, to be fetched again."""
     if feed.rejects is None:
         return 0
@@ -115,7 +118,7 @@ def report_skipped(feed: Feed, parsed: DataFrame, warehouse: Warehouse, loads: s
     rejects = feed.rejects(parsed).withColumn("feed", F.lit(feed.source))
     rejects = rejects.withColumn(LOAD_ID, F.concat_ws(".", of_row, "feed"))
     own_loads = [f"{name}.{feed.source}" for name in names]
-    skipped = warehouse.table(SKIPPED_PAYLOADS).append(rejects, own_loads, new_columns="drop")
+    skipped = warehouse.table(SKIPPED_PAYLOADS).append(rejects, own_loads, new_columns="drop", counts=counts)
     if skipped:
         log.warning("Skipped %d of %s; the table %s lists them", skipped, feed.source, SKIPPED_PAYLOADS.name)
     return skipped

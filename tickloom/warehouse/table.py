@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from tickloom.operators.counting import RowCounts
 from tickloom.operators.picking import top_per_key
 from tickloom.operators.skew import keep_listed, narrow_to_keys, scatter, without_keys
 from tickloom.session import checkpoint, default_settings
@@ -113,7 +114,12 @@ class Table:
         return self._read([_WHOLE_TABLE])
 
     def append(
-        self, rows: DataFrame, loads: Loads | None = None, new_columns: NewColumns = "add", keep_compact: bool = False
+        self,
+        rows: DataFrame,
+        loads: Loads | None = None,
+        new_columns: NewColumns = "add",
+        keep_compact: bool = False,
+        counts: RowCounts | None = None,
     ) -> int:
         """Add rows and return their number. New columns extend the schema; earlier files stay as they are.
 
@@ -122,6 +128,8 @@ class Table:
 
         Taking a load out rewrites the partitions that held it. With ``keep_compact`` its new rows go into that
         same rewrite, which leaves :meth:`compact` nothing to do there. They are then read more than once.
+
+        ``counts`` are taken of the rows as they are written, so their conditions see the stored columns.
         """
         rows = self.open()._conformed(self._with_load(rows, loads), new_columns)
         with self._appending:
@@ -129,9 +137,9 @@ class Table:
                 self._save_schema(StructType([*self.schema, *added]))
             if (repeated := self._repeated(loads)) is not None:
                 if keep_compact:
-                    return self._reload(repeated, rows)
+                    return self._reload(repeated, rows, counts)
                 self._withdraw(repeated)
-            return self._write(rows, "append")
+            return self._write(rows, "append", None, counts)
 
     def replace(self, rows: DataFrame, load_id: str | None = None, allow_empty: bool = False) -> int:
         """Replace the whole contents, in every period, and return the number of rows.
@@ -279,7 +287,7 @@ class Table:
         if folders := keep_listed(held, LOAD_ID, loads).agg(F.collect_set("folder")).first()[0]:
             self._rewrite(without_keys(self._read(folders), loads), folders)
 
-    def _reload(self, loads: DataFrame, rows: DataFrame) -> int:
+    def _reload(self, loads: DataFrame, rows: DataFrame, counts: RowCounts | None) -> int:
         """Put ``rows`` in place of these loads, and compact the partitions that held them in the same rewrite."""
         held = self.read().groupBy(LOAD_ID, *self.spec.partitions).count()
         held = held.withColumn("total", F.sum("count").over(Window.partitionBy(*self.spec.partitions)))
@@ -288,12 +296,13 @@ class Table:
         for folder, total, count in leaving.collect():
             staying[folder] = staying.get(folder, total) - count
         if not staying:
-            return self._write(rows, "append")
+            return self._write(rows, "append", None, counts)
 
         arriving = Counter(dict(rows.groupBy(*self.spec.partitions).count().select(self._folder(), "count").collect()))
         needed = {folder: math.ceil((count + arriving[folder]) / ROWS_PER_FILE) for folder, count in staying.items()}
         rewritten = self._folder().isin(list(needed))
-        self._rewrite(rows.where(rewritten).unionByName(without_keys(self._read(needed), loads)), needed, files=needed)
+        joining = (counts.watch(rows) if counts else rows).where(rewritten)
+        self._rewrite(joining.unionByName(without_keys(self._read(needed), loads)), needed, files=needed)
         if arriving.keys() - needed.keys():
             self._write(rows.where(~rewritten), "append")
         return arriving.total()
@@ -324,7 +333,9 @@ class Table:
             raise ValueError(f"Every row of {self.spec.name} needs a {self.spec.period.column}.")
         return _Batch(rows, sum(part["count"] for part in parts), sorted(periods), [part["_folder"] for part in parts])
 
-    def _write(self, rows: DataFrame, mode: _Mode, files: Mapping[str, int] | None = None) -> int:
+    def _write(
+        self, rows: DataFrame, mode: _Mode, files: Mapping[str, int] | None = None, counts: RowCounts | None = None
+    ) -> int:
         """Write few, large files: gather each partition, and split the oversized ones or as ``files`` says."""
         partitions = list(self.spec.partitions)
         if files:
@@ -336,6 +347,8 @@ class Table:
             rows = rows.hint("rebalance", *partitions)
         written = Observation()
         rows = rows.observe(written, F.count("*").alias("rows"))
+        if counts:
+            rows = counts.watch(rows)
         if self.spec.sort_by:
             rows = rows.sortWithinPartitions(*partitions, *self.spec.sort_by)
         writer = rows.write.mode("append" if mode == "append" else "overwrite")
